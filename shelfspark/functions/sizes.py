@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import ColumnOrName
+from shelfspark.functions.text import ColumnOrName, as_column
 
 # Each unit's base unit, and how many of those it holds.
 UNITS = {
@@ -19,16 +19,18 @@ UNITS = {
 _SIZE = rf"(?i)\A *(?:([0-9]+) *x *)?([0-9]+(?:\.[0-9]+)?) *({'|'.join(UNITS)}) *\z"
 
 
-def parse_size(text: ColumnOrName) -> tuple[Column, Column]:
-    """The total amount and its base unit, both null if the text is unreadable or totals zero."""
-    multiplier, number, unit = (F.regexp_extract(text, _SIZE, group) for group in (1, 2, 3))
-    bases, factors = (
-        F.map_from_arrays(F.lit(list(UNITS)), F.lit(list(values)))
-        for values in zip(*UNITS.values())
-    )
-    amount = (
-        F.coalesce(multiplier.try_cast("double"), F.lit(1.0))
-        * number.try_cast("double")
-        * F.try_element_at(factors, F.lower(unit))
-    )
-    return F.nullif(amount, F.lit(0.0)), F.when(amount > 0, F.try_element_at(bases, F.lower(unit)))
+def parse_size(text: ColumnOrName) -> Column:
+    """A struct of the total ``amount`` and its base ``unit``; null if unreadable or zero."""
+    text = as_column(text)
+    bases = F.map_from_arrays(F.lit(list(UNITS)), F.lit([base for base, _ in UNITS.values()]))
+    factors = F.map_from_arrays(F.lit(list(UNITS)), F.lit([factor for _, factor in UNITS.values()]))
+
+    def total(parts: Column) -> Column:
+        multiplier, number, unit = parts[0], parts[1], F.lower(parts[2])
+        count = F.when(multiplier == "", 1.0).otherwise(multiplier.cast("double"))
+        amount = count * number.cast("double") * factors[unit]
+        return F.when(amount > 0, F.struct(amount.alias("amount"), bases[unit].alias("unit")))
+
+    # Passing the parts through a one-element array runs the pattern once, not once for each use.
+    parts = F.array(F.split(F.regexp_replace(text, _SIZE, "$1,$2,$3"), ","))
+    return F.when(text.rlike(_SIZE), F.transform(parts, total)[0])

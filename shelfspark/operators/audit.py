@@ -115,7 +115,7 @@ def audit_margins(df: DataFrame) -> DataFrame:
 
 
 def flag_changes(df: DataFrame, attributes: Sequence[str] = AUDITED_ATTRIBUTES) -> DataFrame:
-    """Add ``<attribute>_changed``: the line matched, and proposes a value that isn't the current."""
+    """Add ``<attribute>_changed``: whether the line matched and proposes another value."""
 
     def changed(attribute: str) -> Column:
         current, proposed = F.col(f"curr_{attribute}"), F.col(f"new_{attribute}")

@@ -52,7 +52,7 @@ def fill_blanks(df: DataFrame) -> DataFrame:
 
 
 def sale_date(df: DataFrame) -> DataFrame:
-    """Add ``last_sold``, the day of ``last_sold_at``. If that is text it must be a date or blank."""
+    """Add ``last_sold``, the day of ``last_sold_at``. Text there must be a date or blank."""
     is_text = isinstance(df.schema["last_sold_at"].dataType, StringType)
     sold_at = parse_time("last_sold_at") if is_text else F.col("last_sold_at")
     return df.withColumn("last_sold", day_of(sold_at))
@@ -85,24 +85,32 @@ def attach_family(items: DataFrame, family_lines: DataFrame) -> DataFrame:
     return lookup(items, family_lines, FAMILY_KEY)
 
 
-def store_terms(inventory: DataFrame, stores: Sequence[Store]) -> DataFrame:
-    """One row per item with each store's cost, retail, supplier, order code and case pack.
+def greatest_per_store(df: DataFrame, stores: Sequence[Store], columns: Sequence[str]) -> DataFrame:
+    """One row per item with ``<prefix>_greatest``: a struct of its greatest row in each store.
 
-    One scan and one shuffle serve any number of stores. Of several rows in one store the greatest
-    is taken whole, so that one supplier's cost never stands beside another's order code.
+    One scan and one shuffle serve any number of stores.
     """
-    terms = F.struct(*TERM_COLUMNS)
+    row = F.struct(*columns)
     greatest = [
-        F.max(F.when(F.col("store_id") == store.store_id, terms)).alias(store.column("terms"))
+        F.max(F.when(F.col("store_id") == store.store_id, row)).alias(store.column("greatest"))
         for store in stores
     ]
+    reported = store_slice(df, *(store.store_id for store in stores))
+    return reported.groupBy(*ITEM_KEY).agg(*greatest)
+
+
+def store_terms(inventory: DataFrame, stores: Sequence[Store]) -> DataFrame:
+    """One row per item with each store's cost, retail, supplier, order code and case pack.
+
+    Of several rows in one store the greatest is taken whole, so that one supplier's cost never
+    stands beside another's order code.
+    """
     spread = [
-        F.col(store.column("terms"))[name].alias(store.column(name))
+        F.col(store.column("greatest"))[name].alias(store.column(name))
         for store in stores
         for name in TERM_COLUMNS
     ]
-    reported = store_slice(inventory, *(store.store_id for store in stores))
-    return reported.groupBy(*ITEM_KEY).agg(*greatest).select(*ITEM_KEY, *spread)
+    return greatest_per_store(inventory, stores, TERM_COLUMNS).select(*ITEM_KEY, *spread)
 
 
 def attach_per_item(items: DataFrame, *tables: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def _status(counts: Column) -> Column:
 
 
 def tax_status(decoded_links: DataFrame) -> DataFrame:
-    """One row per taxed item and store with its ``tax``: the labels in code order, joined by '+'."""
+    """One row per taxed item and store with its ``tax``: labels in code order, joined by '+'."""
     return decoded_links.groupBy(*LISTING_KEY).agg(_status(F.lit(True)).alias("tax"))
 
 

@@ -121,24 +121,16 @@ def case_cost_suspects(audit: DataFrame) -> DataFrame:
 
 def size_check(audit: DataFrame) -> DataFrame:
     """Compare each matched line's size with the size on file, to catch shrunken products."""
-    quoted_amount, quoted_unit = parse_size("size_uom")
-    system_amount, system_unit = parse_size("system_size")
-    ratio = F.try_divide("quoted_amount", "system_amount")
+    sizes = {"quoted": parse_size("size_uom"), "system": parse_size("system_size")}
+    ratio = F.try_divide("quoted.amount", "system.amount")
     lowest_same, highest_same = SAME_SIZE_RATIOS
     verdict = (
         F.when(ratio.isNull(), "unreadable")
-        .when(F.col("quoted_unit") != F.col("system_unit"), "other_unit")
+        .when(F.col("quoted.unit") != F.col("system.unit"), "other_unit")
         .when(ratio < lowest_same, "smaller")
         .when(ratio > highest_same, "larger")
         .otherwise("same")
     )
-    sizes = audit.where("matched").select(
-        "line_id",
-        "size_uom",
-        "system_size",
-        quoted_amount.alias("quoted_amount"),
-        quoted_unit.alias("quoted_unit"),
-        system_amount.alias("system_amount"),
-        system_unit.alias("system_unit"),
-    )
-    return sizes.withColumn("verdict", verdict)
+    parts = [F.col(side)[n].alias(f"{side}_{n}") for side in sizes for n in ("amount", "unit")]
+    parsed = audit.where("matched").withColumns(sizes)
+    return parsed.select("line_id", "size_uom", "system_size", *parts, verdict.alias("verdict"))

@@ -74,7 +74,12 @@ def price_audit_all_stores(
             "store_id",
             "vendor",
             *ITEM_KEY,
-            *(f"{side}_{name}" for name in ("cost", "retail", "margin") for side in ("curr", "new")),
+            "curr_cost",
+            "new_cost",
+            "curr_retail",
+            "new_retail",
+            "curr_margin",
+            "new_margin",
             "curr_supplier",
             "curr_tax",
             *(f"{attribute}_changed" for attribute in _PER_STORE_ATTRIBUTES),

@@ -7,7 +7,8 @@ WITH lines AS (FROM {lookup_current} WHERE matched), pieces AS (
     FROM (SELECT size_uom AS size FROM lines UNION SELECT system_size FROM lines)
 ), sizes AS (
     SELECT size, base,
-           coalesce(try_cast(multiplier AS DOUBLE), 1) * try_cast(number AS DOUBLE) * factor AS amount
+           coalesce(try_cast(multiplier AS DOUBLE), 1) * try_cast(number AS DOUBLE) * factor
+               AS amount
     FROM pieces
     JOIN (VALUES ('g', 'g', 1), ('kg', 'g', 1000), ('oz', 'g', 28.35), ('lb', 'g', 453.6),
                  ('ml', 'ml', 1), ('l', 'ml', 1000), ('ct', 'ct', 1)) units(unit, base, factor)

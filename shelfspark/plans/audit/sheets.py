@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from shelfspark.functions.text import is_blank, null_if_empty
 from shelfspark.operators.joins import without_keys_in
 from shelfspark.sources.schemas import QUOTED_COLUMNS, VENDOR_QUOTES
+from shelfspark.sources.storage import staged
 from shelfspark.sources.stored_tables import AppendTable
 
 LINE_KEY = ("sheet_id", "line_no")
@@ -36,10 +37,13 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
     An 'ok' line has its typed cells. Any other has its ``raw_line`` and the first fault that
     applies: 'bad_cell_count', 'bad_number' or 'no_upc'.
     """
+    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
     lines = (
         sheets.withColumn("vendor", sheet_vendor())
-        .select("sheet_id", "vendor", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+        .select("sheet_id", "vendor", numbered)
         .where((F.col("index") >= _HEADING_LINES) & F.col("line").rlike(r"[^ \t]"))
+        # Sheets differ a thousandfold in length, so their lines are dealt out evenly.
+        .repartition("sheet_id", "index")
         .withColumn("cells", F.split("line", "\t"))
         .withColumn("status", _status())
     )
@@ -105,9 +109,11 @@ class SheetIntake:
         repaired by loading the same sheets again.
         """
         label = uuid.uuid4().hex
-        for table, select in ((self.quotes, accepted_lines), (self.quarantine, rejected_lines)):
-            new = without_keys_in(sheets, table.read(), ["sheet_id"]) if table.labels() else sheets
-            table.append(select(parse_sheets(new)), label)
+        with staged(sheets.sparkSession, parse_sheets(sheets)) as lines:
+            parts = {self.quotes: accepted_lines(lines), self.quarantine: rejected_lines(lines)}
+            for table, rows in parts.items():
+                new = without_keys_in(rows, table.read(), ["sheet_id"]) if table.labels() else rows
+                table.append(new, label)
 
     def read(self) -> DataFrame:
         """The lines of both tables, laid out as ``parse_sheets`` gives them."""

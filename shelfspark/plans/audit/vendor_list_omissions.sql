@@ -1,4 +1,6 @@
-WITH quoted AS (SELECT lookup_key, {folded_text: vendor} AS sender FROM {keyed_quotes}), selling AS (
+WITH quoted AS (
+    SELECT lookup_key, {folded_text: vendor} AS sender FROM {keyed_quotes}
+), selling AS (
     SELECT *, {folded_text: ab_supplier} AS sender
     FROM {barcode_rows} JOIN {attach_stores} USING (item_pk, item_cpk)
     WHERE zero_mover = 'No' AND discontinued IS NOT TRUE AND lookup_key <> '0'

@@ -30,7 +30,8 @@ def pending_loads(
 
     done = applied_through(table)
     fractions = [(index + 1) / n_loads for index in range(n_loads)]
-    cuts, last = after(done).agg(F.percentile_approx("change_id", fractions), F.max("change_id")).first()
+    bounds = after(done).agg(F.percentile_approx("change_id", fractions), F.max("change_id"))
+    cuts, last = bounds.first()
     if last is None:
         return
     for cut in sorted({cut for cut in cuts[:-1] if cut < last} | {last}):

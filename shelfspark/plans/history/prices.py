@@ -74,7 +74,9 @@ def audit_at_quote_time(
         *reported,
     )
     matched = lines.where("matched").drop("upc", "lookup_key", "matched")
-    edits = store_slice(changes, store.store_id).select(*ITEM_KEY, *CHANGE_ORDER, "deleted", *_PRICES)
+    edits = store_slice(changes, store.store_id).select(
+        *ITEM_KEY, *CHANGE_ORDER, "deleted", *_PRICES
+    )
     unedited, deleted = F.col("event").isNull(), F.col("event.deleted")
 
     def then(name: str) -> Column:

@@ -131,13 +131,17 @@ def _misspellings(cores: DataFrame) -> DataFrame:
 
 
 def _shortenings(cores: DataFrame) -> DataFrame:
-    """Propose for each core the one longer name that begins with its words, if there is just one."""
+    """Propose for each core the longer name that begins with its words, if there is just one."""
     tokens, n_leading = F.split("core", " "), F.col("n_leading")
     longer = (
         cores.select("core", "uses", F.posexplode(tokens).alias("n_leading", "token"))
         .where(n_leading > 0)
         .groupBy(F.array_join(F.slice(tokens, 1, n_leading), " ").alias("beginning"))
-        .agg(F.count("*").alias("n"), F.max("core").alias("target"), F.max("uses").alias("target_uses"))
+        .agg(
+            F.count("*").alias("n"),
+            F.max("core").alias("target"),
+            F.max("uses").alias("target_uses"),
+        )
         .where(F.col("n") == 1)
     )
     found = cores.join(longer, F.col("core") == F.col("beginning")).where(_outused())

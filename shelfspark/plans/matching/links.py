@@ -18,7 +18,8 @@ def linked_item_chains(report: DataFrame) -> DataFrame:
     nodes = checkpointed(
         first_per_lookup_key(report)
         .where(F.col("lookup_key") != PLACEHOLDER_KEY)
-        .select(F.col("lookup_key").alias("node"), lookup_key("linked_item").alias("target"), "name")
+        .select("lookup_key", lookup_key("linked_item"), "name")
+        .toDF("node", "target", "name")
     )
     known = nodes.select(F.col("node").alias("target"))
     links = with_keys_in(nodes.select("node", "target").dropna(), known, ["target"])

@@ -5,7 +5,8 @@ WITH lines AS (
 ), scored AS (
     SELECT line_id, upc_raw, count(*) / (l.n_words + c.n_words - count(*)) AS similarity
     FROM (SELECT line_id, len(words) AS n_words, unnest(words) AS word FROM lines) l
-    JOIN (SELECT upc_raw, len(words) AS n_words, unnest(words) AS word FROM catalogue) c USING (word)
+    JOIN (SELECT upc_raw, len(words) AS n_words, unnest(words) AS word FROM catalogue) c
+        USING (word)
     GROUP BY line_id, upc_raw, l.n_words, c.n_words
     HAVING similarity >= 0.5
 )

@@ -35,7 +35,7 @@ def _stressed(telling_clue: Column, times: int) -> Column:
 
 def sub_dept_examples(inventory: DataFrame) -> DataFrame:
     """One example per item, for learning where it is filed from its brand, name and size."""
-    _, unit = parse_size("size")
+    unit = parse_size("size")["unit"]
     # A product's name usually ends in what it is: 'Wild Cocoa Chips'.
     kind = clue("last_word", F.try_element_at(words("name"), F.lit(-1)))
     clues = F.concat(

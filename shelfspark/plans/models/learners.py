@@ -1,12 +1,13 @@
 """Three learners on Spark MLlib that share one way of being trained, saved and applied.
 
-An example is a row with ``clues``, an array of strings like 'brand=acme', and ``held_out``. Clues
-are hashed into a fixed number of features, so a model's size doesn't grow with the catalogue, a
+An example is a row with ``held_out`` and ``clues``, an array of hashed facts such as "the brand is
+Acme". Clues share a fixed number of features, so a model's size doesn't grow with the catalogue, a
 clue never seen in training does no harm, and scoring needs no shuffle.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -20,6 +21,8 @@ from shelfspark.functions.text import ColumnOrName, as_column, or_blank, words
 from shelfspark.sources.storage import checkpointed
 
 HOLD_OUT_EVERY = 5
+# Each step of a regression is a pass over the examples, and accuracy stops improving before this.
+REGRESSION_STEPS = 25
 
 
 def held_out() -> Column:
@@ -30,12 +33,12 @@ def held_out() -> Column:
 def clue(name: str, value: ColumnOrName | None = None) -> Column:
     """A whole value as one clue; by default that of the column ``name``."""
     text = as_column(name if value is None else value).cast("string")
-    return F.concat(F.lit(f"{name}="), F.lower(F.trim(or_blank(text))))
+    return F.hash(F.lit(name), F.lower(F.trim(or_blank(text))))
 
 
 def word_clues(name: str) -> Column:
     """An array with a clue for each word of a column."""
-    return F.transform(words(name), lambda word: F.concat(F.lit(f"{name}~"), word))
+    return F.transform(words(name), lambda word: F.hash(F.lit(f"word of {name}"), word))
 
 
 class Learner(ABC):
@@ -43,8 +46,8 @@ class Learner(ABC):
 
     def train(self, examples: DataFrame, path: str) -> bool:
         """Fit a model and save it to a new folder. Returns False if there was nothing to learn."""
-        training = examples.where(~F.col("held_out")).select("clues", self._target().alias("target"))
-        training = training.dropna(subset=["target"])
+        target = self._target().alias("target")
+        training = examples.where(~F.col("held_out")).select("clues", target).dropna()
         n_examples = training.count()
         if n_examples:
             self._fit(training, n_examples).save(path)
@@ -53,8 +56,7 @@ class Learner(ABC):
     def score(self, examples: DataFrame, path: str) -> DataFrame:
         """Replace the examples' clues by the predictions of a saved model."""
         model = PipelineModel.load(path)
-        predictions = self._predictions(model)
-        scored = model.transform(examples).withColumns(dict(zip(self._outputs(), predictions)))
+        scored = self._with_outputs(model.transform(examples), model)
         return scored.select(*examples.drop("clues").columns, *self._outputs())
 
     def train_and_score(self, examples: DataFrame, path: str) -> DataFrame:
@@ -78,8 +80,8 @@ class Learner(ABC):
         """The names and types of the columns that scoring adds."""
 
     @abstractmethod
-    def _predictions(self, model: PipelineModel) -> list[Column]:
-        """Those columns, from the model's raw output."""
+    def _with_outputs(self, scored: DataFrame, model: PipelineModel) -> DataFrame:
+        """Add those columns to the model's raw output."""
 
 
 def _hashing(n_features: int) -> HashingTF:
@@ -115,23 +117,31 @@ class LabelLearner(Learner):
     def _outputs(self) -> dict[str, str]:
         return {f"predicted_{self.label}": "string", "confidence": "double"}
 
-    def _predictions(self, model: PipelineModel) -> list[Column]:
+    def _with_outputs(self, scored: DataFrame, model: PipelineModel) -> DataFrame:
         scopes, labels = zip(*(name.split(":", 1) for name in model.stages[0].labelsArray[0]))
-        evidence = F.zip_with(
-            vector_to_array(F.col("rawPrediction")),
-            F.lit(list(scopes)),
-            lambda log_odds, scope: F.when(scope == self._scope(), log_odds),
+        # Classes are in alphabetical order, so those of one scope stand together.
+        spans = F.create_map(
+            *chain.from_iterable(
+                (F.lit(scope), F.lit([scopes.index(scope), scopes.count(scope)]))
+                for scope in dict.fromkeys(scopes)
+            )
+        )
+        first, n_classes = (F.try_element_at(spans, self._scope())[part] for part in (0, 1))
+        log_odds = F.slice(vector_to_array(F.col("rawPrediction")), first + 1, n_classes)
+        winner = first + F.array_position("log_odds", F.col("best")).cast("int") - 1
+        # Clues overlap, and counting each in full would make every answer look certain.
+        overlap = F.sqrt(F.greatest(F.size("clues"), F.lit(1)))
+        odds = F.aggregate(
+            "log_odds",
+            F.lit(0.0),
+            lambda total, own: total + F.exp((own - F.col("best")) / overlap),
+        )
+        return (
+            scored.withColumn("log_odds", log_odds)
+            .withColumn("best", F.array_max("log_odds"))
+            .withColumn(f"predicted_{self.label}", F.get(F.lit(list(labels)), winner))
+            .withColumn("confidence", 1 / odds)
         )
-        best = F.array_position(evidence, F.array_max(evidence)).cast("int")
-        # Sorted from the best down, each term is measured against the first.
-        confidence = F.transform(
-            F.array(F.sort_array(F.array_compact(evidence), asc=False)),
-            lambda ranked: F.try_divide(
-                F.lit(1.0),
-                F.aggregate(ranked, F.lit(0.0), lambda total, term: total + F.exp(term - ranked[0])),
-            ),
-        )[0]
-        return [F.get(F.lit(list(labels)), best - 1), confidence]
 
 
 @dataclass(frozen=True)
@@ -155,14 +165,15 @@ class RiskLearner(Learner):
             family="binomial",
             regParam=self.shrinkage / n_examples,
             standardization=False,
+            maxIter=REGRESSION_STEPS,
         )
         return Pipeline(stages=[_hashing(self.n_features), regression]).fit(training)
 
     def _outputs(self) -> dict[str, str]:
         return {"risk": "double"}
 
-    def _predictions(self, model: PipelineModel) -> list[Column]:
-        return [vector_to_array(F.col("probability"))[1]]
+    def _with_outputs(self, scored: DataFrame, model: PipelineModel) -> DataFrame:
+        return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
 @dataclass(frozen=True)
@@ -189,6 +200,7 @@ class MarkupLearner(Learner):
             solver="l-bfgs",
             regParam=self.shrinkage * deviation / n_examples,
             standardization=False,
+            maxIter=REGRESSION_STEPS,
         )
         pipeline = Pipeline(stages=[_hashing(self.n_features), regression])
         return pipeline.fit(training.withColumn("target", bounded))
@@ -196,5 +208,5 @@ class MarkupLearner(Learner):
     def _outputs(self) -> dict[str, str]:
         return {"predicted_retail": "double"}
 
-    def _predictions(self, model: PipelineModel) -> list[Column]:
-        return [F.col("cost") * F.exp("prediction")]
+    def _with_outputs(self, scored: DataFrame, model: PipelineModel) -> DataFrame:
+        return scored.withColumn("predicted_retail", F.col("cost") * F.exp("prediction"))

@@ -8,7 +8,7 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfspark.operators.catalog import store_slice
@@ -17,16 +17,24 @@ from shelfspark.settings import HOME_STORE
 from shelfspark.sources.schemas import ITEM_KEY
 from shelfspark.sources.storage import checkpointed
 
+_PAIR_TOTALS = (
+    "struct<store_b: bigint, n_common: bigint, n_priced: bigint, n_same_price: bigint, "
+    "log_ratios: double>"
+)
 
-def _with_item_retails(priced: DataFrame, *item_totals: Column) -> DataFrame:
-    """Give each listing ``retails``, its item's retail by store, and any totals over the item."""
-    by_store = F.map_from_entries(F.collect_list(F.struct("store_id", "retail")))
-    items = priced.groupBy(*ITEM_KEY).agg(by_store.alias("retails"), *item_totals)
-    return items.select("*", F.explode("retails").alias("store_id", "retail"))
 
+def _side_by_side(inventory: DataFrame, ids: Sequence[int], value: Column) -> DataFrame:
+    """One row per item with ``by_store``: an array of its listings' values, in the order of ids."""
+    in_store = [F.max(F.when(F.col("store_id") == store_id, F.col("value"))) for store_id in ids]
+    items = listings(inventory, "retail").withColumn("value", value).groupBy(*ITEM_KEY)
+    return items.agg(F.array(*in_store).cast("array<double>").alias("by_store"))
 
-def _is_listed(store_id: int) -> Column:
-    return F.map_contains_key("retails", F.lit(store_id).cast("bigint"))
+
+def _per_listing(items: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """Repeat each item for every ``store_id`` in which it has a ``value``."""
+    store_id = F.get(F.lit(list(ids)).cast("array<bigint>"), "index")
+    repeated = items.select("*", F.posexplode("by_store").alias("index", "value"))
+    return repeated.where(F.col("value").isNotNull()).withColumn("store_id", store_id)
 
 
 def compare_store_pairs(inventory: DataFrame, stores: DataFrame) -> DataFrame:
@@ -36,26 +44,27 @@ def compare_store_pairs(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     """
     ids = store_ids(stores)
 
-    def against(store_id: int) -> Column:
-        here = F.col("retail")
-        there = F.try_element_at("retails", F.lit(store_id).cast("bigint"))
-        priced = (here > 0) & (there > 0)
+    def against(index: int) -> Column:
+        retail, log_ratio = F.col("by_store")[index], F.col("logs")[index] - F.col("log")
         return F.struct(
-            F.lit(store_id).cast("bigint").alias("store_b"),
-            F.count_if(_is_listed(store_id)).alias("n_common"),
-            F.count_if(priced).alias("n_priced"),
-            F.count_if(priced & (here == there)).alias("n_same_price"),
-            F.exp(F.avg(F.when(priced, F.log(there) - F.log(here)))).alias("price_index"),
+            F.lit(ids[index]).alias("store_b"),
+            F.count(retail).alias("n_common"),
+            F.count(log_ratio).alias("n_priced"),
+            F.count(F.when(retail == F.col("value"), log_ratio)).alias("n_same_price"),
+            F.sum(log_ratio).alias("log_ratios"),
         )
 
-    listed = _with_item_retails(listings(store_slice(inventory, *ids), "retail"))
+    # A listing without a retail is in the range all the same. Like zero, it has no logarithm.
+    items = _side_by_side(store_slice(inventory, *ids), ids, F.coalesce("retail", F.lit(0.0)))
+    listed = _per_listing(items.withColumn("logs", F.transform("by_store", F.ln)), ids)
+    others = F.array(*map(against, range(len(ids)))).cast(f"array<{_PAIR_TOTALS}>")
     # The extra row per store adds to no total, but gives a store without items its row of zeros.
-    totals = (
-        listed.unionByName(stores.select("store_id"), allowMissingColumns=True)
+    totals = checkpointed(
+        listed.withColumn("log", F.get("logs", "index"))
+        .unionByName(stores.select("store_id"), allowMissingColumns=True)
         .groupBy(F.col("store_id").alias("store_a"))
-        .agg(F.count("retails").alias("n_a"), F.array(*map(against, ids or [0])).alias("others"))
+        .agg(F.count("value").alias("n_a"), others.alias("others"))
     )
-    totals = checkpointed(totals)
     sizes = totals.select(F.col("store_a").alias("store_b"), F.col("n_a").alias("n_b"))
     n_a, n_b, n_common = F.col("n_a"), F.col("n_b"), F.col("n_common")
     return (
@@ -71,7 +80,7 @@ def compare_store_pairs(inventory: DataFrame, stores: DataFrame) -> DataFrame:
             F.try_divide(n_common, n_a + n_b - n_common).alias("overlap"),
             "n_priced",
             "n_same_price",
-            "price_index",
+            F.exp(F.try_divide("log_ratios", "n_priced")).alias("price_index"),
         )
     )
 
@@ -85,15 +94,21 @@ def price_levels(inventory: DataFrame, base_store_id: int = HOME_STORE.store_id)
     chain of shared items ties to the base store.
     """
     ids = store_ids(inventory)
-    priced = listings(inventory, "retail").where(F.col("retail") > 0)
-    share = 1 / F.size("retails")
-    ties = [F.sum(F.when(_is_listed(store_id), share).otherwise(0.0)) for store_id in ids]
+    logs = F.array_compact("by_store")
+    share = F.try_divide(F.lit(1), F.size(logs))
+    items = _side_by_side(inventory, ids, F.log("retail")).withColumns(
+        {"share": share, "mean": F.aggregate(logs, F.lit(0.0), lambda a, b: a + b) * share}
+    )
+    ties = [
+        F.sum(F.when(F.col("by_store")[index].isNotNull(), F.col("share")).otherwise(0.0))
+        for index in range(len(ids))
+    ]
     equations = checkpointed(
-        _with_item_retails(priced, F.avg(F.log("retail")).alias("item_mean"))
+        _per_listing(items, ids)
         .groupBy("store_id")
         .agg(
             F.count("*").alias("n_listings"),
-            F.sum(F.log("retail") - F.col("item_mean")).alias("excess"),
+            F.sum(F.col("value") - F.col("mean")).alias("excess"),
             F.array(*ties).cast("array<double>").alias("ties"),
         )
     )
@@ -103,7 +118,7 @@ def price_levels(inventory: DataFrame, base_store_id: int = HOME_STORE.store_id)
     return equations.select("store_id", "n_listings", level.alias("price_level"))
 
 
-def _solve_levels(equations: Sequence, ids: list[int], base_store_id: int) -> dict[int, float]:
+def _solve_levels(equations: list[Row], ids: list[int], base_store_id: int) -> dict[int, float]:
     if all(row.store_id != base_store_id for row in equations):
         return {}
     matrix, excess = np.zeros((len(ids), len(ids))), np.zeros(len(ids))

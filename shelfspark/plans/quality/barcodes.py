@@ -45,12 +45,12 @@ def shadowed_rows(inventory: DataFrame, store: Store = HOME_STORE) -> DataFrame:
 
     Only the few codes with several spellings are built into report rows.
     """
-    keyed = with_lookup_key(inventory)
+    keyed = with_lookup_key(items.barcode_rows(inventory, ("upc", "name", "sub_dept")))
     spellings = with_lookup_key(inventory.select("upc").distinct()).groupBy("lookup_key").count()
     contested = with_keys_in(keyed, spellings.where(F.col("count") > 1), ["lookup_key"])
     retail = store.column("retail")
     shown = ("upc_raw", "name", retail)
-    report = items.with_store_columns(items.barcode_rows(contested), inventory, [store])
+    report = items.with_store_columns(contested, inventory, [store])
     rows = checkpointed(report.select("upc", "sub_dept", *shown))
     found = first_per_lookup_key(rows).select(
         "lookup_key", *(F.col(name).alias(f"found_{name}") for name in shown)

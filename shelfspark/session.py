@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs and streams would otherwise leave a checkpoint behind for every pass.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load or batch has more generated classes than the default keeps, and each recompiles.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

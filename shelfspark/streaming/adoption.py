@@ -34,7 +34,11 @@ class QuoteAdoption:
         """The job on a stream of quote lines and a stream of edits."""
         key = product_key("upc").alias("lookup_key")
         lines = quotes.select(
-            key, F.col("new_cost").alias("cost"), F.col("quoted_at").alias("at"), "line_id", "vendor"
+            key,
+            F.col("new_cost").alias("cost"),
+            F.col("quoted_at").alias("at"),
+            "line_id",
+            "vendor",
         )
         edits = changes.where(~F.col("deleted")).select(
             key, "cost", F.col("changed_at").alias("at"), "change_id", "store_id"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.operators.catalog import store_margins, store_slice
+from shelfspark.operators.catalog import greatest_per_store, store_margins
 from shelfspark.operators.changes import CHANGE_ORDER
 from shelfspark.settings import REPORTED_STORES, Store
 from shelfspark.sources.schemas import ITEM_KEY
@@ -26,7 +26,7 @@ class StorePrices:
 
     def start(self, inventory: DataFrame) -> None:
         """Fill the table from the snapshot, unless that has been done."""
-        greatest = self._greatest_per_store(inventory, F.struct(*_PRICES))
+        greatest = greatest_per_store(inventory, self.stores, _PRICES)
         prices = {store: F.col(store.column("greatest")) for store in self.stores}
         self.prices.start(self._rows(greatest, prices))
 
@@ -36,7 +36,7 @@ class StorePrices:
         Its state is each edited item's latest edit per store. That includes deletions, so an item's
         row can leave the table and a late, older edit still won't bring it back.
         """
-        latest = self._greatest_per_store(changes, F.struct(*CHANGE_ORDER, "deleted", *_PRICES))
+        latest = greatest_per_store(changes, self.stores, (*CHANGE_ORDER, "deleted", *_PRICES))
         return each_batch(latest, self.folder, self._handle, mode="update")
 
     def read(self) -> DataFrame:
@@ -58,14 +58,6 @@ class StorePrices:
         gone = ~F.array_contains(listed, True)
         self.prices.merge(rows.withColumn("gone", gone), label, remove_if="gone")
 
-    def _greatest_per_store(self, rows: DataFrame, value: Column) -> DataFrame:
-        greatest = [
-            F.max(F.when(F.col("store_id") == store.store_id, value)).alias(store.column("greatest"))
-            for store in self.stores
-        ]
-        shown = store_slice(rows, *(store.store_id for store in self.stores))
-        return shown.groupBy(*ITEM_KEY).agg(*greatest)
-
     def _rows(self, items: DataFrame, prices: Mapping[Store, Column]) -> DataFrame:
         """Lay out each store's struct of prices, which is null where the item isn't listed."""
         columns = []

@@ -27,7 +27,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert found == wanted, f"columns {found} are not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for row, other in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        wrong = {name: (row[name], other[name]) for name in row if not _same(row[name], other[name])}
+        wrong = {key: (row[key], other[key]) for key in row if not _same(row[key], other[key])}
         assert not wrong, f"(actual, expected) {wrong} in {row}"
 
 

@@ -34,10 +34,18 @@ TIMES = [
     for days in (0, 14, 28, 29, 43, 60, 90)
     for micros in (-1, 0)
 ]
-NUMBER_CELLS = ["", " ", "12", " 3 ", "2.5", "$4.00", "$-1", "-$1", "3,49", "NaN", "1.", "1234567890"]
+NUMBER_CELLS = ["", " ", "12", " 3 ", "2.5", "$4.00", "$-1", "-$1", "3,49", "NaN", "1.", "9" * 10]
+HEADINGS = ["Vendor:\t Elm \textra", "Vendor:\tOak", "Vendor:\t ", "Vendor:", "To:\tX"]
 STORE_IDS = [12, 12, 9, 6, 1, 13]
-STORES = [(12, "ab", "Ash"), (9, "vic", "Vale"), (6, "ptc", "St. Pier"), (1, "h", "H"), (14, "l", "L")]
-TAX_LABELS = [(12, 2, "GST"), (9, 2, "GST"), (9, 7, "PST"), (6, 5, "HST"), (1, 2, "GST"), (1, 3, "GST")]
+STORES = [
+    *((12, "ab", "Ash"), (9, "vic", "Vale"), (6, "ptc", "St. Pier")),
+    *((1, "hl", "Hill"), (14, "lk", "Lake")),
+]
+TAX_CODES = [None, 2, 2, 3, 5, 7, 10]
+TAX_LABELS = [
+    *((12, 2, "GST"), (9, 2, "GST"), (9, 7, "PST")),
+    *((6, 5, "HST"), (1, 2, "GST"), (1, 3, "GST")),
+]
 
 
 def write_odd_tables(folder: Path, seed: int) -> str:
@@ -53,7 +61,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         folder,
         inventory=inventory,
         inventory_changes=rng.sample(changes * 2, 2 * len(changes)),
-        tax_links=[_key(rng) | {"tax_code": rng.choice([None, 2, 2, 3, 5, 7, 10])} for _ in range(120)],
+        tax_links=[_key(rng) | {"tax_code": rng.choice(TAX_CODES)} for _ in range(120)],
         family_lines=[(1, 0, "Teas"), (1, 1, None), (2, 0, "Teas"), (9, 9, "")],
         stores=STORES,
         tax_labels=TAX_LABELS,
@@ -97,8 +105,8 @@ def _state(rng: random.Random) -> dict:
 
 def _change(rng: random.Random, change_id: int, inventory: list[dict]) -> dict:
     edit = {"change_id": change_id, "changed_at": rng.choice(TIMES), "deleted": rng.random() < 0.2}
-    unchanged = rng.choice(inventory[:40])
-    return edit | rng.choice([unchanged, _key(rng), _key(rng) | _state(rng), unchanged | _state(rng)])
+    known = rng.choice(inventory[:40])
+    return edit | rng.choice([known, _key(rng), _key(rng) | _state(rng), known | _state(rng)])
 
 
 def _quote(rng: random.Random) -> dict:
@@ -122,7 +130,7 @@ def _quote(rng: random.Random) -> dict:
 
 
 def _sheet(rng: random.Random) -> str | None:
-    heading = rng.choice(["Vendor:\t Elm \textra", "Vendor:\tOak", "Vendor:\t ", "Vendor:", "To:\tX"])
+    heading = rng.choice(HEADINGS)
     lines = [heading, "upc\tdescription"]
     for _ in range(rng.randrange(20)):
         numbers = [rng.choice([rng.choice(NUMBER_CELLS), "", ""]) for _ in range(4)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import without_keys_in
+from shelfspark.operators.joins import Narrowing, keep_all, without_keys_in
 from shelfspark.sources.schemas import LISTING_KEY
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -37,10 +37,15 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_per_group(changes, LISTING_KEY, [F.desc(name) for name in CHANGE_ORDER])
 
 
-def apply_changes(inventory: DataFrame, changes: DataFrame) -> DataFrame:
-    """The inventory after the edits. Items and stores without one keep all their rows."""
+def apply_changes(
+    inventory: DataFrame, changes: DataFrame, narrow: Narrowing = keep_all
+) -> DataFrame:
+    """The inventory after the edits. Items and stores without one keep all their rows.
+
+    ``narrow`` picks the rows wanted. It is applied first, so that only those are ever shuffled.
+    """
     edited = latest_changes(changes).where(~F.col("deleted")).select(inventory.columns)
-    return without_keys_in(inventory, changes, LISTING_KEY).unionByName(edited)
+    return without_keys_in(narrow(inventory), changes, LISTING_KEY).unionByName(narrow(edited))
 
 
 def state_on(inventory: DataFrame, changes: DataFrame, day: date) -> DataFrame:

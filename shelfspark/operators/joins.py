@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,14 @@ TILE_ROWS = 1000
 
 _KEY = "_key"
 
+# Keeps some rows of a table, judging each row by its own values.
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The narrowing that leaves nothing out."""
+    return rows
+
 
 def lookup(
     rows: DataFrame,
@@ -48,6 +56,15 @@ def flag_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def aligned_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two sides that were both just grouped by ``keys``, and so need no shuffle.
+
+    It is never a broadcast. Spark estimates an exploded table at the size of its input, and could
+    otherwise broadcast one that is many times larger.
+    """
+    return left.join(right.hint("merge"), list(keys))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -67,7 +84,7 @@ def tiled_join(
     def every_run(n_runs: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n_runs) - 1))
 
-    grid = runs(left, "_down").join(runs(right, "_across"), list(keys))
+    grid = aligned_join(runs(left, "_down"), runs(right, "_across"), keys)
     tile = [*keys, "_down", "_across"]
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

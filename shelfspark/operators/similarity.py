@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import lookup, tiled_join
+from shelfspark.operators.joins import aligned_join, lookup, tiled_join
 from shelfspark.sources.storage import checkpointed
 
 SHORT_TEXT_WORDS = 10
@@ -69,12 +69,11 @@ def best_matches(texts: DataFrame, catalogue: DataFrame, threshold: float) -> Da
 
     asked = _subsets(_short(texts), _ceil_of(share, size), size).drop("words")
     filed = _as_other(_subsets(_short(catalogue), _ceil_of(share, size), size), "subset")
-    shortest = first_per_group(filed, ["subset"], ["other_size", "other"]).join(
-        asked.select("subset").distinct(), "subset"
-    )
+    shortest = first_per_group(filed, ["subset"], ["other_size", "other"])
+    answers = aligned_join(shortest, asked.select("subset").distinct(), ["subset"])
     assured = n_shared / (size + F.col("other_size") - n_shared)
     short_best = first_per_group(
-        lookup(asked, shortest, ["subset"], "inner"), ["id"], [assured.desc(), "other"]
+        lookup(asked, answers, ["subset"], "inner"), ["id"], [assured.desc(), "other"]
     )
 
     candidates = short_best.select("id", "size", "other", "other_size").unionByName(

@@ -47,29 +47,22 @@ class LiveReport:
         )
 
     def catch_up(self, feed: DataFrame, as_of: date, n_loads: int = 1) -> None:
-        """Load whatever has arrived since the last finished load, and flag every row for today."""
+        """Load what has arrived since the last finished load, then bring all flags up to date."""
         for changes, label in pending_loads(feed, self.report, n_loads):
             self.refresh(changes, label, as_of)
         self.move_cutoff(as_of)
 
     def refresh(self, changes: DataFrame, label: str, as_of: date) -> None:
         """Insert, update and remove the rows that one load of edits affects."""
-        spark, tables = self.tables.spark, self.tables
+        spark = self.tables.spark
         load = self.edits.append(latest_changes(changes), label)
-        state = apply_changes(tables.inventory, self.edits.read())
-        with staged(spark, self._affected_codes(load)) as codes:
-            holders = with_keys_in(state.withColumn("upc_raw", or_blank("upc")), codes, _ROW_KEY)
-            with staged(spark, barcode_rows(holders, DESCRIPTION_COLUMNS)) as rows:
-                rebuilt = self._completed(
-                    rows,
-                    with_keys_in(state, rows, ITEM_KEY),
-                    with_keys_in(tables.tax_links, rows, ITEM_KEY),
-                    with_keys_in(tables.family_lines, rows, FAMILY_KEY),
-                    as_of,
-                )
-                gone = without_keys_in(codes, rows, _ROW_KEY).withColumn("gone", F.lit(True))
-                outcome = rebuilt.unionByName(gone, allowMissingColumns=True)
-                self.report.merge(outcome, label, remove_if="gone")
+        with (
+            staged(spark, self._affected_codes(load)) as codes,
+            staged(spark, self._barcode_rows(codes)) as rows,
+        ):
+            gone = without_keys_in(codes, rows, _ROW_KEY).withColumn("gone", F.lit(True))
+            outcome = self._rebuilt(rows, as_of).unionByName(gone, allowMissingColumns=True)
+            self.report.merge(outcome, label, remove_if="gone")
 
     def move_cutoff(self, as_of: date) -> None:
         """Update the rows whose zero-mover flag is no longer right on ``as_of``."""
@@ -81,10 +74,26 @@ class LiveReport:
         return report_layout(self.report.read(), self.stores)
 
     def _affected_codes(self, load: DataFrame) -> DataFrame:
-        shown = with_keys_in(self.report.read(), load, ITEM_KEY).select(_ROW_KEY)
+        shown = self.report.read(lambda rows: with_keys_in(rows, load, ITEM_KEY)).select(_ROW_KEY)
         taken = load.where(~F.col("deleted")).select(or_blank("upc"))
         return shown.union(taken).distinct()
 
+    def _barcode_rows(self, codes: DataFrame) -> DataFrame:
+        def holding_them(rows: DataFrame) -> DataFrame:
+            return with_keys_in(rows.withColumn("upc_raw", or_blank("upc")), codes, _ROW_KEY)
+
+        holders = apply_changes(self.tables.inventory, self.edits.read(), holding_them)
+        return barcode_rows(holders, DESCRIPTION_COLUMNS)
+
+    def _rebuilt(self, rows: DataFrame, as_of: date) -> DataFrame:
+        inventory, edits, tax_links = (
+            with_keys_in(table, rows, ITEM_KEY)
+            for table in (self.tables.inventory, self.edits.read(), self.tables.tax_links)
+        )
+        family_lines = with_keys_in(self.tables.family_lines, rows, FAMILY_KEY)
+        state = apply_changes(inventory, edits)
+        return self._completed(rows, state, tax_links, family_lines, as_of)
+
     def _completed(
         self,
         rows: DataFrame,

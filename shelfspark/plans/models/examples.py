@@ -10,6 +10,7 @@ from shelfspark.functions.dates import zero_mover
 from shelfspark.functions.sizes import parse_size
 from shelfspark.functions.text import null_if_empty, words
 from shelfspark.operators.catalog import store_slice
+from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.listings import item_descriptions, listings
 from shelfspark.operators.tax import attach_tax_status
 from shelfspark.plans.models.learners import (
@@ -75,7 +76,8 @@ def retail_examples(inventory: DataFrame) -> DataFrame:
 def zero_mover_examples(inventory: DataFrame, as_of: date) -> DataFrame:
     """One example per item, for learning which kinds stop selling.
 
-    The clues leave out sales and ``discontinued``, which aren't known when an item is first listed.
+    Sales and ``discontinued`` aren't known when an item is first listed. They are no clues, and
+    have no say in which of the item's rows describes it.
     """
     described = ("department", "sub_dept", "brand", "supplier")
     outcomes = inventory.groupBy(*ITEM_KEY).agg(
@@ -85,5 +87,6 @@ def zero_mover_examples(inventory: DataFrame, as_of: date) -> DataFrame:
     clues = F.array(
         *map(clue, described), clue("in_one_store"), clue("family", F.concat_ws("/", *FAMILY_KEY))
     )
-    items = item_descriptions(inventory, *described, *FAMILY_KEY).join(outcomes, list(ITEM_KEY))
+    first_rows = first_per_group(inventory, ITEM_KEY, ["store_id", *described, *FAMILY_KEY])
+    items = first_rows.join(outcomes, list(ITEM_KEY))
     return items.select(*ITEM_KEY, "zero_mover", held_out(), clues.alias("clues"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import with_keys_in, without_keys_in
+from shelfspark.operators.joins import Narrowing, keep_all, with_keys_in, without_keys_in
 from shelfspark.sources import storage
 
 _MARKERS = "_published"
@@ -118,9 +118,9 @@ class KeyedTable(_StoredTable):
         else:
             self._publish(self._overlay(self._current(live), changes), len(loads), _WHOLE, label)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._since_last_whole(self._loads())).drop(_LOAD, _REMOVED)
+    def read(self, narrow: Narrowing = keep_all) -> DataFrame:
+        """The current rows, or just those that ``narrow`` keeps, which is applied early."""
+        return self._current(self._since_last_whole(self._loads()), narrow).drop(_LOAD, _REMOVED)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
@@ -132,12 +132,14 @@ class KeyedTable(_StoredTable):
         wholes = [index for index, load in enumerate(loads) if load.kind == _WHOLE]
         return loads[max(wholes, default=0) :]
 
-    def _current(self, live: list[_Load]) -> DataFrame:
-        whole, parts = self._scan(live[:1]), live[1:]
-        return self._overlay(whole, self._scan(parts)) if parts else whole
+    def _current(self, live: list[_Load], narrow: Narrowing = keep_all) -> DataFrame:
+        whole, parts = narrow(self._scan(live[:1])), live[1:]
+        return self._overlay(whole, self._scan(parts), narrow) if parts else whole
 
-    def _overlay(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        return without_keys_in(whole, changes, self.key).unionByName(self._newest(changes))
+    def _overlay(
+        self, whole: DataFrame, changes: DataFrame, narrow: Narrowing = keep_all
+    ) -> DataFrame:
+        return without_keys_in(whole, changes, self.key).unionByName(narrow(self._newest(changes)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.key, [F.desc(_LOAD)]).where(~F.col(_REMOVED))

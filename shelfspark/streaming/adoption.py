@@ -1,7 +1,5 @@
 """Which quoted costs show up in the item master soon after they were quoted."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfspark.functions.barcodes import product_key
 from shelfspark.operators.joins import lookup, with_keys_in
 from shelfspark.operators.ordering import as_of_join
+from shelfspark.sources.storage import staged
 from shelfspark.sources.stored_tables import AppendTable, KeyedTable
 from shelfspark.streaming.batches import each_batch
 
@@ -19,14 +18,14 @@ class QuoteAdoption:
     """One row per priced quote line, with the edits that confirm it.
 
     An edit confirms a line if it sets that very cost on the line's barcode, in any store, from the
-    time of the quote until ``within`` later. A join of the two streams would pair every line with
-    every edit of a popular barcode, and needs a watermark to report a line as unconfirmed. So both
-    are logged, and each batch settles again just the lines that it can affect.
+    time of the quote until ``within_days`` later. A join of the two streams would pair every line
+    with every edit of a popular barcode, and needs a watermark to report a line as unconfirmed. So
+    both are logged, and each batch settles again just the lines that it can affect.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=14)):
+    def __init__(self, spark: SparkSession, folder: str, within_days: int = 14):
         self.folder = folder
-        self.within = within
+        self.within = F.make_dt_interval(F.lit(within_days))
         self.events = AppendTable(spark, f"{folder}/events")
         self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["line_id"])
 
@@ -53,18 +52,29 @@ class QuoteAdoption:
 
     def _handle(self, batch: DataFrame, label: str) -> None:
         self.events.append(batch, label)
-        at, within = F.col("at"), F.make_dt_interval(secs=F.lit(self.within.total_seconds()))
-        touched = batch.groupBy(*_OFFER).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-        nearby = lookup(self.events.read(), touched, _OFFER, "inner").where(
-            at.between(F.col("first") - within, F.col("last") + within)
+        at = F.col("at")
+        with staged(batch.sparkSession, self._events_near(batch)) as nearby:
+            lines = nearby.where(F.col("line_id").isNotNull() & (at <= F.col("last"))).select(
+                *_OFFER, "at", "line_id", "vendor", (at + self.within).alias("deadline")
+            )
+            edits = nearby.where(F.col("change_id").isNotNull()).select(
+                *_OFFER, "at", "change_id", "store_id"
+            )
+            self.outcomes.merge(_confirmations(lines, edits), label)
+
+    def _events_near(self, batch: DataFrame) -> DataFrame:
+        """The logged events of the batch's barcodes and costs, near its own in time."""
+        at = F.col("at")
+        # The bounds of the whole batch reach the scan, which then skips the older files of the log.
+        bounds = (F.min(at) - self.within, F.max(at) + self.within)
+        period = batch.agg(*(bound.cast("string") for bound in bounds)).first()
+        recent = self.events.read().where(
+            at.between(*(F.lit(bound).cast("timestamp_ntz") for bound in period))
         )
-        lines = nearby.where(F.col("line_id").isNotNull() & (at <= F.col("last")))
-        edits = nearby.where(F.col("change_id").isNotNull())
-        outcomes = _confirmations(
-            lines.select(*_OFFER, "at", "line_id", "vendor", (at + within).alias("deadline")),
-            edits.select(*_OFFER, "at", "change_id", "store_id"),
+        touched = batch.groupBy(*_OFFER).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        return lookup(recent, touched, _OFFER, "inner").where(
+            at.between(F.col("first") - self.within, F.col("last") + self.within)
         )
-        self.outcomes.merge(outcomes, label)
 
 
 def _confirmations(lines: DataFrame, edits: DataFrame) -> DataFrame:

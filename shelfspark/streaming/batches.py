@@ -18,16 +18,16 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, arrival: str, folder: str, n_batches: int) -> DataFrame:
+def replay(table: DataFrame, folder: str, n_batches: int) -> DataFrame:
     """Stream a stored table in about ``n_batches`` batches, to bring a new job up to date.
 
-    The table is laid out in a new folder as files that each hold a range of ``arrival``.
+    The table is copied to a new folder, in files that each hold at most one batch's share.
     """
     spark = table.sparkSession
-    n_ranges = max(n_batches, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    table.repartitionByRange(n_ranges, arrival).write.parquet(folder)
+    share = max(1, math.ceil(table.count() / n_batches))
+    table.write.option("maxRecordsPerFile", share).parquet(folder)
     n_files = sum(name.endswith(".parquet") for name in list_names(spark, folder))
-    return read_landing(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
+    return read_landing(spark, folder, table.schema, max(1, round(n_files / n_batches)))
 
 
 def each_batch(

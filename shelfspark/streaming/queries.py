@@ -19,15 +19,15 @@ from shelfspark.streaming.vendor_daily import VendorDaily
 N_BATCHES = 3
 
 
-def _replayed(table: DataFrame, arrival: str) -> DataFrame:
-    return replay(table, arrival, work_folder(table.sparkSession, "landing"), N_BATCHES)
+def _replayed(table: DataFrame) -> DataFrame:
+    return replay(table, work_folder(table.sparkSession, "landing"), N_BATCHES)
 
 
 def stream_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table after every quote line has been streamed against the saved report."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "quote-audit")
     job = QuoteAudit(save_report(tables, SNAPSHOT_DATE, folder), folder)
-    drain(job.writer(_replayed(tables.vendor_quotes, "line_id")))
+    drain(job.writer(_replayed(tables.vendor_quotes)))
     return job.read()
 
 
@@ -37,7 +37,7 @@ def stream_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded_links = decode_tax(tables.tax_links, tables.tax_labels)
     with staged(spark, audited_report(tables.inventory, HOME_STORE, decoded_links)) as report:
         job = SheetAudit(report, work_folder(spark, "sheet-audit"))
-        drain(job.writer(_replayed(tables.price_sheets, "sheet_id")))
+        drain(job.writer(_replayed(tables.price_sheets)))
     return job.read()
 
 
@@ -46,7 +46,7 @@ def stream_vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     with staged(spark, audited_report(tables.inventory)) as report:
         job = VendorDaily(report, work_folder(spark, "vendor-daily"))
-        drain(job.writer(_replayed(tables.vendor_quotes, "line_id")))
+        drain(job.writer(_replayed(tables.vendor_quotes)))
     return job.read()
 
 
@@ -55,7 +55,7 @@ def stream_store_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = StorePrices(spark, work_folder(spark, "store-prices"))
     job.start(tables.inventory)
-    drain(job.writer(_replayed(tables.inventory_changes, "change_id")))
+    drain(job.writer(_replayed(tables.inventory_changes)))
     return job.read()
 
 
@@ -64,7 +64,7 @@ def stream_zero_mover_revivals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = ZeroMoverRevivals(spark, work_folder(spark, "revivals"), SNAPSHOT_DATE)
     job.start(tables.inventory)
-    drain(job.writer(_replayed(tables.inventory_changes, "change_id")))
+    drain(job.writer(_replayed(tables.inventory_changes)))
     return job.read()
 
 
@@ -73,7 +73,7 @@ def stream_below_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = BelowCostAlerts(spark, work_folder(spark, "below-cost"))
     job.start(tables.inventory)
-    drain(job.writer(_replayed(tables.inventory_changes, "change_id")))
+    drain(job.writer(_replayed(tables.inventory_changes)))
     return job.read()
 
 
@@ -81,6 +81,5 @@ def stream_quote_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each priced quote line, the stores that took up its cost within two weeks."""
     tables = Tables(spark, data_dir)
     job = QuoteAdoption(spark, work_folder(spark, "adoption"))
-    quotes = _replayed(tables.vendor_quotes, "line_id")
-    drain(job.writer(quotes, _replayed(tables.inventory_changes, "change_id")))
+    drain(job.writer(_replayed(tables.vendor_quotes), _replayed(tables.inventory_changes)))
     return job.read()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.plans.models import examples, queries
+from shelfspark.settings import SNAPSHOT_DATE
 from shelfspark.sources.schemas import INVENTORY
 from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
@@ -65,6 +66,15 @@ def test_held_out_labels_and_partitioning_change_no_prediction(
     )
 
 
+def test_sales_have_no_say_in_the_clues_to_zero_movers(odd):
+    def clues(inventory):
+        rows = examples.zero_mover_examples(inventory, SNAPSHOT_DATE)
+        return values(rows, "item_pk", "item_cpk", "clues")
+
+    unsold = {"last_sold_at": F.lit(None).cast("timestamp_ntz"), "discontinued": F.lit(True)}
+    assert clues(odd.inventory.withColumns(unsold)) == clues(odd.inventory)
+
+
 def test_a_store_without_training_rows_gets_no_prediction(spark, tmp_path):
     folder = write_tables(tmp_path, inventory=[listing(1), listing(5), listing(5, store_id=9)])
     scored = queries.tax_status_classifier(spark, folder)

@@ -58,6 +58,19 @@ def test_a_relation_and_a_query_land_unchanged(spark, odd, database, tmp_path):
         read_source(spark, JdbcSource(database, relation="taxes"), schemas.TAX_LINKS)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_times_read_as_the_database_shows_them_in_any_jvm_zone(spark, database, zone):
+    query = "SELECT TIMESTAMP('2024-03-10 02:30:00.000001') AS sold FROM sysibm.sysdummy1"
+    source = JdbcSource(database, query=query)
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        assert values(source.load(spark)) == [(at("2024-03-10 02:30:00.000001"),)]
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_divided_read_is_even_although_the_keys_are_clumped(spark, database):
     keys = [*range(-500, 3000), *range(5_000_000_000, 5_000_000_500)]
     frame(spark, "K bigint", zip(keys)).write.jdbc(database.url, "clumped")

@@ -82,7 +82,7 @@ def test_stream_survives_stops_and_disorder(spark, odd_dir, open_job, tmp_path,
 
 def test_a_replayed_table_arrives_in_several_batches(odd, report, tmp_path):
     job = SheetAudit(report, str(tmp_path / "job"))
-    drain(job.writer(replay(odd.price_sheets, "sheet_id", str(tmp_path / "landing"), 2)))
+    drain(job.writer(replay(odd.price_sheets, str(tmp_path / "landing"), 2)))
     assert job.audit.labels() == ["batch-0", "batch-1"]
     n_lines, n_rejected = job.read().groupBy().sum("n_lines", "n_rejected").first()
     assert job.quarantine.read().dropna(subset=["status", "raw_line"]).count() == n_rejected

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -20,7 +21,7 @@ from shelfspark.plans.report.monthly import audit_path, report_path, run_month
 from shelfspark.plans.report.publishing import publish_audit_sheets, publish_report
 from shelfspark.registry import QUERIES
 from shelfspark.session import build_session
-from shelfspark.settings import REPORTED_STORES
+from shelfspark.settings import REPORTED_STORES, Store
 from shelfspark.sources.database import Database, JdbcSource, land_tables
 from shelfspark.sources.snapshots import read_month
 from shelfspark.sources.tables import DECLARED_SCHEMAS, Tables
@@ -39,12 +40,14 @@ _AUDIT_STREAMS = {
     "sheet_audit": (SheetAudit, "price_sheets"),
     "vendor_daily": (VendorDaily, "vendor_quotes"),
 }
-_EDIT_STREAMS = ("store_prices", "revivals", "below_cost")
+_STREAMS = (*_AUDIT_STREAMS, "adoption", "store_prices", "revivals", "below_cost")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfspark").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -68,7 +71,7 @@ def _validate(options: Options) -> None:
 
 def _monthly(options: Options) -> None:
     """Save the month's item report and price audit."""
-    run_month(_tables(options), options.as_of, options.output)
+    run_month(_tables(options), options.as_of, options.output, options.stores, options.stores[0])
 
 
 def _publish(options: Options) -> None:
@@ -76,14 +79,14 @@ def _publish(options: Options) -> None:
     tables, output, as_of = _tables(options), options.output, options.as_of
     report = read_month(tables.spark, report_path(output), as_of)
     audit = read_month(tables.spark, audit_path(output), as_of)
-    titles = store_titles(tables.stores, REPORTED_STORES)
+    titles = store_titles(tables.stores, options.stores)
     publish_report(report, titles, f"{output}/report_csv", as_of)
     publish_audit_sheets(audit, f"{output}/audit_sheets", as_of)
 
 
 def _backfill(options: Options) -> None:
     """Save the reports of past days from the change feed, skipping months already saved."""
-    backfill_reports(_tables(options), options.days, report_path(options.output))
+    backfill_reports(_tables(options), options.days, report_path(options.output), options.stores)
 
 
 def _refresh(options: Options) -> None:
@@ -92,7 +95,7 @@ def _refresh(options: Options) -> None:
     master = ItemMaster(tables.spark, f"{options.output}/item_master")
     master.start(tables.inventory)
     master.catch_up(tables.inventory_changes)
-    report = LiveReport(tables, f"{options.output}/live_report")
+    report = LiveReport(tables, f"{options.output}/live_report", options.stores)
     report.start(options.as_of)
     report.catch_up(tables.inventory_changes, options.as_of)
 
@@ -104,10 +107,10 @@ def _intake(options: Options) -> None:
 
 
 def _apply(options: Options) -> None:
-    """Merge the quotes into the home store's price table."""
+    """Merge the quotes into the audited store's price table."""
     tables = _tables(options)
     prices = PriceTable(tables.spark, f"{options.output}/price_table")
-    prices.start(tables.inventory)
+    prices.start(tables.inventory, options.stores[0])
     prices.apply(tables.vendor_quotes, tables.inventory)
 
 
@@ -130,12 +133,12 @@ def _stream_writer(options: Options) -> DataStreamWriter:
     if options.job in _AUDIT_STREAMS:
         job_class, source = _AUDIT_STREAMS[options.job]
         report = read_month(spark, report_path(options.output), options.as_of)
-        return job_class(report, folder).writer(landed(source))
+        return job_class(report, folder, options.stores[0]).writer(landed(source))
     changes = landed("inventory_changes")
-    if options.job not in _EDIT_STREAMS:
+    if options.job == "adoption":
         return QuoteAdoption(spark, folder).writer(landed("vendor_quotes"), changes)
     job = {
-        "store_prices": StorePrices(spark, folder),
+        "store_prices": StorePrices(spark, folder, options.stores),
         "revivals": ZeroMoverRevivals(spark, folder, options.as_of),
         "below_cost": BelowCostAlerts(spark, folder),
     }[options.job]
@@ -158,6 +161,14 @@ def _list(options: Options) -> None:
         print(f"{name:28}{query.__doc__}")
 
 
+def _store_list(text: str) -> list[Store]:
+    pairs = [entry.partition("=") for entry in text.split(",")]
+    stores = [Store(int(store_id), prefix) for prefix, _, store_id in pairs]
+    if len({store.prefix.lower() for store in stores if store.prefix.isidentifier()}) < len(stores):
+        raise argparse.ArgumentTypeError("each store needs its own prefix of letters and digits")
+    return stores
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfspark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -165,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
         "--tables": dict(required=True, help="the folder of source tables"),
         "--output": dict(required=True, help="the folder under which results are kept"),
         "--as-of": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
+        "--stores": dict(
+            type=_store_list,
+            default=REPORTED_STORES,
+            help="the stores to report, the audited one first: 'north=1,south=3'",
+        ),
     }
 
     def command(run: Callable[[Options], None], *flags: str) -> argparse.ArgumentParser:
@@ -176,14 +192,15 @@ def _parser() -> argparse.ArgumentParser:
 
     land = command(_land, "--tables")
     land.add_argument("database", type=Path, help="a JSON file with url, properties and tables")
-    for run in (_validate, _monthly, _publish, _refresh):
+    command(_validate, "--tables", "--output", "--as-of")
+    for run in (_monthly, _publish, _refresh):
         command(run, *shared)
-    for run in (_intake, _apply):
-        command(run, "--tables", "--output")
-    backfill = command(_backfill, "--tables", "--output")
+    command(_intake, "--tables", "--output")
+    command(_apply, "--tables", "--output", "--stores")
+    backfill = command(_backfill, "--tables", "--output", "--stores")
     backfill.add_argument("days", nargs="+", type=date.fromisoformat)
     stream = command(_stream, *shared)
-    stream.add_argument("job", choices=[*_AUDIT_STREAMS, *_EDIT_STREAMS, "adoption"])
+    stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="holds a folder of Parquet per source")
     stream.add_argument("--every", help="keep running, with a batch this often: '5 minutes'")
     query = command(_query, "--tables")

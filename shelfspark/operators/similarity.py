@@ -59,12 +59,21 @@ def best_matches(texts: DataFrame, catalogue: DataFrame, threshold: float) -> Da
     """For each text, the most similar catalogue entry, if any reaches the threshold.
 
     Returns the text's ``id``, the entry's as ``other``, and their ``similarity``. Ties go to the
-    lowest id. Of the entries filed under one subset only the shortest can be the best, so each
-    subset keeps that one, and the work for short texts grows only with the size of the inputs.
+    lowest id. Texts with the same words are searched for once.
+    """
+    texts = _sized(texts)
+    wordings = checkpointed(first_per_group(texts, ["words"], ["id"]))
+    entries = checkpointed(first_per_group(_sized(catalogue), ["words"], ["id"]))
+    found = _best_entries(wordings, entries, threshold).select("words", "other", "similarity")
+    return lookup(texts, found, ["words"], "inner").select("id", "other", "similarity")
+
+
+def _best_entries(texts: DataFrame, catalogue: DataFrame, threshold: float) -> DataFrame:
+    """Of the entries filed under one subset only the shortest can be the best.
+
+    Each subset keeps just that one, so the work for short texts grows only as the inputs do.
     """
     share = _as_fraction(threshold)
-    texts = checkpointed(_sized(texts))
-    catalogue = checkpointed(first_per_group(_sized(catalogue), ["words"], ["id"]))
     size, n_shared = F.col("size"), F.col("n_shared")
 
     asked = _subsets(_short(texts), _ceil_of(share, size), size).drop("words")
@@ -166,5 +175,5 @@ def _measured(
     pairs = lookup(pairs, others.select("id", "words").toDF("other", "other_words"), ["other"])
     n_shared = F.size(F.array_intersect("words", "other_words"))
     similarity = n_shared / (F.size("words") + F.size("other_words") - n_shared)
-    scored = pairs.select("id", "other", similarity.alias("similarity"))
+    scored = pairs.select("id", "words", "other", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)

@@ -8,8 +8,6 @@ RECOMMENDED_SETTINGS = {
     # Lookups rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash joins spare wide report rows a sort wherever every partition is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs and streams would otherwise leave a checkpoint behind for every pass.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load or batch has more generated classes than the default keeps, and each recompiles.

@@ -1,5 +1,6 @@
 """Datasets saved month by month, in folders like ``report_year=2024/report_month=1``."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from shelfspark.sources import storage
 from shelfspark.sources.csv_files import write_csv
 
+_log = logging.getLogger(__name__)
+
 MONTH_COLUMNS = ("report_year", "report_month")
 PERIOD_COLUMNS = (*MONTH_COLUMNS, "report_period")
 
@@ -45,6 +48,7 @@ def write_snapshot(df: DataFrame, path: str, as_of: date, fmt: str = "parquet")
     else:
         raise ValueError(f"A snapshot is 'parquet' or 'csv', not {fmt!r}")
     storage.create_marker(spark, f"{folder}/{_COMPLETE}")
+    _log.info("Saved %s", folder)
 
 
 def _swap_in(stamped: DataFrame, path: str, folder: str) -> None:

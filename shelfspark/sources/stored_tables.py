@@ -6,6 +6,7 @@ load carries a label, and a label that is already published is not written again
 overwritten or removed. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import Narrowing, keep_all, with_keys_in, without_keys_in
 from shelfspark.sources import storage
 
+_log = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 _LOAD, _REMOVED = "_load", "_removed"
 _WHOLE, _PART = "whole", "part"
@@ -52,6 +55,7 @@ class _StoredTable:
         load = _Load(f"{number:010d}", kind, uuid.uuid4().hex, quote(label, safe=""))
         rows.write.parquet(f"{self.path}/{load.name}")
         storage.create_marker(self.spark, f"{self.path}/{_MARKERS}/{load.name}")
+        _log.info("Published %s in %s", label, self.path)
         self._schema = self._schema or rows.schema
         return load
 

@@ -27,6 +27,15 @@ def test_a_month_from_the_command_line(spark, odd_dir, tmp_path):
     assert_same_rows(streamed, sql_result(statement("price_audit"), odd_dir))
 
 
+def test_the_reported_stores_can_be_chosen(spark, odd_dir, tmp_path):
+    shared = ["--tables", odd_dir, "--output", str(tmp_path)]
+    main(["backfill", "2024-02-29", "--stores", "hill=1", *shared])
+    columns = spark.read.parquet(str(tmp_path / "item_report")).columns
+    assert [name for name in columns if name.endswith("_margin")] == ["hill_margin"]
+    with pytest.raises(SystemExit):
+        main(["monthly", "--stores", "twice=1,twice=2", *shared])
+
+
 def test_refresh(spark, odd_dir, tmp_path):
     main(["refresh", "--tables", odd_dir, "--output", str(tmp_path)])
     stored = ItemMaster(spark, str(tmp_path / "item_master")).read()

@@ -45,5 +45,7 @@ def id_list(ids: ColumnOrName) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    # Filtering one array with a lambda would take the whole stage out of generated code.
+    nothing = F.array().cast("array<string>")
+    names = [F.when(holds, F.lit([name])).otherwise(nothing) for name, holds in conditions.items()]
+    return F.concat(nothing, *names)

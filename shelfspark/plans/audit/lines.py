@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import or_blank
 from shelfspark.operators import audit
-from shelfspark.operators.joins import lookup
 from shelfspark.plans.report import items
 from shelfspark.settings import HOME_STORE, Store
 from shelfspark.sources.schemas import ITEM_KEY
@@ -54,17 +53,16 @@ def price_audit_all_stores(
     quotes: DataFrame, inventory: DataFrame, decoded_links: DataFrame, store_ids: Sequence[int]
 ) -> DataFrame:
     """One row per matched line and store that carries its item, against that store's values."""
-    terms = items.terms_by_store(inventory, decoded_links, store_ids)
+    matched = quoted_items(audit.complete_quotes(quotes), inventory).where("matched")
     current = {
-        "curr_cost": F.col("here.cost"),
-        "curr_retail": F.col("here.retail"),
-        "curr_supplier": or_blank("here.supplier"),
-        "curr_tax": or_blank("here.tax"),
+        "curr_cost": F.col("terms.cost"),
+        "curr_retail": F.col("terms.retail"),
+        "curr_supplier": or_blank("terms.supplier"),
+        "curr_tax": F.col("tax"),
     }
     return (
-        lookup(quoted_items(quotes, inventory), terms, ITEM_KEY, "inner")
-        .select("*", F.explode("by_store").alias("store_id", "here"))
-        .where("here.carried")
+        items.in_each_store(matched, inventory, decoded_links, store_ids)
+        .where(F.col("terms").isNotNull())
         .withColumns(current)
         .transform(audit.default_new_retail)
         .transform(audit.audit_margins)

@@ -5,16 +5,15 @@ carries its item's retails in all the stores, and is added into its own store's
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfspark.operators.catalog import store_slice
-from shelfspark.operators.listings import listings, store_ids
-from shelfspark.settings import HOME_STORE
-from shelfspark.sources.schemas import ITEM_KEY
+from shelfspark.operators.catalog import greatest_per_store
+from shelfspark.operators.listings import store_ids
+from shelfspark.settings import HOME_STORE, numbered_stores
 from shelfspark.sources.storage import checkpointed
 
 _PAIR_TOTALS = (
@@ -23,11 +22,15 @@ _PAIR_TOTALS = (
 )
 
 
-def _side_by_side(inventory: DataFrame, ids: Sequence[int], value: Column) -> DataFrame:
-    """One row per item with ``by_store``: an array of its listings' values, in the order of ids."""
-    in_store = [F.max(F.when(F.col("store_id") == store_id, F.col("value"))) for store_id in ids]
-    items = listings(inventory, "retail").withColumn("value", value).groupBy(*ITEM_KEY)
-    return items.agg(F.array(*in_store).cast("array<double>").alias("by_store"))
+def _side_by_side(
+    inventory: DataFrame, ids: Sequence[int], value_of: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per item with ``by_store``: a value of its retail in each store that lists it."""
+    stores = numbered_stores(ids) or [HOME_STORE]
+    in_store = [F.col(store.column("greatest")) for store in stores]
+    values = [F.when(listing.isNotNull(), value_of(listing["retail"])) for listing in in_store]
+    items = greatest_per_store(inventory, stores, ("cost", "retail"))
+    return items.select(F.array(*values).alias("by_store"))
 
 
 def _per_listing(items: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -55,7 +58,7 @@ def compare_store_pairs(inventory: DataFrame, stores: DataFrame) -> DataFrame:
         )
 
     # A listing without a retail is in the range all the same. Like zero, it has no logarithm.
-    items = _side_by_side(store_slice(inventory, *ids), ids, F.coalesce("retail", F.lit(0.0)))
+    items = _side_by_side(inventory, ids, lambda retail: F.coalesce(retail, F.lit(0.0)))
     listed = _per_listing(items.withColumn("logs", F.transform("by_store", F.ln)), ids)
     others = F.array(*map(against, range(len(ids)))).cast(f"array<{_PAIR_TOTALS}>")
     # The extra row per store adds to no total, but gives a store without items its row of zeros.
@@ -96,7 +99,7 @@ def price_levels(inventory: DataFrame, base_store_id: int = HOME_STORE.store_id)
     ids = store_ids(inventory)
     logs = F.array_compact("by_store")
     share = F.try_divide(F.lit(1), F.size(logs))
-    items = _side_by_side(inventory, ids, F.log("retail")).withColumns(
+    items = _side_by_side(inventory, ids, F.ln).withColumns(
         {"share": share, "mean": F.aggregate(logs, F.lit(0.0), lambda a, b: a + b) * share}
     )
     ties = [

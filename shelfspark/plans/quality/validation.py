@@ -1,7 +1,6 @@
 """The check to run before the monthly job: which source rows would distort its results."""
 
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from shelfspark.functions.text import is_blank, names_where
 from shelfspark.operators.joins import flag_keys_in, lookup
 from shelfspark.sources.schemas import FAMILY_KEY, ITEM_KEY, LISTING_KEY
 from shelfspark.sources.snapshots import read_month, write_snapshot
+from shelfspark.sources.storage import staged
 from shelfspark.sources.tables import Tables
 
 
@@ -29,34 +29,41 @@ def validate_sources(tables: Tables, as_of: date, quarantine: str) -> DataFrame:
     A failing row is saved once per ``rule`` that it breaks, in the month of ``as_of`` under
     ``<quarantine>/<table>``. The sources are only read.
     """
-    rules_of = {
-        "inventory": lambda: _inventory_rules(tables, as_of),
-        "tax_links": lambda: _tax_link_rules(tables),
-        "vendor_quotes": lambda: _quote_rules(tables),
-    }
-    tables.check(*rules_of, "family_lines", "stores", "tax_labels")
-    tallies = []
-    for name, build_rules in rules_of.items():
-        source, rules, path = getattr(tables, name), build_rules(), f"{quarantine}/{name}"
+    tables.check("inventory", "tax_links", "family_lines", "stores", "tax_labels", "vendor_quotes")
+    spark, inventory = tables.spark, tables.inventory
+
+    def enforce(name: str, rules: _Rules) -> DataFrame:
+        source, path = getattr(tables, name), f"{quarantine}/{name}"
         broken = F.explode(names_where(rules.broken_if)).alias("rule")
         write_snapshot(rules.rows.select(broken, *source.columns), path, as_of)
-        failures = read_month(tables.spark, path, as_of)
-        tallies.append(_tally(name, source, failures, list(rules.broken_if)))
-    return reduce(DataFrame.unionByName, tallies)
-
-
-def _inventory_rules(tables: Tables, as_of: date) -> _Rules:
-    repeats = tables.inventory.groupBy(*LISTING_KEY).count().where(F.col("count") > 1)
+        return _tally(name, source, read_month(spark, path, as_of), list(rules.broken_if))
+
+    # The offending keys are found first, from the key columns alone. If they turn out to be few,
+    # the inventory's wide rows need no shuffle.
+    repeated = inventory.groupBy(*LISTING_KEY).count().where(F.col("count") > 1)
+    named_families = inventory.select(*FAMILY_KEY).dropna().distinct()
+    dangling = named_families.join(tables.family_lines, list(FAMILY_KEY), "left_anti")
+    with staged(spark, repeated) as repeated_keys, staged(spark, dangling) as dangling_keys:
+        rules = _inventory_rules(tables, repeated_keys, dangling_keys, as_of)
+        counts = enforce("inventory", rules)
+    counts = counts.union(enforce("tax_links", _tax_link_rules(tables)))
+    return counts.union(enforce("vendor_quotes", _quote_rules(tables)))
+
+
+def _inventory_rules(
+    tables: Tables, repeated_keys: DataFrame, dangling_keys: DataFrame, as_of: date
+) -> _Rules:
     rows = (
-        tables.inventory.transform(flag_keys_in, repeats, LISTING_KEY, "repeated")
+        tables.inventory.transform(flag_keys_in, repeated_keys, LISTING_KEY, "repeated")
         .transform(flag_keys_in, tables.stores, ["store_id"], "known_store")
-        .transform(flag_keys_in, tables.family_lines, FAMILY_KEY, "known_family")
+        .transform(flag_keys_in, dangling_keys, FAMILY_KEY, "dangling")
     )
+    half_a_family_key = F.col("family_pk").isNull() != F.col("family_cpk").isNull()
     broken_if = {
         "repeated_listing": F.col("repeated"),
         "blank_upc": is_blank("upc"),
         "unknown_store": ~F.col("known_store"),
-        "unknown_family": F.coalesce(*FAMILY_KEY).isNotNull() & ~F.col("known_family"),
+        "unknown_family": half_a_family_key | F.col("dangling"),
         "no_margin": margin("cost", "retail").isNull(),
         "future_sale": day_of("last_sold_at") > F.lit(as_of),
     }

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import margin
+from shelfspark.functions.text import or_blank
 from shelfspark.operators import catalog, tax
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.listings import listings
 from shelfspark.operators.ordering import number_rows, slice_in_order
-from shelfspark.settings import REPORTED_STORES, Store
-from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, ITEM_KEY, LISTING_KEY, TERM_COLUMNS
+from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store, numbered_stores
+from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, TERM_COLUMNS
 
 AUDITED_DESCRIPTION = ("upc", "brand", "name", "size", "sub_dept", "sub_dept_name")
 
@@ -90,19 +90,30 @@ def item_report(
     return catalog.sort_report(rows)
 
 
-def terms_by_store(
-    inventory: DataFrame, decoded_links: DataFrame, store_ids: Sequence[int]
+def in_each_store(
+    rows: DataFrame, inventory: DataFrame, decoded_links: DataFrame, store_ids: Sequence[int]
 ) -> DataFrame:
-    """One row per item with ``by_store``, a map from store id to its terms, tax and ``carried``."""
-    carried = listings(catalog.store_slice(inventory, *store_ids), *TERM_COLUMNS)
-    taxed = tax.tax_status(catalog.store_slice(decoded_links, *store_ids))
-    entry = F.struct("store_id", F.struct("carried", *TERM_COLUMNS, "tax"))
-    return (
-        carried.withColumn("carried", F.lit(True))
-        .join(taxed, list(LISTING_KEY), "full")
-        .groupBy(*ITEM_KEY)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_store"))
+    """Repeat each row for every ``store_id``, with its item's ``tax`` and ``terms`` there.
+
+    ``terms`` is a struct, null where the item isn't carried. Rows multiply only after the join.
+    """
+    if not store_ids:
+        return in_each_store(rows.limit(0), inventory, decoded_links, [HOME_STORE.store_id])
+    stores = numbered_stores(store_ids)
+    per_store = [
+        F.struct(
+            F.lit(store.store_id).cast("bigint").alias("store_id"),
+            F.col(store.column("greatest")).alias("terms"),
+            or_blank(store.column("tax")).alias("tax"),
+        )
+        for store in stores
+    ]
+    joined = catalog.attach_per_item(
+        rows,
+        catalog.greatest_per_store(inventory, stores, TERM_COLUMNS),
+        tax.store_taxes(decoded_links, stores),
     )
+    return joined.select(*rows.columns, F.inline(F.array(*per_store)))
 
 
 def item_report_all_stores(
@@ -110,29 +121,22 @@ def item_report_all_stores(
 ) -> DataFrame:
     """The report in long form: one row per barcode and store, whether carried there or not."""
     rows = catalog.flag_zero_movers(barcode_rows(inventory, ("upc", "name", "sub_dept")), as_of)
-    per_store = (
-        catalog.attach_per_item(rows, terms_by_store(inventory, decoded_links, store_ids))
-        .withColumn("store_id", F.explode(F.lit(list(store_ids)).cast("array<bigint>")))
-        .withColumn("here", F.try_element_at("by_store", "store_id"))
-    )
-    return catalog.fill_blanks(
-        per_store.select(
-            "upc_raw",
-            "store_id",
-            "upc",
-            "name",
-            "sub_dept",
-            "last_sold",
-            "zero_mover",
-            F.col("here.carried").isNotNull().alias("carried"),
-            "here.cost",
-            "here.retail",
-            margin("here.cost", "here.retail").alias("margin"),
-            "here.supplier",
-            "here.supplier_code",
-            "here.case_pack",
-            "here.tax",
-        )
+    return in_each_store(rows, inventory, decoded_links, store_ids).select(
+        "upc_raw",
+        "store_id",
+        "upc",
+        "name",
+        "sub_dept",
+        "last_sold",
+        "zero_mover",
+        F.col("terms").isNotNull().alias("carried"),
+        "terms.cost",
+        "terms.retail",
+        margin("terms.cost", "terms.retail").alias("margin"),
+        or_blank("terms.supplier").alias("supplier"),
+        or_blank("terms.supplier_code").alias("supplier_code"),
+        "terms.case_pack",
+        "tax",
     )
 
 

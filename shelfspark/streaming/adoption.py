@@ -9,7 +9,7 @@ from shelfspark.operators.joins import lookup, with_keys_in
 from shelfspark.operators.ordering import as_of_join
 from shelfspark.sources.storage import staged
 from shelfspark.sources.stored_tables import AppendTable, KeyedTable
-from shelfspark.streaming.batches import each_batch
+from shelfspark.streaming.batches import each_batch, span
 
 _OFFER = ["lookup_key", "cost"]
 
@@ -65,12 +65,8 @@ class QuoteAdoption:
     def _events_near(self, batch: DataFrame) -> DataFrame:
         """The logged events of the batch's barcodes and costs, near its own in time."""
         at = F.col("at")
-        # The bounds of the whole batch reach the scan, which then skips the older files of the log.
-        bounds = (F.min(at) - self.within, F.max(at) + self.within)
-        period = batch.agg(*(bound.cast("string") for bound in bounds)).first()
-        recent = self.events.read().where(
-            at.between(*(F.lit(bound).cast("timestamp_ntz") for bound in period))
-        )
+        first, last = span(batch, "at")
+        recent = self.events.read().where(at.between(first - self.within, last + self.within))
         touched = batch.groupBy(*_OFFER).agg(F.min(at).alias("first"), F.max(at).alias("last"))
         return lookup(recent, touched, _OFFER, "inner").where(
             at.between(F.col("first") - self.within, F.col("last") + self.within)

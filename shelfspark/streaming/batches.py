@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,16 @@ def each_batch(
     return writer.foreachBatch(on_batch)
 
 
+def span(batch: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's least and greatest value as constants.
+
+    As the bounds of a filter they reach the scan, which then skips the older files of a log.
+    """
+    low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    data_type = batch.schema[column].dataType
+    return F.lit(low).cast(data_type), F.lit(high).cast(data_type)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

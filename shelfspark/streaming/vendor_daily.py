@@ -11,26 +11,32 @@ from shelfspark.functions.text import or_blank
 from shelfspark.operators.audit import match_quotes, quoted_rows
 from shelfspark.settings import HOME_STORE, Store
 from shelfspark.sources.schemas import VENDOR_QUOTES
-from shelfspark.sources.stored_tables import KeyedTable
-from shelfspark.streaming.batches import each_batch
+from shelfspark.sources.stored_tables import AppendTable, KeyedTable
+from shelfspark.streaming.batches import each_batch, span
 
 _KEY = ("vendor", "quote_day")
 _COUNTS = ("n_lines", "n_unmatched", "n_cost_up")
 
 
 class VendorDaily:
-    """One row per vendor and day. A line retyped under a new id counts once."""
+    """One row per vendor and day. A line retyped under a new id counts once.
+
+    A copy may come at any time, so every distinct line is remembered. They are kept in a table and
+    not in the stream's state, which would hold them all on the executors and send all the copies of
+    a line to one task.
+    """
 
     def __init__(self, report: DataFrame, folder: str, store: Store = HOME_STORE):
         self.report = report
         self.folder = folder
         self.store = store
+        self.seen = AppendTable(report.sparkSession, f"{folder}/seen")
         self.days = KeyedTable(report.sparkSession, f"{folder}/days", _KEY)
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
-        """The job on a stream of quote lines. Its state is one digest per distinct line."""
-        first_seen = quotes.withColumn("content", _content_digest()).dropDuplicates(["content"])
-        lines = first_seen.select(
+        """The job on a stream of quote lines."""
+        lines = quotes.select(
+            _content_digest().alias("content"),
             or_blank("vendor").alias("vendor"),
             day_of("quoted_at").alias("quote_day"),
             "upc",
@@ -42,7 +48,14 @@ class VendorDaily:
         """The counts so far, with the greatest relative cost increase of each day."""
         return self.days.read()
 
-    def _handle(self, lines: DataFrame, label: str) -> None:
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        if not self.seen.labels():
+            return batch.distinct()
+        same_days = self.seen.read().where(F.col("quote_day").between(*span(batch, "quote_day")))
+        return batch.distinct().join(same_days, "content", "left_anti")
+
+    def _handle(self, batch: DataFrame, label: str) -> None:
+        lines = self.seen.append(self._unseen(batch), label)
         cost = F.col(self.store.column("cost"))
         went_up = ((cost > 0) & (F.col("new_cost") > cost)).eqNullSafe(True)
         added = match_quotes(lines, quoted_rows(self.report, lines), cost).select(

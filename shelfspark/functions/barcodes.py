@@ -11,7 +11,7 @@ Patterns end in ``\\z`` because ``$`` would also match before a trailing line br
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import ColumnOrName, as_column, folded, is_blank
+from shelfspark.functions.text import ColumnOrName, as_column, folded, is_blank, null_if_empty
 
 PLACEHOLDER_KEY = "0"
 
@@ -65,6 +65,20 @@ def check_digit(code: ColumnOrName) -> Column:
     return F.when(F.length(digits).between(_SHORTEST_GTIN, _LONGEST_GTIN), F.pmod(-total, 10))
 
 
+def bare_digits(code: ColumnOrName) -> Column:
+    """A numeric code's significant digits, through hyphens, white space and full-width digits.
+
+    It is null for any other code, and for the placeholder.
+    """
+    narrow = F.translate(code, "０１２３４５６７８９", "0123456789")
+    return null_if_empty(_significant_digits(F.regexp_replace(narrow, r"[- \t\r\n]", "")))
+
+
+def with_check_digit(body: ColumnOrName) -> Column:
+    """The barcode that these digits begin; null if they are too few or too many for one."""
+    return F.concat(body, check_digit(F.concat(body, F.lit("0"))).cast("string"))
+
+
 def code_kind(code: ColumnOrName) -> Column:
     """One of blank, text, placeholder, short, too_long, valid and invalid."""
     digits = _significant_digits(code)

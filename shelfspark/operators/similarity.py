@@ -3,7 +3,7 @@
 Similarity is the number of shared words divided by the number of words in either text. Inputs have
 a unique ``id`` and ``words``, an array without repeats. Nothing is sampled, capped or cut short.
 
-*Short* texts, which is nearly all product names, are filed under each subset of their words that
+*Short* texts, which are nearly all product names, are filed under each subset of their words that
 is large enough to reach the threshold. Texts that meet under a subset are thus already known to be
 similar, however common their words are.
 

@@ -27,6 +27,12 @@ def linked_item_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.linked_item_chains(rows)
 
 
+def quote_barcode_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched quote lines, looked up again with separators and check digits put right."""
+    tables = Tables(spark, data_dir)
+    return quotes.repair_barcodes(tables.vendor_quotes, tables.inventory)
+
+
 def quote_order_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched quote lines, looked up by the vendor's own order code."""
     tables = Tables(spark, data_dir)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.barcodes import order_code_key
+from shelfspark.functions.barcodes import bare_digits, order_code_key, with_check_digit
 from shelfspark.functions.text import folded, words
 from shelfspark.operators.audit import with_lookup_key
+from shelfspark.operators.catalog import REPORT_ORDER
+from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import lookup, without_keys_in
 from shelfspark.operators.listings import last_sales, last_sold_item
 from shelfspark.operators.similarity import best_matches
@@ -20,6 +22,33 @@ def unmatched_lines(quotes: DataFrame, inventory: DataFrame) -> DataFrame:
     return without_keys_in(with_lookup_key(quotes), known, ["lookup_key"])
 
 
+def repair_barcodes(quotes: DataFrame, inventory: DataFrame) -> DataFrame:
+    """For each unmatched line, the report row that its code finds after a small ``repair``.
+
+    The first that works counts: 'separators' ignores hyphens and white space on both sides,
+    'missing_check_digit' adds the last digit, and 'wrong_check_digit' corrects it. A line that no
+    repair helps keeps nulls.
+    """
+    digits = F.col("digits")
+    repairs = {
+        "separators": digits,
+        "missing_check_digit": with_check_digit(digits),
+        "wrong_check_digit": with_check_digit(F.left(digits, F.length(digits) - 1)),
+    }
+    rows = barcode_rows(inventory, ("upc", "name", "sub_dept"))
+    known = first_per_group(rows.withColumn("code", bare_digits("upc")), ["code"], REPORT_ORDER)
+    tried = (
+        unmatched_lines(quotes, inventory)
+        .withColumn("digits", bare_digits("upc"))
+        .select("line_id", "upc", F.posexplode(F.array(*repairs.values())).alias("index", "code"))
+    )
+    looked_up = lookup(tried, known.select("code", "upc_raw", "name"), ["code"])
+    found = F.col("upc_raw").isNotNull()
+    repair = F.when(found, F.get(F.lit(list(repairs)), "index"))
+    first_found = first_per_group(looked_up, ["line_id"], [found.desc(), "index"])
+    return first_found.select("line_id", "upc", repair.alias("repair"), "upc_raw", "name")
+
+
 def match_order_codes(quotes: DataFrame, inventory: DataFrame) -> DataFrame:
     """For each unmatched line, the items that its vendor supplies under its order code.
 

@@ -9,7 +9,7 @@ from shelfspark.settings import SNAPSHOT_DATE
 from shelfspark.sources.schemas import INVENTORY
 from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
-from tests.support.rows import frame, listing, values, write_tables
+from tests.support.rows import at, frame, listing, values, write_tables
 
 
 def test_sub_departments_are_mostly_predicted_rightly(spark, sample_dir):
@@ -93,6 +93,18 @@ def test_one_training_row_is_enough(spark, tmp_path):
     assert values(queries.zero_mover_risk(spark, folder), "risk") == [(1.0,), (1.0,)]
 
 
+def test_rows_that_nothing_tells_apart_get_their_average(spark, tmp_path):
+    rows = [
+        listing(1, cost=1.0, retail=2.0, last_sold_at=at("2024-01-01")),
+        listing(2, cost=1.0, retail=8.0),
+    ]
+    folder = write_tables(tmp_path, inventory=rows)
+    retails = values(queries.retail_price_model(spark, folder), "item_pk", "predicted_retail")
+    assert dict(retails) == pytest.approx({1: 4.0, 2: 4.0})
+    risks = values(queries.zero_mover_risk(spark, folder), "item_pk", "risk")
+    assert dict(risks) == pytest.approx({1: 0.5, 2: 0.5})
+
+
 def test_without_training_rows_every_item_is_kept_with_no_prediction(spark, tmp_path):
     inventory = frame(spark, INVENTORY, [listing(5, sub_dept="1"), listing(6)])
     rows = examples.sub_dept_examples(inventory)

@@ -23,7 +23,8 @@ _LONGEST_GTIN = 14
 
 def canonical_code(code: ColumnOrName) -> Column:
     """A numeric code without outer spaces and leading zeros; any other code untouched."""
-    return F.regexp_replace(code, r"\A *0*([0-9]+) *\z", "$1")
+    # The lookahead turns other text away at once, where a long run of zeros would backtrack.
+    return F.regexp_replace(code, r"\A *+(?=[0-9]++ *+\z)0*([0-9]+) *\z", "$1")
 
 
 def lookup_key(code: ColumnOrName) -> Column:

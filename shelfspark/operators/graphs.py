@@ -1,15 +1,18 @@
 """Clusters and chains of any length, in a number of passes that grows with their logarithm.
 
-Every pass is checkpointed, and no node's neighbours are ever gathered into a list.
+No node's neighbours are ever gathered into a list. Every pass is staged as a table in the shared
+folder. A checkpoint would not do: it inherits Spark's size estimate, which each join multiplies,
+and after some fifteen passes planning is busy with numbers of millions of digits.
 """
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
-from shelfspark.sources.storage import checkpointed
+from shelfspark.sources.storage import checkpointed, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020). Each node takes the name of whichever comes first in a shuffled order, itself
     or a neighbour. Nodes with one name become one, so the graph shrinks until it has no edges.
     """
-    renamings: list[DataFrame] = []
-    edges = checkpointed(_simple(edges))
-    while not edges.isEmpty():
-        # A hub and all its neighbours become one node in two passes with the same order.
-        names = checkpointed(_new_names(edges, seed=len(renamings) // 2))
-        renamings.append(names)
-        edges = checkpointed(_simple(_renamed(_renamed(edges, "a", names), "b", names)))
-    if not renamings:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    final = reduce(lambda later, earlier: _renamed(earlier, "name", later), reversed(renamings))
-    return final.withColumnRenamed("name", "component")
+    with ExitStack() as passes:
+        renamings: list[DataFrame] = []
+        edges = _kept(passes, _simple(edges))
+        while not edges.isEmpty():
+            names = _kept(passes, _new_names(edges, seed=len(renamings)))
+            renamings.append(names)
+            edges = _kept(passes, _simple(_renamed(_renamed(edges, "a", names), "b", names)))
+        latest_first = reversed(renamings or [edges])
+        final = reduce(lambda later, earlier: _renamed(earlier, "name", later), latest_first)
+        return checkpointed(final.toDF("node", "component"))
+
+
+def _kept(passes: ExitStack, df: DataFrame) -> DataFrame:
+    return passes.enter_context(staged(df.sparkSession, df))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -45,7 +51,9 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("a", "b")).alias("node"),
         F.least(shuffled("a"), shuffled("b")).alias("first"),
     )
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("name"))
+    nearest = ends.groupBy("node").agg(F.min("first")["node"].alias("name"))
+    # Going on to that node's own choice makes one node of a hub and all its neighbours.
+    return _renamed(nearest, "name", nearest)
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -60,18 +68,18 @@ def follow_links(links: DataFrame) -> DataFrame:
     In each pass a node jumps to wherever its target has got to, which doubles its reach. Once a
     pass brings no node to an end there is no longer chain, and the nodes left over run in circles.
     """
-    moving = checkpointed(
-        links.select("node", "target", F.lit(1).cast("long").alias("hops"), _ended(False))
-    )
-    arrived = moving.limit(0)
-    while True:
-        jumped = checkpointed(_jump(moving, arrived.unionByName(moving)))
-        just_arrived, moving = jumped.where("ended"), jumped.where(~F.col("ended"))
-        if just_arrived.isEmpty():
-            break
-        arrived = arrived.unionByName(just_arrived)
-    ends = arrived.select("node", F.col("target").alias("end"), "hops")
-    return ends.unionByName(moving.select("node"), allowMissingColumns=True)
+    with ExitStack() as passes:
+        one_hop = F.lit(1).cast("long").alias("hops")
+        moving = _kept(passes, links.select("node", "target", one_hop, _ended(False)))
+        arrived = moving.limit(0)
+        while True:
+            jumped = _kept(passes, _jump(moving, arrived.unionByName(moving)))
+            just_arrived, moving = jumped.where("ended"), jumped.where(~F.col("ended"))
+            if just_arrived.isEmpty():
+                break
+            arrived = arrived.unionByName(just_arrived)
+        ends = arrived.select("node", F.col("target").alias("end"), "hops")
+        return checkpointed(ends.unionByName(moving.select("node"), allowMissingColumns=True))
 
 
 def _ended(value: Column | bool) -> Column:

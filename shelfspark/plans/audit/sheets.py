@@ -25,10 +25,12 @@ _NUMBER_FORMATS = {IntegerType(): r"[0-9]{1,9}", DoubleType(): r"\$?-?[0-9]{1,9}
 _CELL_TYPES = {name: VENDOR_QUOTES[name].dataType for name in QUOTED_COLUMNS}
 
 
-def sheet_vendor() -> Column:
-    """The vendor that a sheet's first line names, or null."""
-    name = F.regexp_extract("body", r"\AVendor:\t([^\t\n]*?)(?:\t|\r?\n|\z)", 1)
-    return null_if_empty(F.trim(name))
+def split_sheets(sheets: DataFrame) -> DataFrame:
+    """Each sheet's ``lines``, and the ``vendor`` that the first of them names, if any."""
+    # Spark may find the vendor anew for each exploded line, so that must not read the whole body.
+    name = F.regexp_extract(F.get("lines", 0), r"\AVendor:\t([^\t]*)", 1)
+    split = sheets.select("sheet_id", F.split("body", r"\r?\n").alias("lines"))
+    return split.withColumn("vendor", null_if_empty(F.trim(name)))
 
 
 def parse_sheets(sheets: DataFrame) -> DataFrame:
@@ -37,10 +39,9 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
     An 'ok' line has its typed cells. Any other has its ``raw_line`` and the first fault that
     applies: 'bad_cell_count', 'bad_number' or 'no_upc'.
     """
-    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
     lines = (
-        sheets.withColumn("vendor", sheet_vendor())
-        .select("sheet_id", "vendor", numbered)
+        split_sheets(sheets)
+        .select("sheet_id", "vendor", F.posexplode("lines").alias("index", "line"))
         .where((F.col("index") >= _HEADING_LINES) & F.col("line").rlike(r"[^ \t]"))
         # Sheets differ a thousandfold in length, so their lines are dealt out evenly.
         .repartition("sheet_id", "index")

@@ -110,17 +110,22 @@ def _misspellings(cores: DataFrame) -> DataFrame:
     remnants, and compared only with the most used name under each.
     """
     core, target, cut = F.col("core"), F.col("target"), F.col("cut")
+    remnant = F.xxhash64(F.concat(F.left(core, cut), F.substr(core, cut + 2)))
+    # A name has a remnant for each letter, so these rows carry its hash and not its text.
+    named = cores.select(F.xxhash64(core).alias("id"), "core", "uses")
     filed = (
-        cores.where(F.length(core) >= MIN_TYPO_LENGTH)
+        named.where(F.length(core) >= MIN_TYPO_LENGTH)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(core))))
-        .select(
-            F.xxhash64(F.concat(F.left(core, cut), F.substr(core, cut + 2))).alias("remnant"),
-            "core",
-            "uses",
-        )
+        .select(remnant.alias("remnant"), "id", "uses")
+    )
+    leaders = first_per_group(filed, ["remnant"], [F.desc("uses"), "id"]).drop("uses")
+    rivals = (
+        lookup(filed, leaders.toDF("remnant", "target_id"), ["remnant"])
+        .select("id", "target_id")
+        .distinct()
+        .transform(lookup, named, ["id"])
+        .transform(lookup, named.toDF("target_id", "target", "target_uses"), ["target_id"])
     )
-    leaders = first_per_group(filed, ["remnant"], [F.desc("uses"), "core"])
-    rivals = lookup(filed, leaders.toDF("remnant", "target", "target_uses"), ["remnant"])
 
     same_letters = F.sort_array(F.split(core, "")) == F.sort_array(F.split(target, ""))
     same_numbers = F.regexp_replace(core, r"\P{Nd}", "") == F.regexp_replace(target, r"\P{Nd}", "")

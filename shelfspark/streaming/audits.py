@@ -74,5 +74,5 @@ def summarize_sheets(price_sheets: DataFrame, audited: DataFrame, rejected: Data
             for name in ("rejected", "unmatched", "changed", "unchanged")
         ),
     )
-    vendors = price_sheets.select("sheet_id", sheets.sheet_vendor().alias("vendor"))
+    vendors = sheets.split_sheets(price_sheets).select("sheet_id", "vendor")
     return vendors.join(counts, "sheet_id", "left").fillna(0)

@@ -23,6 +23,12 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert sorted(map(sorted, found.values())) == sorted(sorted(c) for c in expected if len(c) > 1)
 
 
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(chain).groupBy("component").count().collect()
+    assert [row["count"] for row in sizes] == [20_001]
+
+
 def test_links_are_followed_to_any_depth_and_circles_have_no_end(spark):
     rng = random.Random(2)
     links = {n: n + 1 for n in range(130)}

@@ -28,6 +28,15 @@ def test_lines_are_typed_or_set_aside_with_their_first_fault(spark):
     ]
 
 
+def test_one_very_long_sheet_is_spread_over_tasks(spark, many_partitions):
+    body = "Vendor:\tElm\nheader\n" + ("4011" + "\t" * 11 + "\n") * 100_000
+    sheets = frame(spark, PRICE_SHEETS, [{"sheet_id": 1, "body": body}]).checkpoint()
+    shares = parse_sheets(sheets).groupBy(F.spark_partition_id(), "vendor", "status").count()
+    sizes = [row["count"] for row in shares.collect() if (row.vendor, row.status) == ("Elm", "ok")]
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 20_000
+
+
 def test_loading_sheets_again_completes_a_stopped_load_and_doubles_nothing(spark, odd, tmp_path):
     intake = SheetIntake(spark, str(tmp_path))
     intake.load(odd.price_sheets.where(F.col("sheet_id") < 15))

@@ -8,7 +8,7 @@ RECOMMENDED_SETTINGS = {
     # Lookups rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Iterative jobs and streams would otherwise leave a checkpoint behind for every pass.
+    # A stream would otherwise leave a checkpoint behind for every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load or batch has more generated classes than the default keeps, and each recompiles.
     "spark.sql.codegen.cache.maxEntries": "2000",

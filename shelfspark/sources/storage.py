@@ -39,7 +39,8 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """Hold the rows as a Parquet table in the shared folder while the block runs.
 
     Unlike a checkpoint, files have a known size. Spark therefore broadcasts a small load before it
-    has shuffled the large table that the load is joined to, and shuffles a large one.
+    has shuffled the large table that the load is joined to, and shuffles a large one. The table's
+    folder is new, and it alone is removed afterwards.
     """
     folder = work_folder(spark, "staged")
     try:

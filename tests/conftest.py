@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Duser.timezone=UTC",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, in which no result may differ.
             "spark.sql.session.timeZone": "America/Edmonton",

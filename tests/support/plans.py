@@ -1,13 +1,11 @@
 """Reading Spark's physical plans."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 
 def physical_plan(df: DataFrame, mode: str = "simple") -> str:
-    """What ``explain`` prints. Once the rows have been collected, that is the final plan."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print. Once the rows have been collected, that is the final plan.
+
+    It is asked of the JVM directly, because threads cannot each capture their own output.
+    """
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)

@@ -49,6 +49,7 @@ def test_query_matches_its_sql(outcomes, name, tables):
     plan, actual, expected = outcomes.pop((name, tables)).result()
     assert_same_rows(actual, expected)
     assert tables != "odd" or expected.num_rows > 0
+    assert "Physical Plan" in plan
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 

@@ -3,10 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, mixing, personal_data, quality
+from shelfspark.llm import decontamination, mixing, personal_data, quality, warc
+from shelfspark.llm.capture_index import merge_index
+from shelfspark.llm.columns import covered, total
+from shelfspark.llm.minhash import Similarity
+from shelfspark.llm.near_duplicates import find_near_duplicates
+from shelfspark.llm.paragraphs import cut_repeated_paragraphs
+from shelfspark.llm.repeats import cut_repeats
+from shelfspark.llm.segments import tokenizer_file
+from shelfspark.llm.token_counts import count_tokens
+from shelfspark.llm.token_shards import write_token_shards
+from shelfspark.sources.storage import work_folder
 from shelfspark.sources.tables import table_path
 
 TRAINING_MIX = mixing.Recipe(mixing.cyclic_weights([3, 1, 2]), volume=1.5, max_epochs=2)
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+# The table of pages has no times, so all are archived as one crawl.
+CRAWLED_AT = "2024-01-31 00:00:00"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +87,68 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_failure_rate",
         "host_rejected",
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages written to web archives, read back, and indexed by URL and time."""
+    folder = work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, F.lit(CRAWLED_AT))
+    return merge_index(warc.read_records(spark, folder, with_payloads=False)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "position",
+        "capture_number",
+    )
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens in its best unigram segmentation."""
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes repeat an earlier document, and a digest of the rest."""
+    return cut_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        covered("spans").alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs that repeat earlier ones, and where those first are."""
+    return cut_repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        _count("removals").alias("n_removed"),
+        total(F.col("removals.n_words")).alias("n_removed_words"),
+        F.sort_array(F.array_distinct("removals.first_doc_id")).alias("first_doc_ids"),
+        "text",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(width=4, percent=80)).select(
+        "doc_id",
+        "n_shingles",
+        "component_id",
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+    )
+
+
+def token_id_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents written as shards of token ids, and read back."""
+    return tokenized(read_table(spark, data_dir, "documents"), work_folder(spark, "tokens"))
+
+
+def tokenized(docs: DataFrame, folder: str) -> DataFrame:
+    """Write shards into a new folder, and give each document's place and checksum from the files."""
+    shards = write_token_shards(docs, folder, tokenizer_file(TOKENIZER), END_ID)
+    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

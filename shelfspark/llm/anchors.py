@@ -147,16 +147,8 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int, n_buckets: int) ->
 
 def _minimizers(data: np.ndarray, bounds: np.ndarray, length: int) -> _Runs:
     anchor_bytes = 8 * max(1, length // 16)
-    n_choices = length - anchor_bytes + 1
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
-
-    # A hash above the position, so that the least value is the leftmost of the best choices.
-    least = eight_bytes * np.uint64(0x9E3779B97F4A7C15)
-    least.view(np.uint32)[::2] = np.arange(len(least), dtype=np.uint32)
-    reach = 1
-    while reach < n_choices:
-        step = min(reach, n_choices - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    least = batches.least_in_windows(eight_bytes * batches.SCRAMBLER, length - anchor_bytes + 1)
 
     opens = batches.changes(least)
     opens[bounds[:-1]] = True
@@ -165,7 +157,7 @@ def _minimizers(data: np.ndarray, bounds: np.ndarray, length: int) -> _Runs:
     limits = bounds[1:] - (length - 1)
     inside = starts < limits[piece]
     starts, piece = starts[inside], piece[inside]
-    chosen, anchor = least[starts].astype(np.uint32), np.zeros(len(starts), np.uint64)
+    chosen, anchor = least[starts], np.zeros(len(starts), np.uint64)
     for offset in range(0, anchor_bytes, 8):
         anchor = batches.mixed(anchor + eight_bytes[chosen + offset])
 

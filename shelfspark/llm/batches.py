@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 # Rows given column by column: a list, a NumPy array or an Arrow array for each name.
 Columns = Mapping[str, object]
 
+# 2**64 over the golden ratio, the usual factor of multiplicative hashing.
+SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -155,7 +158,27 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` 64-bit hashes, the position of the least, and the first of equals.
+
+    Hashes are compared by their upper half, which leaves the lower to carry the position.
+    """
+    least = hashes.astype("<u8")
+    least.view("<u4")[::2] = np.arange(len(least), dtype=np.uint32)
+    for step in doubling_steps(width):
+        least = np.minimum(least[:-step], least[step:])
+    return least.astype(np.uint32)
+
+
+def doubling_steps(width: int) -> Iterator[int]:
+    """The shifts by which a run of one grows to ``width``, when joined each time with its shift."""
+    reach = 1
+    while reach < width:
+        yield min(reach, width - reach)
+        reach *= 2
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits scrambled, one to one."""
-    values = (values ^ (values >> 32)) * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> 32)) * SCRAMBLER
     return values ^ (values >> 29)

@@ -31,6 +31,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
             is_cut[self._word_starts(data)] = True
+            # What follows a text's last byte belongs to the next text.
+            is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._memo.look_up(data, cuts)

@@ -1,38 +1,41 @@
-"""Removing paragraphs that repeat an earlier one exactly or nearly, found by MinHash banding.
+"""Removing paragraphs that repeat an earlier document exactly or nearly, by MinHash banding.
 
 A paragraph's MinHash values are cut into bands, whose number and length are tuned for a recall.
 Paragraphs that agree in a whole band collide. They are joined by sorting on the band, each to its
 neighbour and not to all the others. ``similar_sets`` then verifies the exact Jaccard index and
-clusters them, and of each component only the first paragraph in the corpus stays.
+clusters them, and each component stays only in the first document that has it. ``passages`` adds the
+copies that were pasted inside other paragraphs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import ColumnOrName
 from shelfspark.llm import batches
-from shelfspark.llm.columns import bind, indexes, utf8
+from shelfspark.llm.columns import bind, merged, utf8, without_bytes
 from shelfspark.llm.minhash import CHUNK_BYTES, ShingleSets, Similarity
 from shelfspark.llm.neighbours import link_neighbours
+from shelfspark.llm.passages import shared_excerpts
 from shelfspark.llm.rows import ROW_KEY, attach, keyed, scratch_tables, seniority, sift, whole_row
 from shelfspark.llm.similar_sets import BLOCK_BYTES, similar_classes
 from shelfspark.operators.joins import lookup
 from shelfspark.sources.storage import checkpointed
 
 MIN_WORDS = 20
+PASSAGE_WORDS = 50
 RECALL = 0.99
 MAX_HASHES = 96
 
-_PLACE = (*ROW_KEY, "number")
-_SKETCHES = "doc_id long, version long, number int, n_words long, digest binary, keys array<long>"
-_REMOVALS = "array<struct<number: int, n_words: bigint, first_doc_id: bigint, first_number: int>>"
+_LINE_KEY = (*ROW_KEY, "number")
+_SKETCHES = """doc_id long, version long, number int, start long, end long, digest binary,
+    keys array<long>"""
+_REMOVALS = "array<struct<start: bigint, end: bigint, kind: string, first_doc_id: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -69,19 +72,25 @@ def find_repeated_paragraphs(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     min_words: int = MIN_WORDS,
+    passage_words: int | None = PASSAGE_WORDS,
     recall: float = RECALL,
     max_hashes: int = MAX_HASHES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For each distinct row that has any, the ``removals`` among its paragraphs, in order.
+    """For each distinct row that has any, its ``removals`` in order. They may overlap.
 
-    A paragraph is a line of at least ``min_words``; shorter lines recur by chance, and always stay.
-    A removal has the line's ``number`` from 0, its ``n_words``, and where the first paragraph of its
-    component is: by ``doc_id``, then line. A document may thus repeat itself.
+    A removal has a ``start`` and ``end`` in bytes, the ``first_doc_id`` that keeps its like, and the
+    ``kind`` "paragraph" or "excerpt". A paragraph is a line of at least ``min_words`` with its line
+    feed; shorter lines recur by chance. Excerpts are removed from every repeated run of
+    ``passage_words``, unless that is None. What a document repeats only of itself stays.
     """
     bands = Bands.tuned(similarity.percent / 100, recall, max_hashes)
     texts = keyed(docs, utf8("text").alias("text"))
     with scratch_tables() as keep:
+        found = []
+        if passage_words:
+            found.append(_removals(shared_excerpts(texts, passage_words, keep), "excerpt"))
+
         sketch = partial(_sketch, similarity, max(min_words, 1), bands)
         sketched = batches.map_batches(texts, sketch, _SKETCHES)
         sketches = keep(sketched.withColumn("node", F.monotonically_increasing_id()))
@@ -91,22 +100,23 @@ def find_repeated_paragraphs(
             return link_neighbours(entries, _collisions, 1, keep)
 
         def with_text(nodes: DataFrame) -> DataFrame:
-            wanted = keep(nodes.join(sketches.select("node", *_PLACE), "node"))
-            lines = F.posexplode(_lines(F.col("text").cast("string")).cast("array<binary>"))
+            wanted = keep(nodes.join(sketches.select("node", *_LINE_KEY), "node"))
+            lines = F.posexplode(F.split(F.col("text").cast("string"), "\n").cast("array<binary>"))
             listed = sift(texts, wanted)[0].select(*ROW_KEY, lines.alias("number", "text"))
-            return lookup(listed, wanted, _PLACE, "inner", match_nulls=True)
+            return lookup(listed, wanted, _LINE_KEY, "inner", match_nulls=True)
 
         classes = similar_classes(sketches, propose, with_text, similarity, block_bytes, keep)
-        places = sketches.select(*_PLACE, "n_words", "digest")
-        return checkpointed(_removals(keep(lookup(places, classes, ["digest"], "inner"))))
+        places = sketches.select(*ROW_KEY, "start", "end", "digest")
+        found.append(_removals(keep(lookup(places, classes, ["digest"], "inner")), "paragraph"))
+        by_row = reduce(DataFrame.unionByName, found).groupBy(*ROW_KEY)
+        return checkpointed(by_row.agg(F.sort_array(F.collect_set("removal")).alias("removals")))
 
 
 def cut_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
-    """For each row: ``doc_id``, the ``removals`` of ``find_repeated_paragraphs``, and the ``text`` left.
+    """For each row: ``doc_id``, what ``find_repeated_paragraphs`` removes, and the ``text`` left.
 
-    A null text stays null, and an empty one empty. Repeated rows are one document and get the same
-    result. Rows that only share an id are ordered by a hash of their text, and rows without an id
-    count as the last. Other columns are ignored, and no rows give no rows.
+    A null text stays null, and an empty one empty. Rows that share an id take nothing from each
+    other, and rows without one count as the last. Other columns are ignored, and no rows give no rows.
     """
     rows = attach(keyed(docs, "text"), find_repeated_paragraphs(docs, **options))
     removals = F.coalesce("removals", F.array().cast(_REMOVALS))
@@ -120,51 +130,46 @@ def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _lines(text: ColumnOrName) -> Column:
-    return F.split(text, "\n")
-
-
 def _shortened(text: str) -> Column:
-    def rest(lines: Column) -> Column:
-        staying = F.array_except(indexes(F.size(lines)), F.col("removals.number"))
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-    return F.when(F.col("removals").isNull(), F.col(text)).otherwise(bind(_lines(text), rest))
+    rest = bind(merged("removals"), lambda runs: without_bytes(utf8(text), runs)).cast("string")
+    return F.when(F.col("removals").isNull(), F.col(text)).otherwise(rest)
 
 
 def _sketch(
     similarity: Similarity, min_words: int, bands: Bands, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[batches.Columns]:
     for chunk in batches.text_chunks(rows, CHUNK_BYTES):
-        paragraphs = [
-            (row, number, words)
-            for row, text in enumerate(chunk["text"].to_pylist())
-            for number, words in enumerate(map(bytes.split, text.lower().split(b"\n")))
-            if len(words) >= min_words
-        ]
-        if paragraphs:
-            owners, numbers, texts = map(list, zip(*paragraphs))
-            sets = ShingleSets.of_words(texts, similarity.width)
+        if paragraphs := list(_paragraphs(chunk["text"].to_pylist(), min_words)):
+            owners, numbers, starts, ends, words = map(list, zip(*paragraphs))
+            sets = ShingleSets.of_words(words, similarity.width)
+            key_bounds = bands.count * np.arange(len(paragraphs) + 1)
             yield {
                 "doc_id": chunk["doc_id"].take(owners),
                 "version": chunk["version"].take(owners),
                 "number": numbers,
-                "n_words": [len(words) for words in texts],
+                "start": starts,
+                "end": ends,
                 "digest": sets.digests(),
-                "keys": batches.lists(bands.keys(sets).ravel(), np.arange(len(texts) + 1) * bands.count),
+                "keys": batches.lists(bands.keys(sets).ravel(), key_bounds),
             }
 
 
+def _paragraphs(texts: list[bytes], min_words: int) -> Iterator[tuple]:
+    for row, text in enumerate(texts):
+        end = 0
+        for number, line in enumerate(text.lower().split(b"\n")):
+            start, end = end, min(end + len(line) + 1, len(text))
+            if len(words := line.split()) >= min_words:
+                yield row, number, start, end, words
+
+
 def _collisions(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     later = np.flatnonzero(~batches.changes(rows["key"].to_numpy()))
     return later - 1, later
 
 
-def _removals(members: DataFrame) -> DataFrame:
-    own, first = F.struct(seniority().alias("seniority"), *_PLACE), F.col("first")
-    firsts = members.groupBy("label").agg(F.min(own).alias("first"))
-    removal = F.struct(
-        "number", "n_words", first["doc_id"].alias("first_doc_id"), first["number"].alias("first_number")
-    )
-    later = lookup(members, firsts, ["label"]).where(own != first)
-    return later.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(removal)).alias("removals"))
+def _removals(members: DataFrame, kind: str) -> DataFrame:
+    firsts = members.groupBy("label").agg(F.min(seniority()).alias("first_doc_id"))
+    later = lookup(members, firsts, ["label"]).where(seniority() > F.col("first_doc_id"))
+    removal = F.struct("start", "end", F.lit(kind).alias("kind"), "first_doc_id")
+    return later.select(*ROW_KEY, removal.alias("removal"))

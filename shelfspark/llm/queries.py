@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm import decontamination, mixing, personal_data, quality, warc
 from shelfspark.llm.capture_index import merge_index
-from shelfspark.llm.columns import covered, total
+from shelfspark.llm.columns import covered, merged
 from shelfspark.llm.minhash import Similarity
 from shelfspark.llm.near_duplicates import find_near_duplicates
 from shelfspark.llm.paragraphs import cut_repeated_paragraphs
@@ -122,11 +122,12 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs that repeat earlier ones, and where those first are."""
+    """Each document without the paragraphs and passages that earlier documents have."""
+    whole_paragraphs = F.filter("removals", lambda removal: removal["kind"] == "paragraph")
     return cut_repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        _count("removals").alias("n_removed"),
-        total(F.col("removals.n_words")).alias("n_removed_words"),
+        covered(merged("removals")).alias("n_removed_bytes"),
+        _count(whole_paragraphs).alias("n_removed_paragraphs"),
         F.sort_array(F.array_distinct("removals.first_doc_id")).alias("first_doc_ids"),
         "text",
     )

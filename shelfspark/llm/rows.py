@@ -45,13 +45,13 @@ def scratch_tables() -> Iterator[Keep]:
         yield lambda df: tables.enter_context(staged(df.sparkSession, df))
 
 
-def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose ``doc_id`` may be among the ``wanted`` and those whose is not.
+def sift(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose ``key`` may be among the ``wanted`` and those whose is not.
 
-    The ids are hashed into a bitmap of at most ``_SIEVE_WORDS`` words, which is broadcast. Some
-    ten million ids fill it, and then nearly all rows fall on the first side.
+    The keys are hashed into a bitmap of at most ``_SIEVE_WORDS`` words, which is broadcast. Some
+    thirty million keys fill it, and then nearly all rows fall on the first side.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * _SIEVE_WORDS))
+    bit = F.pmod(F.xxhash64(key), F.lit(64 * _SIEVE_WORDS))
     word = F.shiftright(bit, 6)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))

@@ -124,10 +124,10 @@ def _hopefuls(crowded: DataFrame, similarity: Similarity, keep: Keep) -> DataFra
     tallies = sizes.unionByName(privates, allowMissingColumns=True).groupBy("cluster", "node")
     census = keep(tallies.agg(F.sum("size").alias("size"), F.sum("private").alias("private")))
 
-    fewest = census.groupBy("cluster").agg(F.min("private").alias("fewest"))
     size, private = F.col("size"), F.col("private")
-    has_hope = similarity.holds(size - private, size + F.col("fewest"))
-    hopefuls = lookup(census, fewest, ["cluster"]).where(has_hope)
+    least = census.groupBy("cluster").agg(F.min(size).alias("smallest"), F.min(private).alias("fewest"))
+    least_union = F.greatest(size + F.col("fewest"), private + F.col("smallest"))
+    hopefuls = lookup(census, least, ["cluster"]).where(similarity.holds(size - private, least_union))
     return hopefuls.select("node", (private / size).alias("private_share"))
 
 

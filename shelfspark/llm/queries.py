@@ -11,7 +11,7 @@ from shelfspark.llm.near_duplicates import find_near_duplicates
 from shelfspark.llm.paragraphs import cut_repeated_paragraphs
 from shelfspark.llm.repeats import cut_repeats
 from shelfspark.llm.segments import tokenizer_file
-from shelfspark.llm.token_counts import count_tokens
+from shelfspark.llm.token_counts import as_unigram, count_tokens
 from shelfspark.llm.token_shards import write_token_shards
 from shelfspark.sources.storage import work_folder
 from shelfspark.sources.tables import table_path
@@ -107,7 +107,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens in its best unigram segmentation."""
-    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    model = as_unigram(tokenizer_file(PIECE_MODEL).read_bytes())
+    return count_tokens(read_table(spark, data_dir, "documents"), model)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ Viterbi recurrence then needs only two numbers for each position: the best score
 up to there, and its number of tokens. There are no back pointers and no ids.
 """
 
+import math
+import struct
 from collections.abc import Iterator, Mapping
 from functools import cached_property, partial
-from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -24,6 +25,8 @@ from shelfspark.llm.segments import CHUNK_BYTES, SegmentMemo
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
 SPACE_SIGN = "▁"
 UNKNOWN_PENALTY = 10.0
+# In a model's protocol buffer: the tag of a piece's score, and a field that sets the unigram type.
+_SCORE_TAG, _UNIGRAM_TYPE = b"\x15", b"\x12\x02\x18\x01"
 
 
 class PieceCounter:
@@ -121,17 +124,33 @@ class _Model:
         return np.diff(totals[np.searchsorted(cuts, bounds)])
 
 
-def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
+def as_unigram(bpe_model: bytes) -> bytes:
+    """A SentencePiece unigram model with the pieces and ids of a BPE model.
+
+    A BPE model has ranks in place of probabilities, so each piece is scored by Zipf's law. Scores
+    are rounded to sixty-fourths, which add up exactly in single precision.
+    """
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=bpe_model)
+    model, position = bytearray(bpe_model), 0
+    for rank in range(len(pieces)):
+        before_score = pieces.id_to_piece(rank).encode() + _SCORE_TAG
+        position = bpe_model.index(before_score, position) + len(before_score)
+        score = -math.log((rank + 1) * math.log(len(pieces)))
+        struct.pack_into("<f", model, position, round(64 * score) / 64)
+    return bytes(model) + _UNIGRAM_TYPE
+
+
+def count_tokens(docs: DataFrame, unigram_model: bytes) -> DataFrame:
     """For each row, its ``doc_id``, ``n_bytes`` and ``n_tokens``, without start and end tokens.
 
-    The pieces and scores of the SentencePiece ``model_file`` are read as a unigram vocabulary, and
-    its normaliser is applied. Scores are summed exactly within each word, whereas SentencePiece
-    rounds a running sum to single precision; that can tip a choice that is all but tied.
+    ``unigram_model`` is the content of a SentencePiece model file, whose normaliser is applied.
+    Scores are summed exactly, whereas SentencePiece rounds a running sum to single precision. With
+    finer scores than ``as_unigram`` gives, that can tip a choice that is all but tied.
 
     A null or empty text has no tokens. Rows are counted one by one without a shuffle, so repeated
     rows and null ids pass through. Other columns are ignored, and no rows give no rows.
     """
-    model = docs.sparkSession.sparkContext.broadcast(_Model(Path(model_file).read_bytes()))
+    model = docs.sparkSession.sparkContext.broadcast(_Model(unigram_model))
     texts = docs.select(doc_id(), utf8("text").alias("text"))
     schema = "doc_id long, n_bytes long, n_tokens long"
     return batches.map_batches(texts, partial(_count, model), schema)

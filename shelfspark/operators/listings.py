@@ -12,8 +12,6 @@ from shelfspark.functions.dates import day_of
 from shelfspark.operators.groups import first_per_group
 from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, ITEM_KEY, LISTING_KEY, TERM_COLUMNS
 
-MAX_STORES = 10_000
-
 
 def deciding_columns(ranking: Sequence[str], wanted: Collection[str]) -> Sequence[str]:
     """The ranking up to its last wanted column.
@@ -52,9 +50,7 @@ def last_sold_item() -> Column:
     return F.min_by(F.struct(*ITEM_KEY), F.struct(never_sold, age, *ITEM_KEY))
 
 
-def store_ids(df: DataFrame) -> list[int]:
-    """The distinct store ids, ascending, for plans that name each store. A chain has few."""
-    rows = df.select("store_id").distinct().orderBy("store_id").take(MAX_STORES + 1)
-    if len(rows) > MAX_STORES:
-        raise ValueError(f"More than {MAX_STORES} store ids: the store_id column looks wrong")
-    return [row.store_id for row in rows]
+def for_each_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Repeat each row for every ``store_id`` in the table of stores."""
+    ids = stores.agg(F.collect_set("store_id")).scalar().alias("_ids")
+    return rows.select("*", ids).select(*rows.columns, F.explode("_ids").alias("store_id"))

@@ -1,12 +1,12 @@
 """The price audit: every quote line beside what the item report says of its barcode."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import or_blank
 from shelfspark.operators import audit
+from shelfspark.operators.joins import lookup, with_keys_in
+from shelfspark.operators.tax import attach_tax_status
 from shelfspark.plans.report import items
 from shelfspark.settings import HOME_STORE, Store
 from shelfspark.sources.schemas import ITEM_KEY
@@ -50,10 +50,11 @@ def quoted_items(quotes: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def price_audit_all_stores(
-    quotes: DataFrame, inventory: DataFrame, decoded_links: DataFrame, store_ids: Sequence[int]
+    quotes: DataFrame, inventory: DataFrame, decoded_links: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """One row per matched line and store that carries its item, against that store's values."""
     matched = quoted_items(audit.complete_quotes(quotes), inventory).where("matched")
+    carried = with_keys_in(items.listing_terms(inventory), stores, ["store_id"])
     current = {
         "curr_cost": F.col("terms.cost"),
         "curr_retail": F.col("terms.retail"),
@@ -61,8 +62,7 @@ def price_audit_all_stores(
         "curr_tax": F.col("tax"),
     }
     return (
-        items.in_each_store(matched, inventory, decoded_links, store_ids)
-        .where(F.col("terms").isNotNull())
+        lookup(matched, attach_tax_status(carried, decoded_links), ITEM_KEY, "inner")
         .withColumns(current)
         .transform(audit.default_new_retail)
         .transform(audit.audit_margins)

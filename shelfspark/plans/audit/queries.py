@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.audit import audit_layout
 from shelfspark.operators.catalog import flag_zero_movers
-from shelfspark.operators.listings import store_ids
 from shelfspark.operators.tax import decode_tax
 from shelfspark.plans.audit import findings, lines, offers
 from shelfspark.plans.audit.price_table import PriceTable
@@ -35,7 +34,7 @@ def price_audit_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     decoded_links = decode_tax(tables.tax_links, tables.tax_labels)
     return lines.price_audit_all_stores(
-        tables.vendor_quotes, tables.inventory, decoded_links, store_ids(tables.stores)
+        tables.vendor_quotes, tables.inventory, decoded_links, tables.stores
     )
 
 

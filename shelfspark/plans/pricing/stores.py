@@ -1,43 +1,34 @@
 """Whole stores compared by range and by price.
 
-Both jobs need totals for every two stores. Rather than emit a row per item and pair, each listing
-carries its item's retails in all the stores, and is added into its own store's row of totals.
+Both jobs need totals for every two stores that share an item. Each item's stores are paired inside
+the task that holds the item, and the pairs are added up there before anything is shuffled. Neither
+plan names a store, so it is the same for a dozen stores as for thousands.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.catalog import greatest_per_store
-from shelfspark.operators.listings import store_ids
-from shelfspark.settings import HOME_STORE, numbered_stores
-from shelfspark.sources.storage import checkpointed
+from shelfspark.operators.joins import lookup, with_keys_in
+from shelfspark.operators.listings import for_each_store, listings
+from shelfspark.operators.ordering import number_rows, slice_in_order
+from shelfspark.settings import HOME_STORE
+from shelfspark.sources.schemas import ITEM_KEY
+from shelfspark.sources.storage import staged
 
-_PAIR_TOTALS = (
-    "struct<store_b: bigint, n_common: bigint, n_priced: bigint, n_same_price: bigint, "
-    "log_ratios: double>"
-)
+_PAIR = ["store_a", "store_b"]
+_RELATIVE_RESIDUAL = 1e-12
 
+_Product = Callable[[np.ndarray], np.ndarray]
 
-def _side_by_side(
-    inventory: DataFrame, ids: Sequence[int], value_of: Callable[[Column], Column]
-) -> DataFrame:
-    """One row per item with ``by_store``: a value of its retail in each store that lists it."""
-    stores = numbered_stores(ids) or [HOME_STORE]
-    in_store = [F.col(store.column("greatest")) for store in stores]
-    values = [F.when(listing.isNotNull(), value_of(listing["retail"])) for listing in in_store]
-    items = greatest_per_store(inventory, stores, ("cost", "retail"))
-    return items.select(F.array(*values).alias("by_store"))
 
-
-def _per_listing(items: DataFrame, ids: Sequence[int]) -> DataFrame:
-    """Repeat each item for every ``store_id`` in which it has a ``value``."""
-    store_id = F.get(F.lit(list(ids)).cast("array<bigint>"), "index")
-    repeated = items.select("*", F.posexplode("by_store").alias("index", "value"))
-    return repeated.where(F.col("value").isNotNull()).withColumn("store_id", store_id)
+def _retails_by_item(retails: DataFrame) -> DataFrame:
+    """One row per item with ``prices``: its retail in each store that lists it, in store order."""
+    price = F.struct("store_id", "retail", F.ln("retail").alias("log"))
+    return retails.groupBy(*ITEM_KEY).agg(F.sort_array(F.collect_list(price)).alias("prices"))
 
 
 def compare_store_pairs(inventory: DataFrame, stores: DataFrame) -> DataFrame:
@@ -45,45 +36,40 @@ def compare_store_pairs(inventory: DataFrame, stores: DataFrame) -> DataFrame:
 
     ``price_index`` is the geometric mean of store b's retail over store a's.
     """
-    ids = store_ids(stores)
-
-    def against(index: int) -> Column:
-        retail, log_ratio = F.col("by_store")[index], F.col("logs")[index] - F.col("log")
-        return F.struct(
-            F.lit(ids[index]).alias("store_b"),
-            F.count(retail).alias("n_common"),
+    listed = with_keys_in(listings(inventory, "retail"), stores, ["store_id"])
+    # A retail that is missing or not above zero has no logarithm, and so no ratio.
+    log_ratio = F.col("b.log") - F.col("a.log")
+    is_same = F.col("a.retail") == F.col("b.retail")
+    shared = (
+        _retails_by_item(listed)
+        .select("prices", F.posexplode("prices").alias("place", "a"))
+        .select("a", F.explode(F.slice("prices", F.col("place") + 2, F.size("prices"))).alias("b"))
+        .groupBy(F.col("a.store_id").alias("store_a"), F.col("b.store_id").alias("store_b"))
+        .agg(
+            F.count("*").alias("n_common"),
             F.count(log_ratio).alias("n_priced"),
-            F.count(F.when(retail == F.col("value"), log_ratio)).alias("n_same_price"),
-            F.sum(log_ratio).alias("log_ratios"),
+            F.count(F.when(is_same, log_ratio)).alias("n_same_price"),
+            F.exp(F.avg(log_ratio)).alias("price_index"),
         )
-
-    # A listing without a retail is in the range all the same. Like zero, it has no logarithm.
-    items = _side_by_side(inventory, ids, lambda retail: F.coalesce(retail, F.lit(0.0)))
-    listed = _per_listing(items.withColumn("logs", F.transform("by_store", F.ln)), ids)
-    others = F.array(*map(against, range(len(ids)))).cast(f"array<{_PAIR_TOTALS}>")
-    # The extra row per store adds to no total, but gives a store without items its row of zeros.
-    totals = checkpointed(
-        listed.withColumn("log", F.get("logs", "index"))
-        .unionByName(stores.select("store_id"), allowMissingColumns=True)
-        .groupBy(F.col("store_id").alias("store_a"))
-        .agg(F.count("value").alias("n_a"), others.alias("others"))
     )
-    sizes = totals.select(F.col("store_a").alias("store_b"), F.col("n_a").alias("n_b"))
+    sizes = listed.groupBy("store_id").count()
+    pairs = for_each_store(stores.select(F.col("store_id").alias("store_a")), stores).toDF(*_PAIR)
     n_a, n_b, n_common = F.col("n_a"), F.col("n_b"), F.col("n_common")
     return (
-        totals.select("store_a", "n_a", F.inline("others"))
-        .where(F.col("store_a") < F.col("store_b"))
-        .join(sizes, "store_b")
+        pairs.where(F.col("store_a") < F.col("store_b"))
+        .join(shared, _PAIR, "left")
+        .join(sizes.toDF("store_a", "n_a"), "store_a", "left")
+        .join(sizes.toDF("store_b", "n_b"), "store_b", "left")
+        .fillna(0, ["n_a", "n_b", "n_common", "n_priced", "n_same_price"])
         .select(
-            "store_a",
-            "store_b",
+            *_PAIR,
             "n_common",
             (n_a - n_common).alias("n_only_a"),
             (n_b - n_common).alias("n_only_b"),
             F.try_divide(n_common, n_a + n_b - n_common).alias("overlap"),
             "n_priced",
             "n_same_price",
-            F.exp(F.try_divide("log_ratios", "n_priced")).alias("price_index"),
+            "price_index",
         )
     )
 
@@ -92,53 +78,82 @@ def price_levels(inventory: DataFrame, base_store_id: int = HOME_STORE.store_id)
     """How dear each store is beside the base store, allowing for the range that each carries.
 
     This is the least-squares fit of log retail = item effect + store effect. Measuring each retail
-    against its item's mean removes the item effects exactly. Spark sums what remains into one
-    equation per store, and only those are solved locally. The level is null for a store that no
-    chain of shared items ties to the base store.
+    against its item's mean removes the item effects exactly, which leaves one sparse equation per
+    store. The equations stay in Spark and are solved by conjugate gradients, so only a few numbers
+    per store are ever collected. The level is null for a store that no chain of shared items ties
+    to the base store.
     """
-    ids = store_ids(inventory)
-    logs = F.array_compact("by_store")
-    share = F.try_divide(F.lit(1), F.size(logs))
-    items = _side_by_side(inventory, ids, F.ln).withColumns(
-        {"share": share, "mean": F.aggregate(logs, F.lit(0.0), lambda a, b: a + b) * share}
+    spark = inventory.sparkSession
+    with staged(spark, store_ties(inventory)) as ties, staged(spark, _equations(ties)) as equations:
+
+        def pull(effects: np.ndarray) -> np.ndarray:
+            given = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+            terms = F.transform("ties", lambda tie: tie["weight"] * given[tie["other"]])
+            total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+            return np.array([row[1] for row in sorted(equations.select("index", total).collect())])
+
+        stores = sorted(equations.select("store_id", "n_listings", "excess").collect())
+        ids, n_listings, excess = (np.array([row[i] for row in stores]) for i in range(3))
+        is_base = ids == base_store_id
+        is_tied = _reached(is_base, pull)
+        levels = np.exp(_solve(n_listings, pull, excess, is_tied & ~is_base)).tolist()
+    rows = [(*row[:2], level) for row, level in zip(stores, np.where(is_tied, levels, None))]
+    return spark.createDataFrame(rows, "store_id long, n_listings long, price_level double")
+
+
+def store_ties(inventory: DataFrame) -> DataFrame:
+    """The sums of the fit, for each store with itself and with all that share a priced item."""
+    share = 1 / F.size("prices")
+    return (
+        _retails_by_item(listings(inventory, "retail").where(F.col("retail") > 0))
+        .withColumn("a", F.explode("prices"))
+        .select("a", F.explode("prices").alias("b"), share.alias("share"))
+        .groupBy(F.col("a.store_id").alias("store_id"), F.col("b.store_id").alias("other_id"))
+        .agg(
+            F.count("*").alias("n_items"),
+            F.sum("share").alias("weight"),
+            F.sum((F.col("a.log") - F.col("b.log")) * F.col("share")).alias("excess"),
+        )
     )
-    ties = [
-        F.sum(F.when(F.col("by_store")[index].isNotNull(), F.col("share")).otherwise(0.0))
-        for index in range(len(ids))
-    ]
-    equations = checkpointed(
-        _per_listing(items, ids)
+
+
+def _equations(ties: DataFrame) -> DataFrame:
+    is_own = F.col("store_id") == F.col("other_id")
+    numbered = number_rows(
+        slice_in_order(ties.where(is_own).select("other_id"), "other_id"), "number"
+    )
+    indexes = numbered.select("other_id", (F.col("number") - 1).cast("int").alias("other"))
+    return (
+        lookup(ties, indexes, ["other_id"])
         .groupBy("store_id")
         .agg(
-            F.count("*").alias("n_listings"),
-            F.sum(F.col("value") - F.col("mean")).alias("excess"),
-            F.array(*ties).cast("array<double>").alias("ties"),
+            F.max(F.when(is_own, F.col("other"))).alias("index"),
+            F.max("n_items").alias("n_listings"),
+            F.sum("excess").alias("excess"),
+            F.sort_array(F.collect_list(F.struct("other", "weight"))).alias("ties"),
         )
     )
-    levels = _solve_levels(equations.collect(), ids, base_store_id)
-    by_store = F.from_json(F.lit(json.dumps(levels)), "map<string,double>")
-    level = F.try_element_at(by_store, F.col("store_id").cast("string"))
-    return equations.select("store_id", "n_listings", level.alias("price_level"))
-
-
-def _solve_levels(equations: list[Row], ids: list[int], base_store_id: int) -> dict[int, float]:
-    if all(row.store_id != base_store_id for row in equations):
-        return {}
-    matrix, excess = np.zeros((len(ids), len(ids))), np.zeros(len(ids))
-    for row in equations:
-        index = ids.index(row.store_id)
-        matrix[index] = np.negative(row.ties)
-        matrix[index, index] += row.n_listings
-        excess[index] = row.excess
-
-    base = ids.index(base_store_id)
-    reached, frontier = {base}, [base]
-    while frontier:
-        found = set(np.flatnonzero(matrix[frontier.pop()]).tolist()) - reached
-        reached |= found
-        frontier += found
-
-    free = sorted(reached - {base})
-    effects = np.linalg.solve(matrix[np.ix_(free, free)], excess[free])
-    levels = zip((ids[index] for index in free), np.exp(effects).tolist())
-    return {base_store_id: 1.0, **dict(levels)}
+
+
+def _reached(is_start: np.ndarray, pull: _Product) -> np.ndarray:
+    reached, frontier = is_start, is_start
+    while frontier.any() and not reached.all():
+        frontier = (pull(frontier.astype(float)) > 0) & ~reached
+        reached = reached | frontier
+    return reached
+
+
+def _solve(
+    sizes: np.ndarray, pull: _Product, excess: np.ndarray, is_free: np.ndarray
+) -> np.ndarray:
+    """The effects at which ``sizes * effects - pull(effects)`` is ``excess``; 0 unless free."""
+    effects, residual = np.zeros(len(sizes)), excess * is_free
+    direction = residual / sizes
+    error = first_error = residual @ direction
+    while error > first_error * _RELATIVE_RESIDUAL**2:
+        response = (sizes * direction - pull(direction)) * is_free
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        last_error, error = error, residual @ (residual / sizes)
+        direction = residual / sizes + error / last_error * direction
+    return effects

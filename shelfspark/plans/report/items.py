@@ -15,9 +15,10 @@ from shelfspark.functions.money import margin
 from shelfspark.functions.text import or_blank
 from shelfspark.operators import catalog, tax
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.listings import for_each_store, listings
 from shelfspark.operators.ordering import number_rows, slice_in_order
-from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store, numbered_stores
-from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, TERM_COLUMNS
+from shelfspark.settings import REPORTED_STORES, Store
+from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, LISTING_KEY, TERM_COLUMNS
 
 AUDITED_DESCRIPTION = ("upc", "brand", "name", "size", "sub_dept", "sub_dept_name")
 
@@ -90,38 +91,19 @@ def item_report(
     return catalog.sort_report(rows)
 
 
-def in_each_store(
-    rows: DataFrame, inventory: DataFrame, decoded_links: DataFrame, store_ids: Sequence[int]
-) -> DataFrame:
-    """Repeat each row for every ``store_id``, with its item's ``tax`` and ``terms`` there.
-
-    ``terms`` is a struct, null where the item isn't carried. Rows multiply only after the join.
-    """
-    if not store_ids:
-        return in_each_store(rows.limit(0), inventory, decoded_links, [HOME_STORE.store_id])
-    stores = numbered_stores(store_ids)
-    per_store = [
-        F.struct(
-            F.lit(store.store_id).cast("bigint").alias("store_id"),
-            F.col(store.column("greatest")).alias("terms"),
-            or_blank(store.column("tax")).alias("tax"),
-        )
-        for store in stores
-    ]
-    joined = catalog.attach_per_item(
-        rows,
-        catalog.greatest_per_store(inventory, stores, TERM_COLUMNS),
-        tax.store_taxes(decoded_links, stores),
-    )
-    return joined.select(*rows.columns, F.inline(F.array(*per_store)))
+def listing_terms(inventory: DataFrame) -> DataFrame:
+    """One row per item and store that carries it, with the struct ``terms``."""
+    terms = F.struct(*TERM_COLUMNS).alias("terms")
+    return listings(inventory, *TERM_COLUMNS).select(*LISTING_KEY, terms)
 
 
 def item_report_all_stores(
-    inventory: DataFrame, decoded_links: DataFrame, store_ids: Sequence[int], as_of: date
+    inventory: DataFrame, decoded_links: DataFrame, stores: DataFrame, as_of: date
 ) -> DataFrame:
     """The report in long form: one row per barcode and store, whether carried there or not."""
     rows = catalog.flag_zero_movers(barcode_rows(inventory, ("upc", "name", "sub_dept")), as_of)
-    return in_each_store(rows, inventory, decoded_links, store_ids).select(
+    known = listing_terms(inventory).join(tax.tax_status(decoded_links), list(LISTING_KEY), "full")
+    return lookup(for_each_store(rows, stores), known, LISTING_KEY).select(
         "upc_raw",
         "store_id",
         "upc",
@@ -136,7 +118,7 @@ def item_report_all_stores(
         or_blank("terms.supplier").alias("supplier"),
         or_blank("terms.supplier_code").alias("supplier_code"),
         "terms.case_pack",
-        "tax",
+        or_blank("tax").alias("tax"),
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.export import store_titles
 from shelfspark.operators.filters import Between, Blank, Contains, OneOf, apply_named_filters
-from shelfspark.operators.listings import store_ids
 from shelfspark.operators.tax import decode_tax
 from shelfspark.plans.report import counts, extract, items, monthly, publishing
 from shelfspark.settings import REPORTED_STORES, SNAPSHOT_DATE
@@ -56,7 +55,7 @@ def item_report_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     decoded_links = decode_tax(tables.tax_links, tables.tax_labels)
     return items.item_report_all_stores(
-        tables.inventory, decoded_links, store_ids(tables.stores), SNAPSHOT_DATE
+        tables.inventory, decoded_links, tables.stores, SNAPSHOT_DATE
     )
 
 

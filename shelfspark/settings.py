@@ -1,6 +1,5 @@
 """The chain's defaults: which stores are reported and audited, and the dates of its data."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,11 +17,6 @@ class Store:
         return f"{self.prefix}_{name}"
 
 
-def numbered_stores(store_ids: Iterable[int]) -> list[Store]:
-    """Stores with made-up prefixes, for columns that never reach a result."""
-    return [Store(store_id, f"store{index}") for index, store_id in enumerate(store_ids)]
-
-
 AB = Store(12, "ab")
 VIC = Store(9, "vic", order_code_header="Code")
 PTC = Store(6, "ptc", order_code_header="Code")

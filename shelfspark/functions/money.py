@@ -32,17 +32,28 @@ def margin_keeping_price(
     """The lowest whole-cent retail at which ``new_cost`` earns at least the present margin.
 
     The amounts must be positive and count to four places. The division is done on integers,
-    because in doubles a price that is already whole cents can come out a cent higher. Only
-    amounts with more than 14 whole digits, where a double holds no cents, fall back on doubles.
+    whatever their size, because in doubles a price that is already whole cents can come out a cent
+    higher. The integers overflow only for a price so large that every double near it is whole.
     """
-    cost, retail, new_cost = as_column(cost), as_column(retail), as_column(new_cost)
-    dividend = _money_units(new_cost) * _money_units(retail)
-    divisor = _money_units(cost) * 10 ** (MONEY_PLACES - 2)
+    old, price, new = (_digits_and_exponent(as_column(x)) for x in (cost, retail, new_cost))
+    product, shift = new[0] * price[0], new[1] + price[1] - old[1] + 2
+    dividend, divisor = _with_zeros(product, shift), _with_zeros(old[0], -shift)
     remainder = F.try_mod(dividend, divisor)
-    cents = F.try_divide(dividend - remainder, divisor) + (remainder > 0).cast("int")
-    return F.coalesce(cents.cast("double") / 100, new_cost * F.try_divide(retail, cost))
+    whole = F.try_divide(dividend - remainder, divisor) + (remainder > 0).cast("int")
+    cents = F.when(divisor.isNull() & product.isNotNull() & old[0].isNotNull(), 1).otherwise(whole)
+    huge = F.try_divide(product.cast("double"), old[0]) * F.pow(10, shift - 2)
+    return F.coalesce((cents / 100).cast("double"), huge)
 
 
-def _money_units(amount: Column) -> Column:
-    exact = amount.try_cast(f"decimal(18,{MONEY_PLACES})")
-    return (exact * 10**MONEY_PLACES).cast("decimal(18,0)")
+def _digits_and_exponent(amount: Column) -> tuple[Column, Column]:
+    """An amount as an integer of at most 18 digits, and the power of ten that it stands at."""
+    units = amount.try_cast(f"decimal(18,{MONEY_PLACES})") * 10**MONEY_PLACES
+    mantissa, power = (F.substring_index(amount.cast("string"), "E", side) for side in (1, -1))
+    digits = F.rpad(F.replace(mantissa, F.lit(".")), 18, "0")
+    exponent = F.when(units.isNull(), power.try_cast("int") - 17).otherwise(-MONEY_PLACES)
+    return F.coalesce(units.cast("decimal(18,0)"), digits.try_cast("decimal(18,0)")), exponent
+
+
+def _with_zeros(digits: Column, n_zeros: Column) -> Column:
+    """Null if that makes more than 38 digits. A negative number of zeros adds none."""
+    return F.concat(digits.cast("string"), F.repeat(F.lit("0"), n_zeros)).try_cast("decimal(38,0)")

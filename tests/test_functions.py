@@ -88,6 +88,12 @@ def test_margin_keeping_price_raises_only_what_is_not_whole_cents(spark):
         (3.0, 4.0, 3.01): 4.02,
         (0.0001, 1e9, 1e9): 1e22,
         (1.0, 2.0, 1e20): 2e20,
+        (9e13, 3.0, 1.0): 0.01,
+        (2e14, 3.0, 1.0): 0.01,
+        (1e300, 0.0001, 0.0001): 0.01,
+        (1e20, 3e20, 0.7): 2.1,
+        (3e200, 4e200, 3.01): 4.02,
+        (1e300, 1e300, 1e300): pytest.approx(1e300, rel=1e-15),
     }
     rows = frame(spark, "cost double, retail double, new_cost double", cases)
     prices = rows.withColumn("price", money.margin_keeping_price("cost", "retail", "new_cost"))

@@ -5,6 +5,9 @@ Acme". Clues share a fixed number of features, so a model's size doesn't grow wi
 clue never seen in training does no harm, and scoring needs no shuffle.
 """
 
+import math
+import sys
+import warnings
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from itertools import chain
@@ -21,8 +24,9 @@ from shelfspark.functions.text import ColumnOrName, as_column, or_blank, words
 from shelfspark.sources.storage import checkpointed
 
 HOLD_OUT_EVERY = 5
-# Each step of a regression is a pass over the examples, and accuracy stops improving before this.
-REGRESSION_STEPS = 25
+# A regression stops once a step, which is a pass over the examples, improves its loss by less.
+TOLERANCE = 1e-4
+MAX_STEPS = 300
 
 
 def held_out() -> Column:
@@ -88,6 +92,16 @@ def _hashing(n_features: int) -> HashingTF:
     return HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features)
 
 
+def _fit_regression(
+    regression: LinearRegression | LogisticRegression, n_features: int, training: DataFrame
+) -> PipelineModel:
+    model = Pipeline(stages=[_hashing(n_features), regression]).fit(training)
+    if model.stages[-1].summary.totalIterations >= regression.getMaxIter():
+        message = f"The regression had not converged after {regression.getMaxIter()} steps"
+        warnings.warn(f"{message}; raise max_steps", RuntimeWarning, stacklevel=2)
+    return model
+
+
 @dataclass(frozen=True)
 class LabelLearner(Learner):
     """Naive Bayes for a text column, giving ``predicted_<label>`` and its ``confidence``.
@@ -155,6 +169,8 @@ class RiskLearner(Learner):
     label: str
     n_features: int = 2**16
     shrinkage: float = 10.0
+    tolerance: float = TOLERANCE
+    max_steps: int = MAX_STEPS
 
     def _target(self) -> Column:
         return (F.col(self.label) == "Yes").cast("double")
@@ -165,9 +181,10 @@ class RiskLearner(Learner):
             family="binomial",
             regParam=self.shrinkage / n_examples,
             standardization=False,
-            maxIter=REGRESSION_STEPS,
+            tol=self.tolerance,
+            maxIter=self.max_steps,
         )
-        return Pipeline(stages=[_hashing(self.n_features), regression]).fit(training)
+        return _fit_regression(regression, self.n_features, training)
 
     def _outputs(self) -> dict[str, str]:
         return {"risk": "double"}
@@ -187,6 +204,8 @@ class MarkupLearner(Learner):
     n_features: int = 2**16
     shrinkage: float = 10.0
     max_deviations: float = 2.0
+    tolerance: float = TOLERANCE
+    max_steps: int = MAX_STEPS
 
     def _target(self) -> Column:
         return F.log("retail") - F.log("cost")
@@ -200,13 +219,14 @@ class MarkupLearner(Learner):
             solver="l-bfgs",
             regParam=self.shrinkage * deviation / n_examples,
             standardization=False,
-            maxIter=REGRESSION_STEPS,
+            tol=self.tolerance,
+            maxIter=self.max_steps,
         )
-        pipeline = Pipeline(stages=[_hashing(self.n_features), regression])
-        return pipeline.fit(training.withColumn("target", bounded))
+        return _fit_regression(regression, self.n_features, training.withColumn("target", bounded))
 
     def _outputs(self) -> dict[str, str]:
         return {"predicted_retail": "double"}
 
     def _with_outputs(self, scored: DataFrame, model: PipelineModel) -> DataFrame:
-        return scored.withColumn("predicted_retail", F.col("cost") * F.exp("prediction"))
+        finite = F.least(F.col("cost") * F.exp("prediction"), F.lit(sys.float_info.max))
+        return scored.withColumn("predicted_retail", F.greatest(finite, F.lit(math.ulp(0.0))))

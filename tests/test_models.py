@@ -1,5 +1,8 @@
 """The models' accuracy on held-out items, and their behaviour at the edges."""
 
+import sys
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.rows import at, frame, listing, values, write_tables
 
+pytestmark = pytest.mark.filterwarnings("error:The regression had not converged")
+
 
 def test_sub_departments_are_mostly_predicted_rightly(spark, sample_dir):
     scored = queries.sub_dept_classifier(spark, sample_dir).toPandas()
@@ -110,3 +115,17 @@ def test_without_training_rows_every_item_is_kept_with_no_prediction(spark, tmp_
     rows = examples.sub_dept_examples(inventory)
     scored = examples.SUB_DEPT_LEARNER.train_and_score(rows, str(tmp_path / "model"))
     assert values(scored, "predicted_sub_dept", "confidence") == [(None, None)] * 2
+
+
+@pytest.mark.parametrize("retail", [0.1, 30.0])
+def test_the_largest_and_smallest_costs_get_finite_positive_retails(spark, tmp_path, retail):
+    extremes = [listing(5, cost=sys.float_info.max), listing(10, cost=5e-324)]
+    folder = write_tables(tmp_path, inventory=[listing(1, cost=2.0, retail=retail), *extremes])
+    predictions = values(queries.retail_price_model(spark, folder), "predicted_retail")
+    assert all(0 < prediction <= sys.float_info.max for (prediction,) in predictions)
+
+
+def test_a_regression_that_is_cut_short_says_so(odd, tmp_path):
+    hasty = replace(examples.RETAIL_LEARNER, max_steps=1)
+    with pytest.warns(RuntimeWarning, match="not converged after 1 steps"):
+        hasty.train(examples.retail_examples(odd.inventory), str(tmp_path / "model"))

@@ -58,15 +58,18 @@ def test_a_relation_and_a_query_land_unchanged(spark, odd, database, tmp_path):
         read_source(spark, JdbcSource(database, relation="taxes"), schemas.TAX_LINKS)
 
 
-@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Edmonton"])
 def test_times_read_as_the_database_shows_them_in_any_jvm_zone(spark, database, zone):
-    query = "SELECT TIMESTAMP('2024-03-10 02:30:00.000001') AS sold FROM sysibm.sysdummy1"
+    # Edmonton skips the hour of the second time, and has that of the third twice.
+    times = ["1969-12-31 23:59:59.999999", "2024-03-10 02:30:00.000001", "2024-11-03 01:30:00"]
+    frame(spark, "TYPED string", zip([None, *times])).write.jdbc(database.url, "sales")
+    query = "SELECT TIMESTAMP(CAST(typed AS VARCHAR(32))) AS sold FROM sales"
     source = JdbcSource(database, query=query)
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
     zones.setDefault(zones.getTimeZone(zone))
     try:
-        assert values(source.load(spark)) == [(at("2024-03-10 02:30:00.000001"),)]
+        assert values(source.load(spark)) == list(zip([None, *map(at, times)]))
     finally:
         zones.setDefault(usual)
 

@@ -1,9 +1,10 @@
 """One name per company, from the many ways in which suppliers and vendors are typed.
 
 Spellings that differ only in case, accents, punctuation or legal form are *restyled* versions of
-one core name. A core name is then taken for a *misspelled* or *shortened* version of one that is
-used much more, provided that the two are seen on the same barcodes. That proviso keeps apart real
-companies whose names happen to be a letter apart.
+one core name. A core name may also be a *misspelled* or *shortened* version of one that is used
+more. Every such candidate is weighed by the barcodes that the two names are both seen on, and the
+best is chosen. That keeps apart real companies whose names happen to be a letter apart, and tells
+which of them a third spelling means.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,13 @@ from shelfspark.functions.barcodes import product_key
 from shelfspark.functions.text import is_blank, null_if_empty
 from shelfspark.operators.graphs import follow_links
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import flag_keys_in, lookup, without_keys_in
+from shelfspark.operators.joins import (
+    flag_keys_in,
+    lookup,
+    tiled_join,
+    with_keys_in,
+    without_keys_in,
+)
 from shelfspark.sources.storage import checkpointed
 
 # Words at the end of a name that tell a company's legal form.
@@ -33,11 +40,12 @@ LEGAL_FORMS = (
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 PLAIN_LETTERS = "aaaaaaceeeeiiiinoooooouuuuyy"
 
-# A variant's proper name is used at least this many times as often.
+# A variant belongs to a candidate that has most of its barcodes. Where the barcodes are too few or
+# too mixed to say, the spelling decides: if the candidate is used this many times as often,
 MIN_USE_RATIO = 3
-# At least this share of a variant's barcodes is also seen with its proper name.
+# has this share of the variant's barcodes, counting one that is assumed,
 MIN_SHARED_BARCODES = 1 / 3
-# In a shorter name, one letter makes another name.
+# and, for a slip of the finger, the name is this long. In a shorter one, every letter matters.
 MIN_TYPO_LENGTH = 6
 
 
@@ -66,13 +74,14 @@ def resolve_companies(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
         )
         .withColumn("core", core_name("name"))
     )
-    cores = spellings.groupBy("core").agg(
-        F.sum("uses").alias("uses"),
-        F.trim(F.min_by("name", F.struct(-F.col("uses"), "name"))).alias("company"),
+    cores = checkpointed(
+        spellings.groupBy("core").agg(
+            F.sum("uses").alias("uses"),
+            F.trim(F.min_by("name", F.struct(-F.col("uses"), "name"))).alias("company"),
+        )
     )
-    typos = checkpointed(_misspellings(cores))
-    proposals = typos.unionByName(_shortenings(without_keys_in(cores, typos, ["core"])))
-    variants = checkpointed(_confirmed(checkpointed(proposals), mentions, spellings))
+    candidates = checkpointed(_misspellings(cores).unionByName(_shortenings(cores)))
+    variants = checkpointed(_chosen(_weighed(candidates, _ranges(mentions, spellings))))
 
     ends = follow_links(variants.select(F.col("core").alias("node"), "target"))
     resolved = variants.join(ends.withColumnRenamed("node", "core"), "core")
@@ -99,77 +108,95 @@ def _mentions(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
     return supplied.union(quoted).toDF("name", "upc", "quoted").where(~is_blank("name"))
 
 
-def _outused() -> Column:
-    return F.col("target_uses") >= MIN_USE_RATIO * F.col("uses")
-
-
 def _misspellings(cores: DataFrame) -> DataFrame:
-    """Propose for each core the most used one that is a single slip of the finger away.
+    """Pair each core with every more used ``target`` that is a single slip of the finger away.
 
-    Two such names agree once each has lost at most one letter. Names are filed under those
-    remnants, and compared only with the most used name under each.
+    Two such names agree once each has lost at most one letter, so names meet under those remnants.
+    Names with different numbers are different, and never meet.
     """
     core, target, cut = F.col("core"), F.col("target"), F.col("cut")
-    remnant = F.xxhash64(F.concat(F.left(core, cut), F.substr(core, cut + 2)))
+    remnant = F.xxhash64(F.concat(F.left(core, cut), F.substr(core, cut + 2)), "digits")
     # A name has a remnant for each letter, so these rows carry its hash and not its text.
     named = cores.select(F.xxhash64(core).alias("id"), "core", "uses")
-    filed = (
-        named.where(F.length(core) >= MIN_TYPO_LENGTH)
+    filed = checkpointed(
+        named.withColumn("digits", F.xxhash64(F.regexp_replace(core, r"\P{Nd}", "")))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(core))))
         .select(remnant.alias("remnant"), "id", "uses")
+        .distinct()
     )
-    leaders = first_per_group(filed, ["remnant"], [F.desc("uses"), "id"]).drop("uses")
     rivals = (
-        lookup(filed, leaders.toDF("remnant", "target_id"), ["remnant"])
+        tiled_join(filed, filed.toDF("remnant", "target_id", "target_uses"), ["remnant"])
+        .where(F.col("target_uses") > F.col("uses"))
         .select("id", "target_id")
         .distinct()
         .transform(lookup, named, ["id"])
         .transform(lookup, named.toDF("target_id", "target", "target_uses"), ["target_id"])
     )
-
     same_letters = F.sort_array(F.split(core, "")) == F.sort_array(F.split(target, ""))
-    same_numbers = F.regexp_replace(core, r"\P{Nd}", "") == F.regexp_replace(target, r"\P{Nd}", "")
     one_slip = (F.levenshtein(core, target, 1) == 1) | same_letters
-    close = rivals.where(_outused() & same_numbers & one_slip)
-    best = first_per_group(close, ["core"], [F.desc("target_uses"), "target"])
-    return best.select("core", "target", F.lit("misspelled").alias("relation"))
+    return _as_candidates(rivals.where(one_slip), "misspelled")
 
 
 def _shortenings(cores: DataFrame) -> DataFrame:
-    """Propose for each core the longer name that begins with its words, if there is just one."""
-    tokens, n_leading = F.split("core", " "), F.col("n_leading")
-    longer = (
-        cores.select("core", "uses", F.posexplode(tokens).alias("n_leading", "token"))
+    """Pair each core with every more used ``target`` that begins with its words."""
+    tokens, n_leading = F.split("target", " "), F.col("n_leading")
+    beginnings = (
+        cores.select(F.col("core").alias("target"), F.col("uses").alias("target_uses"))
+        .select("*", F.posexplode(tokens).alias("n_leading", "token"))
         .where(n_leading > 0)
-        .groupBy(F.array_join(F.slice(tokens, 1, n_leading), " ").alias("beginning"))
-        .agg(
-            F.count("*").alias("n"),
-            F.max("core").alias("target"),
-            F.max("uses").alias("target_uses"),
-        )
-        .where(F.col("n") == 1)
+        .withColumn("core", F.array_join(F.slice(tokens, 1, n_leading), " "))
+    )
+    found = lookup(beginnings, cores, ["core"], "inner").where(F.col("target_uses") > F.col("uses"))
+    return _as_candidates(found, "shortened")
+
+
+def _as_candidates(pairs: DataFrame, relation: str) -> DataFrame:
+    return pairs.select("core", "uses", "target", "target_uses", F.lit(relation).alias("relation"))
+
+
+def _ranges(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each ``barcode`` that each core is seen on."""
+    seen = lookup(mentions.select("name", "upc").distinct(), spellings, ["name"], "inner")
+    barcodes = seen.select("core", product_key("upc").alias("barcode"))
+    return checkpointed(barcodes.dropna().distinct())
+
+
+def _weighed(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The plausible candidates, each with the ``n_shared`` barcodes that both names are seen on."""
+    pair, sizes = ["core", "target"], ranges.groupBy("core").agg(F.count("*").alias("n_barcodes"))
+    sized = lookup(candidates, sizes, ["core"])
+    sized = lookup(sized, sizes.toDF("target", "n_theirs"), ["target"])
+    sized = checkpointed(sized.fillna(0, ["n_barcodes", "n_theirs"]))
+
+    # The smaller range of each pair is looked up in the larger.
+    is_smaller = F.col("n_barcodes") <= F.col("n_theirs")
+    smaller = F.when(is_smaller, F.col("core")).otherwise(F.col("target"))
+    larger = F.when(is_smaller, F.col("target")).otherwise(F.col("core"))
+    sides = sized.select(*pair, smaller.alias("smaller"), larger.alias("larger"))
+    asked = lookup(ranges.toDF("smaller", "barcode"), sides, ["smaller"], "inner")
+    both = with_keys_in(asked, ranges.toDF("larger", "barcode"), ["larger", "barcode"])
+    overlaps = both.groupBy(*pair).agg(F.count("*").alias("n_shared"))
+
+    n_shared, n_barcodes = F.col("n_shared"), F.col("n_barcodes")
+    by_spelling = (
+        (F.col("target_uses") >= MIN_USE_RATIO * F.col("uses"))
+        & ((n_shared + 1) / (n_barcodes + 1) >= MIN_SHARED_BARCODES)
+        & ((F.col("relation") == "shortened") | (F.length("core") >= MIN_TYPO_LENGTH))
     )
-    found = cores.join(longer, F.col("core") == F.col("beginning")).where(_outused())
-    return found.select("core", "target", F.lit("shortened").alias("relation"))
+    weighed = sized.join(overlaps, pair, "left").fillna(0, ["n_shared"])
+    return checkpointed(weighed.where((2 * n_shared > n_barcodes) | by_spelling))
 
 
-def _confirmed(proposals: DataFrame, mentions: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Drop the proposals for names that have a range of barcodes of their own."""
-    seen = mentions.select("name", "upc").distinct()
-    ranges = (
-        lookup(seen, spellings, ["name"], "inner")
-        .select("core", product_key("upc").alias("barcode"))
-        .dropna()
-        .distinct()
-    )
-    proposed = lookup(ranges, proposals, ["core"], "inner")
-    pair = ["target", "barcode"]
-    # One shared barcode is assumed, so that a name seen once or twice is judged by its spelling.
-    share = (F.count_if("shared") + 1) / (F.count("*") + 1)
-    independent = (
-        flag_keys_in(proposed, ranges.toDF(*pair), pair, "shared")
-        .groupBy("core")
-        .agg(share.alias("share"))
-        .where(F.col("share") < MIN_SHARED_BARCODES)
-    )
-    return without_keys_in(proposals, independent, ["core"])
+def _chosen(plausible: DataFrame) -> DataFrame:
+    """Each variant's ``target``: the one that shares most barcodes, and of those the most used.
+
+    A short name stays as it is if it begins several companies' names and no barcode points to any.
+    """
+    is_typo = F.col("relation") == "misspelled"
+    typos = plausible.where(is_typo).select(F.col("core").alias("target"))
+    companies = without_keys_in(plausible.where(~is_typo), typos, ["target"])
+    ambiguous = companies.groupBy("core").count().where(F.col("count") > 1)
+    flagged = flag_keys_in(plausible, ambiguous, ["core"], "ambiguous")
+    usable = flagged.where(is_typo | ~F.col("ambiguous") | (F.col("n_shared") > 0))
+    best = first_per_group(usable, ["core"], [F.desc("n_shared"), F.desc("target_uses"), "target"])
+    return best.select("core", "target", "relation")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.plans.matching import queries
@@ -34,15 +35,15 @@ EXPECTED = {
     "North Dairy": ("North Dairy", "same"),
     "north dairy & co": ("North Dairy", "restyled"),
     "North Bakery": ("North Bakery", "same"),
-    "North": ("North", "same"),
+    "North": ("North Dairy", "shortened"),
     "???": ("???", "same"),
 }
 
 
-def write_supplied(folder, spelling=lambda name: name) -> str:
+def write_supplied(folder, spelling=lambda name: name, ranges=RANGES) -> str:
     inventory = [
         listing(item, store_id, upc=str(item), supplier=spelling(name), cost=1.0, retail=1.0 + item)
-        for store_id, (name, items) in enumerate(RANGES.items())
+        for store_id, (name, items) in enumerate(ranges.items())
         for item in items
     ]
     quotes = [quote(1, "300", vendor="north dairy & co"), quote(2, "1", vendor=" ")]
@@ -55,6 +56,25 @@ def test_variants_are_merged_and_lookalikes_are_not(spark, tmp_path):
     assert values(resolved, "name", "company", "relation") == expected
 
 
+@pytest.mark.parametrize("n_barcodes", [2, 3])
+def test_barcodes_choose_among_all_the_names_that_a_spelling_could_mean(
+    spark, tmp_path, n_barcodes
+):
+    doubtful = {
+        "Ela Foods": (range(100, 100 + n_barcodes), "Elas Foods"),
+        "North": (range(400, 400 + n_barcodes), "North Bakery"),
+        "Depot": (range(600, 601), "Depot"),
+        "Depot West": (range(700, 720), "Depot West"),
+        "Kiwa": (range(800, 820), "Kiwa"),
+        "Kiw": (range(800, 800 + n_barcodes), "Kiwa"),
+        "Kiwi": (range(850, 851), "Kiwi"),
+    }
+    ranges = RANGES | {name: items for name, (items, _) in doubtful.items()}
+    resolved = queries.supplier_name_resolution(spark, write_supplied(tmp_path, ranges=ranges))
+    found = values(resolved.where(F.col("name").isin(*doubtful)), "name", "company")
+    assert dict(found) == {name: company for name, (_, company) in doubtful.items()}
+
+
 def test_the_company_scorecard_is_the_scorecard_of_rightly_spelled_names(spark, tmp_path):
     typed = write_supplied(tmp_path / "typed")
     corrected = write_supplied(tmp_path / "corrected", lambda name: EXPECTED[name][0])

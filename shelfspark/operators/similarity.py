@@ -7,32 +7,70 @@ a unique ``id`` and ``words``, an array without repeats. Nothing is sampled, cap
 is large enough to reach the threshold. Texts that meet under a subset are thus already known to be
 similar, however common their words are.
 
-A *long* text has too many subsets. A similar text can lack only so many of its words, so it must
-share one of that many plus one, and the rarest are searched for. These candidates are then
-measured. This serves every pair in which either text is long.
+A *long* text has too many subsets, and is filed under MinHash bands instead: keys of several words
+each, which unlike texts seldom share however small the vocabulary is. This serves every pair in
+which either text is long. Such a pair is found with a chance of ``LONG_TEXT_RECALL`` if it is just
+at the threshold, and all but surely if it is closer. Every candidate is measured exactly.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import aligned_join, lookup, tiled_join
+from shelfspark.operators.joins import (
+    aligned_join,
+    lookup,
+    tiled_join,
+    with_keys_in,
+    without_keys_in,
+)
 from shelfspark.sources.storage import checkpointed
 
 SHORT_TEXT_WORDS = 10
+LONG_TEXT_RECALL = 0.999
+
+_HASHES_PER_TEXT = 450
 
 
 def similar_pairs(texts: DataFrame, threshold: float, within: Sequence[str] = ()) -> DataFrame:
     """Every two texts that agree in the ``within`` columns and reach the threshold.
 
-    Returns their ids as ``a`` and ``b``, the lower first, and their ``similarity``.
+    Returns their ids as ``a`` and ``b``, the lower first, and their ``similarity``. Texts with the
+    same words are searched for once, and become pairs of ids only at the end.
     """
+    _as_fraction(threshold)
+    wording = [*within, "words", "size"]
+    texts = checkpointed(_sized(texts).dropna(subset=wording))
+    wordings = checkpointed(
+        texts.groupBy(*wording).agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    )
+    repeated = wordings.where(F.col("n") > 1)
+    equal = repeated.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    pairs = _similar_wordings(wordings, threshold, within).unionByName(equal)
+
+    firsts = repeated.select(*wording, F.col("id").alias("first"))
+    members = checkpointed(lookup(texts, firsts, wording, "inner").select("first", "id"))
+    pairs = _for_each_member(_for_each_member(pairs, "id", members, "a"), "other", members, "b")
+    once = (F.col("id") != F.col("other")) | (F.col("a") < F.col("b"))
+    return pairs.where(once).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity"
+    )
+
+
+def _for_each_member(pairs: DataFrame, side: str, members: DataFrame, name: str) -> DataFrame:
+    """Repeat each pair for every text that is worded like one of its sides."""
+    pairs, members = checkpointed(pairs), members.toDF(side, name)
+    alone = without_keys_in(pairs, members, [side]).withColumn(name, F.col(side))
+    return alone.unionByName(tiled_join(pairs, members, [side]))
+
+
+def _similar_wordings(texts: DataFrame, threshold: float, within: Sequence[str]) -> DataFrame:
     share = _as_fraction(threshold)
-    texts = checkpointed(_sized(texts))
     size, other_size = F.col("size"), F.col("other_size")
 
     # The partner's size is part of the key, because it decides how many words must be shared.
@@ -50,9 +88,7 @@ def similar_pairs(texts: DataFrame, threshold: float, within: Sequence[str] = ()
         _long_candidates(texts, texts, share, within)
     )
     one_way = (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other")))
-    return _measured(candidates.where(one_way), texts, texts, threshold).select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "similarity"
-    )
+    return _measured(candidates.where(one_way), texts, texts, threshold).drop("words")
 
 
 def best_matches(texts: DataFrame, catalogue: DataFrame, threshold: float) -> DataFrame:
@@ -136,36 +172,46 @@ def _subsets(texts: DataFrame, fewest: Column, most: Column) -> DataFrame:
     )
 
 
-def _size_band(size: Column) -> Column:
-    """0 for short texts, and one more for each doubling of the size beyond them."""
-    return F.greatest(F.ceil(F.log2(size / SHORT_TEXT_WORDS)), F.lit(0))
+def _band_shape(threshold: float) -> tuple[int, int]:
+    """The number and length of the longest bands that reach the recall with the hashes at hand."""
+    for length in range(SHORT_TEXT_WORDS, 0, -1):
+        chance = min(threshold**length, LONG_TEXT_RECALL)
+        n_bands = math.ceil(math.log1p(-LONG_TEXT_RECALL) / math.log1p(-chance))
+        if n_bands * length <= _HASHES_PER_TEXT:
+            break
+    return n_bands, length
+
+
+def _banded(texts: DataFrame, share: Fraction, within: Sequence[str]) -> DataFrame:
+    """A row for each ``band`` of every text that is long or could be like a long one."""
+    n_bands, length = _band_shape(float(share))
+
+    def least(row: int) -> Column:
+        seed = F.col("seed") + row
+        return F.array_min(F.transform("hashes", lambda word: F.xxhash64(word + seed)))
+
+    return (
+        texts.where(_longest_partner(share) > SHORT_TEXT_WORDS)
+        .withColumn("hashes", F.transform("words", lambda word: F.shiftright(F.xxhash64(word), 1)))
+        .withColumn("seed", F.explode(F.lit(list(range(0, n_bands * length, length)))))
+        .select(*within, F.xxhash64(*map(least, range(length))).alias("band"), "id", "size")
+    )
 
 
 def _long_candidates(
     texts: DataFrame, others: DataFrame, share: Fraction, within: Sequence[str]
 ) -> DataFrame:
-    size, band = F.col("size"), F.col("band")
-    keys = [*within, "band", "word"]
-    may_meet_long = _longest_partner(share) > SHORT_TEXT_WORDS
-
-    filed = others.where(may_meet_long).withColumn("band", _size_band(size))
-    filed = _as_other(filed.withColumn("word", F.explode("words")), *keys)
-    bands = F.sequence(_size_band(_ceil_of(share, size)), _size_band(_longest_partner(share)))
-    asked = (
-        texts.where(may_meet_long)
-        .withColumn("band", F.explode(bands))
-        .where((band > 0) | (size > SHORT_TEXT_WORDS))
-        .select(*within, "band", F.explode("words").alias("word"), "id", "size")
-    )
-
-    rarity = F.row_number().over(Window.partitionBy("id", "band").orderBy("count", "word"))
-    rarest = (
-        lookup(asked, filed.groupBy(*keys).count(), keys)
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= size - _ceil_of(share, size) + 1) & (F.col("count") > 0))
-        .select(*keys, "id", "size")
-    )
-    return tiled_join(checkpointed(rarest), filed, keys).select("id", "size", "other", "other_size")
+    keys = [*within, "band"]
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = checkpointed(_banded(texts.repartition(n_tasks, "id"), share, within))
+    filed = asked
+    if others is not texts:
+        filed = _banded(others.repartition(n_tasks, "id"), share, within)
+        filed = checkpointed(with_keys_in(filed, asked, keys))
+    shorter, longer = (pick("size", "other_size") for pick in (F.least, F.greatest))
+    sizes_fit = (longer > SHORT_TEXT_WORDS) & (shorter >= _ceil_of(share, longer))
+    collisions = tiled_join(asked, _as_other(filed, *keys), keys).where(sizes_fit)
+    return collisions.select("id", "size", "other", "other_size")
 
 
 def _measured(

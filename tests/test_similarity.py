@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from shelfspark.operators import similarity as matching
 from shelfspark.operators.similarity import best_matches, similar_pairs
 from tests.support.rows import frame, values
 
@@ -51,6 +52,46 @@ def test_every_text_gets_its_best_match(spark, threshold):
     assert values(found) == expected
 
 
+@pytest.fixture
+def n_candidates(monkeypatch) -> list[int]:
+    """Gets the number of candidate pairs of each search."""
+    counts, measured = [], matching._measured
+
+    def counting(candidates, *arguments):
+        counts.append(candidates.count())
+        return measured(candidates, *arguments)
+
+    monkeypatch.setattr(matching, "_measured", counting)
+    return counts
+
+
+def test_twice_the_long_texts_from_a_small_vocabulary_are_about_twice_the_work(spark, n_candidates):
+    rng, vocabulary = random.Random(1), [f"w{number}" for number in range(300)]
+    keys_per_text, work = matching._band_shape(0.5)[0], []
+    for n_texts in (1000, 2000):
+        sides = [[(i, rng.sample(vocabulary, 12), 0) for i in range(n_texts)] for _ in range(2)]
+        assert best_matches(*(frame(spark, SCHEMA, side) for side in sides), 0.5).count() == 0
+        work.append(2 * n_texts * keys_per_text + n_candidates[-1])
+    assert work[1] < 2.05 * work[0]
+
+
+def test_long_texts_just_at_the_threshold_are_nearly_all_found(spark):
+    rng, vocabulary = random.Random(2), [f"w{number}" for number in range(300)]
+    unions = [rng.sample(vocabulary, 16) for _ in range(1500)]
+    texts = frame(spark, SCHEMA, [(i, words[:12], 0) for i, words in enumerate(unions)])
+    catalogue = frame(spark, SCHEMA, [(i, words[4:], 0) for i, words in enumerate(unions)])
+    found = values(best_matches(texts, catalogue, 0.5))
+    assert all(row == (row[0], row[0], 0.5) for row in found)
+    assert len(found) >= 0.995 * len(unions)
+
+
+def test_equal_names_are_matched_once(spark, n_candidates):
+    texts = [(i, list("abcd" if i < 600 else "abc"), 0) for i in range(603)]
+    pairs = similar_pairs(frame(spark, SCHEMA, texts), 0.75).distinct()
+    assert values(pairs.groupBy("similarity").count()) == [(0.75, 600 * 3), (1.0, 179_700 + 3)]
+    assert n_candidates == [1]
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_pairs(frame(spark, SCHEMA, []), 0)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from shelfspark.plans.audit.lines import price_audit
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store
-from shelfspark.sources.snapshots import read_month, write_snapshot
+from shelfspark.sources.runs import new_run
+from shelfspark.sources.snapshots import month_folder, read_month, stamp_period, write_snapshot
 from shelfspark.sources.tables import Tables
 
 
@@ -48,12 +49,15 @@ def run_month(
 ) -> None:
     """Save the month's item report and price audit under ``output``.
 
-    A rerun replaces its own month and no other, so after a stop simply run it again. The audit
-    reads the saved report, which is therefore built only once.
+    A rerun replaces its own month and no other, and both datasets in one step, so after a stop
+    simply run it again. The audit reads the written report, which is therefore built only once.
     """
     if audited_store not in stores:
         raise ValueError(f"Store {audited_store.store_id} must be reported in order to be audited")
-    # Opened first, so that a missing quote column fails the run before it has replaced anything.
-    quotes = tables.vendor_quotes
-    report = save_report(tables, as_of, output, stores)
-    write_snapshot(price_audit(quotes, report, audited_store), audit_path(output), as_of)
+    # Opened first, so that a missing quote column fails the run before the report is built.
+    spark, quotes = tables.spark, tables.vendor_quotes
+    months = [month_folder(path, as_of) for path in (report_path(output), audit_path(output))]
+    with new_run(spark, *months) as (report_folder, audit_folder):
+        stamp_period(report_from_tables(tables, as_of, stores), as_of).write.parquet(report_folder)
+        audit = price_audit(quotes, spark.read.parquet(report_folder), audited_store)
+        stamp_period(audit, as_of).write.parquet(audit_folder)

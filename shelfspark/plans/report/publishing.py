@@ -11,8 +11,8 @@ from shelfspark.operators import export
 from shelfspark.operators.audit import AUDIT_HEADERS
 from shelfspark.operators.catalog import sort_report
 from shelfspark.settings import Store
-from shelfspark.sources.csv_files import csv_reader, write_csv
-from shelfspark.sources.snapshots import month_folder, write_snapshot
+from shelfspark.sources.csv_files import csv_reader
+from shelfspark.sources.snapshots import saved_folder, write_snapshot
 
 SHEET_HEADERS = {"line_id": "line_id", "vendor": "vendor", **AUDIT_HEADERS}
 VENDOR_FOLDER = "vendor_sheet"
@@ -36,7 +36,7 @@ def publish_report(
         .transform(export.export_headers, headers)
     )
     write_snapshot(shown, path, as_of, "csv")
-    return _read_back(shown, month_folder(path, as_of)).toDF(*headers)
+    return _read_back(shown, path, as_of).toDF(*headers)
 
 
 def publish_audit_sheets(audit: DataFrame, path: str, as_of: date) -> DataFrame:
@@ -51,9 +51,8 @@ def publish_audit_sheets(audit: DataFrame, path: str, as_of: date) -> DataFrame:
         .transform(export.export_percent, ["curr_margin", "new_margin"])
         .transform(export.export_headers, {**SHEET_HEADERS, VENDOR_FOLDER: VENDOR_FOLDER})
     )
-    folder = month_folder(path, as_of)
-    write_csv(shown, folder, [VENDOR_FOLDER])
-    return _read_back(shown.drop(VENDOR_FOLDER), folder).toDF(*SHEET_HEADERS)
+    write_snapshot(shown, path, as_of, "csv", [VENDOR_FOLDER])
+    return _read_back(shown.drop(VENDOR_FOLDER), path, as_of).toDF(*SHEET_HEADERS)
 
 
 def _vendor_folder() -> Column:
@@ -64,6 +63,7 @@ def _vendor_folder() -> Column:
     return F.coalesce(named, F.lit("no-vendor"))
 
 
-def _read_back(written: DataFrame, folder: str) -> DataFrame:
+def _read_back(written: DataFrame, path: str, as_of: date) -> DataFrame:
+    folder = saved_folder(written.sparkSession, path, as_of)
     reader = csv_reader(written.sparkSession, written.schema)
     return reader.option("recursiveFileLookup", True).load(folder)

@@ -19,9 +19,8 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows in place of the folder's content. Files in name order keep a sort order."""
-    writer = df.write.options(**_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
+    """Write the rows to a new folder. Files in name order keep a sort order."""
+    df.write.options(**_DIALECT).partitionBy(*partition_by).csv(folder)
 
 
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:

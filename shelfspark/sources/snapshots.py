@@ -1,6 +1,9 @@
-"""Datasets saved month by month, in folders like ``report_year=2024/report_month=1``."""
+"""Datasets saved month by month, in folders like ``report_year=2024/report_month=1``.
 
-import logging
+A month is replaced in one step, as ``runs`` describes.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.sources import storage
 from shelfspark.sources.csv_files import write_csv
-
-_log = logging.getLogger(__name__)
+from shelfspark.sources.runs import latest_run, new_run
 
 MONTH_COLUMNS = ("report_year", "report_month")
 PERIOD_COLUMNS = (*MONTH_COLUMNS, "report_period")
 
-_COMPLETE = "_SUCCESS"
-
 
 def stamp_period(df: DataFrame, as_of: date) -> DataFrame:
     """Add the year, the month and a title like '2024 January'."""
@@ -29,59 +29,54 @@ def stamp_period(df: DataFrame, as_of: date) -> DataFrame:
 
 
 def month_folder(path: str, as_of: date) -> str:
-    """The folder in which a dataset keeps the month of ``as_of``."""
+    """The folder in which a dataset keeps the runs for the month of ``as_of``."""
     return f"{path}/report_year={as_of.year}/report_month={as_of.month}"
 
 
-def write_snapshot(df: DataFrame, path: str, as_of: date, fmt: str = "parquet") -> None:
+def write_snapshot(
+    df: DataFrame, path: str, as_of: date, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
     """Save the rows as the month of ``as_of``, replacing that month and no other.
 
-    Parquet is the copy of record: it is written aside and swapped in once complete, so a run that
-    fails leaves the month as it was. CSV is for people, and keeps its columns and row order as
-    given. A month counts as saved only when its marker file has been written, last of all.
+    Parquet is the copy of record. CSV is for people, and keeps its columns and row order as given.
     """
-    spark, folder = df.sparkSession, month_folder(path, as_of)
-    if fmt == "parquet":
-        _swap_in(stamp_period(df, as_of), path, folder)
-    elif fmt == "csv":
-        write_csv(df, folder)
-    else:
+    if fmt not in ("parquet", "csv"):
         raise ValueError(f"A snapshot is 'parquet' or 'csv', not {fmt!r}")
-    storage.create_marker(spark, f"{folder}/{_COMPLETE}")
-    _log.info("Saved %s", folder)
-
-
-def _swap_in(stamped: DataFrame, path: str, folder: str) -> None:
-    files_before = storage.list_names(stamped.sparkSession, folder)
-    writer = stamped.write.option("partitionOverwriteMode", "dynamic").partitionBy(*MONTH_COLUMNS)
-    writer.parquet(path, mode="overwrite")
-    if storage.list_names(stamped.sparkSession, folder) == files_before:
-        # There were no rows, and Spark replaces only the partitions that it has rows for.
-        stamped.drop(*MONTH_COLUMNS).limit(0).write.parquet(folder, mode="overwrite")
+    with new_run(df.sparkSession, month_folder(path, as_of)) as (folder,):
+        if fmt == "csv":
+            write_csv(df, folder, partition_by)
+        else:
+            stamp_period(df, as_of).write.partitionBy(*partition_by).parquet(folder)
 
 
 def month_is_saved(spark: SparkSession, path: str, as_of: date) -> bool:
     """Whether the month of ``as_of`` was written to the end."""
-    return storage.exists(spark, f"{month_folder(path, as_of)}/{_COMPLETE}")
+    return latest_run(spark, month_folder(path, as_of)) is not None
+
+
+def saved_folder(spark: SparkSession, path: str, as_of: date) -> str:
+    """The folder that holds the current files for the month of ``as_of``."""
+    folder = latest_run(spark, month_folder(path, as_of))
+    if folder is None:
+        raise FileNotFoundError(f"{path} holds no complete snapshot for {as_of:%Y-%m}")
+    return folder
 
 
 def read_month(spark: SparkSession, path: str, as_of: date) -> DataFrame:
     """The rows saved as Parquet for the month of ``as_of``, without their period columns."""
-    if not month_is_saved(spark, path, as_of):
-        raise FileNotFoundError(f"{path} holds no complete snapshot for {as_of:%Y-%m}")
-    return spark.read.parquet(month_folder(path, as_of)).drop(*PERIOD_COLUMNS)
+    return spark.read.parquet(saved_folder(spark, path, as_of)).drop(*PERIOD_COLUMNS)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The rows of every month completely saved as Parquet, with the period columns last."""
-    folders = [
+    months = [
         f"{path}/{year}/{month}"
         for year in storage.list_names(spark, path)
         if year.startswith("report_year=")
         for month in storage.list_names(spark, f"{path}/{year}")
-        if storage.exists(spark, f"{path}/{year}/{month}/{_COMPLETE}")
     ]
+    folders = [folder for month in months if (folder := latest_run(spark, month))]
     if not folders:
         raise FileNotFoundError(f"{path} holds no complete snapshot")
-    rows = spark.read.option("basePath", path).parquet(*folders)
+    rows = spark.read.parquet(*folders)
     return rows.select(*rows.drop(*PERIOD_COLUMNS).columns, *PERIOD_COLUMNS)

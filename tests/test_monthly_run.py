@@ -14,9 +14,10 @@ from shelfspark.plans.report import monthly, publishing, steps
 from shelfspark.settings import AB, PTC, REPORTED_STORES, VIC
 from shelfspark.sources import snapshots
 from shelfspark.sources.schemas import STORES
+from shelfspark.sources.tables import Tables
 from tests.support.comparison import assert_same_rows
 from tests.support.faults import stopped_at_marker
-from tests.support.rows import frame, values
+from tests.support.rows import frame, listing, quote, values, write_tables
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
 
@@ -70,6 +71,40 @@ def test_after_a_restart_the_audit_has_every_line_once_per_month(spark, odd, tmp
         assert_same_rows(lines, expected)
 
 
+def test_a_stopped_rerun_shows_the_old_report_and_audit_or_both_new_ones(spark, tmp_path):
+    output = str(tmp_path / "output")
+
+    def run(cost: float) -> None:
+        rows = {"inventory": [listing(1, upc="7", cost=cost)], "vendor_quotes": [quote(1, "7")]}
+        monthly.run_month(
+            Tables(spark, write_tables(tmp_path / f"{cost}", **rows)), JANUARY, output
+        )
+
+    def saved_costs() -> list[tuple]:
+        report = snapshots.read_month(spark, monthly.report_path(output), JANUARY)
+        audit = snapshots.read_month(spark, monthly.audit_path(output), JANUARY)
+        return values(report, "ab_cost") + values(audit, "curr_cost")
+
+    run(1.0)
+    for marker, after_creating, expected in [
+        (1, False, 1),
+        (1, True, 1),
+        (2, False, 1),
+        (2, True, 2),
+    ]:
+        with stopped_at_marker(marker, after_creating):
+            run(2.0)
+        assert saved_costs() == [(expected,)] * 2
+
+
+def test_a_failed_csv_rerun_leaves_the_published_files(spark, tmp_path):
+    snapshots.write_snapshot(spark.range(1), str(tmp_path), JANUARY, "csv")
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull())
+    with pytest.raises(Exception, match="broken"):
+        snapshots.write_snapshot(failing, str(tmp_path), JANUARY, "csv")
+    assert csv_rows(Path(snapshots.saved_folder(spark, str(tmp_path), JANUARY))) == [{"id": "0"}]
+
+
 def test_report_files_have_display_headers_and_published_order(odd, tmp_path, many_partitions):
     report = monthly.report_from_tables(odd, JANUARY).checkpoint()
     titles = store_titles(odd.stores, REPORTED_STORES)
@@ -78,7 +113,7 @@ def test_report_files_have_display_headers_and_published_order(odd, tmp_path, ma
 
     expected = values(report, "sub_dept", "upc_raw", "name", "linked_item")
     for as_of in (JANUARY, FEBRUARY):
-        folder = Path(snapshots.month_folder(str(tmp_path), as_of))
+        folder = Path(snapshots.saved_folder(odd.spark, str(tmp_path), as_of))
         rows = csv_rows(folder)
         assert len(list(folder.glob("*.csv"))) > 1
         assert [(row["Name"], row["Linked Item"]) for row in rows] == [row[2:] for row in expected]
@@ -95,8 +130,8 @@ def test_each_spelling_of_a_vendor_gets_a_folder_in_line_order(odd, tmp_path, ma
     expected: dict[str | None, list[int]] = {}
     for vendor, line_id in values(audit, "vendor", "line_id"):
         expected.setdefault(vendor, []).append(line_id)
-    folders = Path(snapshots.month_folder(str(tmp_path), JANUARY)).glob("vendor_sheet=*")
-    sheets = [csv_rows(folder) for folder in folders]
+    month = Path(snapshots.saved_folder(odd.spark, str(tmp_path), JANUARY))
+    sheets = [csv_rows(folder) for folder in month.glob("vendor_sheet=*")]
     assert sorted([int(row["line_id"]) for row in rows] for rows in sheets) == sorted(
         expected.values()
     )

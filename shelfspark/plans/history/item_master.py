@@ -8,7 +8,7 @@ from shelfspark.operators.listings import listings
 from shelfspark.plans.history.loads import pending_loads
 from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, INVENTORY, LISTING_KEY, TERM_COLUMNS
 from shelfspark.sources.storage import staged
-from shelfspark.sources.stored_tables import KeyedTable
+from shelfspark.sources.stored_tables import BUCKET_ROWS, KeyedTable
 
 _STORED_COLUMNS = (*INVENTORY.names, "change_id", "changed_at", "deleted")
 
@@ -20,9 +20,9 @@ class ItemMaster:
     it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
-        self.table = KeyedTable(spark, path, LISTING_KEY)
+        self.table = KeyedTable(spark, path, LISTING_KEY, bucket_rows=bucket_rows)
 
     def start(self, inventory: DataFrame) -> None:
         """Fill the table from the snapshot's listings, unless that has been done."""

@@ -9,99 +9,162 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import zero_mover
 from shelfspark.functions.text import or_blank
-from shelfspark.operators.catalog import flag_zero_movers, report_columns, report_layout
-from shelfspark.operators.changes import apply_changes, latest_changes
-from shelfspark.operators.joins import with_keys_in, without_keys_in
+from shelfspark.operators.catalog import (
+    flag_zero_movers,
+    report_columns,
+    report_layout,
+    store_slice,
+)
+from shelfspark.operators.changes import as_unchanged, change_position, latest_changes
+from shelfspark.operators.groups import first_per_group
+from shelfspark.operators.joins import flag_keys_in, with_keys_in, without_keys_in
+from shelfspark.operators.listings import last_sales
 from shelfspark.operators.tax import decode_tax
 from shelfspark.plans.history.loads import pending_loads
 from shelfspark.plans.report.items import barcode_rows, complete_rows
 from shelfspark.settings import REPORTED_STORES, Store
-from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, FAMILY_KEY, ITEM_KEY
+from shelfspark.sources.job_settings import starting_stores
+from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, FAMILY_KEY, ITEM_KEY, LISTING_KEY
 from shelfspark.sources.storage import staged
-from shelfspark.sources.stored_tables import AppendTable, KeyedTable
+from shelfspark.sources.stored_tables import BUCKET_ROWS, KeyedTable
 from shelfspark.sources.tables import Tables
 
-_ROW_KEY = ["upc_raw"]
+_CODE = ["upc_raw"]
+_HOLDING = [*_CODE, *ITEM_KEY]
+_CUTOFF = "cutoff-"
 
 
 class LiveReport:
     """The item report of a snapshot plus the edits loaded so far.
 
-    A report row can change in only two ways: the item behind it is edited, or an edited row takes
-    its barcode. Each stored row remembers its item, so a load rebuilds just those barcodes. The
-    sources are scanned for the rows that they need, and only those rows are shuffled.
+    Beside the report lie the current inventory and the taxes in buckets by item, the family lines,
+    and an index of the items that hold each barcode. A load changes only the barcodes of the items
+    that it edits, so it reads only their buckets, and never the sources.
     """
 
-    def __init__(self, tables: Tables, folder: str, stores: Sequence[Store] = REPORTED_STORES):
+    def __init__(
+        self,
+        tables: Tables,
+        folder: str,
+        stores: Sequence[Store] = REPORTED_STORES,
+        bucket_rows: int = BUCKET_ROWS,
+    ):
+        def table(name: str, key: Sequence[str], bucket_by: Sequence[str]) -> KeyedTable:
+            return KeyedTable(tables.spark, f"{folder}/{name}", key, bucket_by, bucket_rows)
+
         self.tables = tables
-        self.stores = stores
-        self.report = KeyedTable(tables.spark, f"{folder}/report", _ROW_KEY)
-        self.edits = AppendTable(tables.spark, f"{folder}/edits")
+        self.stores = starting_stores(tables.spark, folder, stores)
+        self.report = table("report", _CODE, _CODE)
+        self.holders = table("holders", _HOLDING, _CODE)
+        self.inventory = table("inventory", [*LISTING_KEY, "row_number"], ITEM_KEY)
+        self.taxes = table("taxes", [*LISTING_KEY, "tax_code"], ITEM_KEY)
+        self.families = table("families", FAMILY_KEY, FAMILY_KEY)
 
     def start(self, as_of: date) -> None:
-        """Store the report of the snapshot, unless that has been done."""
-        tables = self.tables
-        rows = barcode_rows(tables.inventory, DESCRIPTION_COLUMNS)
-        self.report.start(
-            self._completed(rows, tables.inventory, tables.tax_links, tables.family_lines, as_of)
-        )
+        """Store the snapshot and its report, unless that has been done."""
+        if self.inventory.labels():
+            return
+        inventory, family_lines = self.tables.inventory, self.tables.family_lines
+        links = store_slice(self.tables.tax_links, *(store.store_id for store in self.stores))
+        self.taxes.start(decode_tax(links, self.tables.tax_labels).distinct())
+        self.families.start(family_lines)
+        self.holders.start(_holdings(inventory))
+        rows = barcode_rows(inventory, DESCRIPTION_COLUMNS)
+        report = self._completed(rows, inventory, self.taxes.read(), family_lines, as_of)
+        self.report.start(report, f"{_CUTOFF}{as_of}")
+        # The snapshot may have several rows for a listing. An edit replaces them all by row -1.
+        numbered = inventory.withColumn("row_number", F.monotonically_increasing_id())
+        self.inventory.start(as_unchanged(numbered))
 
     def catch_up(self, feed: DataFrame, as_of: date, n_loads: int = 1) -> None:
-        """Load what has arrived since the last finished load, then bring all flags up to date."""
-        for changes, label in pending_loads(feed, self.report, n_loads):
-            self.refresh(changes, label, as_of)
+        """Bring all flags up to date, and load what has arrived since the last finished load."""
         self.move_cutoff(as_of)
+        for changes, label in pending_loads(feed, self.inventory, n_loads):
+            self.refresh(changes, label, as_of)
 
     def refresh(self, changes: DataFrame, label: str, as_of: date) -> None:
-        """Insert, update and remove the rows that one load of edits affects."""
+        """Insert, update and remove the rows that one load of edits affects.
+
+        The stored inventory is written last and alone records the label. After a stop the edits
+        therefore come again, in whatever loads, and put right all that they had half applied.
+        """
+        if label in self.inventory.labels():
+            return
+        self.move_cutoff(as_of)
         spark = self.tables.spark
-        load = self.edits.append(latest_changes(changes), label)
-        with (
-            staged(spark, self._affected_codes(load)) as codes,
-            staged(spark, self._barcode_rows(codes)) as rows,
-        ):
-            gone = without_keys_in(codes, rows, _ROW_KEY).withColumn("gone", F.lit(True))
-            outcome = self._rebuilt(rows, as_of).unionByName(gone, allowMissingColumns=True)
-            self.report.merge(outcome, label, remove_if="gone")
+        with staged(spark, changes) as load, staged(spark, self._item_rows(load)) as rows:
+            holdings = _holdings(_current(rows))
+            states = rows.unionByName(load, allowMissingColumns=True).where("NOT deleted")
+            given_up = without_keys_in(_holdings(states), holdings, _HOLDING)
+            with staged(spark, _with_gone(holdings, given_up)) as changed:
+                self.holders.merge(changed, uuid.uuid4().hex, remove_if="gone")
+                self._rebuild(changed, rows, as_of)
+            replaced = rows.where(F.col("is_new") | (F.col("gone") & (F.col("row_number") >= 0)))
+            self.inventory.merge(replaced.drop("is_new"), label, remove_if="gone")
 
     def move_cutoff(self, as_of: date) -> None:
-        """Update the rows whose zero-mover flag is no longer right on ``as_of``."""
-        outdated = self.report.read().where(F.col("zero_mover") != zero_mover("last_sold", as_of))
-        self.report.merge(flag_zero_movers(outdated, as_of), f"cutoff-{uuid.uuid4().hex}")
+        """Update the rows whose zero-mover flag is no longer right. Only a new date is a scan."""
+        cutoff = f"{_CUTOFF}{as_of}"
+        last = [label for label in self.report.labels() if label.startswith(_CUTOFF)][-1]
+        if not last.startswith(cutoff):
+            outdated = self.report.read().where(
+                F.col("zero_mover") != zero_mover("last_sold", as_of)
+            )
+            self.report.merge(flag_zero_movers(outdated, as_of), f"{cutoff}-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The report as it stands, unsorted."""
         return report_layout(self.report.read(), self.stores)
 
-    def _affected_codes(self, load: DataFrame) -> DataFrame:
-        shown = self.report.read(lambda rows: with_keys_in(rows, load, ITEM_KEY)).select(_ROW_KEY)
-        taken = load.where(~F.col("deleted")).select(or_blank("upc"))
-        return shown.union(taken).distinct()
-
-    def _barcode_rows(self, codes: DataFrame) -> DataFrame:
-        def holding_them(rows: DataFrame) -> DataFrame:
-            return with_keys_in(rows.withColumn("upc_raw", or_blank("upc")), codes, _ROW_KEY)
-
-        holders = apply_changes(self.tables.inventory, self.edits.read(), holding_them)
-        return barcode_rows(holders, DESCRIPTION_COLUMNS)
-
-    def _rebuilt(self, rows: DataFrame, as_of: date) -> DataFrame:
-        inventory, edits, tax_links = (
-            with_keys_in(table, rows, ITEM_KEY)
-            for table in (self.tables.inventory, self.edits.read(), self.tables.tax_links)
+    def _item_rows(self, load: DataFrame) -> DataFrame:
+        """The edits that are ``is_new``, and their items' stored rows, ``gone`` if replaced."""
+        stored = self.inventory.read_keys(load)
+        positions = stored.groupBy(*LISTING_KEY).agg(F.max(change_position()).alias("stored"))
+        newer = (
+            latest_changes(load)
+            .join(positions, list(LISTING_KEY), "left")
+            .where(F.col("stored").isNull() | (change_position() > F.col("stored")))
+            .select(*load.columns, F.lit(-1).cast("long").alias("row_number"))
         )
-        family_lines = with_keys_in(self.tables.family_lines, rows, FAMILY_KEY)
-        state = apply_changes(inventory, edits)
-        return self._completed(rows, state, tax_links, family_lines, as_of)
+        old = flag_keys_in(stored, newer, LISTING_KEY, "gone").withColumn("is_new", F.lit(False))
+        return old.unionByName(newer.withColumns({"gone": F.lit(False), "is_new": F.lit(True)}))
+
+    def _rebuild(self, changed: DataFrame, item_rows: DataFrame, as_of: date) -> None:
+        spark = self.tables.spark
+        with staged(spark, self._shown_items(changed)) as shown:
+            untouched = self.inventory.read_keys(without_keys_in(shown, item_rows, ITEM_KEY))
+            inventory = _current(item_rows).unionByName(untouched.where("NOT deleted"))
+            with staged(spark, inventory) as inventory:
+                rows = with_keys_in(barcode_rows(inventory, DESCRIPTION_COLUMNS), shown, _CODE)
+                taxes, families = self.taxes.read_keys(shown), self.families.read_keys(inventory)
+                rebuilt = self._completed(rows, inventory, taxes, families, as_of)
+                unheld = without_keys_in(changed.select(_CODE).distinct(), shown, _CODE)
+                self.report.merge(_with_gone(rebuilt, unheld), uuid.uuid4().hex, remove_if="gone")
+
+    def _shown_items(self, changed: DataFrame) -> DataFrame:
+        holders = self.holders.read_keys(changed)
+        return first_per_group(holders, _CODE, [F.desc("last_sold"), *ITEM_KEY])
 
     def _completed(
         self,
         rows: DataFrame,
         inventory: DataFrame,
-        tax_links: DataFrame,
+        decoded_links: DataFrame,
         family_lines: DataFrame,
         as_of: date,
     ) -> DataFrame:
-        decoded_links = decode_tax(tax_links, self.tables.tax_labels)
         completed = complete_rows(rows, inventory, decoded_links, family_lines, as_of, self.stores)
-        return completed.select(*report_columns(self.stores), *ITEM_KEY)
+        return completed.select(report_columns(self.stores))
+
+
+def _holdings(inventory: DataFrame) -> DataFrame:
+    """The day on which each item last sold under each of its barcodes."""
+    return last_sales(inventory.withColumn("upc_raw", or_blank("upc")), _HOLDING)
+
+
+def _current(item_rows: DataFrame) -> DataFrame:
+    return item_rows.where(~F.col("gone") & ~F.col("deleted")).drop("gone", "is_new")
+
+
+def _with_gone(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    return rows.unionByName(gone.withColumn("gone", F.lit(True)), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +42,17 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     has shuffled the large table that the load is joined to, and shuffles a large one. The table's
     folder is new, and it alone is removed afterwards.
     """
-    folder = work_folder(spark, "staged")
-    try:
+    with scratch_folder(spark, "staged") as folder:
         df.write.parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``work_folder``, which is removed when the block ends."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield folder
     finally:
         file_system, path = _resolve(spark, folder)
         file_system.delete(path, True)
@@ -71,6 +78,18 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_once(spark: SparkSession, location: str, text: str) -> str:
+    """The text of a small file, which is first written, all at once, if it does not exist."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        draft = path.suffix(f".{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as file:
+            file.write(bytearray(text.encode()))
+        file_system.rename(draft, path)
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

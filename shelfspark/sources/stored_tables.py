@@ -2,69 +2,127 @@
 
 Each load is written to a folder of its own and then published by creating one empty marker file.
 Readers see only published loads, so a stop leaves the old table or the new one and never a mix. A
-load carries a label, and a label that is already published is not written again. Nothing is ever
-overwritten or removed. A table has one writer at a time.
+load carries a label, and a label that is already published is not written again. Nothing published
+is ever overwritten or removed. A table has one writer at a time.
+
+When a table has more than ``rewrite_after`` loads to read, the latest of them are compacted into
+one, as far back as they are of similar size. A row is thus rewritten only a logarithmic number of
+times.
 """
 
 import logging
 import uuid
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import Narrowing, keep_all, with_keys_in, without_keys_in
+from shelfspark.operators.joins import with_keys_in, without_keys_in
 from shelfspark.sources import storage
 
 _log = logging.getLogger(__name__)
 
-_MARKERS = "_published"
-_LOAD, _REMOVED = "_load", "_removed"
-_WHOLE, _PART = "whole", "part"
+BUCKET_ROWS = 50_000
+
+_MARKERS, _MARKERS_PER_FOLDER = "_published", 100
+_LOAD, _REMOVED, _BUCKET = "_load", "_removed", "key_bucket"
+_MAX_BUCKETS = 1 << 16
 
 
 class _Load(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    quoted_label: str
+    """A load stands for itself and for those from ``first`` on that were compacted into it."""
+
+    number: int
+    first: int
+    n_rows: int
+    n_buckets: int
+    folder: str
+    label: str
 
     @property
-    def name(self) -> str:
-        return "_".join(self)
+    def marker(self) -> str:
+        fields = (f"{self.number:010d}", *map(str, self[1:-1]), quote(self.label, safe=""))
+        return f"{self.number // _MARKERS_PER_FOLDER}/{'_'.join(fields)}"
+
+    @classmethod
+    def from_marker(cls, name: str) -> "_Load":
+        *numbers, folder, label = name.split("_", len(cls._fields) - 1)
+        return cls(*map(int, numbers), folder, unquote(label))
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rewrite_after: int = 8):
         self.spark = spark
         self.path = path
+        self.rewrite_after = rewrite_after
         self._schema = None
+        self._known: list[_Load] = []
 
     def labels(self) -> list[str]:
         """The labels of the published loads, oldest first."""
-        return [unquote(load.quoted_label) for load in self._loads()]
+        return [load.label for load in self._loads() if load.first == load.number]
 
     def _loads(self) -> list[_Load]:
-        names = storage.list_names(self.spark, f"{self.path}/{_MARKERS}")
-        return [_Load(*name.split("_", 3)) for name in names if name[0].isdigit()]
-
-    def _publish(self, rows: DataFrame, number: int, kind: str, label: str) -> _Load:
-        load = _Load(f"{number:010d}", kind, uuid.uuid4().hex, quote(label, safe=""))
-        rows.write.parquet(f"{self.path}/{load.name}")
-        storage.create_marker(self.spark, f"{self.path}/{_MARKERS}/{load.name}")
+        """All published loads. A folder of markers that has filled up is not listed again."""
+        for page in count(len(self._known) // _MARKERS_PER_FOLDER):
+            names = storage.list_names(self.spark, f"{self.path}/{_MARKERS}/{page}")
+            loads = [_Load.from_marker(name) for name in names if name[0].isdigit()]
+            self._known[page * _MARKERS_PER_FOLDER :] = loads
+            if len(loads) < _MARKERS_PER_FOLDER:
+                return self._known
+
+    def _live(self) -> list[_Load]:
+        """The loads that no compaction has replaced, oldest first."""
+        loads = self._loads()
+        if not loads:
+            raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
+        live = [loads[-1]]
+        while live[0].first:
+            live.insert(0, loads[live[0].first - 1])
+        return live
+
+    def _add(self, rows: DataFrame, label: str) -> _Load:
+        for load in self._loads():
+            if load.label == label and load.first == load.number:
+                return load
+        if self._known and len(live := self._live()) > max(self.rewrite_after, 1):
+            tail = [live.pop(-2), live.pop()]
+            while live and live[-1].n_rows <= 2 * sum(load.n_rows for load in tail):
+                tail.insert(0, live.pop())
+            self._publish(self._compacted(tail), "compaction", tail[0].first)
+        return self._publish(rows, label, len(self._loads()))
+
+    def _publish(self, rows: DataFrame, label: str, first: int) -> _Load:
+        number = len(self._loads())
+        folder = f"{number:010d}-{uuid.uuid4().hex}"
+        n_rows, n_buckets = self._write(rows, f"{self.path}/{folder}", number)
+        load = _Load(number, first, n_rows, n_buckets, folder, label)
+        storage.create_marker(self.spark, f"{self.path}/{_MARKERS}/{load.marker}")
         _log.info("Published %s in %s", label, self.path)
-        self._schema = self._schema or rows.schema
         return load
 
+    def _write(self, rows: DataFrame, folder: str, number: int) -> tuple[int, int]:
+        """Write a load, and return its numbers of rows and of buckets."""
+        rows.write.parquet(folder)
+        self._schema = self._schema or rows.schema
+        return self._read_folders([folder]).count(), 1
+
+    def _compacted(self, loads: list[_Load]) -> DataFrame:
+        return self._scan(loads).hint("rebalance")
+
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        if not loads:
-            raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
-        folders = [f"{self.path}/{load.name}" for load in loads]
-        self._schema = self._schema or self.spark.read.parquet(folders[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self._read_folders([f"{self.path}/{load.folder}" for load in loads])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if self._schema is None:
+            sample = folders[0] if folders else f"{self.path}/{self._known[-1].folder}"
+            self._schema = reader.parquet(sample).schema
+        return reader.schema(self._schema).parquet(*folders)
 
 
 class AppendTable(_StoredTable):
@@ -72,33 +130,39 @@ class AppendTable(_StoredTable):
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the rows unless this label was added before, and return that load as stored."""
-        loads = self._loads()
-        earlier = [load for load in loads if unquote(load.quoted_label) == label]
-        return self._scan(earlier or [self._publish(rows, len(loads), _PART, label)])
+        return self._scan([self._add(rows, label)])
 
     def read(self) -> DataFrame:
         """All the rows."""
-        return self._scan(self._loads())
+        return self._scan(self._live())
 
 
 class KeyedTable(_StoredTable):
     """A table with one row per key, which is never null.
 
-    A merge writes only the rows that change, and readers lay them over the last whole copy. After
-    ``rewrite_after`` such loads the next one writes a whole copy, which keeps reading cheap.
+    A merge writes only the rows that change, and readers lay them over the earlier loads. A load of
+    more than ``bucket_rows`` is divided into buckets by a hash of ``bucket_by``: the key, or the
+    part of it that rows are looked up by. A lookup then opens only the buckets that it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], rewrite_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        bucket_rows: int = BUCKET_ROWS,
+        rewrite_after: int = 8,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rewrite_after)
         self.key = list(key)
-        self.rewrite_after = rewrite_after
+        self.bucket_by = list(bucket_by or key)
+        self.bucket_rows = bucket_rows
 
-    def start(self, rows: DataFrame) -> None:
+    def start(self, rows: DataFrame, label: str = "start") -> None:
         """Write the starting rows, unless the table has been started."""
         if not self._loads():
-            self.merge(rows, "start")
+            self.merge(rows, label)
 
     def merge(self, rows: DataFrame, label: str, remove_if: str | None = None) -> None:
         """Insert or replace rows by key, unless this label was merged before.
@@ -106,44 +170,69 @@ class KeyedTable(_StoredTable):
         ``rows`` holds each key once. Where its boolean column ``remove_if`` is true, the key is
         removed from the table instead.
         """
-        loads = self._loads()
-        if any(unquote(load.quoted_label) == label for load in loads):
-            return
-        changes = rows.select(
-            *(name for name in rows.columns if name != remove_if),
-            F.lit(len(loads)).alias(_LOAD),
-            (F.col(remove_if).eqNullSafe(True) if remove_if else F.lit(False)).alias(_REMOVED),
-        )
-        live = self._since_last_whole(loads)
-        if not live:
-            self._publish(changes.where(~F.col(_REMOVED)), 0, _WHOLE, label)
-        elif len(live) <= self.rewrite_after:
-            self._publish(changes, len(loads), _PART, label)
-        else:
-            self._publish(self._overlay(self._current(live), changes), len(loads), _WHOLE, label)
-
-    def read(self, narrow: Narrowing = keep_all) -> DataFrame:
-        """The current rows, or just those that ``narrow`` keeps, which is applied early."""
-        return self._current(self._since_last_whole(self._loads()), narrow).drop(_LOAD, _REMOVED)
+        removed = F.col(remove_if).eqNullSafe(True) if remove_if else F.lit(False)
+        values = (name for name in rows.columns if name != remove_if)
+        self._add(rows.select(*values, removed.alias(_REMOVED)), label)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return _present(self._newest(self._live()))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        versions = with_keys_in(self._scan(self._since_last_whole(self._loads())), keys, self.key)
-        return self._newest(versions).drop(_LOAD, _REMOVED)
-
-    @staticmethod
-    def _since_last_whole(loads: list[_Load]) -> list[_Load]:
-        wholes = [index for index, load in enumerate(loads) if load.kind == _WHOLE]
-        return loads[max(wholes, default=0) :]
-
-    def _current(self, live: list[_Load], narrow: Narrowing = keep_all) -> DataFrame:
-        whole, parts = narrow(self._scan(live[:1])), live[1:]
-        return self._overlay(whole, self._scan(parts), narrow) if parts else whole
-
-    def _overlay(
-        self, whole: DataFrame, changes: DataFrame, narrow: Narrowing = keep_all
-    ) -> DataFrame:
-        return without_keys_in(whole, changes, self.key).unionByName(narrow(self._newest(changes)))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, self.key, [F.desc(_LOAD)]).where(~F.col(_REMOVED))
+        """The current rows whose ``bucket_by`` values occur in ``keys``."""
+        live = self._live()
+        hashes = set()
+        if any(load.n_buckets > 1 for load in live):
+            touched = keys.select(self._bucket(_MAX_BUCKETS)).distinct()
+            hashes = {value for (value,) in touched.collect()}
+        folders = [folder for load in live for folder in self._folders_with(hashes, load)]
+        versions = with_keys_in(self._read_folders(folders), keys, self.bucket_by)
+        return _present(self._latest_versions(versions))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        # Hashed as text, so that a lookup needn't have the very type that was stored.
+        values = (F.col(name).cast("string") for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(n_buckets))
+
+    def _folders_with(self, hashes: set[int], load: _Load) -> list[str]:
+        folder = f"{self.path}/{load.folder}"
+        if load.n_buckets == 1:
+            return [folder]
+        buckets = {f"{folder}/{_BUCKET}={value % load.n_buckets}" for value in hashes}
+        if len(buckets) == load.n_buckets:
+            return [folder]
+        return [bucket for bucket in sorted(buckets) if storage.exists(self.spark, bucket)]
+
+    def _write(self, rows: DataFrame, folder: str, number: int) -> tuple[int, int]:
+        with storage.staged(self.spark, rows.withColumn(_LOAD, F.lit(number))) as load:
+            n_rows = load.count()
+            n_buckets = 1
+            while n_buckets * self.bucket_rows < n_rows and n_buckets < _MAX_BUCKETS:
+                n_buckets *= 2
+            if n_buckets == 1:
+                load.coalesce(1).write.parquet(folder)
+            else:
+                dealt = load.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
+                dealt.write.partitionBy(_BUCKET).parquet(folder)
+            self._schema = self._schema or load.schema
+        return n_rows, n_buckets
+
+    def _compacted(self, loads: list[_Load]) -> DataFrame:
+        newest = self._newest(loads)
+        return newest if loads[0].first else newest.where(~F.col(_REMOVED))
+
+    def _newest(self, loads: list[_Load]) -> DataFrame:
+        """Each key's last version. The oldest load, which is the largest, is only filtered."""
+        oldest, later = self._scan(loads[:1]), loads[1:]
+        if not later:
+            return oldest
+        changes = self._scan(later)
+        unchanged = without_keys_in(oldest, changes, self.key)
+        return unchanged.unionByName(self._latest_versions(changes))
+
+    def _latest_versions(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self.key, [F.desc(_LOAD)])
+
+
+def _present(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col(_REMOVED)).drop(_LOAD, _REMOVED)

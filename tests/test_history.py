@@ -14,6 +14,7 @@ from shelfspark.sources.tables import Tables
 from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.faults import stopped_at_marker
+from tests.support.reads import files_read_under
 from tests.support.rows import at, change, frame, listing, values, write_tables
 
 
@@ -41,10 +42,11 @@ def test_the_item_master_resumes_after_a_stop_with_other_cuts(spark, odd, odd_di
     assert_same_rows(resumed.read(), sql_result(statement("inventory_change_merge"), odd_dir))
 
 
-def test_the_live_report_resumes_after_a_stop_between_its_two_tables(odd, odd_dir, tmp_path):
+@pytest.mark.parametrize("marker", [3, 4])
+def test_the_live_report_resumes_after_a_stop_between_its_tables(odd, odd_dir, tmp_path, marker):
     report = LiveReport(odd, str(tmp_path))
     report.start(SNAPSHOT_DATE)
-    with stopped_at_marker(2):
+    with stopped_at_marker(marker):
         report.catch_up(odd.inventory_changes, FEED_MONTH_ENDS[-1])
 
     resumed = LiveReport(odd, str(tmp_path))
@@ -54,6 +56,25 @@ def test_the_live_report_resumes_after_a_stop_between_its_two_tables(odd, odd_di
     assert_same_rows(resumed.read(), sql_result(statement("report_incremental_refresh"), odd_dir))
 
 
+def test_a_load_of_ten_edits_reads_few_stored_files_and_no_source(spark, tmp_path):
+    inventory = [listing(item, upc=f"{item}", cost=1.0) for item in range(1000)]
+    edits = [change(n, "2024-02-01", 90 * n, upc=f"{90 * n}", cost=2.0) for n in range(10)]
+    tables = Tables(spark, write_tables(tmp_path / "tables", inventory=inventory))
+    master = ItemMaster(spark, str(tmp_path / "master"), bucket_rows=12)
+    report = LiveReport(tables, str(tmp_path / "live"), bucket_rows=12)
+    master.start(tables.inventory)
+    report.start(SNAPSHOT_DATE)
+    n_stored = len(list(tmp_path.rglob("part-*.parquet")))
+
+    with files_read_under(tmp_path) as files:
+        master.merge(frame(spark, INVENTORY_CHANGES, edits), "ten")
+        report.refresh(frame(spark, INVENTORY_CHANGES, edits), "ten", SNAPSHOT_DATE)
+    assert 0 < len(files) < n_stored / 10
+    assert not [file for file in files if "/tables/" in file]
+    assert values(master.read().groupBy("cost").count()) == [(1.0, 990), (2.0, 10)]
+    assert values(report.read().groupBy("ab_cost").count()) == [(1.0, 990), (2.0, 10)]
+
+
 def test_a_barcode_passes_to_its_next_holder_or_disappears(spark, tmp_path):
     folder = write_tables(
         tmp_path / "tables",

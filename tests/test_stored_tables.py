@@ -2,15 +2,19 @@ import random
 
 import pytest
 
+from shelfspark.sources import stored_tables
 from shelfspark.sources.stored_tables import AppendTable, KeyedTable
 from tests.support.faults import stopped_at_marker
 from tests.support.rows import frame, values
 
 
-def test_merges_behave_like_a_dictionary_before_and_after_a_rewrite(spark, tmp_path):
+@pytest.mark.parametrize(("n_rows", "bucket_rows"), [(10, 1000), (100, 4)])
+def test_merges_behave_like_a_dictionary_before_and_after_a_rewrite(
+    spark, tmp_path, n_rows, bucket_rows
+):
     rng = random.Random(1)
-    table = KeyedTable(spark, str(tmp_path), ["key"], rewrite_after=2)
-    expected = dict.fromkeys(range(10), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], bucket_rows=bucket_rows, rewrite_after=2)
+    expected = dict.fromkeys(range(n_rows), 0)
     table.start(frame(spark, "key int, value int", expected.items()))
     for load in range(1, 6):
         rows = [(key, load, rng.random() < 0.4) for key in rng.sample(range(15), 6)]
@@ -18,7 +22,7 @@ def test_merges_behave_like_a_dictionary_before_and_after_a_rewrite(spark, tmp_p
         expected |= {key: None if gone else value for key, value, gone in rows}
         remaining = sorted(row for row in expected.items() if row[1] is not None)
         assert values(table.read()) == remaining
-    asked = frame(spark, "key int", zip([*range(8), 3, 99]))
+    asked = frame(spark, "key int", zip([*range(8), 3, 999]))
     assert values(table.read_keys(asked)) == [row for row in remaining if row[0] < 8]
 
 
@@ -50,3 +54,16 @@ def test_an_append_happens_once_per_label(spark, tmp_path):
     table.append(spark.range(2, 4), "second")
     assert values(table.append(spark.range(9), "first")) == [(0,), (1,)]
     assert values(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_many_appends_are_compacted_and_their_labels_remembered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "_MARKERS_PER_FOLDER", 4)
+    table = AppendTable(spark, str(tmp_path), rewrite_after=2)
+    for number in [*range(10), 0]:
+        assert values(
+            table.append(spark.range(number, number + 1, 1, 1), f"{number}")
+        ) == [(number,)]
+    reopened = AppendTable(spark, str(tmp_path))
+    assert reopened.labels() == [f"{number}" for number in range(10)]
+    assert values(reopened.read()) == list(zip(range(10)))
+    assert len(reopened.read().inputFiles()) <= 3

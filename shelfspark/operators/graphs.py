@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import lookup
+from shelfspark.operators.joins import lookup, with_keys_in, without_keys_in
 from shelfspark.sources.storage import checkpointed, staged
 
+_FEW_SOURCES = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge (``a``, ``b``) ties to another with its ``component``.
@@ -95,3 +97,29 @@ def _jump(moving: DataFrame, everyone: DataFrame) -> DataFrame:
         (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
         _ended(F.coalesce("ahead.ended", F.lit(True))),
     )
+
+
+def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` that is one of the ``starts``, or that edges (``source``, ``node``) lead to.
+
+    Each pass takes one step from the nodes reached last. It also lets edges skip over any unreached
+    node that has only a few sources of its own, which halves the length of every chain.
+    """
+    with ExitStack() as passes:
+        found = [_kept(passes, starts.select("node").distinct())]
+        edges = _kept(passes, without_keys_in(edges, found[0], ["node"]).distinct())
+        while True:
+            next_nodes = with_keys_in(edges, found[-1].toDF("source"), ["source"]).select("node")
+            found.append(_kept(passes, next_nodes.distinct()))
+            if found[-1].isEmpty():
+                return checkpointed(reduce(DataFrame.union, found))
+            edges = _kept(passes, _skip_ahead(without_keys_in(edges, found[-1], ["node"])))
+
+
+def _skip_ahead(edges: DataFrame) -> DataFrame:
+    narrow = edges.groupBy("node").count().where(F.col("count") <= _FEW_SOURCES)
+    skippable = with_keys_in(edges, narrow, ["node"])
+    earlier = skippable.select("node", "source").toDF("source", "earlier")
+    source = F.coalesce("earlier", "source").alias("source")
+    skipping = lookup(edges, earlier, ["source"]).select(source, "node")
+    return skipping.where(F.col("source") != F.col("node")).distinct()

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.listings import listings
-from shelfspark.plans.matching import companies, duplicates, links, quotes
+from shelfspark.plans.matching import companies, duplicates, links, merging, quotes
 from shelfspark.plans.pricing.suppliers import SCORED_COLUMNS, score_listings
 from shelfspark.plans.report.items import barcode_rows
 from shelfspark.settings import SNAPSHOT_DATE
+from shelfspark.sources.storage import work_folder
 from shelfspark.sources.tables import Tables
 
 
@@ -15,6 +16,11 @@ def duplicate_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_clusters(Tables(spark, data_dir).inventory)
 
 
+def duplicate_item_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalogue with each cluster of duplicates as one item, and return it."""
+    return merging.merge_duplicates(Tables(spark, data_dir), work_folder(spark, "merged-catalogue"))
+
+
 def near_duplicate_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items of one brand whose names nearly agree."""
     return duplicates.near_duplicates(Tables(spark, data_dir).inventory)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.catalog import flag_zero_movers
-from shelfspark.plans.movement import assortment, zero_movers
+from shelfspark.plans.movement import archive, assortment, zero_movers
 from shelfspark.plans.report.items import barcode_rows
 from shelfspark.settings import REPORTED_STORES, SNAPSHOT_DATE
+from shelfspark.sources.storage import work_folder
 from shelfspark.sources.tables import Tables
 
 
@@ -36,3 +37,9 @@ def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that sell across the chain but are missing from a reported store."""
     store_ids = [store.store_id for store in REPORTED_STORES]
     return assortment.assortment_gaps(Tables(spark, data_dir).inventory, SNAPSHOT_DATE, store_ids)
+
+
+def zero_mover_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the dead items that nothing links to, and count each item's stored rows."""
+    path = work_folder(spark, "archive")
+    return archive.archive_dead_items(Tables(spark, data_dir), SNAPSHOT_DATE, path)

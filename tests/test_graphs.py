@@ -1,7 +1,7 @@
 import random
 
-from shelfspark.operators.graphs import connected_components, follow_links
-from tests.support.rows import frame
+from shelfspark.operators.graphs import connected_components, follow_links, reachable
+from tests.support.rows import frame, values
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
@@ -44,3 +44,18 @@ def test_links_are_followed_to_any_depth_and_circles_have_no_end(spark):
 
     found = follow_links(frame(spark, "node int, target int", links.items())).collect()
     assert sorted(map(tuple, found)) == [(node, *walk(node)) for node in sorted(links)]
+
+
+def test_reachable_nodes_equal_a_search_through_tangles_and_long_chains(spark):
+    rng = random.Random(3)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(420)]
+    edges += [(node, node + 1) for node in range(1000, 1200)]
+    edges += [(node + 1, node) for node in range(1100, 1300)]
+    edges += [(source, 2000) for source in range(1190, 1210)]
+    expected, frontier = set(), {0, 1, 1000, 5000}
+    starts = frame(spark, "node int", zip(frontier))
+    while frontier:
+        expected |= frontier
+        frontier = {node for source, node in edges if source in frontier} - expected
+    found = reachable(starts, frame(spark, "source int, node int", edges))
+    assert values(found) == list(zip(sorted(expected)))

@@ -16,6 +16,8 @@ from shelfspark.plans.audit.sheets import SheetIntake
 from shelfspark.plans.history.item_master import ItemMaster
 from shelfspark.plans.history.live_report import LiveReport
 from shelfspark.plans.history.months import backfill_reports
+from shelfspark.plans.matching.merging import merge_duplicates
+from shelfspark.plans.movement.archive import archive_dead_items
 from shelfspark.plans.quality.validation import validate_sources
 from shelfspark.plans.report.monthly import audit_path, report_path, run_month
 from shelfspark.plans.report.publishing import publish_audit_sheets, publish_report
@@ -23,7 +25,9 @@ from shelfspark.registry import QUERIES
 from shelfspark.session import build_session
 from shelfspark.settings import REPORTED_STORES, Store
 from shelfspark.sources.database import Database, JdbcSource, land_tables
+from shelfspark.sources.job_settings import starting_date, starting_stores
 from shelfspark.sources.snapshots import read_month
+from shelfspark.sources.storage import exists
 from shelfspark.sources.tables import DECLARED_SCHEMAS, Tables
 from shelfspark.streaming.adoption import QuoteAdoption
 from shelfspark.streaming.audits import QuoteAudit, SheetAudit
@@ -114,6 +118,17 @@ def _apply(options: Options) -> None:
     prices.apply(tables.vendor_quotes, tables.inventory)
 
 
+def _archive(options: Options) -> None:
+    """Split the catalogue into what stays and the dead items that nothing links to."""
+    summary = archive_dead_items(_tables(options), options.as_of, f"{options.output}/archive")
+    summary.groupBy("status").count().show()
+
+
+def _merge(options: Options) -> None:
+    """Write a catalogue in which items entered more than once are one item."""
+    merge_duplicates(_tables(options), f"{options.output}/merged_catalogue")
+
+
 def _stream(options: Options) -> None:
     """Run a streaming job on the files in a landing folder."""
     writer = _stream_writer(options)
@@ -132,16 +147,22 @@ def _stream_writer(options: Options) -> DataStreamWriter:
 
     if options.job in _AUDIT_STREAMS:
         job_class, source = _AUDIT_STREAMS[options.job]
-        report = read_month(spark, report_path(options.output), options.as_of)
-        return job_class(report, folder, options.stores[0]).writer(landed(source))
+        has_run = exists(spark, f"{folder}/progress")
+        as_of = starting_date(spark, folder, options.as_of) if has_run else options.as_of
+        report = read_month(spark, report_path(options.output), as_of)
+        # Kept only now, so that a date without a saved report can still be put right.
+        starting_date(spark, folder, as_of)
+        store = starting_stores(spark, folder, options.stores)[0]
+        return job_class(report, folder, store).writer(landed(source))
     changes = landed("inventory_changes")
     if options.job == "adoption":
         return QuoteAdoption(spark, folder).writer(landed("vendor_quotes"), changes)
-    job = {
-        "store_prices": StorePrices(spark, folder, options.stores),
-        "revivals": ZeroMoverRevivals(spark, folder, options.as_of),
-        "below_cost": BelowCostAlerts(spark, folder),
-    }[options.job]
+    if options.job == "store_prices":
+        job = StorePrices(spark, folder, options.stores)
+    elif options.job == "revivals":
+        job = ZeroMoverRevivals(spark, folder, options.as_of)
+    else:
+        job = BelowCostAlerts(spark, folder)
     job.start(tables.inventory)
     return job.writer(changes)
 
@@ -192,10 +213,12 @@ def _parser() -> argparse.ArgumentParser:
 
     land = command(_land, "--tables")
     land.add_argument("database", type=Path, help="a JSON file with url, properties and tables")
-    command(_validate, "--tables", "--output", "--as-of")
+    for run in (_validate, _archive):
+        command(run, "--tables", "--output", "--as-of")
     for run in (_monthly, _publish, _refresh):
         command(run, *shared)
-    command(_intake, "--tables", "--output")
+    for run in (_intake, _merge):
+        command(run, "--tables", "--output")
     command(_apply, "--tables", "--output", "--stores")
     backfill = command(_backfill, "--tables", "--output", "--stores")
     backfill.add_argument("days", nargs="+", type=date.fromisoformat)

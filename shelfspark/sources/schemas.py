@@ -68,6 +68,11 @@ INVENTORY_CHANGES = _schema(
     change_id=_ID, changed_at=_TIME, deleted=_FLAG, **_LISTING, **_DESCRIPTION, **_TERMS
 )
 
+# In whichever table they are, these columns always have a value.
+NEVER_NULL = frozenset(
+    (*LISTING_KEY, "change_id", "changed_at", "deleted")
+    + ("line_id", "quoted_at", "sheet_id", "received_at")
+)
 OPTIONAL_QUOTE_COLUMNS = frozenset(VENDOR_QUOTES.names) - {"line_id", "upc"}
 
 

@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from shelfspark.sources.schemas import NEVER_NULL
 from shelfspark.sources.storage import list_names, staged
 
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, as the declared schema."""
+    """Stream the Parquet files that land in a folder, as the declared schema.
+
+    A column that a file lacks reads as null, so a null where none can be stops the stream.
+    """
+
+    def checked(name: str) -> Column:
+        return F.coalesce(name, F.raise_error(f"A file in {folder} has rows without {name}"))
+
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    required = {name: checked(name) for name in schema.names if name in NEVER_NULL}
+    return reader.parquet(folder).withColumns(required)
 
 
 def replay(table: DataFrame, folder: str, n_batches: int) -> DataFrame:
@@ -32,13 +41,13 @@ def replay(table: DataFrame, folder: str, n_batches: int) -> DataFrame:
 
 
 def each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Call ``handle(rows, label)`` for every batch, keeping the stream's progress under ``folder``.
 
     A batch that is run again after a stop gets the same label, so stored tables skip what they
-    already hold. The rows are staged first. That runs any stateful step exactly once, and lets the
-    handler's joins use adaptive execution and the batch's real size, as a batch job's do.
+    already hold. The rows are staged first. That lets the handler's joins use adaptive execution
+    and the batch's real size, as a batch job's do.
     """
     spark = stream.sparkSession
 
@@ -46,7 +55,7 @@ def each_batch(
         with staged(spark, batch) as rows:
             handle(rows, f"batch-{batch_id}")
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     return writer.foreachBatch(on_batch)
 
 

@@ -6,23 +6,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.functions.money import margin
 from shelfspark.operators.changes import as_unchanged, change_position
-from shelfspark.operators.joins import lookup, with_keys_in
+from shelfspark.operators.joins import lookup
 from shelfspark.operators.listings import listings
 from shelfspark.sources.schemas import LISTING_KEY
-from shelfspark.sources.stored_tables import AppendTable, KeyedTable
+from shelfspark.sources.storage import staged
+from shelfspark.sources.stored_tables import KeyedTable
 from shelfspark.streaming.batches import each_batch
 
 
 class BelowCostAlerts:
     """One alert per item and store that loses money now, with the time since which it has.
 
-    A late edit can break a losing run in two, so the states of a listing are kept in a table and
-    its alert is worked out afresh whenever it is edited.
+    A late edit can break a losing run in two, so a listing's alert is worked out afresh whenever it
+    is edited. That takes its last sound state and the losing ones after it, and no others are kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.states = AppendTable(spark, f"{folder}/states")
+        self.states = KeyedTable(spark, f"{folder}/states", [*LISTING_KEY, "position"], LISTING_KEY)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", LISTING_KEY)
 
     def start(self, inventory: DataFrame) -> None:
@@ -40,9 +41,13 @@ class BelowCostAlerts:
         return self.alerts.read()
 
     def _handle(self, states: DataFrame, label: str) -> None:
-        touched = self.states.append(states, label)
-        history = with_keys_in(self.states.read(), touched, LISTING_KEY)
-        self.alerts.merge(_final_runs(history), label, remove_if="closed")
+        done = self.states.labels()
+        if label in done:
+            return
+        known = states.unionByName(self.states.read_keys(states)) if done else states
+        with staged(states.sparkSession, _mark_outdated(known.distinct())) as history:
+            self.alerts.merge(_final_runs(history), label, remove_if="closed")
+            self.states.merge(history, label, remove_if="outdated")
 
 
 def _states(rows: DataFrame) -> DataFrame:
@@ -56,17 +61,23 @@ def _states(rows: DataFrame) -> DataFrame:
     )
 
 
+def _mark_outdated(states: DataFrame) -> DataFrame:
+    """A state is ``outdated`` if it comes before its listing's last sound one."""
+    sound_states = states.where(~F.col("losing"))
+    sound = sound_states.groupBy(*LISTING_KEY).agg(F.max("position").alias("sound"))
+    outdated = (F.col("position") < F.col("sound")).eqNullSafe(True)
+    return lookup(states, sound, LISTING_KEY).withColumn("outdated", outdated).drop("sound")
+
+
 def _final_runs(history: DataFrame) -> DataFrame:
-    """For each listing that ever lost money, its losing states after its last sound one."""
-    position = F.col("position")
-    sound = history.where(~F.col("losing")).groupBy(*LISTING_KEY)
-    losses = lookup(history.where("losing"), sound.agg(F.max(position).alias("sound")), LISTING_KEY)
-    in_final_run = F.when(F.col("sound").isNull() | (position > F.col("sound")), position)
-    cost, retail = (F.max_by(name, position) for name in ("cost", "retail"))
-    return losses.groupBy(*LISTING_KEY).agg(
+    """For each listing with a losing state, its alert, which is ``closed`` if all are outdated."""
+    run_start = F.min(F.when(~F.col("outdated"), F.col("position")))
+    cost, retail = (F.max_by(name, "position") for name in ("cost", "retail"))
+    losses = history.where("losing").groupBy(*LISTING_KEY)
+    return losses.agg(
         cost.alias("cost"),
         retail.alias("retail"),
         margin(cost, retail).alias("margin"),
-        F.min(in_final_run)["changed_at"].alias("losing_since"),
-        F.min(in_final_run).isNull().alias("closed"),
+        run_start["changed_at"].alias("losing_since"),
+        run_start.isNull().alias("closed"),
     )

@@ -1,12 +1,15 @@
 """Each streaming job run to the end over a folder of tables, replayed in several batches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.operators.tax import decode_tax
 from shelfspark.plans.audit.lines import audited_report
 from shelfspark.plans.report.monthly import save_report
 from shelfspark.settings import HOME_STORE, SNAPSHOT_DATE
-from shelfspark.sources.storage import staged, work_folder
+from shelfspark.sources.storage import scratch_folder, staged, work_folder
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming.adoption import QuoteAdoption
 from shelfspark.streaming.audits import QuoteAudit, SheetAudit
@@ -19,15 +22,16 @@ from shelfspark.streaming.vendor_daily import VendorDaily
 N_BATCHES = 3
 
 
-def _replayed(table: DataFrame) -> DataFrame:
-    return replay(table, work_folder(table.sparkSession, "landing"), N_BATCHES)
+def _run(writer: Callable[..., DataStreamWriter], *tables: DataFrame) -> None:
+    with scratch_folder(tables[0].sparkSession, "landing") as landing:
+        drain(writer(*(replay(t, f"{landing}/{i}", N_BATCHES) for i, t in enumerate(tables))))
 
 
 def stream_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table after every quote line has been streamed against the saved report."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "quote-audit")
     job = QuoteAudit(save_report(tables, SNAPSHOT_DATE, folder), folder)
-    drain(job.writer(_replayed(tables.vendor_quotes)))
+    _run(job.writer, tables.vendor_quotes)
     return job.read()
 
 
@@ -37,7 +41,7 @@ def stream_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded_links = decode_tax(tables.tax_links, tables.tax_labels)
     with staged(spark, audited_report(tables.inventory, HOME_STORE, decoded_links)) as report:
         job = SheetAudit(report, work_folder(spark, "sheet-audit"))
-        drain(job.writer(_replayed(tables.price_sheets)))
+        _run(job.writer, tables.price_sheets)
     return job.read()
 
 
@@ -46,7 +50,7 @@ def stream_vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     with staged(spark, audited_report(tables.inventory)) as report:
         job = VendorDaily(report, work_folder(spark, "vendor-daily"))
-        drain(job.writer(_replayed(tables.vendor_quotes)))
+        _run(job.writer, tables.vendor_quotes)
     return job.read()
 
 
@@ -55,7 +59,7 @@ def stream_store_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = StorePrices(spark, work_folder(spark, "store-prices"))
     job.start(tables.inventory)
-    drain(job.writer(_replayed(tables.inventory_changes)))
+    _run(job.writer, tables.inventory_changes)
     return job.read()
 
 
@@ -64,7 +68,7 @@ def stream_zero_mover_revivals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = ZeroMoverRevivals(spark, work_folder(spark, "revivals"), SNAPSHOT_DATE)
     job.start(tables.inventory)
-    drain(job.writer(_replayed(tables.inventory_changes)))
+    _run(job.writer, tables.inventory_changes)
     return job.read()
 
 
@@ -73,7 +77,7 @@ def stream_below_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = BelowCostAlerts(spark, work_folder(spark, "below-cost"))
     job.start(tables.inventory)
-    drain(job.writer(_replayed(tables.inventory_changes)))
+    _run(job.writer, tables.inventory_changes)
     return job.read()
 
 
@@ -81,5 +85,5 @@ def stream_quote_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each priced quote line, the stores that took up its cost within two weeks."""
     tables = Tables(spark, data_dir)
     job = QuoteAdoption(spark, work_folder(spark, "adoption"))
-    drain(job.writer(_replayed(tables.vendor_quotes), _replayed(tables.inventory_changes)))
+    _run(job.writer, tables.vendor_quotes, tables.inventory_changes)
     return job.read()

@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.functions.dates import day_of, sold_recently
+from shelfspark.operators.joins import lookup
 from shelfspark.operators.listings import last_sales
-from shelfspark.sources.schemas import ITEM_KEY
+from shelfspark.sources.job_settings import starting_date
+from shelfspark.sources.schemas import ITEM_KEY, LISTING_KEY
 from shelfspark.sources.stored_tables import KeyedTable
 from shelfspark.streaming.batches import each_batch
 
 
 class ZeroMoverRevivals:
-    """One row per item that was a zero mover on ``as_of`` and has sold since."""
+    """One row per item that was a zero mover on ``as_of`` and has sold since.
+
+    ``as_of`` counts only when the folder is new. The stream has no state: each batch is folded into
+    the stored rows, whose extremes and sets come out the same however the edits arrive.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date):
         self.folder = folder
-        self.as_of = as_of
+        self.as_of = starting_date(spark, folder, as_of)
         self.dormant = KeyedTable(spark, f"{folder}/dormant", ITEM_KEY)
         self.revivals = KeyedTable(spark, f"{folder}/revivals", ITEM_KEY)
 
@@ -28,24 +34,34 @@ class ZeroMoverRevivals:
         self.dormant.start(dormant.withColumnRenamed("last_sold", "last_sold_before"))
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        """The job on a stream of edits.
-
-        Its state is one summary per item sold. Extremes and sets come out the same in whatever
-        order, and however often, the edits arrive.
-        """
+        """The job on a stream of edits."""
         sales = changes.where(~F.col("deleted") & (day_of("last_sold_at") > F.lit(self.as_of)))
-        first = F.min(F.struct("last_sold_at", "store_id"))
-        summaries = sales.groupBy(*ITEM_KEY).agg(
-            first["last_sold_at"].alias("first_sale_at"),
-            first["store_id"].alias("first_store_id"),
-            F.max("last_sold_at").alias("latest_sale_at"),
-            F.size(F.collect_set("store_id")).cast("bigint").alias("n_stores"),
-        )
-        return each_batch(summaries, self.folder, self._handle, mode="update")
+        return each_batch(sales.select(*LISTING_KEY, "last_sold_at"), self.folder, self._handle)
 
     def read(self) -> DataFrame:
         """The revivals so far."""
-        return self.revivals.read()
+        return self.revivals.read().select(
+            *ITEM_KEY,
+            "last_sold_before",
+            F.col("first.last_sold_at").alias("first_sale_at"),
+            F.col("first.store_id").alias("first_store_id"),
+            F.col("latest").alias("latest_sale_at"),
+            F.size("store_ids").cast("bigint").alias("n_stores"),
+        )
 
-    def _handle(self, summaries: DataFrame, label: str) -> None:
-        self.revivals.merge(self.dormant.read().join(summaries, list(ITEM_KEY)), label)
+    def _handle(self, sales: DataFrame, label: str) -> None:
+        key = [*ITEM_KEY, "last_sold_before"]
+        revived = lookup(sales, self.dormant.read_keys(sales), ITEM_KEY, "inner")
+        summaries = revived.groupBy(*key).agg(
+            F.min(F.struct("last_sold_at", "store_id")).alias("first"),
+            F.max("last_sold_at").alias("latest"),
+            F.collect_set("store_id").alias("store_ids"),
+        )
+        if self.revivals.labels():
+            both = summaries.unionByName(self.revivals.read_keys(sales))
+            summaries = both.groupBy(*key).agg(
+                F.min("first").alias("first"),
+                F.max("latest").alias("latest"),
+                F.array_distinct(F.flatten(F.collect_list("store_ids"))).alias("store_ids"),
+            )
+        self.revivals.merge(summaries, label)

@@ -1,67 +1,61 @@
 """The reported stores' costs, retails and margins side by side, kept current from the edits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.operators.catalog import greatest_per_store, store_margins
-from shelfspark.operators.changes import CHANGE_ORDER
+from shelfspark.operators.catalog import greatest_per_store, store_margins, store_slice
+from shelfspark.operators.changes import CHANGE_ORDER, as_unchanged
 from shelfspark.settings import REPORTED_STORES, Store
-from shelfspark.sources.schemas import ITEM_KEY
+from shelfspark.sources.job_settings import starting_stores
+from shelfspark.sources.schemas import ITEM_KEY, LISTING_KEY
 from shelfspark.sources.stored_tables import KeyedTable
 from shelfspark.streaming.batches import each_batch
 
 _PRICES = ("cost", "retail")
+# Of a listing's states the greatest in these columns counts. Any edit outranks the snapshot.
+_STATE = (*CHANGE_ORDER, "deleted", *_PRICES)
 
 
 class StorePrices:
-    """One row per item that any of the stores lists."""
+    """One row per item that any of the stores lists.
+
+    The table keeps each store's prices with the position of the edit that set them, so the stream
+    needs no state. A deletion stays as a mark, and a late, older edit won't bring the listing back.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stores: Sequence[Store] = REPORTED_STORES):
         self.folder = folder
-        self.stores = stores
+        self.stores = starting_stores(spark, folder, stores)
         self.prices = KeyedTable(spark, f"{folder}/prices", ITEM_KEY)
 
     def start(self, inventory: DataFrame) -> None:
         """Fill the table from the snapshot, unless that has been done."""
-        greatest = greatest_per_store(inventory, self.stores, _PRICES)
-        prices = {store: F.col(store.column("greatest")) for store in self.stores}
-        self.prices.start(self._rows(greatest, prices))
+        self.prices.start(greatest_per_store(as_unchanged(inventory), self.stores, _STATE))
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        """The job on a stream of edits.
-
-        Its state is each edited item's latest edit per store. That includes deletions, so an item's
-        row can leave the table and a late, older edit still won't bring it back.
-        """
-        latest = greatest_per_store(changes, self.stores, (*CHANGE_ORDER, "deleted", *_PRICES))
-        return each_batch(latest, self.folder, self._handle, mode="update")
+        """The job on a stream of edits."""
+        reported = store_slice(changes, *(store.store_id for store in self.stores))
+        return each_batch(reported.select(*LISTING_KEY, *_STATE), self.folder, self._handle)
 
     def read(self) -> DataFrame:
         """The current prices; null in a store that doesn't list the item."""
+        states = {store: F.col(store.column("greatest")) for store in self.stores}
+        deletions = F.array(*(state["deleted"] for state in states.values()))
+        is_listed = F.array_contains(deletions, False)
+        prices = {
+            store.column(name): F.when(~state["deleted"], state[name])
+            for store, state in states.items()
+            for name in _PRICES
+        }
+        rows = store_margins(self.prices.read().where(is_listed).withColumns(prices), self.stores)
         shown = [store.column(name) for store in self.stores for name in (*_PRICES, "margin")]
-        return self.prices.read().select(*ITEM_KEY, *shown)
-
-    def _handle(self, latest: DataFrame, label: str) -> None:
-        def prices_now(store: Store) -> Column:
-            edit = F.col(store.column("greatest"))
-            edited = F.struct(*(edit[name].alias(name) for name in _PRICES))
-            stored = F.struct(*(F.col(store.column(name)).alias(name) for name in _PRICES))
-            still_as_stored = edit.isNull() & F.col(store.column("listed"))
-            return F.when(~edit["deleted"], edited).when(still_as_stored, stored)
-
-        joined = latest.join(self.prices.read_keys(latest), list(ITEM_KEY), "left")
-        rows = self._rows(joined, {store: prices_now(store) for store in self.stores})
-        listed = F.array(*(store.column("listed") for store in self.stores))
-        gone = ~F.array_contains(listed, True)
-        self.prices.merge(rows.withColumn("gone", gone), label, remove_if="gone")
+        return rows.select(*ITEM_KEY, *shown)
 
-    def _rows(self, items: DataFrame, prices: Mapping[Store, Column]) -> DataFrame:
-        """Lay out each store's struct of prices, which is null where the item isn't listed."""
-        columns = []
-        for store, here in prices.items():
-            columns.append(here.isNotNull().alias(store.column("listed")))
-            columns += [here[name].alias(store.column(name)) for name in _PRICES]
-        return store_margins(items.select(*ITEM_KEY, *columns), self.stores)
+    def _handle(self, edits: DataFrame, label: str) -> None:
+        edited = greatest_per_store(edits, self.stores, _STATE)
+        states = edited.unionByName(self.prices.read_keys(edits))
+        latest = (F.max(name).alias(name) for name in states.drop(*ITEM_KEY).columns)
+        self.prices.merge(states.groupBy(*ITEM_KEY).agg(*latest), label)

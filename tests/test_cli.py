@@ -1,11 +1,13 @@
 import json
 import shutil
+from datetime import date
 
 import pytest
 
 from shelfspark.cli import main
 from shelfspark.plans.history.item_master import ItemMaster
 from shelfspark.registry import QUERIES
+from shelfspark.sources.snapshots import month_is_saved, read_snapshots
 from shelfspark.sources.tables import Tables, table_path
 from shelfspark.statements import statement
 from shelfspark.streaming.audits import QuoteAudit
@@ -20,9 +22,10 @@ def test_a_month_from_the_command_line(spark, odd_dir, tmp_path):
     main(["monthly", *shared])
     main(["publish", *shared])
     main(["stream", "quote_audit", "--landing", str(landing.parent), *shared])
+    main(["stream", "quote_audit", "--landing", str(landing.parent), *shared[:-1], "2030-01-01"])
 
     for dataset in ("item_report", "price_audit", "report_csv", "audit_sheets"):
-        assert (output / dataset / "report_year=2024" / "report_month=1" / "_SUCCESS").exists()
+        assert month_is_saved(spark, str(output / dataset), date(2024, 1, 31))
     streamed = QuoteAudit(spark.range(0), str(output / "quote_audit")).read()
     assert_same_rows(streamed, sql_result(statement("price_audit"), odd_dir))
 
@@ -30,7 +33,7 @@ def test_a_month_from_the_command_line(spark, odd_dir, tmp_path):
 def test_the_reported_stores_can_be_chosen(spark, odd_dir, tmp_path):
     shared = ["--tables", odd_dir, "--output", str(tmp_path)]
     main(["backfill", "2024-02-29", "--stores", "hill=1", *shared])
-    columns = spark.read.parquet(str(tmp_path / "item_report")).columns
+    columns = read_snapshots(spark, str(tmp_path / "item_report")).columns
     assert [name for name in columns if name.endswith("_margin")] == ["hill_margin"]
     with pytest.raises(SystemExit):
         main(["monthly", "--stores", "twice=1,twice=2", *shared])

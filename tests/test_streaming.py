@@ -1,24 +1,30 @@
 """Every stream gives its batch answer when rows come in any order and the job is stopped twice."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.plans.report.monthly import save_report
-from shelfspark.settings import SNAPSHOT_DATE
+from shelfspark.settings import SNAPSHOT_DATE, VIC
+from shelfspark.sources.schemas import INVENTORY, INVENTORY_CHANGES
+from shelfspark.sources.storage import CHECKPOINT_SETTING
 from shelfspark.sources.tables import DECLARED_SCHEMAS, table_path
 from shelfspark.statements import statement
 from shelfspark.streaming.adoption import QuoteAdoption
 from shelfspark.streaming.audits import QuoteAudit, SheetAudit
 from shelfspark.streaming.batches import drain, read_landing, replay
 from shelfspark.streaming.below_cost import BelowCostAlerts
+from shelfspark.streaming.queries import stream_store_prices
 from shelfspark.streaming.revivals import ZeroMoverRevivals
 from shelfspark.streaming.store_prices import StorePrices
 from shelfspark.streaming.vendor_daily import VendorDaily
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.faults import stopped_at_marker
+from tests.support.reads import files_read_under
+from tests.support.rows import arrow_table, at, change, frame, listing, values
 
 N_FILES = 3
 SOURCES = {
@@ -87,3 +93,50 @@ def test_a_replayed_table_arrives_in_several_batches(odd, report, tmp_path):
     n_lines, n_rejected = job.read().groupBy().sum("n_lines", "n_rejected").first()
     assert job.quarantine.read().dropna(subset=["status", "raw_line"]).count() == n_rejected
     assert job.audit.read().count() == n_lines - n_rejected
+
+
+def land(spark, folder: Path, edits: list[dict], without: tuple[str, ...] = ()):
+    """Add a file of edits to a landing folder, and return the folder as a stream."""
+    folder.mkdir(exist_ok=True)
+    rows = arrow_table(INVENTORY_CHANGES, edits).drop_columns(list(without))
+    pq.write_table(rows, folder / f"{edits[0]['change_id']}.parquet")
+    return read_landing(spark, str(folder), INVENTORY_CHANGES)
+
+
+def test_a_restart_keeps_the_date_and_stores_that_the_job_started_with(spark, tmp_path):
+    folder = str(tmp_path / "job")
+    ZeroMoverRevivals(spark, folder, SNAPSHOT_DATE).start(frame(spark, INVENTORY, [listing(1)]))
+    restarted = ZeroMoverRevivals(spark, folder, date(2024, 4, 1))
+    sale = change(1, "2024-02-05", 1, last_sold_at=at("2024-02-04"))
+    drain(restarted.writer(land(spark, tmp_path / "landing", [sale])))
+    assert values(restarted.read(), "item_pk", "first_sale_at") == [(1, at("2024-02-04"))]
+
+    StorePrices(spark, folder, [VIC])
+    assert StorePrices(spark, folder).stores == [VIC]
+
+
+def test_a_file_that_lacks_a_required_column_stops_the_stream(spark, open_job, tmp_path):
+    sale = change(1, "2024-02-05", 1, last_sold_at=at("2024-02-04"))
+    stream = land(spark, tmp_path / "landing", [sale], without=("deleted",))
+    with pytest.raises(Exception, match="has rows without deleted"):
+        drain(open_job["stream_zero_mover_revivals"]().writer(stream))
+
+
+def test_what_a_batch_reads_does_not_grow_with_the_batches_before_it(spark, tmp_path):
+    job = BelowCostAlerts(spark, str(tmp_path / "job"))
+    job.states.rewrite_after = 2
+    job.start(frame(spark, INVENTORY, []))
+    n_files = []
+    for day in range(1, 8):
+        edit = change(day, f"2024-02-0{day}", 1, cost=1.0 + day % 2, retail=1.5)
+        with files_read_under(tmp_path / "job" / "states") as files:
+            drain(job.writer(land(spark, tmp_path / "landing", [edit])))
+        n_files.append(len(files))
+    assert max(n_files) == 3
+    assert values(job.states.read(), "position.change_id") == [(6,), (7,)]
+    assert values(job.read(), "losing_since") == [(at("2024-02-07"),)]
+
+
+def test_a_replayed_table_is_removed_afterwards(spark, empty_dir):
+    stream_store_prices(spark, empty_dir)
+    assert not list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("shelfspark/landing-*"))

@@ -1,5 +1,6 @@
 """The cluster's shared folder, where intermediate results outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_FILE = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -47,6 +50,14 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(df.schema).parquet(folder)
 
 
+def in_few_files(df: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow rows, known to number about ``n_rows`` at most, in no more partitions than they need.
+
+    A session sized for its largest table would write a small one as a great many tiny files.
+    """
+    return df.coalesce(max(1, math.ceil(n_rows / _NARROW_ROWS_PER_FILE)))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new ``work_folder``, which is removed when the block ends."""
@@ -58,6 +69,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, for tools that don't know Spark's default file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = _resolve(spark, location)

@@ -7,11 +7,13 @@ best is chosen. That keeps apart real companies whose names happen to be a lette
 which of them a third spelling means.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.barcodes import product_key
-from shelfspark.functions.text import is_blank, null_if_empty
+from shelfspark.functions.text import WORD, is_blank, null_if_empty
 from shelfspark.operators.graphs import follow_links
 from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import (
@@ -49,6 +51,12 @@ MIN_SHARED_BARCODES = 1 / 3
 MIN_TYPO_LENGTH = 6
 
 
+class _Resolution(NamedTuple):
+    names: DataFrame
+    candidates: DataFrame
+    ranges: DataFrame
+
+
 def core_name(name: str) -> Column:
     """The name in lower case without accents, punctuation and legal form."""
     plain = F.translate(F.lower(name), ACCENTED_LETTERS, PLAIN_LETTERS)
@@ -64,12 +72,49 @@ def resolve_companies(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
     A company goes by the commonest spelling of its proper core name. ``relation`` tells how the
     name stands to that: 'same', 'restyled', 'misspelled' or 'shortened'.
     """
-    mentions = _mentions(inventory, quotes)
+    mentions = _mentions(inventory, "supplier", "inventory").union(
+        _mentions(quotes, "vendor", "quote")
+    )
+    names = _resolve(mentions).names
+    return names.select("name", "company", "relation", "n_inventory_rows", "n_quote_lines")
+
+
+def resolve_invoices(invoice_lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each invoice with its ``supplier`` as typed, its ``company``, ``n_lines`` and ``amount``.
+
+    A mistyped or shortened name may mean one company here and another there. So each invoice goes
+    to the candidate that is seen on most of its own barcodes, and otherwise to where its spelling
+    usually goes. A name without a letter or digit has no company.
+    """
+    billed = _mentions(invoice_lines, "supplier", "invoice")
+    names, candidates, ranges = _resolve(
+        billed.union(_mentions(inventory, "supplier", "inventory"))
+    )
+    key = ["invoice_id", "core"]
+    spelled = names.where(F.col("name").rlike(WORD)).select("name", "core").toDF("supplier", "core")
+    lines = lookup(invoice_lines, spelled, ["supplier"])
+
+    variants = names.where(F.col("relation").isin("misspelled", "shortened"))
+    barcodes = lines.select(*key, product_key("upc").alias("barcode")).distinct()
+    asked = tiled_join(barcodes, with_keys_in(candidates, variants, ["core"]), ["core"])
+    seen = with_keys_in(asked, ranges.toDF("target", "barcode"), ["target", "barcode"])
+    votes = seen.groupBy(*key, "target", "target_uses").count()
+    best = first_per_group(votes, key, [F.desc("count"), F.desc("target_uses"), "target"])
+
+    invoices = lines.groupBy(*key, "supplier").agg(
+        F.count("*").alias("n_lines"), F.sum(F.col("units") * F.col("cost")).alias("amount")
+    )
+    meant = invoices.join(best, key, "left").withColumn("core", F.coalesce("target", "core"))
+    named = lookup(meant, names.select("core", "company").distinct(), ["core"])
+    return named.select("invoice_id", "supplier", "company", "n_lines", "amount")
+
+
+def _resolve(mentions: DataFrame) -> _Resolution:
     spellings = checkpointed(
         mentions.groupBy("name")
         .agg(
-            F.count_if(~F.col("quoted")).alias("n_inventory_rows"),
-            F.count_if("quoted").alias("n_quote_lines"),
+            F.count_if(F.col("origin") == "inventory").alias("n_inventory_rows"),
+            F.count_if(F.col("origin") == "quote").alias("n_quote_lines"),
             F.count("*").alias("uses"),
         )
         .withColumn("core", core_name("name"))
@@ -81,19 +126,16 @@ def resolve_companies(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
         )
     )
     candidates = checkpointed(_misspellings(cores).unionByName(_shortenings(cores)))
-    variants = checkpointed(_chosen(_weighed(candidates, _ranges(mentions, spellings))))
+    ranges = _ranges(mentions, spellings)
+    variants = checkpointed(_chosen(_weighed(candidates, ranges)))
 
     ends = follow_links(variants.select(F.col("core").alias("node"), "target"))
     resolved = variants.join(ends.withColumnRenamed("node", "core"), "core")
-    rooted = lookup(spellings, resolved, ["core"]).withColumn("core", F.coalesce("end", "core"))
+    rooted = lookup(spellings, resolved, ["core"]).withColumn("root", F.coalesce("end", "core"))
+    names = lookup(rooted, cores.select("core", "company").toDF("root", "company"), ["root"])
     own_spelling = F.when(F.col("name") == F.col("company"), "same").otherwise("restyled")
-    return lookup(rooted, cores.select("core", "company"), ["core"]).select(
-        "name",
-        "company",
-        F.coalesce("relation", own_spelling).alias("relation"),
-        "n_inventory_rows",
-        "n_quote_lines",
-    )
+    relation = F.coalesce("relation", own_spelling)
+    return _Resolution(checkpointed(names.withColumn("relation", relation)), candidates, ranges)
 
 
 def use_company_names(df: DataFrame, column: str, companies: DataFrame) -> DataFrame:
@@ -102,10 +144,9 @@ def use_company_names(df: DataFrame, column: str, companies: DataFrame) -> DataF
     return named.withColumn(column, F.coalesce("_company", column)).drop("_company")
 
 
-def _mentions(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
-    supplied = inventory.select("supplier", "upc", F.lit(False))
-    quoted = quotes.select("vendor", "upc", F.lit(True))
-    return supplied.union(quoted).toDF("name", "upc", "quoted").where(~is_blank("name"))
+def _mentions(rows: DataFrame, name: str, origin: str) -> DataFrame:
+    mentions = rows.select(name, "upc", F.lit(origin)).toDF("name", "upc", "origin")
+    return mentions.where(~is_blank("name"))
 
 
 def _misspellings(cores: DataFrame) -> DataFrame:

@@ -63,3 +63,9 @@ def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     names = companies.resolve_companies(tables.inventory, tables.vendor_quotes)
     supplied = listings(tables.inventory, *SCORED_COLUMNS)
     return score_listings(companies.use_company_names(supplied, "supplier", names), SNAPSHOT_DATE)
+
+
+def invoice_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice with its total and the company that sent it, however its name was typed."""
+    tables = Tables(spark, data_dir)
+    return companies.resolve_invoices(tables.invoice_lines, tables.inventory)

@@ -67,6 +67,15 @@ PRICE_SHEETS = _schema(sheet_id=_ID, received_at=_TIME, body=_TEXT)
 INVENTORY_CHANGES = _schema(
     change_id=_ID, changed_at=_TIME, deleted=_FLAG, **_LISTING, **_DESCRIPTION, **_TERMS
 )
+INVOICE_LINES = _schema(
+    invoice_line_id=_ID,
+    invoice_id=_ID,
+    invoiced_at=_TIME,
+    supplier=_TEXT,
+    upc=_TEXT,
+    units=_COUNT,
+    cost=_MONEY,
+)
 
 # In whichever table they are, these columns always have a value.
 NEVER_NULL = frozenset(

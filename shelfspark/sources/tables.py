@@ -19,6 +19,7 @@ DECLARED_SCHEMAS = {
     "vendor_quotes": schemas.VENDOR_QUOTES,
     "price_sheets": schemas.PRICE_SHEETS,
     "inventory_changes": schemas.INVENTORY_CHANGES,
+    "invoice_lines": schemas.INVOICE_LINES,
 }
 _OPTIONAL_COLUMNS = {"vendor_quotes": schemas.OPTIONAL_QUOTE_COLUMNS}
 
@@ -125,3 +126,8 @@ class Tables:
     def inventory_changes(self) -> DataFrame:
         """Edits to the item master since its snapshot; they may arrive late or twice."""
         return self.read("inventory_changes")
+
+    @cached_property
+    def invoice_lines(self) -> DataFrame:
+        """Lines typed from suppliers' invoices."""
+        return self.read("invoice_lines")

@@ -40,14 +40,16 @@ EXPECTED = {
 }
 
 
-def write_supplied(folder, spelling=lambda name: name, ranges=RANGES) -> str:
+def write_supplied(folder, spelling=lambda name: name, ranges=RANGES, **others) -> str:
     inventory = [
         listing(item, store_id, upc=str(item), supplier=spelling(name), cost=1.0, retail=1.0 + item)
         for store_id, (name, items) in enumerate(ranges.items())
         for item in items
     ]
     quotes = [quote(1, "300", vendor="north dairy & co"), quote(2, "1", vendor=" ")]
-    return write_tables(folder, inventory=[*inventory, listing(900)], vendor_quotes=quotes)
+    return write_tables(
+        folder, inventory=[*inventory, listing(900)], vendor_quotes=quotes, **others
+    )
 
 
 def test_variants_are_merged_and_lookalikes_are_not(spark, tmp_path):
@@ -75,6 +77,29 @@ def test_barcodes_choose_among_all_the_names_that_a_spelling_could_mean(
     assert dict(found) == {name: company for name, (_, company) in doubtful.items()}
 
 
+def test_each_invoice_goes_to_the_company_that_its_own_barcodes_point_to(spark, tmp_path):
+    invoices = [
+        ("Ela Foods", (1, 2), "Élan Foods, Inc."),
+        ("Ela Foods", (100, 999), "Elas Foods"),
+        ("Ela Foods", (), "Élan Foods, Inc."),
+        ("north", (300,), "North Dairy"),
+        ("North Co.", (400,), "North Bakery"),
+        ("Elap Foods", range(600, 606), "Elap Foods"),
+        ("--", (1,), None),
+        (None, (1,), None),
+    ]
+    lines = [
+        {"invoice_id": number, "supplier": name, "upc": f"{item}", "units": -2, "cost": 1.5}
+        for number, (name, items, _) in enumerate(invoices)
+        for item in items or [0]
+    ]
+    folder = write_supplied(tmp_path, invoice_lines=lines)
+    assert values(queries.invoice_companies(spark, folder), "invoice_id", "company", "amount") == [
+        (number, company, -3.0 * max(len(items), 1))
+        for number, (_, items, company) in enumerate(invoices)
+    ]
+
+
 def test_the_company_scorecard_is_the_scorecard_of_rightly_spelled_names(spark, tmp_path):
     typed = write_supplied(tmp_path / "typed")
     corrected = write_supplied(tmp_path / "corrected", lambda name: EXPECTED[name][0])

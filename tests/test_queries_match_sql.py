@@ -14,6 +14,7 @@ TESTED_BY_OTHER_MEANS = {
     "approx_margin_quantiles",
     "company_scorecard",
     "export_headers",
+    "invoice_companies",
     "retail_price_model",
     "store_price_levels",
     "sub_dept_classifier",

@@ -21,14 +21,17 @@ from shelfspark.llm import batches
 from shelfspark.llm.loser_tree import merge_runs
 from shelfspark.llm.rows import scratch_tables
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.ordering import scan_groups, slice_in_order, sum_before
+from shelfspark.operators.ordering import number_rows, scan_groups, slice_in_order, sum_before
 from shelfspark.sources.storage import checkpointed
 
 MERGE_ROWS = 50_000
 
 _SAMPLES_PER_MERGE = 20
 # Host, port, path and query. The scheme, user, a leading "www." and the fragment don't count.
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+_URL = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?"
+    r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 _CAPTURE_COLUMNS = (
     "page_id",
     "url",
@@ -66,8 +69,9 @@ def merge_index(captures: DataFrame, merge_rows: int = MERGE_ROWS) -> DataFrame:
     """Order the records of ``warc.read_records`` by ``url_key``, time and ``page_id``.
 
     ``position`` numbers all captures from 0, and ``capture_number`` those of one key from 1. Null
-    urls and ids sort first, and repeated captures by their place in the archives. Payloads and other
-    columns are left out, and no rows give no rows. Runs and merges have about ``merge_rows`` rows.
+    urls and ids sort first, and repeated captures by their place in the archives. Payloads and
+    other columns are left out, and no rows give no rows. Runs and merges have about ``merge_rows``
+    rows.
     """
     entries = captures.select(url_key("url").alias("url_key"), *_CAPTURE_COLUMNS)
     with scratch_tables() as keep:
@@ -91,12 +95,12 @@ def _sort_key() -> Column:
 
 
 def _splitters(entries: DataFrame, merge_rows: int) -> list[bytes]:
-    """One key for each boundary between merges, from a sample of some twenty keys a merge."""
-    n_merges = math.ceil(entries.count() / merge_rows)
+    """One key for each boundary between merges: every twentieth of a sample that Spark sorts."""
     stride = math.ceil(merge_rows / _SAMPLES_PER_MERGE)
     drawn = entries.select("sort_key").where(F.pmod(F.xxhash64("sort_key"), F.lit(stride)) == 0)
-    sample = sorted(bytes(key) for (key,) in drawn.collect())
-    return [sample[len(sample) * i // n_merges] for i in range(1, n_merges)] if sample else []
+    sample = number_rows(slice_in_order(drawn, "sort_key"), "number")
+    chosen = sample.where(F.col("number") % _SAMPLES_PER_MERGE == 0).select("sort_key")
+    return sorted(bytes(key) for (key,) in chosen.collect())
 
 
 def _cut_runs(

@@ -109,7 +109,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 def _windows(benchmark: DataFrame, fields: Sequence[str], width: int) -> DataFrame:
     def windows_of(words: Column) -> Column:
         count = F.least(F.size(words), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        return F.transform(indexes(count), lambda i: F.array_join(F.slice(words, i + 1, width), " "))
+        runs = F.transform(indexes(count), lambda first: F.slice(words, first + 1, width))
+        return F.transform(runs, lambda run: F.array_join(run, " "))
 
     item_id = or_blank(F.col("item_id").cast("string")).alias("item_id")
     texts = benchmark.select(item_id, F.explode(F.array(*fields)).alias("text"))

@@ -2,6 +2,8 @@
 
 Every attempt at a task writes under new names, and only the files of the attempt that succeeds are
 listed. Readers go by the manifest, so a lost executor can neither lose nor double anything.
+
+Executors open files through Arrow, so they need the folder as ``storage.qualified`` gives it.
 """
 
 import posixpath

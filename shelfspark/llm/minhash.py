@@ -17,7 +17,7 @@ CHUNK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are alike if their sets of ``width``-word shingles have a Jaccard index of ``percent``."""
+    """Texts are alike if the Jaccard index of their ``width``-word shingles reaches ``percent``."""
 
     width: int = 5
     percent: int = 80
@@ -76,7 +76,7 @@ class ShingleSets:
         ]
 
     def min_hashes(self, n_hashes: int) -> np.ndarray:
-        """A row of 64-bit values for each set. Two sets agree in a value as often as they overlap."""
+        """A row of 64-bit values for each set. The more two sets overlap, the more agree."""
         values = (self.shingles >> 32).astype(np.uint32)
         filled = np.flatnonzero(self.sizes)
         starts, permuted = self.bounds[filled], np.empty_like(values)

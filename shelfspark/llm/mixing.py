@@ -89,7 +89,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _sized(docs: DataFrame, *more: Column) -> DataFrame:
     # A generator counts the words once, where a plain column could be inlined into each use.
-    return docs.select(doc_id(), "source", *more, F.explode(F.array(word_count("text"))).alias("size"))
+    size = F.explode(F.array(word_count("text")))
+    return docs.select(doc_id(), "source", *more, size.alias("size"))
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each tree labels a document with a few MinHash values, and is kept as the sorted order of those
 labels, in which similar documents have long common prefixes. A document's *region* is the shortest
-prefix that only a few share, so the depth adapts: shallow where documents are sparse, and deep where
-many have a template in common. Its candidates are its region and its two neighbours in the order.
-``similar_sets`` then confirms candidates on their full sets.
+prefix that only a few share, so the depth adapts: shallow where documents are sparse, and deep
+where many have a template in common. Its candidates are its region and its two neighbours in the
+order. ``similar_sets`` then confirms candidates on their full sets.
 """
 
 import math
@@ -45,9 +45,10 @@ def find_near_duplicates(
 ) -> DataFrame:
     """For each row: ``n_shingles``, ``component_id``, and if it ``is_first`` of ``n_members`` rows.
 
-    A component is all that a chain of alike pairs connects, and is named by its smallest ``doc_id``.
-    No link is false. With the defaults, a pair just at the threshold is missed less than once in ten
-    thousand times, and closer pairs far more rarely. A lower threshold needs more trees.
+    A component is all that a chain of alike pairs connects, and is named by its smallest
+    ``doc_id``. No link is false. With the defaults, a pair just at the threshold is missed less
+    than once in ten thousand times, and closer pairs far more rarely. A lower threshold needs more
+    trees.
 
     A null, empty or blank text is linked with nothing. Repeated rows are copies of each other, and
     are all first if one is. Rows that only share an id are judged each by its own text, and rows
@@ -85,9 +86,11 @@ def find_near_duplicates(
         )
 
 
-def drop_near_duplicates(docs: DataFrame, *settings, **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), **options
+) -> DataFrame:
     """One row, with all its columns, of each component that ``find_near_duplicates`` finds."""
-    found = find_near_duplicates(docs, *settings, **options).where(F.col("n_members") > 1)
+    found = find_near_duplicates(docs, similarity, **options).where(F.col("n_members") > 1)
     touched, others = sift(keyed(docs, whole_row()), found)
     verdicts = found.groupBy(*ROW_KEY, "is_first").agg(F.count("*").alias("n_rows"))
     judged = lookup(touched, verdicts, ROW_KEY, match_nulls=True)
@@ -130,7 +133,7 @@ def _pair(region_size: int, allowed: float, rows: pa.RecordBatch) -> tuple[np.nd
     keys = rows["key"].to_numpy()
     sketches = batches.packed(rows["sketch"])[0].reshape(len(keys), 2, -1)
 
-    # The labels in common with the next row, then with the one after it, and so on. -1 across trees.
+    # The labels in common with the next row, with the one after it, and so on; -1 across trees.
     difference = keys[1:] ^ keys[:-1]
     common = [sum((difference >> 8 * byte == 0).astype(np.int8) for byte in range(1 + _DEPTH)) - 1]
     while len(common) < region_size:

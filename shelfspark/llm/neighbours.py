@@ -1,7 +1,8 @@
 """Proposing links between rows that lie close together in a sorted order.
 
-The rows are sorted by range, so a key that many rows share spans many tasks, and each task holds one
-batch at a time. Links come back as stars: at most one for each row, however many rows are alike.
+The rows are sorted by range, so a key that many rows share spans many tasks, and each task holds
+one batch at a time. Links come back as stars: at most one for each row, however many rows are
+alike.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,7 +36,8 @@ def link_neighbours(entries: DataFrame, pair: Pairing, reach: int, keep: Keep) -
     """Links (``a``, ``b``) that connect the nodes that ``pair`` picks from rows ``reach`` apart.
 
     ``entries`` has a ``key`` and a ``node`` to sort by, and whatever else ``pair`` needs. The first
-    and last rows of all partitions are looked at again together, so that no link is lost between two.
+    and last rows of all partitions are looked at again together, so that no link is lost between
+    two.
     """
     schema = f"a long, b long, seam {entries.schema.simpleString()}"
 

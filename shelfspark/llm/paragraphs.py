@@ -3,8 +3,8 @@
 A paragraph's MinHash values are cut into bands, whose number and length are tuned for a recall.
 Paragraphs that agree in a whole band collide. They are joined by sorting on the band, each to its
 neighbour and not to all the others. ``similar_sets`` then verifies the exact Jaccard index and
-clusters them, and each component stays only in the first document that has it. ``passages`` adds the
-copies that were pasted inside other paragraphs.
+clusters them, and each component stays only in the first document that has it. ``passages`` adds
+the copies that were pasted inside other paragraphs.
 """
 
 import math
@@ -47,10 +47,9 @@ class Bands:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, max_hashes: int) -> "Bands":
-        """The longest bands, which collide least by chance, that have the recall at the threshold."""
+        """The longest bands that have the recall at the threshold. They collide least by chance."""
         for length in range(max_hashes, 0, -1):
-            miss = 1 - threshold**length
-            count = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**length))) if miss else 1
+            count = math.ceil(math.log1p(-recall) / math.log1p(-min(threshold**length, recall)))
             if count * length <= max_hashes:
                 return cls(count, length)
         raise ValueError(f"{max_hashes} hashes can't give a recall of {recall} at {threshold}")
@@ -79,9 +78,9 @@ def find_repeated_paragraphs(
 ) -> DataFrame:
     """For each distinct row that has any, its ``removals`` in order. They may overlap.
 
-    A removal has a ``start`` and ``end`` in bytes, the ``first_doc_id`` that keeps its like, and the
-    ``kind`` "paragraph" or "excerpt". A paragraph is a line of at least ``min_words`` with its line
-    feed; shorter lines recur by chance. Excerpts are removed from every repeated run of
+    A removal has a ``start`` and ``end`` in bytes, the ``first_doc_id`` that keeps its like, and
+    the ``kind`` "paragraph" or "excerpt". A paragraph is a line of at least ``min_words`` with its
+    line feed; shorter lines recur by chance. Excerpts are removed from every repeated run of
     ``passage_words``, unless that is None. What a document repeats only of itself stays.
     """
     bands = Bands.tuned(similarity.percent / 100, recall, max_hashes)
@@ -116,7 +115,8 @@ def cut_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
     """For each row: ``doc_id``, what ``find_repeated_paragraphs`` removes, and the ``text`` left.
 
     A null text stays null, and an empty one empty. Rows that share an id take nothing from each
-    other, and rows without one count as the last. Other columns are ignored, and no rows give no rows.
+    other, and rows without one count as the last. Other columns are ignored, and no rows give no
+    rows.
     """
     rows = attach(keyed(docs, "text"), find_repeated_paragraphs(docs, **options))
     removals = F.coalesce("removals", F.array().cast(_REMOVALS))
@@ -124,7 +124,7 @@ def cut_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
-    """The rows with all their columns, and with the text that ``cut_repeated_paragraphs`` leaves."""
+    """The rows with all their columns, and the text that ``cut_repeated_paragraphs`` leaves."""
     rows = attach(keyed(docs, whole_row()), find_repeated_paragraphs(docs, **options))
     row = F.col("row").withField("text", _shortened("row.text"))
     return rows.select(row.alias("row")).select("row.*")

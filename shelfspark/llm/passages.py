@@ -1,9 +1,9 @@
 """Passages that documents share in the middle of paragraphs, or across several short ones.
 
-A passage pasted into a paragraph of other text leaves the two paragraphs unalike, so comparing whole
-paragraphs misses it. Texts are therefore also cut into overlapping *excerpts* at places that depend
-on the words alone (winnowing: Schleimer, Wilkerson and Aiken, 2003). Wherever a passage is pasted,
-the same excerpts are cut from it.
+A passage pasted into a paragraph of other text leaves the two paragraphs unalike, so comparing
+whole paragraphs misses it. Texts are therefore also cut into overlapping *excerpts* at places that
+depend on the words alone (winnowing: Schleimer, Wilkerson and Aiken, 2003). Wherever a passage is
+pasted, the same excerpts are cut from it.
 """
 
 from collections.abc import Iterator

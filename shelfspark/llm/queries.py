@@ -135,7 +135,7 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and if it is the one kept."""
     docs = read_table(spark, data_dir, "documents")
     return find_near_duplicates(docs, Similarity(width=4, percent=80)).select(
         "doc_id",
@@ -151,6 +151,7 @@ def token_id_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(docs: DataFrame, folder: str) -> DataFrame:
-    """Write shards into a new folder, and give each document's place and checksum from the files."""
+    """Write shards into a new folder, and read each document's place and checksum from them."""
     shards = write_token_shards(docs, folder, tokenizer_file(TOKENIZER), END_ID)
-    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return shards.documents().select("doc_id", "start", "n_tokens", checksum)

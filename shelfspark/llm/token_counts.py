@@ -22,7 +22,7 @@ from shelfspark.llm.columns import utf8
 from shelfspark.llm.rows import doc_id
 from shelfspark.llm.segments import CHUNK_BYTES, SegmentMemo
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far below its worst piece an unknown character scores.
 SPACE_SIGN = "▁"
 UNKNOWN_PENALTY = 10.0
 # In a model's protocol buffer: the tag of a piece's score, and a field that sets the unigram type.

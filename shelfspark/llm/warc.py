@@ -22,6 +22,7 @@ from shelfspark.llm import batches, files
 from shelfspark.llm.columns import utf8
 from shelfspark.llm.rows import scratch_tables
 from shelfspark.operators.joins import lookup
+from shelfspark.sources.storage import qualified
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 64 << 20
@@ -74,11 +75,14 @@ def write_archives(
         payload.alias("payload"),
         content.alias("content"),
     )
-    holders = captures.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    holders = captures.groupBy("content").agg(
+        F.max("page").alias("original"), F.count("*").alias("n")
+    )
     shared = holders.where((F.col("n") > 1) & F.col("original.page_id").isNotNull()).drop("n")
+    uri = qualified(pages.sparkSession, folder)
     with scratch_tables() as keep:
         records = lookup(captures, keep(shared), ["content"]).select("page", "payload", "original")
-        write = partial(_write_archives, folder, archive_bytes, gzip_level)
+        write = partial(_write_archives, uri, archive_bytes, gzip_level)
         written = batches.map_batches(records, write, "file string, n_records long, n_bytes long")
         files.write_manifest(written, folder)
 
@@ -156,10 +160,11 @@ def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -
     ``payload_bytes`` and ``payload_digest`` describe the full payload, even for a revisit, whose
     ``payload`` is null and which ``refers_to`` the response's page. Damage is an error.
     """
+    uri = qualified(spark, folder)
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (file,) in batches.rows_of(rows):
-            for record in _records(files.read_file(folder, file), file):
+            for record in _records(files.read_file(uri, file), file):
                 yield record if with_payloads else record | {"payload": None}
 
     archives = files.read_manifest(spark, folder).select("file")
@@ -168,10 +173,11 @@ def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -
 
 def fetch_records(captures: DataFrame, folder: str) -> DataFrame:
     """As ``read_records``, but reading only at each ``file``, ``offset`` and ``length`` given."""
+    uri = qualified(captures.sparkSession, folder)
 
     def fetch(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for file, offset, length in batches.rows_of(rows):
-            yield from _records(files.read_file(folder, file, offset, length), file, offset)
+            yield from _records(files.read_file(uri, file, offset, length), file, offset)
 
     places = captures.select("file", "offset", "length")
     return batches.map_batches(places, lambda rows: _in_columns(fetch(rows)), _RECORDS)

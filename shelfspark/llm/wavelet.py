@@ -13,6 +13,7 @@ import numpy as np
 
 _SIZES = struct.Struct("<QQ")
 _WORDS_PER_BLOCK = 8
+_LOW_BITS = np.array([(1 << n_bits) - 1 for n_bits in range(65)], np.uint64)
 
 
 class BitPlane:
@@ -49,7 +50,8 @@ class BitPlane:
 
     def bits(self) -> np.ndarray:
         """All the bits as booleans."""
-        return np.unpackbits(self.words.view(np.uint8), count=self.size, bitorder="little").view(bool)
+        data = self.words.view(np.uint8)
+        return np.unpackbits(data, count=self.size, bitorder="little").view(bool)
 
     def get(self, positions: np.ndarray) -> np.ndarray:
         """The bit at each position."""
@@ -58,8 +60,7 @@ class BitPlane:
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         block, within = np.divmod(positions, 64 * _WORDS_PER_BLOCK)
-        n_bits = np.clip(within[:, None] - 64 * np.arange(_WORDS_PER_BLOCK), 0, 64).astype(np.uint64)
-        masks = np.where(n_bits == 64, ~np.uint64(0), (np.uint64(1) << (n_bits & 63)) - np.uint64(1))
+        masks = _LOW_BITS[np.clip(within[:, None] - 64 * np.arange(_WORDS_PER_BLOCK), 0, 64)]
         ones = np.bitwise_count(self._blocks[block] & masks).sum(axis=1, dtype=np.int64)
         return self._ones_before_block[block] + ones
 
@@ -77,7 +78,7 @@ class BitPlane:
         word, left = words[np.arange(len(words)), index], left - (counts * is_passed).sum(axis=1)
         positions = 64 * (_WORDS_PER_BLOCK * block + index)
         for width in (32, 16, 8, 4, 2, 1):
-            in_low_half = np.bitwise_count(word & np.uint64((1 << width) - 1))
+            in_low_half = np.bitwise_count(word & _LOW_BITS[width])
             is_high = left >= in_low_half
             word = np.where(is_high, word >> np.uint64(width), word)
             left, positions = left - is_high * in_low_half, positions + is_high * width
@@ -115,7 +116,7 @@ class WaveletMatrix:
         return matrix
 
     def to_bytes(self) -> bytes:
-        """The numbers of words and symbols, the planes, and the symbols' counts, ids and lengths."""
+        """The numbers of words and symbols, the planes, then all counts, symbols and lengths."""
         n_words = sum(len(plane.words) for plane in self.planes)
         table = [self.counts.astype("<i8"), self.symbols, self.lengths]
         arrays = [*(plane.words for plane in self.planes), *table]
@@ -178,7 +179,8 @@ class WaveletMatrix:
         sequence = np.zeros(0, np.uint32)
         for depth, plane in reversed(list(enumerate(self.planes))):
             ending = self.lengths == depth + 1
-            grouped = np.concatenate([sequence, np.repeat(self.symbols[ending], self.counts[ending])])
+            leaves = np.repeat(self.symbols[ending], self.counts[ending])
+            grouped = np.concatenate([sequence, leaves])
             bits, sequence = plane.bits(), np.empty_like(grouped)
             sequence[np.flatnonzero(~bits)] = grouped[: plane.n_zeros]
             sequence[np.flatnonzero(bits)] = grouped[plane.n_zeros :]

@@ -1,9 +1,11 @@
 """From raw documents to shards of token ids, ready for training.
 
-Each stage takes all that the one before it kept, and is saved as Parquet in the cluster's shared
-folder. All but the last return rows of ``documents``.
+Each stage takes all that the one before it kept, and is saved as Parquet. All but the last return
+rows of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm.decontamination import decontaminate
@@ -12,6 +14,7 @@ from shelfspark.llm.mixing import mix
 from shelfspark.llm.near_duplicates import drop_near_duplicates
 from shelfspark.llm.quality import keep_good
 from shelfspark.llm.queries import TRAINING_MIX, read_table, tokenized
+from shelfspark.session import build_session
 from shelfspark.sources.storage import work_folder
 
 
@@ -35,9 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, TRAINING_MIX)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the shards, and list each row's place in them."""
-    return tokenized(docs, work_folder(spark, "tokens"))
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, shards: str | None = None
+) -> DataFrame:
+    """Write a new folder of ``shards``, and list each row's place in them."""
+    return tokenized(docs, shards or work_folder(spark, "tokens"))
 
 
 STAGES = [
@@ -49,11 +54,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder of tables, and return the last one's rows."""
-    folder = work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, and return the last one's rows.
+
+    Each stage's table and the ``shards`` go under ``output``, a new folder that every executor
+    reaches. By default it is one in the cluster's shared folder.
+    """
+    output = output or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        options = {"shards": f"{output}/shards"} if stage is write_token_ids else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="holds the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the results")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()

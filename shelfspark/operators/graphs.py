@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup, with_keys_in, without_keys_in
-from shelfspark.sources.storage import checkpointed, staged
+from shelfspark.sources.storage import checkpointed, in_few_files, staged
 
 _FEW_SOURCES = 4
 
@@ -27,13 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with ExitStack() as passes:
         renamings: list[DataFrame] = []
         edges = _kept(passes, _simple(edges))
-        while not edges.isEmpty():
-            names = _kept(passes, _new_names(edges, seed=len(renamings)))
+        n_edges = n_at_first = edges.count()
+        while n_edges:
+            names = _kept(passes, in_few_files(_new_names(edges, seed=len(renamings)), 2 * n_edges))
             renamings.append(names)
-            edges = _kept(passes, _simple(_renamed(_renamed(edges, "a", names), "b", names)))
+            contracted = _simple(_renamed(_renamed(edges, "a", names), "b", names))
+            edges = _kept(passes, in_few_files(contracted, n_edges))
+            n_edges = edges.count()
         latest_first = reversed(renamings or [edges])
         final = reduce(lambda later, earlier: _renamed(earlier, "name", later), latest_first)
-        return checkpointed(final.toDF("node", "component"))
+        return checkpointed(in_few_files(final, 2 * n_at_first).toDF("node", "component"))
 
 
 def _kept(passes: ExitStack, df: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ pass. Only the texts left outside that group are then compared with all the bloc
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,6 +25,7 @@ from shelfspark.llm.rows import Keep
 from shelfspark.operators.graphs import connected_components
 from shelfspark.operators.groups import first_per_group, top_per_group
 from shelfspark.operators.joins import lookup
+from shelfspark.sources.storage import in_few_files
 
 BLOCK_BYTES = 2 << 20
 
@@ -44,20 +44,34 @@ def similar_classes(
 ) -> DataFrame:
     """A ``label`` for each ``digest`` of the sketches, unless only one row is in its class.
 
-    ``sketches`` has a unique ``node`` and the ``digest`` of its set. ``propose`` turns sketches into
-    links (``a``, ``b``) between nodes, and ``with_text`` adds the binary ``text`` to rows of nodes.
+    ``sketches`` has a unique ``node`` and the ``digest`` of its set. ``propose`` turns sketches
+    into links (``a``, ``b``) between nodes, and ``with_text`` adds the binary ``text`` to rows of
+    nodes.
     """
     filled = sketches.dropna(subset="digest")
     proposed = propose(first_per_group(filled, ["digest"], ["node"]))
     clusters = connected_components(proposed).toDF("node", "cluster")
     members = keep(with_text(clusters).select("cluster", "node", "text").dropDuplicates(["node"]))
-    crowds = keep(_count_blocks(members, block_bytes, "n_blocks").where(F.col("n_blocks") > 1))
+    n_members = clusters.count()
 
+    def keep_narrow(rows: DataFrame) -> DataFrame:
+        return keep(in_few_files(rows, n_members))
+
+    crowds = keep_narrow(_count_blocks(members, block_bytes, "n_blocks").where("n_blocks > 1"))
     few = lookup(members, crowds, ["cluster"], "left_anti")
     labels = _compare(_tiled(few, F.lit(0)), similarity).select("node", "label")
     if not crowds.isEmpty():
-        crowded = lookup(members, crowds, ["cluster"], "left_semi")
-        labels = labels.unionByName(_crowd_labels(crowded, similarity, block_bytes, keep))
+        crowded = lookup(members, crowds, ["cluster"], "inner")
+        census = keep_narrow(_census(crowded, similarity.width))
+        shares = keep_narrow(_hopefuls(census, similarity))
+        hopefuls = keep(lookup(crowded, shares, ["node"], "inner"))
+        links = keep(_compare(_blocks_with_hubs(hopefuls), similarity))
+        strays = lookup(hopefuls, keep_narrow(_in_largest_group(links)), ["node"], "left_anti")
+        if not strays.isEmpty():
+            grid = keep_narrow(_count_blocks(strays, block_bytes, "n_rows"))
+            links = links.unionByName(_compare(_meetings(strays, hopefuls, grid), similarity))
+        components = connected_components(links.select("node", "label").toDF("a", "b"))
+        labels = labels.unionByName(components.toDF("node", "label"))
 
     sets = filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("n_rows"))
     labelled = lookup(sets, keep(labels), ["node"])
@@ -71,7 +85,8 @@ def _count_blocks(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
 
 
 def _tiled(members: DataFrame, tile: Column, is_hub: bool = False) -> DataFrame:
-    return members.select("cluster", "node", "text", tile.alias("tile"), F.lit(is_hub).alias("is_hub"))
+    placed = members.select("cluster", "node", "text", tile.alias("tile"))
+    return placed.withColumn("is_hub", F.lit(is_hub))
 
 
 def _own_block(n_blocks: str) -> Column:
@@ -82,58 +97,62 @@ def _every_block(n_blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
 
-def _crowd_labels(
-    crowded: DataFrame, similarity: Similarity, block_bytes: int, keep: Keep
-) -> DataFrame:
-    members = keep(lookup(crowded, _hopefuls(crowded, similarity, keep), ["node"], "inner"))
-    members = lookup(members, keep(_count_blocks(members, block_bytes, "n_blocks")), ["cluster"])
-    hubs = top_per_group(members, ["cluster"], ["private_share", "node"], _HUBS, "place")
-    blocks = _tiled(members, _own_block("n_blocks")).unionByName(
-        _tiled(hubs, F.explode(_every_block("n_blocks")), is_hub=True)
-    )
-    links = keep(_compare(blocks, similarity))
+def _census(crowded: DataFrame, width: int) -> DataFrame:
+    """The ``size`` of each node's set, and how much of it is ``private`` within its crowd."""
 
-    groups = links.groupBy("cluster", "label").count()
-    largest = groups.groupBy("cluster").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    joined = lookup(links, largest, ["cluster", "label"], "left_semi").select("node").distinct()
-    strays = keep(lookup(members, joined, ["node"], "left_anti"))
-    if not strays.isEmpty():
-        links = links.unionByName(_compare(_meetings(strays, members, block_bytes), similarity))
-    edges = links.select(F.col("node").alias("a"), F.col("label").alias("b"))
-    return connected_components(edges).toDF("node", "label")
+    def list_shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for chunk in batches.text_chunks(rows, CHUNK_BYTES):
+            sets = ShingleSets.of(chunk["text"].to_pylist(), width)
+            shingles = batches.lists(sets.shingles.view(np.int64), sets.bounds)
+            yield {"cluster": chunk["cluster"], "node": chunk["node"], "set": shingles}
+
+    sets = batches.map_batches(crowded, list_shingles, "cluster long, node long, set array<long>")
+    privates = (
+        sets.withColumn("shingle", F.explode("set"))
+        .groupBy("cluster", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
+        .where(F.col("n_holders") == 1)
+    )
+    return (
+        sets.select("cluster", "node", F.size("set").alias("size"))
+        .unionByName(privates, allowMissingColumns=True)
+        .groupBy("cluster", "node")
+        .agg(F.sum("size").alias("size"), F.count("shingle").alias("private"))
+    )
 
 
-def _hopefuls(crowded: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def _hopefuls(census: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that could be like another, and the ``private_share`` of its shingles.
 
-    A shingle is private if no other text of the crowd has it. The private shingles of two texts are
-    in their union and not in their intersection, which rules out texts that only share a template.
+    The private shingles of two texts are in their union and not in their intersection. That rules
+    out the texts that have only a template in common with their crowd.
     """
+    size, private = F.col("size"), F.col("private")
+    least = census.groupBy("cluster").agg(
+        F.min(size).alias("smallest"), F.min(private).alias("fewest")
+    )
+    least_union = F.greatest(size + F.col("fewest"), private + F.col("smallest"))
+    return (
+        lookup(census, least, ["cluster"])
+        .where(similarity.holds(size - private, least_union))
+        .select("node", (private / size).alias("private_share"))
+    )
 
-    def list_shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-        for chunk in batches.text_chunks(rows, CHUNK_BYTES):
-            sets = ShingleSets.of(chunk["text"].to_pylist(), similarity.width)
-            shingles = batches.lists(sets.shingles.view(np.int64), sets.bounds)
-            yield {"cluster": chunk["cluster"], "node": chunk["node"], "shingles": shingles}
 
-    sets = batches.map_batches(crowded, list_shingles, "cluster long, node long, shingles array<long>")
-    held = sets.select("cluster", "node", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("cluster", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-    privates = holders.where(F.col("n") == 1).select("cluster", "node", F.lit(1).alias("private"))
-    sizes = sets.select("cluster", "node", F.size("shingles").alias("size"), F.lit(0).alias("private"))
-    tallies = sizes.unionByName(privates, allowMissingColumns=True).groupBy("cluster", "node")
-    census = keep(tallies.agg(F.sum("size").alias("size"), F.sum("private").alias("private")))
+def _blocks_with_hubs(members: DataFrame) -> DataFrame:
+    hubs = top_per_group(members, ["cluster"], ["private_share", "node"], _HUBS, "place")
+    everywhere = _tiled(hubs, F.explode(_every_block("n_blocks")), is_hub=True)
+    return _tiled(members, _own_block("n_blocks")).unionByName(everywhere)
 
-    size, private = F.col("size"), F.col("private")
-    least = census.groupBy("cluster").agg(F.min(size).alias("smallest"), F.min(private).alias("fewest"))
-    least_union = F.greatest(size + F.col("fewest"), private + F.col("smallest"))
-    hopefuls = lookup(census, least, ["cluster"]).where(similarity.holds(size - private, least_union))
-    return hopefuls.select("node", (private / size).alias("private_share"))
+
+def _in_largest_group(links: DataFrame) -> DataFrame:
+    groups = links.groupBy("cluster", "label").count()
+    largest = first_per_group(groups, ["cluster"], [F.desc("count"), "label"])
+    return lookup(links, largest, ["cluster", "label"], "left_semi").select("node")
 
 
-def _meetings(strays: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """A tile for each block of strays with each block of their crowd."""
-    grid = _count_blocks(strays, block_bytes, "n_rows")
+def _meetings(strays: DataFrame, members: DataFrame, grid: DataFrame) -> DataFrame:
+    """A tile for each of the ``n_rows`` blocks of strays with each block of their crowd."""
     row, column, width = _own_block("n_rows"), _own_block("n_blocks"), F.col("n_blocks")
     along_row = F.transform(_every_block("n_blocks"), lambda other: row * width + other)
     down_column = F.transform(_every_block("n_rows"), lambda other: other * width + column)
@@ -150,7 +169,8 @@ def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         for (cluster, _), tile in groupby(batches.rows_of(rows), itemgetter(0, 1)):
             texts = {node: text for _, _, node, text in tile}
             nodes = list(texts)
-            firsts = _first_alike(ShingleSets.of(list(texts.values()), similarity.width), similarity)
+            sets = ShingleSets.of(list(texts.values()), similarity.width)
+            firsts = _first_alike(sets, similarity)
             linked = np.flatnonzero(np.bincount(firsts)[firsts] > 1)
             found.extend((cluster, nodes[i], nodes[firsts[i]]) for i in linked)
             if len(found) >= _BLOCK_TEXTS:

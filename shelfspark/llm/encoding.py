@@ -8,31 +8,38 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfspark.llm import batches
 from shelfspark.llm.segments import SegmentMemo
 
 _IDS = pa.list_(pa.uint32())
-_SEGMENTS_AT_ONCE = 2000
+_BYTES_AT_ONCE = 1 << 16
+_WORDS_PER_CALL = 50
 # The first bytes, in UTF-8, of everything that Unicode counts as white space.
 _WHITE_SPACE_LEADS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _BREAKS, _STOPS = " \n", ".,"
 
 
 class Encoder:
-    """A tokenizer's JSON definition, unpacked once by each worker that uses it."""
+    """A tokenizer's JSON definition, unpacked once by each worker that uses it.
+
+    A plain byte-level BPE is given each distinct word once. Any other is given whole texts.
+    """
 
     def __init__(self, definition: str):
+        settings = json.loads(definition)
         self._definition = definition
+        self._by_words = _is_plain_byte_level(settings)
+        self._added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, end to end and without special tokens, and each text's bounds."""
+        if not self._by_words:
+            ids = self._encode_whole(texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, bounds = batches.packed(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_words:
-            is_cut[self._word_starts(data)] = True
-            # What follows a text's last byte belongs to the next text.
-            is_cut[bounds[1:] - 1] = False
+        is_cut = self._starts_word(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._memo.look_up(data, cuts)
@@ -49,48 +56,65 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(self._encode_each, _IDS)
+        return SegmentMemo(self._encode_words, _IDS)
 
-    def _encode_each(self, segments: pa.Array) -> pa.Array:
-        def encoded(some: pa.Array) -> pa.Array:
-            texts = [segment.decode(errors="replace") for segment in some.to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        tokens = {number: token for token, number in self._tokenizer.get_vocab().items()}
+        tokens |= self._added
+        return np.array([len(tokens.get(number, "")) for number in range(max(tokens) + 1)])
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        def encoded(rows: slice) -> pa.Array:
+            some = texts[rows].cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], _IDS)
 
-        firsts = range(0, len(segments), _SEGMENTS_AT_ONCE)
-        return pa.concat_arrays([encoded(segments.slice(i, _SEGMENTS_AT_ONCE)) for i in firsts])
+        parts = map(encoded, batches.chunks(batches.packed(texts)[1], _BYTES_AT_ONCE))
+        return pa.concat_arrays([pa.array([], _IDS), *parts])
 
-    @cached_property
-    def _added_tokens(self) -> list:
-        return list(self._tokenizer.get_added_tokens_decoder().values())
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Each text costs the library as much as a word, so words go in joined where it is safe."""
+        data, bounds = batches.packed(words)
+        is_apart = ~self._starts_word(data, bounds)[bounds]
+        is_apart[::_WORDS_PER_CALL] = True
+        ids = self._encode_whole(batches.unpacked(data, bounds[is_apart])).values
+        token_bounds = batches.bounds_of(self._token_bytes[ids.to_numpy()])
+        return batches.lists(ids, np.searchsorted(token_bounds, bounds))
 
-    @cached_property
-    def _splits_at_words(self) -> bool:
-        """Whether nothing but the byte-level pattern divides the text. If not, texts go in whole."""
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        return (
-            self._tokenizer.normalizer is None
-            and settings.get("type") == "ByteLevel"
-            and settings["use_regex"]
-            and not settings["add_prefix_space"]
-            and not any(
-                token.lstrip or token.rstrip or token.single_word
-                or set(token.content) & set(_BREAKS + _STOPS)
-                for token in self._added_tokens
-            )
-        )
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Places where the byte-level pattern starts a match, whatever comes before and after.
-
-        They are the last space or line feed before a word, and a stop right after a letter.
+    def _starts_word(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the byte-level pattern starts a match, whatever comes before and after.
+
+        That is at the last space or line feed before a word, and at a stop right after a letter.
         """
-        added_leads = b"".join(token.content.encode()[:1] for token in self._added_tokens)
+        added_leads = b"".join(content[:1] for content in self._added.values())
         breaks, stops = _places(data[:-1], _BREAKS), _places(data[1:], _STOPS) + 1
-        before_word = ~_is_among(data[breaks + 1], _WHITE_SPACE_LEADS + added_leads)
-        after_letter = _is_among(data[stops - 1], string.ascii_letters.encode())
-        return np.concatenate([breaks[before_word], stops[after_letter]])
+        starts = np.zeros(len(data) + 1, bool)
+        starts[breaks] = ~_is_among(data[breaks + 1], _WHITE_SPACE_LEADS + added_leads)
+        starts[stops] = _is_among(data[stops - 1], string.ascii_letters.encode())
+        # What follows a text's last byte belongs to the next text.
+        starts[bounds[1:] - 1] = False
+        return starts
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether only the byte-level pattern divides a text, and the tokens spell all its bytes."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+
+    def stays_within_a_word(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not looks_around and set(token["content"]).isdisjoint(_BREAKS + _STOPS)
+
+    return (
+        settings["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, model_options))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and all(map(stays_within_a_word, settings["added_tokens"]))
+    )
 
 
 def _places(data: np.ndarray, characters: str) -> np.ndarray:

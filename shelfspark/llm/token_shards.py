@@ -33,6 +33,7 @@ from shelfspark.llm.rows import keyed, scratch_tables
 from shelfspark.llm.segments import CHUNK_BYTES
 from shelfspark.llm.wavelet import WaveletMatrix
 from shelfspark.operators.ordering import as_of_join, scan_groups, slice_in_order, sum_before
+from shelfspark.sources.storage import qualified
 
 _MAGIC = b"TOKWAVE1"
 _HEADER = struct.Struct("<8sQQ")
@@ -64,7 +65,7 @@ class Shard:
             raise ValueError("Not a token shard, or a damaged one")
         _, n_docs, n_known = _HEADER.unpack_from(body)
         numbers = np.frombuffer(body, "<i8", n_known + n_docs + 1, _HEADER.size)
-        ids = pa.concat_arrays([pa.array(numbers[:n_known]), pa.nulls(n_docs - n_known, pa.int64())])
+        ids = pa.array(numbers[:n_known].tolist() + [None] * (n_docs - n_known), pa.int64())
         tokens = WaveletMatrix.from_bytes(body[_HEADER.size + numbers.nbytes :])
         return cls(ids, numbers[n_known:], tokens)
 
@@ -86,14 +87,15 @@ def write_token_shards(
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
     order = [F.asc_nulls_last("doc_id"), "version"]
-    texts = keyed(docs, utf8("text").alias("text"))
+    texts = keyed(docs, utf8(F.make_valid_utf8("text")).alias("text"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shards, folder, encoder, end_id, shard_bytes)
+    write = partial(_write_shards, qualified(spark, folder), encoder, end_id, shard_bytes)
     with scratch_tables() as keep:
         written = keep(batches.map_batches(in_order, write, _WRITTEN))
         sliced = slice_in_order(written, "part", "number")
         placed = scan_groups(sliced, [], start=sum_before("n_tokens"))
-        files.write_manifest(placed.select("file", "start", "n_docs", "n_tokens", "n_bytes"), folder)
+        manifest = placed.select("file", "start", "n_docs", "n_tokens", "n_bytes")
+        files.write_manifest(manifest, folder)
     return TokenShards(spark, folder)
 
 
@@ -168,15 +170,15 @@ class TokenShards:
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` that lies within the corpus."""
-        folder, position = self.folder, F.col("position").cast("long")
+        uri, position = qualified(self.spark, self.folder), F.col("position").cast("long")
 
         def access(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
             for file, start, wanted in batches.rows_of(rows, at_once=1):
-                tokens = Shard.from_bytes(files.read_file(folder, file)).tokens
+                tokens = Shard.from_bytes(files.read_file(uri, file)).tokens
                 yield {"position": wanted, "token_id": tokens.access(np.array(wanted) - start)}
 
         asked = positions.select(position.alias("position"), F.lit(0).alias("corpus"))
-        shards = files.read_manifest(self.spark, folder).withColumn("corpus", F.lit(0))
+        shards = files.read_manifest(self.spark, self.folder).withColumn("corpus", F.lit(0))
         placed = as_of_join(
             asked.where(position >= 0).distinct(),
             shards,
@@ -191,11 +193,11 @@ class TokenShards:
     def _ask_each(
         self, ask: Callable[[Shard, int], Iterator[batches.Columns]], schema: str
     ) -> DataFrame:
-        folder = self.folder
+        uri = qualified(self.spark, self.folder)
 
         def open_and_ask(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
             for file, start in batches.rows_of(rows):
-                yield from ask(Shard.from_bytes(files.read_file(folder, file)), start)
+                yield from ask(Shard.from_bytes(files.read_file(uri, file)), start)
 
-        shards = files.read_manifest(self.spark, folder).select("file", "start")
+        shards = files.read_manifest(self.spark, self.folder).select("file", "start")
         return batches.map_batches(shards, open_and_ask, schema)

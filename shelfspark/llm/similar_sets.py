@@ -6,16 +6,19 @@ measured on the full sets. A text travels to its cluster, and never once for eac
 
 A cluster too large for one task is a *crowd*, and is dealt into blocks. Every block also gets the
 crowd's *hubs*, its most typical texts, through which a large group of near copies joins up in one
-pass. Only the texts left outside that group are then compared with all the blocks.
+pass. Only the texts left outside that group are then compared with all the blocks. If they are
+many, the crowd is first divided by its rarest shingles, which never parts two texts that are alike.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm import batches
@@ -31,6 +34,7 @@ BLOCK_BYTES = 2 << 20
 
 _BLOCK_TEXTS = 512
 _HUBS = 8
+_FEW_BLOCKS = 8
 _MATRIX_CELLS = 1 << 22
 
 
@@ -52,26 +56,7 @@ def similar_classes(
     proposed = propose(first_per_group(filled, ["digest"], ["node"]))
     clusters = connected_components(proposed).toDF("node", "cluster")
     members = keep(with_text(clusters).select("cluster", "node", "text").dropDuplicates(["node"]))
-    n_members = clusters.count()
-
-    def keep_narrow(rows: DataFrame) -> DataFrame:
-        return keep(in_few_files(rows, n_members))
-
-    crowds = keep_narrow(_count_blocks(members, block_bytes, "n_blocks").where("n_blocks > 1"))
-    few = lookup(members, crowds, ["cluster"], "left_anti")
-    labels = _compare(_tiled(few, F.lit(0)), similarity).select("node", "label")
-    if not crowds.isEmpty():
-        crowded = lookup(members, crowds, ["cluster"], "inner")
-        census = keep_narrow(_census(crowded, similarity.width))
-        shares = keep_narrow(_hopefuls(census, similarity))
-        hopefuls = keep(lookup(crowded, shares, ["node"], "inner"))
-        links = keep(_compare(_blocks_with_hubs(hopefuls), similarity))
-        strays = lookup(hopefuls, keep_narrow(_in_largest_group(links)), ["node"], "left_anti")
-        if not strays.isEmpty():
-            grid = keep_narrow(_count_blocks(strays, block_bytes, "n_rows"))
-            links = links.unionByName(_compare(_meetings(strays, hopefuls, grid), similarity))
-        components = connected_components(links.select("node", "label").toDF("a", "b"))
-        labels = labels.unionByName(components.toDF("node", "label"))
+    labels = _Verifier(similarity, block_bytes, keep, clusters.count()).labels(members)
 
     sets = filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("n_rows"))
     labelled = lookup(sets, keep(labels), ["node"])
@@ -79,6 +64,55 @@ def similar_classes(
     return in_company.select("digest", F.coalesce("label", "node").alias("label"))
 
 
+@dataclass(frozen=True)
+class _Verifier:
+    similarity: Similarity
+    block_bytes: int
+    keep: Keep
+    n_members: int
+
+    def labels(self, members: DataFrame, may_divide: bool = True) -> DataFrame:
+        """Each ``node`` that is like another of its cluster, with one of its class as ``label``."""
+        sizes = _count_blocks(members, self.block_bytes, "n_blocks")
+        crowds = self._keep_narrow(sizes.where(F.col("n_blocks") > 1))
+        labels = self._links(_tiled(lookup(members, crowds, ["cluster"], "left_anti"), F.lit(0)))
+        if crowds.isEmpty():
+            return labels
+        links = self._crowd_links(lookup(members, crowds, ["cluster"], "inner"), may_divide)
+        return labels.union(connected_components(reduce(DataFrame.union, links).toDF("a", "b")))
+
+    def _crowd_links(self, crowded: DataFrame, may_divide: bool) -> Iterator[DataFrame]:
+        census = self._keep_narrow(_census(_sets(crowded, self.similarity.width)))
+        shares = self._keep_narrow(_hopefuls(census, self.similarity))
+        hopefuls = self.keep(lookup(crowded, shares, ["node"], "inner"))
+        in_blocks = self.keep(_compare(_blocks_with_hubs(hopefuls), self.similarity))
+        yield in_blocks.select("node", "label")
+
+        settled = self._keep_narrow(_in_largest_group(in_blocks))
+        strays = lookup(hopefuls, settled, ["node"], "left_anti")
+        grid = self._keep_narrow(_count_blocks(strays, self.block_bytes, "n_rows"))
+        is_scattered = (F.col("n_rows") > _FEW_BLOCKS) & F.lit(may_divide)
+        scattered, compact = grid.where(is_scattered), grid.where(~is_scattered)
+        if not compact.isEmpty():
+            yield self._links(_meetings(strays, hopefuls, compact))
+        if not scattered.isEmpty():
+            parts = self._divided(lookup(hopefuls, scattered, ["cluster"], "left_semi"))
+            yield self.labels(parts, may_divide=False)
+
+    def _divided(self, members: DataFrame) -> DataFrame:
+        rare = self.keep(_rarest_shingles(_sets(members, self.similarity.width), self.similarity))
+        firsts = rare.groupBy("cluster", "shingle").agg(F.min("node").alias("first"))
+        links = lookup(rare, firsts, ["cluster", "shingle"]).select("node", "first")
+        parts = connected_components(links.toDF("a", "b")).toDF("node", "cluster")
+        return self.keep(members.select("node", "text").join(parts, "node"))
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        return _compare(tiles, self.similarity).select("node", "label")
+
+    def _keep_narrow(self, rows: DataFrame) -> DataFrame:
+        return self.keep(in_few_files(rows, self.n_members))
+
+
 def _count_blocks(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
     share = F.greatest(F.length("text") / block_bytes, F.lit(1 / _BLOCK_TEXTS))
     return members.groupBy("cluster").agg(F.ceil(F.sum(F.least(share, F.lit(1)))).alias(name))
@@ -97,16 +131,37 @@ def _every_block(n_blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
 
-def _census(crowded: DataFrame, width: int) -> DataFrame:
-    """The ``size`` of each node's set, and how much of it is ``private`` within its crowd."""
-
+def _sets(members: DataFrame, width: int) -> DataFrame:
     def list_shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         for chunk in batches.text_chunks(rows, CHUNK_BYTES):
             sets = ShingleSets.of(chunk["text"].to_pylist(), width)
             shingles = batches.lists(sets.shingles.view(np.int64), sets.bounds)
             yield {"cluster": chunk["cluster"], "node": chunk["node"], "set": shingles}
 
-    sets = batches.map_batches(crowded, list_shingles, "cluster long, node long, set array<long>")
+    return batches.map_batches(members, list_shingles, "cluster long, node long, set array<long>")
+
+
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One more of each set's shingles than a set that is like it can lack, unless they are private.
+
+    All sets are ranked in one order, so two that are alike have one of these in common.
+    """
+    held = sets.select(
+        "cluster", "node", F.size("set").alias("size"), F.explode("set").alias("shingle")
+    )
+    shared = held.groupBy("cluster", "shingle").count().where(F.col("count") > 1)
+    n_rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle")) - 1
+    size = F.col("size").cast("long")
+    return (
+        lookup(held, shared, ["cluster", "shingle"])
+        .withColumn("is_rare", similarity.holds(size - n_rarer, size))
+        .where(F.col("is_rare") & F.col("count").isNotNull())
+        .select("cluster", "node", "shingle")
+    )
+
+
+def _census(sets: DataFrame) -> DataFrame:
+    """The ``size`` of each node's set, and how much of it is ``private`` within its crowd."""
     privates = (
         sets.withColumn("shingle", F.explode("set"))
         .groupBy("cluster", "shingle")
@@ -156,7 +211,7 @@ def _meetings(strays: DataFrame, members: DataFrame, grid: DataFrame) -> DataFra
     row, column, width = _own_block("n_rows"), _own_block("n_blocks"), F.col("n_blocks")
     along_row = F.transform(_every_block("n_blocks"), lambda other: row * width + other)
     down_column = F.transform(_every_block("n_rows"), lambda other: other * width + column)
-    return _tiled(lookup(strays, grid, ["cluster"]), F.explode(along_row)).unionByName(
+    return _tiled(lookup(strays, grid, ["cluster"], "inner"), F.explode(along_row)).unionByName(
         _tiled(lookup(members, grid, ["cluster"], "inner"), F.explode(down_column))
     )
 

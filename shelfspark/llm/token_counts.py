@@ -145,7 +145,8 @@ def count_tokens(docs: DataFrame, unigram_model: bytes) -> DataFrame:
 
     ``unigram_model`` is the content of a SentencePiece model file, whose normaliser is applied.
     Scores are summed exactly, whereas SentencePiece rounds a running sum to single precision. With
-    finer scores than ``as_unigram`` gives, that can tip a choice that is all but tied.
+    finer scores than ``as_unigram`` gives, that can tip a choice that is all but tied. User-defined
+    pieces are scored like any other.
 
     A null or empty text has no tokens. Rows are counted one by one without a shuffle, so repeated
     rows and null ids pass through. Other columns are ignored, and no rows give no rows.

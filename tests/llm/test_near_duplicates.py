@@ -49,7 +49,9 @@ def test_components_equal_brute_force_at_the_threshold_and_along_chains(spark):
     assert tally(found, *RESULT) == Counter(brute_force.near_duplicates(rows, 4))
 
 
-def test_a_crowd_dealt_into_blocks_equals_brute_force(spark):
+@pytest.mark.parametrize("few_blocks", [0, 100])
+def test_a_crowd_equals_brute_force_whether_divided_or_not(spark, monkeypatch, few_blocks):
+    monkeypatch.setattr(similar_sets, "_FEW_BLOCKS", few_blocks)
     template = prose(1, 150)
     rows = [(i, edited(template, i, 1 + i % 7)) for i in range(200)]
     rows += [(300 + i, edited(text, 1000 + i, 1)) for i, text in rows[:40]]
@@ -68,6 +70,14 @@ def test_a_crowd_around_one_original_is_never_compared_block_against_block(spark
     assert tally(found, *RESULT) == Counter(brute_force.near_duplicates(rows, 4))
 
 
+def test_a_crowd_of_small_groups_with_one_template_is_divided_first(spark, monkeypatch):
+    monkeypatch.delattr(similar_sets, "_meetings")
+    pages = [f"{prose(1, 100)} {prose(100 + page, 30)}" for page in range(100)]
+    rows = [(i, f"{pages[i % 100]} ending{i}") for i in range(300)]
+    found = find_near_duplicates(documents(spark, rows), FOUR_WORDS, block_bytes=10_000)
+    assert tally(found, *RESULT) == {(i, 128, i % 100): 1 for i in range(300)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (950, edited(prose(910, 40_000), 1, 100))])
     kept = drop_near_duplicates(docs)

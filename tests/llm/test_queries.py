@@ -45,7 +45,7 @@ def sha256(content: bytes | str) -> str:
 
 def token_rows(docs: list[tuple]) -> list[tuple]:
     library = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER)))
-    ids = [np.array([*library.encode(text or "").ids, 2], "<u4") for _, text in docs]
+    ids = [np.array([*library.encode(text or "").ids, 2], "<u4") for _, text, *_ in docs]
     starts = accumulate(map(len, ids), initial=0)
     return [
         (doc[0], start, len(own), zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids)

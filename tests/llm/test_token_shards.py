@@ -104,6 +104,7 @@ def test_shards_count_locate_and_fetch_tokens(spark, written):
 def test_a_damaged_shard_is_refused():
     tokens = WaveletMatrix.of(np.array([5, 6, 2], np.uint32))
     content = Shard(pa.array([1]), np.array([0, 3]), tokens).to_bytes()
+    # The damage is made up for the test.
     with pytest.raises(ValueError, match="damaged"):
         Shard.from_bytes(content[:-9] + b"\xff" + content[-8:])
 

@@ -117,6 +117,7 @@ def test_the_loser_tree_is_a_stable_merge(n_runs):
 def test_a_cut_archive_is_an_error(spark, tmp_path):
     records = archive(spark, tmp_path, [(1, "http://a.example/", prose(1, 100), CRAWL)])
     (file,) = tmp_path.glob("*.warc.gz")
+    # The damage is made up for the test.
     file.write_bytes(file.read_bytes()[:-10])
     with pytest.raises(Exception, match="ends in the middle of a record"):
         records.collect()

@@ -1,4 +1,5 @@
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -12,6 +13,11 @@ from shelfspark.sources.tables import Tables
 from tests.support.odd_tables import write_odd_tables
 from tests.support.rows import write_tables
 
+# Hadoop starts a process for every local file that it creates, which is far quicker with vfork.
+JVM_OPTIONS = "-XX:+UseParallelGC -Duser.timezone=UTC" + (
+    " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Duser.timezone=UTC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, in which no result may differ.
             "spark.sql.session.timeZone": "America/Edmonton",

@@ -1,9 +1,9 @@
 """Routing text so that all occurrences of a string of a given length meet, and little else travels.
 
-Every *window* of that length has an *anchor*: its minimizer, a substring of about half the length
-that is chosen by the window's content alone. Equal windows have equal anchors, so a window whose
-anchor occurs in no other piece of text has no copy there, and stays behind. The other windows are
-routed to one of the pieces that have their anchor, and travel together while their route is the same.
+Every *window* of that length has an *anchor*: its minimizer, a shorter substring that is chosen by
+the window's content alone. Equal windows have equal anchors, so a window whose anchor occurs in no
+other piece of text has no copy there, and stays behind. The other windows are routed to one of the
+pieces that have their anchor, and travel together while their route is the same.
 """
 
 import math
@@ -38,8 +38,15 @@ class _Runs(NamedTuple):
     anchor: np.ndarray
 
 
-def routed_fragments(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """Cut the binary ``text`` of keyed rows into fragments, each with its ``start`` and ``route``.
+class Anchoring(NamedTuple):
+    """The ``length`` of a window in bytes, and that of its anchor in ``blocks`` of eight bytes."""
+
+    length: int
+    blocks: int
+
+
+def routed_fragments(texts: DataFrame, anchoring: Anchoring, shard_bytes: int) -> DataFrame:
+    """Cut keyed rows, with a binary ``text`` and its ``start``, into fragments with a ``route``.
 
     A window that two rows share lies, in both, in fragments with one route. Hashes that collide
     make more fragments and never fewer. A task holds about ``shard_bytes`` of text at a time.
@@ -48,13 +55,13 @@ def routed_fragments(texts: DataFrame, length: int, shard_bytes: int) -> DataFra
     n_tasks = batches.n_shuffle_tasks(texts)
     place = F.xxhash64(*ROW_KEY, "start")
     dealt = {"shard": F.pmod(place, F.lit(n_shards)), "route": F.shiftright(place, 32)}
-    pieces = texts.select(*ROW_KEY, F.inline(bind("text", partial(_pieces, length))))
+    pieces = texts.select(*ROW_KEY, F.inline(bind("text", partial(_pieces, anchoring.length))))
     pieces = pieces.withColumns({name: value.cast("int") for name, value in dealt.items()})
     pieces = pieces.repartition(n_tasks, "shard")
 
-    sightings = batches.map_groups(pieces, "shard", partial(_sight, length, n_shards), _SIGHTINGS)
+    sight, cut = (partial(step, anchoring, n_shards) for step in (_sight, _cut))
+    sightings = batches.map_groups(pieces, "shard", sight, _SIGHTINGS)
     shared = batches.map_groups(sightings, "bucket", _shared, _SHARED).repartition(n_tasks, "shard")
-    cut = partial(_cut, length, n_shards)
     return batches.map_group_pairs(pieces, shared, "shard", cut, _FRAGMENTS)
 
 
@@ -64,14 +71,14 @@ def _pieces(length: int, text: Column) -> Column:
     def piece(number: Column) -> Column:
         start = number.cast("int") * _PIECE_WINDOWS
         content = F.substring(text, start + 1, F.lit(_PIECE_WINDOWS + length - 1))
-        return F.struct(start.cast("long").alias("start"), content.alias("text"))
+        return F.struct((F.col("start") + start).alias("start"), content.alias("text"))
 
     return F.transform(indexes(F.ceil((F.length(text) - (length - 1)) / _PIECE_WINDOWS)), piece)
 
 
-def _sight(length: int, n_buckets: int, pieces: pa.Table) -> batches.Columns:
+def _sight(anchoring: Anchoring, n_buckets: int, pieces: pa.Table) -> batches.Columns:
     """Each anchor of a shard once, with its lowest route there and whether two pieces have it."""
-    runs = _runs(*batches.packed(pieces["text"]), length, n_buckets)
+    runs = _runs(*batches.packed(pieces["text"]), anchoring, n_buckets)
     order = np.argsort(runs.anchor)
     piece = runs.piece[order]
     firsts = np.flatnonzero(batches.changes(runs.anchor[order]))
@@ -85,7 +92,7 @@ def _sight(length: int, n_buckets: int, pieces: pa.Table) -> batches.Columns:
 
 
 def _shared(sightings: pa.Table) -> batches.Columns:
-    """Tell each shard which of its anchors in this bucket occur in several pieces, and their route."""
+    """Tell each shard which of its anchors in this bucket several pieces have, and their route."""
     anchors, routes, repeated = (_flat(sightings[c]) for c in ("anchors", "routes", "repeated"))
     n_anchors = sightings["anchors"].combine_chunks().value_lengths().to_numpy()
     order = np.argsort(anchors)
@@ -97,20 +104,24 @@ def _shared(sightings: pa.Table) -> batches.Columns:
     low_bits = anchors[order[is_shared]].view(np.uint32).astype(np.int64)
     anchors = low_bits | sightings["bucket"][0].as_py() << 32
     by_shard = np.argsort(shards)
-    shards, listed = _listed_by(shards[by_shard], anchors=anchors[by_shard], routes=routes[by_shard])
+    shards, listed = _listed_by(
+        shards[by_shard], anchors=anchors[by_shard], routes=routes[by_shard]
+    )
     return {"shard": shards, **listed}
 
 
-def _cut(length: int, n_buckets: int, pieces: pa.Table, shared: pa.Table) -> batches.Columns:
+def _cut(
+    anchoring: Anchoring, n_buckets: int, pieces: pa.Table, shared: pa.Table
+) -> batches.Columns:
     """The maximal stretches of windows that have shared anchors and one route."""
     data, bounds = batches.packed(pieces["text"])
-    runs = _runs(data, bounds, length, n_buckets)
+    runs = _runs(data, bounds, anchoring, n_buckets)
     found = pc.index_in(runs.anchor, pa.array(_flat(shared["anchors"])))
     runs = _Runs(*(column[found.is_valid().to_numpy(zero_copy_only=False)] for column in runs))
     routes = _flat(shared["routes"])[found.drop_null().to_numpy()]
     opens = batches.changes(runs.piece, routes) | (runs.start != np.roll(runs.end, 1))
     piece, start = runs.piece[opens], runs.start[opens]
-    sizes = runs.end[np.roll(opens, -1)] - start + (length - 1)
+    sizes = runs.end[np.roll(opens, -1)] - start + (anchoring.length - 1)
     content = data[batches.ranges(bounds[piece] + start, sizes)]
     return {
         "route": routes[opens],
@@ -126,27 +137,27 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _listed_by(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, batches.Columns]:
-    """One row for each of the sorted keys, so that the shuffle moves lists and not single values."""
+    """A row for each of the sorted keys, so that a shuffle moves lists and not single values."""
     firsts = np.flatnonzero(batches.changes(keys))
     bounds = np.append(firsts, len(keys))
     return keys[firsts], {name: batches.lists(values, bounds) for name, values in columns.items()}
 
 
-def _runs(data: np.ndarray, bounds: np.ndarray, length: int, n_buckets: int) -> _Runs:
+def _runs(data: np.ndarray, bounds: np.ndarray, anchoring: Anchoring, n_buckets: int) -> _Runs:
     """An anchor is named by 32 bits of its hash, below the number of its bucket."""
 
     def in_chunks() -> Iterator[_Runs]:
         for pieces in batches.chunks(bounds, _CHUNK_BYTES):
             own = bounds[pieces.start : pieces.stop + 1]
-            runs = _minimizers(data[own[0] : own[-1]], own - own[0], length)
+            runs = _minimizers(data[own[0] : own[-1]], own - own[0], anchoring)
             anchor = (runs.anchor % np.uint64(n_buckets << 32)).astype(np.int64)
             yield runs._replace(piece=runs.piece + pieces.start, anchor=anchor)
 
     return _Runs(*map(np.concatenate, zip(*in_chunks())))
 
 
-def _minimizers(data: np.ndarray, bounds: np.ndarray, length: int) -> _Runs:
-    anchor_bytes = 8 * max(1, length // 16)
+def _minimizers(data: np.ndarray, bounds: np.ndarray, anchoring: Anchoring) -> _Runs:
+    length, anchor_bytes = anchoring.length, 8 * anchoring.blocks
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
     least = batches.least_in_windows(eight_bytes * batches.SCRAMBLER, length - anchor_bytes + 1)
 

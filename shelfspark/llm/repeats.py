@@ -5,8 +5,9 @@ are dealt into shards, each shard gets a Burrows-Wheeler transform, and the tran
 Rows of the merged order that share a long enough prefix form a repeated interval, and in each
 interval the document with the smallest id keeps the string.
 
-A route too large for one task is split. What is repeated within a split is repeated for certain,
-and the first occurrences of all splits are then compared with each other.
+A route too large for one task is split. What is repeated within a split is repeated for certain.
+The first occurrences of all splits are screened again, by anchors almost as long as the strings,
+and the few that are left are compared directly.
 """
 
 import math
@@ -19,11 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm import batches, bwt
-from shelfspark.llm.anchors import routed_fragments
-from shelfspark.llm.columns import SPANS, gaps, indexes, merged, or_no_spans, span, utf8
-from shelfspark.llm.columns import without_bytes
-from shelfspark.llm.rows import LAST_ID, ROW_KEY, Keep, attach, keyed, scratch_tables, seniority
-from shelfspark.llm.rows import whole_row
+from shelfspark.llm.anchors import Anchoring, routed_fragments
+from shelfspark.llm.columns import (
+    SPANS,
+    gaps,
+    indexes,
+    merged,
+    or_no_spans,
+    span,
+    utf8,
+    without_bytes,
+)
+from shelfspark.llm.rows import (
+    LAST_ID,
+    ROW_KEY,
+    Keep,
+    attach,
+    keyed,
+    scratch_tables,
+    seniority,
+    whole_row,
+)
 from shelfspark.operators.joins import lookup
 from shelfspark.sources.storage import checkpointed
 
@@ -50,20 +67,26 @@ def find_repeats(
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    texts = keyed(docs, utf8("text").alias("text"))
+    texts = keyed(docs, utf8("text").alias("text"), F.lit(0).cast("long").alias("start"))
+    half_windows = Anchoring(length, blocks=max(1, length // 16))
     with scratch_tables() as keep:
-        fragments = keep(routed_fragments(texts, length, routing_bytes))
+        fragments = keep(routed_fragments(texts, half_windows, routing_bytes))
         dealt = _dealt_into_merges(fragments, merge_bytes, keep)
         judged = keep(batches.map_groups(dealt, "merge", partial(_judge, length), _JUDGED))
-        within = judged.select(*ROW_KEY, "start", F.explode("repeats").alias("windows"))
-        repeats = within.unionByName(_repeats_across_splits(judged, length))
+        repeats = judged.select(*ROW_KEY, "start", F.explode("repeats").alias("windows"))
+        firsts = _first_in_their_split(judged, length)
+        if not firsts.isEmpty():
+            whole_windows = Anchoring(length, blocks=length // 8)
+            contested = keep(routed_fragments(firsts, whole_windows, routing_bytes // 4))
+            repeats = repeats.unionByName(_repeats_across_splits(contested, length))
         start, windows = F.col("start"), F.col("windows")
         found = span(start + windows["start"], start + windows["end"] + (length - 1))
-        return checkpointed(repeats.groupBy(*ROW_KEY).agg(merged(F.collect_set(found)).alias("spans")))
+        spans = merged(F.collect_set(found)).alias("spans")
+        return checkpointed(repeats.groupBy(*ROW_KEY).agg(spans))
 
 
 def cut_repeats(docs: DataFrame, **options) -> DataFrame:
-    """For each row: ``doc_id``, ``n_bytes``, the ``spans`` of ``find_repeats``, and what is ``kept``.
+    """For each row: ``doc_id``, ``n_bytes``, the repeated ``spans``, and the bytes ``kept``.
 
     Texts are judged as given, in UTF-8, so ``kept`` is binary and may hold part of a character.
     A null or empty text has no bytes. Repeats within a document stay, as do those among rows that
@@ -143,28 +166,36 @@ def _repeated_windows(
     members = (np.flatnonzero(shard == number) for number in range(shard.max() + 1))
     order, common = bwt.merge([bwt.transform(text[own], own) for own in members], length)
 
-    intervals = np.flatnonzero(common < length)
+    opens_interval = common < length
     holder = holders[string[order.positions]]
-    earliest = np.minimum.reduceat(holder, intervals)
+    earliest = np.minimum.reduceat(holder, np.flatnonzero(opens_interval))
     is_repeated = np.zeros(len(text), bool)
-    is_repeated[order.positions] = holder > np.repeat(earliest, np.diff(intervals, append=len(text)))
+    is_repeated[order.positions] = holder > earliest[np.cumsum(opens_interval) - 1]
     starts, ends = batches.true_runs(is_repeated)
     zero = bounds[string[starts]]
     return batches.span_lists(starts - zero, ends - zero, np.searchsorted(starts, bounds))
 
 
-def _repeats_across_splits(judged: DataFrame, length: int) -> DataFrame:
-    def offsets(gap: Column) -> Column:
-        return F.transform(indexes(gap["end"] - gap["start"]), lambda i: gap["start"] + i)
+def _first_in_their_split(judged: DataFrame, length: int) -> DataFrame:
+    """The stretches of split routes whose windows their own split found no earlier holder of."""
 
+    def stretch(windows: Column) -> Column:
+        size = (windows["end"] - windows["start"] + (length - 1)).cast("int")
+        text = F.substring("unsettled", windows["start"].cast("int") + 1, size)
+        return F.struct((F.col("start") + windows["start"]).alias("start"), text.alias("text"))
+
+    between = gaps("repeats", F.length("unsettled") - (length - 1))
+    stretches = F.transform(F.filter(between, lambda gap: gap["end"] > gap["start"]), stretch)
+    return judged.dropna(subset="unsettled").select(*ROW_KEY, F.inline(stretches))
+
+
+def _repeats_across_splits(fragments: DataFrame, length: int) -> DataFrame:
     def window(offset: Column) -> Column:
-        content = F.substring("unsettled", offset.cast("int") + 1, F.lit(length))
+        content = F.substring("text", offset + 1, F.lit(length))
         return F.struct(span(offset, offset + 1).alias("windows"), content.alias("content"))
 
-    unrepeated = F.flatten(F.transform(gaps("repeats", F.length("unsettled") - (length - 1)), offsets))
-    firsts = judged.dropna(subset="unsettled").select(
-        *ROW_KEY, "start", F.inline(F.transform(unrepeated, window))
-    )
+    every_window = F.transform(indexes(F.length("text") - (length - 1)), window)
+    firsts = fragments.select(*ROW_KEY, "start", F.inline(every_window))
     holders = firsts.groupBy("content").agg(
         F.min(seniority()).alias("earliest"), F.max(seniority()).alias("latest")
     )

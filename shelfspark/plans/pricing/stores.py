@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup, with_keys_in
@@ -17,7 +17,7 @@ from shelfspark.operators.listings import for_each_store, listings
 from shelfspark.operators.ordering import number_rows, slice_in_order
 from shelfspark.settings import HOME_STORE
 from shelfspark.sources.schemas import ITEM_KEY
-from shelfspark.sources.storage import staged
+from shelfspark.sources.storage import checkpointed, staged
 
 _PAIR = ["store_a", "store_b"]
 _RELATIVE_RESIDUAL = 1e-12
@@ -87,7 +87,7 @@ def price_levels(inventory: DataFrame, base_store_id: int = HOME_STORE.store_id)
     with staged(spark, store_ties(inventory)) as ties, staged(spark, _equations(ties)) as equations:
 
         def pull(effects: np.ndarray) -> np.ndarray:
-            given = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+            given = _constant(effects)
             terms = F.transform("ties", lambda tie: tie["weight"] * given[tie["other"]])
             total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
             return np.array([row[1] for row in sorted(equations.select("index", total).collect())])
@@ -96,9 +96,13 @@ def price_levels(inventory: DataFrame, base_store_id: int = HOME_STORE.store_id)
         ids, n_listings, excess = (np.array([row[i] for row in stores]) for i in range(3))
         is_base = ids == base_store_id
         is_tied = _reached(is_base, pull)
-        levels = np.exp(_solve(n_listings, pull, excess, is_tied & ~is_base)).tolist()
-    rows = [(*row[:2], level) for row, level in zip(stores, np.where(is_tied, levels, None))]
-    return spark.createDataFrame(rows, "store_id long, n_listings long, price_level double")
+        levels = np.exp(_solve(n_listings, pull, excess, is_tied & ~is_base))
+        level = _constant(np.where(is_tied, levels, None))[F.col("index")]
+        return checkpointed(equations.select("store_id", "n_listings", level.alias("price_level")))
+
+
+def _constant(numbers: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<double>")
 
 
 def store_ties(inventory: DataFrame) -> DataFrame:

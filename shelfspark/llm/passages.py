@@ -27,8 +27,9 @@ _IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 def shared_excerpts(texts: DataFrame, passage_words: int, keep: Keep) -> DataFrame:
     """The ``start`` and ``end`` of each excerpt that recurs, with a ``label`` for its words.
 
-    ``texts`` are keyed rows with a binary ``text``. An excerpt has half of ``passage_words``, and
-    every run of ``passage_words`` holds one, whatever its spacing and the case of its A-Z.
+    ``texts`` are keyed rows with a binary ``text``. Excerpts cover every run of at least
+    ``passage_words``, whatever its spacing and the case of its A-Z, except for a margin at either
+    end of at most a fifth of ``passage_words``.
     """
     with scratch_tables() as keep_briefly:
         excerpts = keep_briefly(batches.map_batches(texts, partial(_cut, passage_words), _EXCERPTS))
@@ -39,7 +40,7 @@ def shared_excerpts(texts: DataFrame, passage_words: int, keep: Keep) -> DataFra
 
 
 def _cut(passage_words: int, rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    length = (passage_words + 1) // 2
+    length = passage_words - passage_words // 5
     for chunk in batches.text_chunks(rows, CHUNK_BYTES):
         texts = chunk["text"].to_pylist()
         joined, zeros = b" ".join(texts).lower(), batches.bounds_of([len(t) + 1 for t in texts])

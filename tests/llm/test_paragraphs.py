@@ -52,7 +52,7 @@ def test_a_passage_pasted_into_any_paragraph_is_cut_from_all_but_its_first_docum
     assert all(left[i] == text for i, text in rows[:40] + ODD_ROWS[:8])
     for i, text in rows[40:]:
         assert left[i].startswith(prose(100 + i, i)) and left[i].endswith(prose(300 + i, 30))
-        assert len(left[i].split()) <= len(text.split()) - 25
+        assert len(left[i].split()) <= i + 30 + 2 * 10
 
 
 def test_a_colliding_pair_just_under_the_threshold_stays_and_other_columns_pass(spark):

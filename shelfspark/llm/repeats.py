@@ -6,12 +6,12 @@ Rows of the merged order that share a long enough prefix form a repeated interva
 interval the document with the smallest id keeps the string.
 
 A route too large for one task is split. What is repeated within a split is repeated for certain.
-The first occurrences of all splits are screened again, by anchors almost as long as the strings,
-and the few that are left are compared directly.
+The first occurrences of all splits are then routed and merged once more, by anchors almost as long
+as the strings. If even such a route is too large, what is left of it is compared window by window.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,17 +68,24 @@ def find_repeats(
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     texts = keyed(docs, utf8("text").alias("text"), F.lit(0).cast("long").alias("start"))
-    half_windows = Anchoring(length, blocks=max(1, length // 16))
+    routings = [
+        (Anchoring(length, blocks=max(1, length // 16)), routing_bytes),
+        # Long anchors change at almost every byte, so a task takes less text.
+        (Anchoring(length, blocks=length // 8), routing_bytes // 4),
+    ]
     with scratch_tables() as keep:
-        fragments = keep(routed_fragments(texts, half_windows, routing_bytes))
-        dealt = _dealt_into_merges(fragments, merge_bytes, keep)
-        judged = keep(batches.map_groups(dealt, "merge", partial(_judge, length), _JUDGED))
-        repeats = judged.select(*ROW_KEY, "start", F.explode("repeats").alias("windows"))
-        firsts = _first_in_their_split(judged, length)
-        if not firsts.isEmpty():
-            whole_windows = Anchoring(length, blocks=length // 8)
-            contested = keep(routed_fragments(firsts, whole_windows, routing_bytes // 4))
-            repeats = repeats.unionByName(_repeats_across_splits(contested, length))
+        parts = []
+        for anchoring, shard_bytes in routings:
+            fragments = keep(routed_fragments(texts, anchoring, shard_bytes))
+            dealt = _dealt_into_merges(fragments, merge_bytes, keep)
+            judged = keep(batches.map_groups(dealt, "merge", partial(_judge, length), _JUDGED))
+            parts.append(judged.select(*ROW_KEY, "start", F.explode("repeats").alias("windows")))
+            texts = keep(_first_in_their_split(judged, length))
+            if texts.isEmpty():
+                break
+        else:
+            parts.append(_repeats_across_splits(texts, length))
+        repeats = reduce(DataFrame.unionByName, parts)
         start, windows = F.col("start"), F.col("windows")
         found = span(start + windows["start"], start + windows["end"] + (length - 1))
         spans = merged(F.collect_set(found)).alias("spans")

@@ -52,10 +52,10 @@ def test_removed_bytes_equal_brute_force_however_the_work_is_divided(spark, size
     assert tally(found, *RESULT) == Counter(brute_force.repeated_bytes(rows))
 
 
-def test_other_lengths_equal_brute_force(spark):
+def test_another_length_equals_brute_force_even_if_every_route_is_too_large(spark):
     rng = random.Random(2)
-    rows = [(i, "".join(rng.choices("abc", k=i))) for i in range(120)]
-    found = cut_repeats(documents(spark, rows), length=9)
+    rows = [(i, "".join(rng.choices("abc", k=i))) for i in range(70)]
+    found = cut_repeats(documents(spark, rows), length=9, merge_bytes=16)
     assert tally(found, *RESULT) == Counter(brute_force.repeated_bytes(rows, 9))
 
 

@@ -25,7 +25,7 @@ from shelfspark.llm.passages import shared_excerpts
 from shelfspark.llm.rows import ROW_KEY, attach, keyed, scratch_tables, seniority, sift, whole_row
 from shelfspark.llm.similar_sets import BLOCK_BYTES, similar_classes
 from shelfspark.operators.joins import lookup
-from shelfspark.sources.storage import checkpointed
+from shelfspark.sources.storage import checkpointed, in_few_files
 
 MIN_WORDS = 20
 PASSAGE_WORDS = 50
@@ -93,20 +93,25 @@ def find_repeated_paragraphs(
         sketch = partial(_sketch, similarity, max(min_words, 1), bands)
         sketched = batches.map_batches(texts, sketch, _SKETCHES)
         sketches = keep(sketched.withColumn("node", F.monotonically_increasing_id()))
+        n_paragraphs = sketches.count()
+
+        def keep_narrow(rows: DataFrame) -> DataFrame:
+            return keep(in_few_files(rows, n_paragraphs))
 
         def propose(distinct: DataFrame) -> DataFrame:
             entries = distinct.select(F.explode("keys").alias("key"), "node")
             return link_neighbours(entries, _collisions, 1, keep)
 
         def with_text(nodes: DataFrame) -> DataFrame:
-            wanted = keep(nodes.join(sketches.select("node", *_LINE_KEY), "node"))
+            wanted = keep_narrow(nodes.join(sketches.select("node", *_LINE_KEY), "node"))
             lines = F.posexplode(F.split(F.col("text").cast("string"), "\n").cast("array<binary>"))
             listed = sift(texts, wanted)[0].select(*ROW_KEY, lines.alias("number", "text"))
             return lookup(listed, wanted, _LINE_KEY, "inner", match_nulls=True)
 
         classes = similar_classes(sketches, propose, with_text, similarity, block_bytes, keep)
         places = sketches.select(*ROW_KEY, "start", "end", "digest")
-        found.append(_removals(keep(lookup(places, classes, ["digest"], "inner")), "paragraph"))
+        members = keep_narrow(lookup(places, classes, ["digest"], "inner"))
+        found.append(_removals(members, "paragraph"))
         by_row = reduce(DataFrame.unionByName, found).groupBy(*ROW_KEY)
         return checkpointed(by_row.agg(F.sort_array(F.collect_set("removal")).alias("removals")))
 

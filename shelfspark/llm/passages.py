@@ -19,6 +19,7 @@ from shelfspark.llm import batches
 from shelfspark.llm.minhash import CHUNK_BYTES
 from shelfspark.llm.rows import ROW_KEY, Keep, scratch_tables, sift
 from shelfspark.operators.joins import lookup
+from shelfspark.sources.storage import in_few_files
 
 _EXCERPTS = "doc_id long, version long, start long, end long, hash long, second_hash long"
 _IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -33,10 +34,12 @@ def shared_excerpts(texts: DataFrame, passage_words: int, keep: Keep) -> DataFra
     """
     with scratch_tables() as keep_briefly:
         excerpts = keep_briefly(batches.map_batches(texts, partial(_cut, passage_words), _EXCERPTS))
-        recurring = keep_briefly(excerpts.groupBy("hash").count().where(F.col("count") > 1))
+        n_excerpts = excerpts.count()
+        counted = excerpts.groupBy("hash").count().where(F.col("count") > 1)
+        recurring = keep_briefly(in_few_files(counted.select("hash"), n_excerpts))
         shared = lookup(sift(excerpts, recurring, "hash")[0], recurring, ["hash"], "left_semi")
         label = F.struct("hash", "second_hash").alias("label")
-        return keep(shared.select(*ROW_KEY, "start", "end", label))
+        return keep(in_few_files(shared.select(*ROW_KEY, "start", "end", label), n_excerpts))
 
 
 def _cut(passage_words: int, rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:

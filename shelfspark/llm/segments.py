@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfspark.llm import batches
 
@@ -35,14 +36,20 @@ class SegmentMemo:
 
     def look_up(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The result for each segment of the bytes."""
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, batches.unpacked(data, bounds)]).dictionary_encode()
-        # Values are numbered as they first appear, so the known ones keep their places.
-        self._known, places = coded.dictionary, coded.indices[n_known:]
-        if len(self._known) > n_known:
-            self._results = pa.concat_arrays([self._results, self._compute(self._known[n_known:])])
+        coded = batches.unpacked(data, bounds).dictionary_encode()
+        # The known segments are sought among those at hand, which takes the smaller hash table.
+        at_hand = pc.index_in(self._known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[at_hand.drop_null().to_numpy()] = pc.indices_nonzero(at_hand.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._known) + np.arange(len(new))
+            unseen = coded.dictionary.take(new)
+            self._known, self._results = (
+                pa.concat_arrays([self._known, unseen]),
+                pa.concat_arrays([self._results, self._compute(unseen)]),
+            )
         results = self._results.take(places)
         if self._known.nbytes + self._results.nbytes > _MEMORY_BYTES:
-            in_use = places.unique()
-            self._known, self._results = self._known.take(in_use), self._results.take(in_use)
-        return results
+            self._known, self._results = coded.dictionary, results
+        pa.default_memory_pool().release_unused()
+        return results.take(coded.indices)

@@ -98,7 +98,8 @@ def scan_groups(sliced: DataFrame, group: Sequence[str], **scans: Scan) -> DataF
     inputs = {name: f"_{name}_input" for name in scans}
     rows = sliced.withColumns({inputs[name]: scan.value for name, scan in scans.items()})
 
-    summaries = rows.groupBy(*group, _SLICE).agg(
+    at_edges = _in_edge_groups(rows, group) if group else rows
+    summaries = at_edges.groupBy(*group, _SLICE).agg(
         *(scan.summarize(inputs[name]).alias(name) for name, scan in scans.items())
     )
     among_slices = Window.partitionBy(*group)
@@ -118,6 +119,14 @@ def scan_groups(sliced: DataFrame, group: Sequence[str], **scans: Scan) -> DataF
     return joined.withColumns(results).drop(*inputs.values())
 
 
+def _in_edge_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group, and of any that shares a hash with those."""
+    name = F.xxhash64(*group)
+    edges = F.array(F.min_by(name, _ROW), F.max_by(name, _ROW)).alias("_edges")
+    one_per_slice = F.broadcast(rows.groupBy(_SLICE).agg(edges))
+    return rows.join(one_per_slice, _SLICE).where(F.array_contains("_edges", name))
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -24,7 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "shelfspark-tests",
         {
-            "spark.master": "local[*]",
+            # A task that fails is tried again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",

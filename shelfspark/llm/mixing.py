@@ -72,8 +72,9 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Those are ``source``, ``source_size`` and ``target``. Null is a source like any other. A null
     or empty text has no words and is never taken. The draw depends on the seed, ``doc_id`` and size
-    alone, so reruns agree, and rows of a source that are equal in both are taken together. Other
-    columns are ignored, and no rows give no rows.
+    alone, so reruns agree. Rows of a source that are equal in both share a rank, and if the sample
+    ends there it takes as many of them as it needs. Other columns are ignored, and no rows give no
+    rows.
     """
     sized = checkpointed(_sized(docs))
     allocated = _with_copies(sized, _plan(sized, recipe), recipe)
@@ -94,7 +95,10 @@ def _sized(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its ``target``, ``whole`` copies, sampling ``rate`` and ``last`` rank taken."""
+    """Per source: its ``target``, ``whole`` copies, sampling ``rate`` and ``last`` rank taken.
+
+    ``n_tied_taken`` is null unless only some of the rows with that last rank are taken.
+    """
     size = F.col("size")
     with scratch_tables() as keep:
         sources = sized.groupBy("source").agg(
@@ -109,13 +113,21 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         ranked = candidates.where(F.col("rest") > 0).groupBy(
             "source", "rest", _rank(recipe).alias("rank")
         )
-        in_order = slice_in_order(ranked.agg(F.sum(size).alias("size")), "source", "rank")
-        drawn = scan_groups(in_order, ["source"], before=sum_before("size"))
-        nearer = drawn.where(F.col("before") + size / 2 <= F.col("rest"))
-        cuts = nearer.groupBy("source").agg(F.max("rank").alias("last"))
+        cuts = _cuts(ranked.agg(F.count("*").alias("n_rows")))
         return checkpointed(lookup(targets, cuts, ["source"], match_nulls=True))
 
 
+def _cuts(ranks: DataFrame) -> DataFrame:
+    """Where the words of each source's order come nearest to its ``rest``."""
+    size, n_rows = F.col("rank.size"), F.col("n_rows")
+    in_order = slice_in_order(ranks, "source", "rank")
+    drawn = scan_groups(in_order, ["source"], before=sum_before(n_rows * size))
+    n_fitting = F.floor((F.col("rest") - F.col("before")) / size + 0.5)
+    n_tied_taken = F.min(F.when(n_fitting < n_rows, n_fitting)).alias("n_tied_taken")
+    by_source = drawn.where(n_fitting > 0).groupBy("source")
+    return by_source.agg(F.max("rank").alias("last"), n_tied_taken)
+
+
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its ceiling."""
     weight, ceiling = F.col("weight"), F.col("source_size") * float(recipe.max_epochs)
@@ -149,8 +161,30 @@ def _rank(recipe: Recipe) -> Column:
 
 def _with_copies(sized: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
     row_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
-    if (plan.agg(F.sum(row_bytes + _PLAN_ROW_BYTES)).first()[0] or 0) <= _BROADCAST_BYTES:
+    plan_bytes, n_ties = plan.agg(
+        F.sum(row_bytes + _PLAN_ROW_BYTES), F.count("n_tied_taken")
+    ).first()
+    if (plan_bytes or 0) <= _BROADCAST_BYTES:
         plan = F.broadcast(plan)
+    rows = lookup(sized, plan, ["source"], match_nulls=True)
     is_drawn = F.coalesce(_rank(recipe) <= F.col("last"), F.lit(False))
-    copies = F.when(F.col("size") > 0, F.col("whole") + is_drawn.cast("long")).otherwise(0)
-    return lookup(sized, plan, ["source"], match_nulls=True).withColumn("copies", copies)
+    if not n_ties:
+        return rows.withColumn("copies", _copies(is_drawn))
+    is_tied = F.col("n_tied_taken").isNotNull() & _rank(recipe).eqNullSafe(F.col("last"))
+    untied = rows.where(~is_tied).withColumn("copies", _copies(is_drawn))
+    return untied.unionByName(_with_ties_broken(rows.where(is_tied), sized.columns))
+
+
+def _with_ties_broken(tied: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Draw the first ``n_tied_taken`` rows of each source, in an order fixed by their content."""
+    shuffled = F.xxhash64(F.to_json(F.struct(*content)))
+    # The serial number lets rows that are equal in every column spread over several slices.
+    turns = tied.withColumns({"turn": shuffled, "serial": F.monotonically_increasing_id()})
+    in_order = slice_in_order(checkpointed(turns), "source", "turn", "serial")
+    counted = scan_groups(in_order, ["source"], n_ahead=sum_before(F.lit(1)))
+    copies = _copies(F.col("n_ahead") < F.col("n_tied_taken"))
+    return counted.select(*tied.columns, copies.alias("copies"))
+
+
+def _copies(is_drawn: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("whole") + is_drawn.cast("long")).otherwise(0)

@@ -58,6 +58,20 @@ def test_odd_rows_come_near_their_targets_and_the_mix_repeats_them(spark, monkey
     assert tally(mixed, "doc_id", *CLASHING_COLUMNS) == Counter(taken_rows)
 
 
+def test_rows_that_tie_at_the_end_of_the_sample_are_taken_in_part(spark, many_partitions):
+    repeated = [(1, "w " * 10, "repeated")] * 100
+    nameless = [(None, f"w{i} " * 10, None) for i in range(100)]
+    docs = documents(spark, repeated + nameless + even_sources({"distinct": 1000}))
+    recipe = Recipe(named_weights({}, others=1), volume=1.37)
+    sources = ("repeated", None, "distinct")
+    assert tally(allocate(docs, recipe), "source", "copies") == {
+        (source, copies): n_rows for source in sources for copies, n_rows in [(1, 63), (2, 37)]
+    }
+    mixed = tally(mix(docs, recipe), "source", "text")
+    assert Counter(source for source, _ in mixed.elements()) == dict.fromkeys(sources, 137)
+    assert tally(mix(docs.repartition(5), recipe), "source", "text") == mixed
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_others_are_full(spark):
     docs = documents(spark, even_sources({"wanted": 50, "other": 500}))
     assert tally(mix(docs, Recipe(named_weights({"wanted": 1}))), "source") == {("wanted",): 10}

@@ -37,6 +37,7 @@ from shelfspark.llm.rows import (
     Keep,
     attach,
     keyed,
+    one_of_each,
     scratch_tables,
     seniority,
     whole_row,
@@ -74,7 +75,8 @@ def find_repeats(
         (Anchoring(length, blocks=length // 8), routing_bytes // 4),
     ]
     with scratch_tables() as keep:
-        parts = []
+        # Repeated rows would all be dealt to one shard, however many they are.
+        texts, parts = one_of_each(texts, keep), []
         for anchoring, shard_bytes in routings:
             fragments = keep(routed_fragments(texts, anchoring, shard_bytes))
             dealt = _dealt_into_merges(fragments, merge_bytes, keep)

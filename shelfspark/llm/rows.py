@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import lookup
 from shelfspark.sources.storage import staged
 
@@ -60,6 +61,15 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataF
     return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
 
 
+def one_of_each(rows: DataFrame, keep: Keep) -> DataFrame:
+    """One row for each ``ROW_KEY``. Most rows that aren't repeated are not shuffled."""
+    repeated = keep(rows.groupBy(*ROW_KEY).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return rows
+    touched, others = sift(rows, repeated)
+    return first_per_group(touched, ROW_KEY, ROW_KEY).unionByName(others)
+
+
 def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join findings that are unique by ``ROW_KEY``. Most rows without any are not shuffled."""
     touched, others = sift(rows, findings)

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfspark.llm import bwt
+from shelfspark.llm import batches, bwt
 from shelfspark.llm.repeats import cut_repeats, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, tally
@@ -59,6 +59,24 @@ def test_another_length_equals_brute_force_even_if_every_route_is_too_large(spar
     assert tally(found, *RESULT) == Counter(brute_force.repeated_bytes(rows, 9))
 
 
+def test_a_row_that_is_repeated_very_often_fills_no_task(spark, monkeypatch):
+    map_groups = batches.map_groups
+
+    def map_small_groups(df, key, function, schema):
+        def checked(group):
+            if group.nbytes > 50_000:
+                raise MemoryError(f"A {key} has {group.nbytes} bytes")
+            return function(group)
+
+        return map_groups(df, key, checked, schema)
+
+    monkeypatch.setattr(batches, "map_groups", map_small_groups)
+    text = prose(1, 200)
+    rows = [(1, text[:300]), *[(2, text)] * 300, *[(None, f"{text} {prose(2, 20)}")] * 300]
+    found = cut_repeats(documents(spark, rows), routing_bytes=10_000, merge_bytes=10_000)
+    assert tally(found, *RESULT) == Counter(brute_force.repeated_bytes(rows))
+
+
 def test_fifty_shared_bytes_go_from_the_later_document_and_forty_nine_stay(spark):
     shared = "".join(f"{i:02}" for i in range(25))
     before = [

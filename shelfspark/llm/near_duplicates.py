@@ -5,6 +5,9 @@ labels, in which similar documents have long common prefixes. A document's *regi
 prefix that only a few share, so the depth adapts: shallow where documents are sparse, and deep
 where many have a template in common. Its candidates are its region and its two neighbours in the
 order. ``similar_sets`` then confirms candidates on their full sets.
+
+Going deeper parts ever more alike pairs, and at the last label there may still be too many. So if a
+long prefix is crowded, all who share it become one cluster, which ``similar_sets`` settles exactly.
 """
 
 import math
@@ -31,6 +34,8 @@ REGION_SIZE = 16
 
 # A key is a byte for the tree and one for each of its labels.
 _DEPTH = 7
+# Alike rows with so many labels in common meet in any crowd. Chance alone crowds shorter prefixes.
+_SURE_DEPTH = 4
 _SKETCH_SIGMAS = 5
 _SKETCHES = """doc_id long, version long, n_shingles long, digest binary, keys array<long>,
     sketch binary"""
@@ -47,8 +52,8 @@ def find_near_duplicates(
 
     A component is all that a chain of alike pairs connects, and is named by its smallest
     ``doc_id``. No link is false. With the defaults, a pair just at the threshold is missed less
-    than once in ten thousand times, and closer pairs far more rarely. A lower threshold needs more
-    trees.
+    than once in ten thousand times, whatever the other rows hold, and closer pairs far more rarely.
+    A lower threshold needs more trees.
 
     A null, empty or blank text is linked with nothing. Repeated rows are copies of each other, and
     are all first if one is. Rows that only share an id are judged each by its own text, and rows
@@ -129,7 +134,11 @@ def _allowed_differences(similarity: Similarity, n_hashes: int) -> float:
 
 
 def _pair(region_size: int, allowed: float, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates among sorted rows, less those whose sketches show them to be far apart."""
+    """The candidates among sorted rows, less those whose sketches show them to be far apart.
+
+    The rows of a crowded prefix of ``_SURE_DEPTH`` labels are chained whatever their sketches say,
+    because two that are alike may have any number of unlike rows between them.
+    """
     keys = rows["key"].to_numpy()
     sketches = batches.packed(rows["sketch"])[0].reshape(len(keys), 2, -1)
 
@@ -145,7 +154,8 @@ def _pair(region_size: int, allowed: float, rows: pa.RecordBatch) -> tuple[np.nd
         covered = depth[shift : shift + len(crowded)]
         np.maximum(covered, crowded + 1, out=covered)
 
-    pairs = []
+    chained = np.flatnonzero((common[0] >= _SURE_DEPTH) & (depth[:-1] > _SURE_DEPTH))
+    pairs = [(chained, chained + 1)]
     for distance, shared in enumerate(common, 1):
         first = np.flatnonzero(shared >= (1 if distance == 1 else depth[: len(shared)]))
         unequal = sketches[first] ^ sketches[first + distance]

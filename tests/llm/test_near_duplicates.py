@@ -1,13 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import similar_sets
 from shelfspark.llm.minhash import ShingleSets, Similarity
-from shelfspark.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from shelfspark.llm.neighbours import link_neighbours
+from shelfspark.llm.near_duplicates import _pair, drop_near_duplicates, find_near_duplicates
+from shelfspark.llm.neighbours import first_of_component, link_neighbours
 from shelfspark.llm.rows import scratch_tables
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, documents, edited, prose, tally
@@ -78,6 +79,24 @@ def test_a_crowd_of_small_groups_with_one_template_is_divided_first(spark, monke
     assert tally(found, *RESULT) == {(i, 128, i % 100): 1 for i in range(300)}
 
 
+def test_a_pair_far_apart_among_unlike_holders_of_one_passage_is_found(spark):
+    # The first and the last share 96 of their 120 shingles, which is just alike.
+    passage, last = prose(7, 99), 1000
+    rows = [(i, f"{passage} {prose(100 + i, 60 if i % last else 12)}") for i in range(last + 1)]
+    found = find_near_duplicates(documents(spark, rows).orderBy("doc_id"), FOUR_WORDS)
+    assert tally(found.where("n_members > 1"), *RESULT) == {(0, 108, 0): 1, (last, 108, 0): 1}
+
+
+@pytest.mark.parametrize("n_labels", [4, 5, 6, 7])
+@pytest.mark.parametrize("n_rows", [16, 17, 100])
+def test_alike_rows_with_a_long_prefix_in_common_meet_whatever_lies_between(n_labels, n_rows):
+    rng = np.random.default_rng(1)
+    keys = np.arange(n_rows) * 256 ** (7 - n_labels) // 256
+    sketches = [rng.bytes(36) for _ in range(n_rows - 1)]
+    rows = pa.record_batch({"key": keys, "sketch": [*sketches, sketches[0]]})
+    assert first_of_component(n_rows, *_pair(16, 42, rows))[-1] == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (950, edited(prose(910, 40_000), 1, 100))])
     kept = drop_near_duplicates(docs)

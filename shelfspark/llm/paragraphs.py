@@ -8,9 +8,10 @@ the copies that were pasted inside other paragraphs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,12 @@ PASSAGE_WORDS = 50
 RECALL = 0.99
 MAX_HASHES = 96
 
-_LINE_KEY = (*ROW_KEY, "number")
-_SKETCHES = """doc_id long, version long, number int, start long, end long, digest binary,
-    keys array<long>"""
+_SKETCHES = "doc_id long, version long, start long, end long, digest binary, keys array<long>"
 _REMOVALS = "array<struct<start: bigint, end: bigint, kind: string, first_doc_id: bigint>>"
 
+# Whole lines of a text: their start and end in bytes, and their words.
+_Piece = tuple[int, int, list[bytes]]
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -79,9 +81,13 @@ def find_repeated_paragraphs(
     """For each distinct row that has any, its ``removals`` in order. They may overlap.
 
     A removal has a ``start`` and ``end`` in bytes, the ``first_doc_id`` that keeps its like, and
-    the ``kind`` "paragraph" or "excerpt". A paragraph is a line of at least ``min_words`` with its
-    line feed; shorter lines recur by chance. Excerpts are removed from every repeated run of
+    the ``kind`` "paragraph" or "excerpt". Excerpts are removed from every repeated run of
     ``passage_words``, unless that is None. What a document repeats only of itself stays.
+
+    A paragraph has at least ``min_words`` and includes its last line feed. It is one line, or else
+    a run of shorter lines up to a blank one, as in wrapped text. Runs that are still too short are
+    joined across blank lines, as in a spaced list. Fewer words that stand alone between
+    paragraphs, such as a heading or a greeting, are no paragraph even if they recur.
     """
     bands = Bands.tuned(similarity.percent / 100, recall, max_hashes)
     texts = keyed(docs, utf8("text").alias("text"))
@@ -103,10 +109,10 @@ def find_repeated_paragraphs(
             return link_neighbours(entries, _collisions, 1, keep)
 
         def with_text(nodes: DataFrame) -> DataFrame:
-            wanted = keep_narrow(nodes.join(sketches.select("node", *_LINE_KEY), "node"))
-            lines = F.posexplode(F.split(F.col("text").cast("string"), "\n").cast("array<binary>"))
-            listed = sift(texts, wanted)[0].select(*ROW_KEY, lines.alias("number", "text"))
-            return lookup(listed, wanted, _LINE_KEY, "inner", match_nulls=True)
+            spans = F.collect_list(F.struct("node", "cluster", "start", "end")).alias("spans")
+            wanted = keep_narrow(nodes.join(sketches, "node").groupBy(*ROW_KEY).agg(spans))
+            holders = lookup(sift(texts, wanted)[0], wanted, ROW_KEY, "inner", match_nulls=True)
+            return holders.select(F.inline(F.transform("spans", _with_own_text)))
 
         classes = similar_classes(sketches, propose, with_text, similarity, block_bytes, keep)
         places = sketches.select(*ROW_KEY, "start", "end", "digest")
@@ -135,6 +141,11 @@ def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _with_own_text(span: Column) -> Column:
+    start, end = span["start"].cast("int"), span["end"].cast("int")
+    return span.withField("text", F.col("text").substr(start + 1, end - start))
+
+
 def _shortened(text: str) -> Column:
     rest = bind(merged("removals"), lambda runs: without_bytes(utf8(text), runs)).cast("string")
     return F.when(F.col("removals").isNull(), F.col(text)).otherwise(rest)
@@ -145,13 +156,12 @@ def _sketch(
 ) -> Iterator[batches.Columns]:
     for chunk in batches.text_chunks(rows, CHUNK_BYTES):
         if paragraphs := list(_paragraphs(chunk["text"].to_pylist(), min_words)):
-            owners, numbers, starts, ends, words = map(list, zip(*paragraphs))
+            owners, starts, ends, words = map(list, zip(*paragraphs))
             sets = ShingleSets.of_words(words, similarity.width)
             key_bounds = bands.count * np.arange(len(paragraphs) + 1)
             yield {
                 "doc_id": chunk["doc_id"].take(owners),
                 "version": chunk["version"].take(owners),
-                "number": numbers,
                 "start": starts,
                 "end": ends,
                 "digest": sets.digests(),
@@ -161,11 +171,27 @@ def _sketch(
 
 def _paragraphs(texts: list[bytes], min_words: int) -> Iterator[tuple]:
     for row, text in enumerate(texts):
-        end = 0
-        for number, line in enumerate(text.lower().split(b"\n")):
-            start, end = end, min(end + len(line) + 1, len(text))
-            if len(words := line.split()) >= min_words:
-                yield row, number, start, end, words
+        # The first joining stops at blank lines and drops them, so the second goes across them.
+        for start, end, words in _joined(_joined(_lines(text), min_words), min_words):
+            if len(words) >= min_words:
+                yield row, start, end, words
+
+
+def _lines(text: bytes) -> Iterator[_Piece]:
+    end = 0
+    for line in text.lower().split(b"\n"):
+        start, end = end, min(end + len(line) + 1, len(text))
+        yield start, end, line.split()
+
+
+def _joined(pieces: Iterable[_Piece], min_words: int) -> Iterator[_Piece]:
+    """The pieces that have words, with each run of those under ``min_words`` as one."""
+    for is_short, run in groupby(pieces, lambda piece: 0 < len(piece[2]) < min_words):
+        if is_short:
+            starts, ends, parts = zip(*run)
+            yield starts[0], ends[-1], [word for words in parts for word in words]
+        else:
+            yield from (piece for piece in run if piece[2])
 
 
 def _collisions(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

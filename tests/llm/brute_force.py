@@ -129,17 +129,24 @@ def near_duplicates(rows: Sequence[tuple], width: int) -> list[tuple]:
     ]
 
 
-def without_repeated_paragraphs(rows: Sequence[tuple], min_words: int) -> list[tuple]:
-    """For each row: its id, and its text without the lines whose like an earlier document has."""
+def pieces(text: str | None, min_words: int) -> list[str]:
+    """The text cut into paragraphs, which have ``min_words`` or more, and what lies between."""
+    found = re.findall(r"[^\n]*\n|[^\n]+", text or "")
+    for run in ("s+", "s( *s)*"):
+        sizes = [len(words(piece)) for piece in found]
+        kinds = "".join("L" if size >= min_words else "s" if size else " " for size in sizes)
+        found = ["".join(found[slice(*match.span())]) for match in re.finditer(f"{run}|.", kinds)]
+    return found
 
-    def lines(text: str | None) -> list[str]:
-        return re.findall(r"[^\n]*\n|[^\n]+", text or "")
 
-    placed = {(rank(doc_id), line) for doc_id, text in rows for line in lines(text)}
+def without_repeated_paragraphs(rows: Sequence[tuple], min_words: int) -> list[tuple]:
+    """For each row: its id, and its text less the paragraphs whose like an earlier document has."""
+    cut = [(doc_id, text, pieces(text, min_words)) for doc_id, text in rows]
+    placed = {(rank(doc_id), part) for doc_id, _, parts in cut for part in parts}
     paragraphs = sorted(place for place in placed if len(words(place[1])) >= min_words)
-    groups = similar_groups([shingles(line, 5) for _, line in paragraphs])
+    groups = similar_groups([shingles(part, 5) for _, part in paragraphs])
     removed = {own for own, group in zip(paragraphs, groups) if own[0] > paragraphs[min(group)][0]}
     return [
-        (doc_id, text and "".join(ln for ln in lines(text) if (rank(doc_id), ln) not in removed))
-        for doc_id, text in rows
+        (doc_id, text and "".join(part for part in parts if (rank(doc_id), part) not in removed))
+        for doc_id, text, parts in cut
     ]

@@ -39,6 +39,30 @@ def test_removals_equal_brute_force(spark):
     assert tally(found.where("doc_id = 101"), "removals.first_doc_id") == {((100,),): 1}
 
 
+def test_near_copies_made_of_short_lines_are_cut_and_single_short_lines_stay(spark):
+    def wrapped(text, width, gap="\n"):
+        words = text.split()
+        return gap.join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
+
+    text, motto = f"{prose(1, 39)} middle {prose(2, 39)}", prose(3, 13)
+    first, second, third = (text.replace("middle", word) for word in ("one", "two", "three"))
+    enough, too_few = wrapped(prose(4, MIN_WORDS), 5), wrapped(prose(5, MIN_WORDS - 1), 5)
+    own = wrapped(prose(6, 60), 8)
+    cases = [
+        (f"{wrapped(text, 8)}\n\n{motto}\n\n{enough}\n\n{too_few}",) * 2,
+        (wrapped(first, 11), ""),
+        (second, ""),
+        (wrapped(third, 6, "\r\n\r\n"), ""),
+        (f"{own}\n\n{wrapped(first, 7)}\n\nBye", f"{own}\n\n\nBye"),
+        (f"{prose(7, 30)}\n{enough}\n{prose(8, 30)}", f"{prose(7, 30)}\n{prose(8, 30)}"),
+        (f"{motto}\n{prose(9, 30)}\n{too_few}",) * 2,
+    ]
+    rows, expected = (list(enumerate(texts)) for texts in zip(*cases))
+    found = cut_repeated_paragraphs(documents(spark, rows))
+    assert tally(found, "doc_id", "text") == Counter(expected)
+    assert brute_force.without_repeated_paragraphs(rows, MIN_WORDS) == expected
+
+
 def test_a_passage_pasted_into_any_paragraph_is_cut_from_all_but_its_first_document(spark):
     rows, passages = [], [prose(seed, 50 + seed) for seed in range(40)]
     for i in range(120):

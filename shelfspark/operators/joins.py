@@ -64,7 +64,8 @@ def tiled_join(
 
     Adaptive execution weighs what a task reads, not what it produces. Here each key's rows are
     dealt into runs of about ``tile_rows`` on either side, and every two runs meet in a tile of
-    their own, so that the output of a crowded key is spread over the cluster.
+    their own, so that the output of a crowded key is spread over the cluster. As in
+    ``aligned_join``, neither side is ever broadcast.
     """
 
     def runs(side: DataFrame, name: str) -> DataFrame:
@@ -76,7 +77,7 @@ def tiled_join(
     def every_run(n_runs: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n_runs) - 1))
 
-    grid = aligned_join(runs(left, "_down"), runs(right, "_across"), keys)
+    grid = aligned_join(runs(left, "_down"), runs(right, "_across"), keys).hint("merge")
     tile = [*keys, "_down", "_across"]
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

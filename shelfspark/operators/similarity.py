@@ -11,6 +11,9 @@ A *long* text has too many subsets, and is filed under MinHash bands instead: ke
 each, which unlike texts seldom share however small the vocabulary is. This serves every pair in
 which either text is long. Such a pair is found with a chance of ``LONG_TEXT_RECALL`` if it is just
 at the threshold, and all but surely if it is closer. Every candidate is measured exactly.
+
+Subsets and bands are never broadcast: Spark takes them to be no larger than the texts they came
+from, and they are up to hundreds of times as many.
 """
 
 import math
@@ -22,13 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import (
-    aligned_join,
-    lookup,
-    tiled_join,
-    with_keys_in,
-    without_keys_in,
-)
+from shelfspark.operators.joins import aligned_join, lookup, tiled_join, without_keys_in
+from shelfspark.operators.sieves import might_be_in
 from shelfspark.sources.storage import checkpointed
 
 SHORT_TEXT_WORDS = 10
@@ -114,8 +112,9 @@ def _best_entries(texts: DataFrame, catalogue: DataFrame, threshold: float) -> D
 
     asked = _subsets(_short(texts), _ceil_of(share, size), size).drop("words")
     filed = _as_other(_subsets(_short(catalogue), _ceil_of(share, size), size), "subset")
-    shortest = first_per_group(filed, ["subset"], ["other_size", "other"])
-    answers = aligned_join(shortest, asked.select("subset").distinct(), ["subset"])
+    wanted = filed.where(might_be_in(asked, ["subset"]))
+    shortest = first_per_group(wanted, ["subset"], ["other_size", "other"])
+    answers = aligned_join(shortest, asked.select("subset").distinct(), ["subset"]).hint("merge")
     assured = n_shared / (size + F.col("other_size") - n_shared)
     short_best = first_per_group(
         lookup(asked, answers, ["subset"], "inner"), ["id"], [assured.desc(), "other"]
@@ -155,6 +154,11 @@ def _as_other(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.select(*keys, F.col("id").alias("other"), F.col("size").alias("other_size"))
 
 
+def _once(value: Column) -> Column:
+    """The value, in a form that Spark does not compute again for each use in a later filter."""
+    return F.explode(F.array(value))
+
+
 def _subsets(texts: DataFrame, fewest: Column, most: Column) -> DataFrame:
     """One row per choice of ``n_shared`` of a text's words, hashed to 64 bits as ``subset``."""
     choices = F.sequence(F.lit(1), F.pow(2, "size").cast("int") - 1)
@@ -167,7 +171,7 @@ def _subsets(texts: DataFrame, fewest: Column, most: Column) -> DataFrame:
         .withColumn("choice", F.explode(choices))
         .withColumn("n_shared", F.bit_count("choice"))
         .where(F.col("n_shared").between(fewest, most))
-        .withColumn("subset", reduce(lambda a, b: a.bitwiseXOR(b), chosen))
+        .withColumn("subset", _once(reduce(lambda a, b: a.bitwiseXOR(b), chosen)))
         .drop("hashes", "choice")
     )
 
@@ -183,35 +187,49 @@ def _band_shape(threshold: float) -> tuple[int, int]:
 
 
 def _banded(texts: DataFrame, share: Fraction, within: Sequence[str]) -> DataFrame:
-    """A row for each ``band`` of every text that is long or could be like a long one."""
+    """A row for each ``band`` of every text."""
     n_bands, length = _band_shape(float(share))
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def least(row: int) -> Column:
         seed = F.col("seed") + row
         return F.array_min(F.transform("hashes", lambda word: F.xxhash64(word + seed)))
 
     return (
-        texts.where(_longest_partner(share) > SHORT_TEXT_WORDS)
+        texts.repartition(n_tasks, "id")
         .withColumn("hashes", F.transform("words", lambda word: F.shiftright(F.xxhash64(word), 1)))
         .withColumn("seed", F.explode(F.lit(list(range(0, n_bands * length, length)))))
-        .select(*within, F.xxhash64(*map(least, range(length))).alias("band"), "id", "size")
+        .select(*within, _once(F.xxhash64(*map(least, range(length)))).alias("band"), "id", "size")
     )
 
 
 def _long_candidates(
     texts: DataFrame, others: DataFrame, share: Fraction, within: Sequence[str]
 ) -> DataFrame:
+    """The pairs with a long text that share a band. Within one table, ``other`` is long."""
     keys = [*within, "band"]
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = checkpointed(_banded(texts.repartition(n_tasks, "id"), share, within))
-    filed = asked
+
+    def long_bands(side: DataFrame) -> DataFrame:
+        return checkpointed(_banded(side.where(F.col("size") > SHORT_TEXT_WORDS), share, within))
+
+    def short_bands(side: DataFrame, long: DataFrame) -> DataFrame:
+        fewest = long.agg(_ceil_of(share, F.min("size"))).first()[0]
+        if fewest is None or fewest > SHORT_TEXT_WORDS:
+            return _banded(side, share, within).limit(0)
+        bands = _banded(_short(side).where(F.col("size") >= fewest), share, within)
+        return checkpointed(bands.where(might_be_in(long, keys)))
+
+    def meeting(left: DataFrame, right: DataFrame) -> DataFrame:
+        return tiled_join(left, _as_other(right, *keys), keys)
+
+    asked = long_bands(texts)
+    filed = asked if others is texts else long_bands(others)
+    collisions = meeting(asked.unionByName(short_bands(texts, filed)), filed)
     if others is not texts:
-        filed = _banded(others.repartition(n_tasks, "id"), share, within)
-        filed = checkpointed(with_keys_in(filed, asked, keys))
+        collisions = collisions.unionByName(meeting(asked, short_bands(others, asked)))
     shorter, longer = (pick("size", "other_size") for pick in (F.least, F.greatest))
-    sizes_fit = (longer > SHORT_TEXT_WORDS) & (shorter >= _ceil_of(share, longer))
-    collisions = tiled_join(asked, _as_other(filed, *keys), keys).where(sizes_fit)
-    return collisions.select("id", "size", "other", "other_size")
+    fitting = collisions.where(shorter >= _ceil_of(share, longer))
+    return fitting.select("id", "size", "other", "other_size")
 
 
 def _measured(

@@ -7,6 +7,7 @@ import pytest
 
 from shelfspark.operators import similarity as matching
 from shelfspark.operators.similarity import best_matches, similar_pairs
+from tests.support.plans import physical_plan
 from tests.support.rows import frame, values
 
 SCHEMA = "id int, words array<string>, brand int"
@@ -92,6 +93,26 @@ def test_equal_names_are_matched_once(spark, n_candidates):
     assert n_candidates == [1]
 
 
+def test_subsets_and_bands_are_never_broadcast(spark, monkeypatch):
+    plans, measured = [], matching._measured
+
+    def noting(candidates, *arguments):
+        plans.append(physical_plan(candidates))
+        return measured(candidates, *arguments)
+
+    monkeypatch.setattr(matching, "_measured", noting)
+    best_matches(frame(spark, SCHEMA, variants(2, 40)), frame(spark, SCHEMA, variants(3, 40)), 0.5)
+    assert "Join" in plans[0]
+    assert "Broadcast" not in plans[0]
+
+
+def test_short_and_long_texts_find_each_other_just_at_the_threshold(spark):
+    texts = frame(spark, SCHEMA, [(1, list("abcdefghij"), 0), (2, list("ABCDEFGHIJKL"), 0)])
+    entries = [("long", list("abcdefghijklmnopqrst")), ("short", list("ABCDEF"))]
+    catalogue = frame(spark, "id string, words array<string>", entries)
+    assert values(best_matches(texts, catalogue, 0.5)) == [(1, "long", 0.5), (2, "short", 0.5)]
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_pairs(frame(spark, SCHEMA, []), 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import without_keys_in
+from shelfspark.operators.sieves import without_rare_keys_in
 from shelfspark.sources.schemas import LISTING_KEY
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -40,10 +40,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(inventory: DataFrame, changes: DataFrame) -> DataFrame:
     """The inventory after the edits. Items and stores without one keep all their rows."""
     edited = latest_changes(changes).where(~F.col("deleted")).select(inventory.columns)
-    return without_keys_in(inventory, changes, LISTING_KEY).unionByName(edited)
+    return without_rare_keys_in(inventory, changes, LISTING_KEY).unionByName(edited)
+
+
+def made_by(day: date) -> Column:
+    """Whether an edit had taken effect at the end of a day."""
+    return F.col("changed_at") < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
 
 
 def state_on(inventory: DataFrame, changes: DataFrame, day: date) -> DataFrame:
     """The inventory as it stood at the end of a day."""
-    midnight = F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
-    return apply_changes(inventory, changes.where(F.col("changed_at") < midnight))
+    return apply_changes(inventory, changes.where(made_by(day)))

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import names_where
-from shelfspark.operators.catalog import report_columns
-from shelfspark.operators.changes import state_on
+from shelfspark.functions.text import names_where, or_blank
+from shelfspark.operators.catalog import flag_zero_movers, report_columns
+from shelfspark.operators.changes import made_by, state_on
+from shelfspark.operators.sieves import might_be_in
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store
-from shelfspark.sources.snapshots import MONTH_COLUMNS, month_is_saved, write_snapshot
+from shelfspark.sources.schemas import ITEM_KEY
+from shelfspark.sources.snapshots import MONTH_COLUMNS, month_is_saved, read_month, write_snapshot
 from shelfspark.sources.tables import Tables
 
 
@@ -26,15 +28,42 @@ def backfill_reports(
     if len({(day.year, day.month) for day in days}) < len(days):
         raise ValueError("A backfill takes at most one day in each month")
     missing = [day for day in days if not month_is_saved(tables.spark, path, day)]
-    for day in missing:
-        state = state_on(tables.inventory, tables.inventory_changes, day)
-        report = unsorted_report(
-            state, tables.tax_links, tables.family_lines, tables.tax_labels, day, stores
-        )
+    for built, day in zip([None, *missing], missing):
+        # A month that another run saved may be of another day or other sources, so is no base.
+        if built is None:
+            report = _report_on(tables, day, stores, F.lit(True))
+        else:
+            base = read_month(tables.spark, path, built)
+            report = _carried_over(tables, base, built, day, stores)
         write_snapshot(report, path, day)
     return missing
 
 
+def _report_on(tables: Tables, day: date, stores: Sequence[Store], items: Column) -> DataFrame:
+    """The report at the end of a day, of the items that meet a condition on their key."""
+    state = state_on(tables.inventory.where(items), tables.inventory_changes.where(items), day)
+    return unsorted_report(
+        state, tables.tax_links.where(items), tables.family_lines, tables.tax_labels, day, stores
+    )
+
+
+def _carried_over(
+    tables: Tables, report: DataFrame, report_day: date, day: date, stores: Sequence[Store]
+) -> DataFrame:
+    """The report of ``day``, given that of an earlier or later one.
+
+    Apart from its flag, a row can differ only if an item that ever held its barcode was edited
+    between the two days. Those barcodes are rebuilt from all the items that ever held them.
+    """
+    changes, holding = tables.inventory_changes, [*ITEM_KEY, or_blank("upc").alias("upc_raw")]
+    holdings = tables.inventory.select(holding).unionByName(changes.select(holding))
+    edited = might_be_in(changes.where(made_by(day) != made_by(report_day)), ITEM_KEY)
+    affected = might_be_in(holdings.where(edited), ["upc_raw"])
+    needed = might_be_in(holdings.where(affected), ITEM_KEY)
+    rebuilt = _report_on(tables, day, stores, needed).where(affected)
+    return flag_zero_movers(report.where(~affected), day).unionByName(rebuilt)
+
+
 def department_trend(reports: DataFrame, store: Store = HOME_STORE) -> DataFrame:
     """Rows, zero movers and one store's mean margin, for each saved month and department."""
     margin = store.column("margin")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import day_of
 from shelfspark.operators.groups import first_per_group
+from shelfspark.operators.sieves import sift
 from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, ITEM_KEY, LISTING_KEY, TERM_COLUMNS
+from shelfspark.sources.storage import checkpointed
 
 
 def deciding_columns(ranking: Sequence[str], wanted: Collection[str]) -> Sequence[str]:
@@ -33,6 +35,14 @@ def listings(inventory: DataFrame, *columns: str) -> DataFrame:
     return greatest.select(*LISTING_KEY, *columns)
 
 
+def whole_listings(inventory: DataFrame) -> DataFrame:
+    """``listings`` with every column. Of a row that has no rival, only the key is shuffled."""
+    columns = (*DESCRIPTION_COLUMNS, *TERM_COLUMNS)
+    repeated = checkpointed(inventory.groupBy(*LISTING_KEY).count().where(F.col("count") > 1))
+    rivals, single = sift(inventory, repeated, LISTING_KEY)
+    return single.select(*LISTING_KEY, *columns).unionByName(listings(rivals, *columns))
+
+
 def item_descriptions(inventory: DataFrame, *columns: str) -> DataFrame:
     """Each item's key and the given columns, from its least row in its lowest-numbered store."""
     ranking = deciding_columns(("store_id", *DESCRIPTION_COLUMNS, *TERM_COLUMNS), columns)

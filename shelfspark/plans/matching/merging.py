@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import day_of
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.listings import listings
+from shelfspark.operators.listings import whole_listings
+from shelfspark.operators.sieves import sift
 from shelfspark.plans.matching.duplicates import duplicate_clusters
 from shelfspark.sources.runs import new_run
 from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, ITEM_KEY, LISTING_KEY, TERM_COLUMNS
 from shelfspark.sources.tables import Tables, table_path
 
-_KEPT_LISTING = [*(f"keep_{name}" for name in ITEM_KEY), "store_id"]
+_KEPT_ITEM = [f"keep_{name}" for name in ITEM_KEY]
+_KEPT_LISTING = [*_KEPT_ITEM, "store_id"]
 _SOURCE_LISTING = [*(f"source_{name}" for name in ITEM_KEY), "store_id"]
 
 
@@ -19,13 +21,21 @@ def merged_inventory(inventory: DataFrame, item_keys: DataFrame) -> DataFrame:
     """For each cluster and store, the listing that sold last, under the key of the kept item.
 
     Ties go to the lowest item. ``source_item_pk`` and ``source_item_cpk`` are the listing's former
-    key, and ``n_listings`` counts the listings that it stands for.
+    key, and ``n_listings`` counts the listings that it stands for. ``item_keys`` names every item.
+    Most are alone in their cluster, and their listings pass through without a shuffle.
     """
     values = (*DESCRIPTION_COLUMNS, *TERM_COLUMNS)
-    rekeyed = listings(inventory, *values).join(item_keys, list(ITEM_KEY))
+    moved = item_keys.where(F.array(*ITEM_KEY) != F.array(*_KEPT_ITEM))
+    members = moved.select(*ITEM_KEY).union(moved.select(*_KEPT_ITEM))
+    clustered, alone = sift(whole_listings(inventory).dropna(subset=LISTING_KEY), members, ITEM_KEY)
+
+    rekeyed = clustered.join(item_keys, list(ITEM_KEY))
     survivors = first_per_group(rekeyed, _KEPT_LISTING, [day_of("last_sold_at").desc(), *ITEM_KEY])
     sizes = rekeyed.groupBy(*_KEPT_LISTING).agg(F.count("*").alias("n_listings"))
-    return survivors.join(sizes, _KEPT_LISTING).select(
+    own_key = {kept: F.col(name) for kept, name in zip(_KEPT_ITEM, ITEM_KEY)}
+    unmerged = alone.withColumns({**own_key, "n_listings": F.lit(1)})
+    merged = survivors.join(sizes, _KEPT_LISTING).unionByName(unmerged)
+    return merged.select(
         *(F.col(kept).alias(name) for kept, name in zip(_KEPT_LISTING, LISTING_KEY)),
         *values,
         *(F.col(name).alias(f"source_{name}") for name in ITEM_KEY),
@@ -56,7 +66,18 @@ def merge_duplicates(tables: Tables, path: str) -> DataFrame:
         item_keys = stored(duplicate_clusters(tables.inventory).drop("cluster_size"), "item_keys")
         inventory = stored(merged_inventory(tables.inventory, item_keys), "inventory")
         tax_links = stored(merged_tax_links(tables.tax_links, inventory), "tax_links")
+    return _with_tax_codes(inventory, tax_links)
+
 
+def _with_tax_codes(inventory: DataFrame, tax_links: DataFrame) -> DataFrame:
+    """Only taxed items are shuffled, each with its listings together, where they compress well."""
     in_order = F.sort_array(F.collect_list("tax_code")).cast("array<string>")
     taxes = tax_links.groupBy(*LISTING_KEY).agg(F.array_join(in_order, "+").alias("tax_codes"))
-    return inventory.join(taxes, list(LISTING_KEY), "left").fillna("", ["tax_codes"])
+    by_store = F.map_from_entries(F.collect_list(F.struct("store_id", "tax_codes")))
+    taxed, untaxed = sift(inventory, tax_links, ITEM_KEY)
+    return (
+        taxed.join(taxes.groupBy(*ITEM_KEY).agg(by_store.alias("taxes")), list(ITEM_KEY), "left")
+        .select(*inventory.columns, F.try_element_at("taxes", "store_id").alias("tax_codes"))
+        .unionByName(untaxed, allowMissingColumns=True)
+        .fillna("", ["tax_codes"])
+    )

@@ -1,5 +1,7 @@
 """Reading Spark's physical plans."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -9,3 +11,11 @@ def physical_plan(df: DataFrame, mode: str = "simple") -> str:
     It is asked of the JVM directly, because threads cannot each capture their own output.
     """
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+
+
+def rows_shuffled(df: DataFrame) -> int:
+    """Compute the rows, and tell how many passed through the shuffles of their plan."""
+    df.collect()
+    plan = physical_plan(df, "formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan)
+    return round(sum(map(float, counts)))

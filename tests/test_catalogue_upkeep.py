@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from shelfspark.plans.matching.merging import merge_duplicates
+from shelfspark.plans.matching.merging import merge_duplicates, merged_inventory
 from shelfspark.plans.movement.archive import archive_dead_items
 from shelfspark.settings import SNAPSHOT_DATE
 from shelfspark.sources.runs import latest_run
 from shelfspark.sources.tables import Tables, table_path
-from tests.support.rows import at, listing, values, write_tables
+from tests.support.plans import rows_shuffled
+from tests.support.rows import at, frame, listing, values, write_tables
 
 
 def test_dead_items_are_archived_unless_a_chain_from_a_live_item_needs_them(spark, tmp_path):
@@ -69,3 +70,18 @@ def test_each_store_keeps_the_listing_that_sold_last_with_its_own_taxes(spark, t
     assert values(Tables(spark, folder).tax_links) == [(2, 0, 12, 2), (2, 0, 12, 10)]
     item_keys = spark.read.parquet(table_path(folder, "item_keys"))
     assert values(item_keys, "item_pk", "keep_item_pk") == [(1, 2), (2, 2), (3, 3)]
+
+
+def test_listings_without_a_duplicate_are_merged_without_a_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inventory = [listing(item, store, cost=1.0) for item in range(200) for store in range(20)]
+    tables = Tables(spark, write_tables(tmp_path, inventory=[*inventory, listing(7, cost=2.0)]))
+    item_keys = frame(
+        spark,
+        "item_pk long, item_cpk long, keep_item_pk long, keep_item_cpk long",
+        [(item, 0, max(item, 1), 0) for item in range(200)],
+    )
+    merged = merged_inventory(tables.inventory, item_keys)
+    counts = merged.groupBy("n_listings", "cost").count()
+    assert values(counts) == [(1, 1.0, 3959), (1, 2.0, 1), (2, 1.0, 20)]
+    assert 0 < rows_shuffled(merged) < 1000

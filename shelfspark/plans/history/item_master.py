@@ -4,30 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.changes import as_unchanged, change_position, latest_changes
-from shelfspark.operators.listings import listings
+from shelfspark.operators.listings import whole_listings
 from shelfspark.plans.history.loads import pending_loads
-from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, INVENTORY, LISTING_KEY, TERM_COLUMNS
+from shelfspark.sources.schemas import INVENTORY, ITEM_KEY, LISTING_KEY
 from shelfspark.sources.storage import staged
 from shelfspark.sources.stored_tables import BUCKET_ROWS, KeyedTable
 
 _STORED_COLUMNS = (*INVENTORY.names, "change_id", "changed_at", "deleted")
+_START_BY_ITEM = "start-by-item"
 
 
 class ItemMaster:
     """One row per item and store, with the edit that last set it.
 
     A deleted listing stays in storage as a mark, so that an older edit arriving later can't bring
-    it back.
+    it back. An item's listings, which are much alike and so compress well, share a bucket. A table
+    that was started with buckets by listing keeps those.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
-        self.table = KeyedTable(spark, path, LISTING_KEY, bucket_rows=bucket_rows)
+        self.table = KeyedTable(spark, path, LISTING_KEY, ITEM_KEY, bucket_rows)
+        if (labels := self.table.labels()) and labels[0] != _START_BY_ITEM:
+            self.table = KeyedTable(spark, path, LISTING_KEY, bucket_rows=bucket_rows)
 
     def start(self, inventory: DataFrame) -> None:
         """Fill the table from the snapshot's listings, unless that has been done."""
-        snapshot = listings(inventory, *DESCRIPTION_COLUMNS, *TERM_COLUMNS)
-        self.table.start(as_unchanged(snapshot).select(*_STORED_COLUMNS))
+        if not self.table.labels():
+            snapshot = as_unchanged(whole_listings(inventory)).select(*_STORED_COLUMNS)
+            self.table.start(snapshot, _START_BY_ITEM, inventory.count())
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Write those edits of a load that are newer than what is stored, and nothing else."""

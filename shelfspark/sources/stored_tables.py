@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import with_keys_in, without_keys_in
+from shelfspark.operators.sieves import sift, without_rare_keys_in
 from shelfspark.sources import storage
 
 _log = logging.getLogger(__name__)
@@ -31,6 +32,8 @@ BUCKET_ROWS = 50_000
 _MARKERS, _MARKERS_PER_FOLDER = "_published", 100
 _LOAD, _REMOVED, _BUCKET = "_load", "_removed", "key_bucket"
 _MAX_BUCKETS = 1 << 16
+# Spark broadcasts so few keys. With more, stored rows are sifted before they are shuffled.
+_FEW_KEYS = 10_000
 
 
 class _Load(NamedTuple):
@@ -96,17 +99,19 @@ class _StoredTable:
             self._publish(self._compacted(tail), "compaction", tail[0].first)
         return self._publish(rows, label, len(self._loads()))
 
-    def _publish(self, rows: DataFrame, label: str, first: int) -> _Load:
+    def _publish(self, rows: DataFrame, label: str, first: int, n_rows: int | None = None) -> _Load:
         number = len(self._loads())
         folder = f"{number:010d}-{uuid.uuid4().hex}"
-        n_rows, n_buckets = self._write(rows, f"{self.path}/{folder}", number)
+        n_rows, n_buckets = self._write(rows, f"{self.path}/{folder}", number, n_rows)
         load = _Load(number, first, n_rows, n_buckets, folder, label)
         storage.create_marker(self.spark, f"{self.path}/{_MARKERS}/{load.marker}")
         _log.info("Published %s in %s", label, self.path)
         return load
 
-    def _write(self, rows: DataFrame, folder: str, number: int) -> tuple[int, int]:
-        """Write a load, and return its numbers of rows and of buckets."""
+    def _write(
+        self, rows: DataFrame, folder: str, number: int, n_rows: int | None
+    ) -> tuple[int, int]:
+        """Write a load of about ``n_rows``, if known. Returns its numbers of rows and buckets."""
         rows.write.parquet(folder)
         self._schema = self._schema or rows.schema
         return self._read_folders([folder]).count(), 1
@@ -159,10 +164,13 @@ class KeyedTable(_StoredTable):
         self.bucket_by = list(bucket_by or key)
         self.bucket_rows = bucket_rows
 
-    def start(self, rows: DataFrame, label: str = "start") -> None:
-        """Write the starting rows, unless the table has been started."""
+    def start(self, rows: DataFrame, label: str = "start", n_rows: int | None = None) -> None:
+        """Write the starting rows, unless the table has been started.
+
+        Knowing about how many they are, ``n_rows``, saves a copy that is made to count them.
+        """
         if not self._loads():
-            self.merge(rows, label)
+            self._publish(rows.withColumn(_REMOVED, F.lit(False)), label, 0, n_rows)
 
     def merge(self, rows: DataFrame, label: str, remove_if: str | None = None) -> None:
         """Insert or replace rows by key, unless this label was merged before.
@@ -186,8 +194,11 @@ class KeyedTable(_StoredTable):
             touched = keys.select(self._bucket(_MAX_BUCKETS)).distinct()
             hashes = {value for (value,) in touched.collect()}
         folders = [folder for load in live for folder in self._folders_with(hashes, load)]
-        versions = with_keys_in(self._read_folders(folders), keys, self.bucket_by)
-        return _present(self._latest_versions(versions))
+        stored = self._read_folders(folders)
+        if len(hashes) > _FEW_KEYS:
+            stored, _ = sift(stored, keys, self.bucket_by)
+        versions = with_keys_in(stored, keys, self.bucket_by)
+        return _present(self._latest_versions(versions) if len(live) > 1 else versions)
 
     def _bucket(self, n_buckets: int) -> Column:
         # Hashed as text, so that a lookup needn't have the very type that was stored.
@@ -203,18 +214,22 @@ class KeyedTable(_StoredTable):
             return [folder]
         return [bucket for bucket in sorted(buckets) if storage.exists(self.spark, bucket)]
 
-    def _write(self, rows: DataFrame, folder: str, number: int) -> tuple[int, int]:
-        with storage.staged(self.spark, rows.withColumn(_LOAD, F.lit(number))) as load:
-            n_rows = load.count()
-            n_buckets = 1
-            while n_buckets * self.bucket_rows < n_rows and n_buckets < _MAX_BUCKETS:
-                n_buckets *= 2
-            if n_buckets == 1:
-                load.coalesce(1).write.parquet(folder)
-            else:
-                dealt = load.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
-                dealt.write.partitionBy(_BUCKET).parquet(folder)
-            self._schema = self._schema or load.schema
+    def _write(
+        self, rows: DataFrame, folder: str, number: int, n_rows: int | None
+    ) -> tuple[int, int]:
+        if n_rows is None:
+            with storage.staged(self.spark, rows) as copy:
+                return self._write(copy, folder, number, copy.count())
+        load = rows.withColumn(_LOAD, F.lit(number))
+        n_buckets = 1
+        while n_buckets * self.bucket_rows < n_rows and n_buckets < _MAX_BUCKETS:
+            n_buckets *= 2
+        if n_buckets == 1:
+            load.coalesce(1).write.parquet(folder)
+        else:
+            dealt = load.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
+            dealt.write.partitionBy(_BUCKET).parquet(folder)
+        self._schema = self._schema or load.schema
         return n_rows, n_buckets
 
     def _compacted(self, loads: list[_Load]) -> DataFrame:
@@ -227,7 +242,9 @@ class KeyedTable(_StoredTable):
         if not later:
             return oldest
         changes = self._scan(later)
-        unchanged = without_keys_in(oldest, changes, self.key)
+        are_few = loads[0].n_buckets == 1 or sum(load.n_rows for load in later) <= _FEW_KEYS
+        without = without_keys_in if are_few else without_rare_keys_in
+        unchanged = without(oldest, changes, self.key)
         return unchanged.unionByName(self._latest_versions(changes))
 
     def _latest_versions(self, versions: DataFrame) -> DataFrame:

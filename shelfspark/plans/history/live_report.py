@@ -4,10 +4,10 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import zero_mover
+from shelfspark.functions.dates import day_of, zero_mover
 from shelfspark.functions.text import or_blank
 from shelfspark.operators.catalog import (
     flag_zero_movers,
@@ -15,9 +15,9 @@ from shelfspark.operators.catalog import (
     report_layout,
     store_slice,
 )
-from shelfspark.operators.changes import as_unchanged, change_position, latest_changes
+from shelfspark.operators.changes import CHANGE_ORDER, as_unchanged, latest_changes
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import flag_keys_in, with_keys_in, without_keys_in
+from shelfspark.operators.joins import with_keys_in, without_keys_in
 from shelfspark.operators.listings import last_sales
 from shelfspark.operators.tax import decode_tax
 from shelfspark.plans.history.loads import pending_loads
@@ -66,15 +66,15 @@ class LiveReport:
             return
         inventory, family_lines = self.tables.inventory, self.tables.family_lines
         links = store_slice(self.tables.tax_links, *(store.store_id for store in self.stores))
-        self.taxes.start(decode_tax(links, self.tables.tax_labels).distinct())
-        self.families.start(family_lines)
+        self.taxes.start(decode_tax(links, self.tables.tax_labels).distinct(), n_rows=links.count())
+        self.families.start(family_lines, n_rows=family_lines.count())
         self.holders.start(_holdings(inventory))
         rows = barcode_rows(inventory, DESCRIPTION_COLUMNS)
         report = self._completed(rows, inventory, self.taxes.read(), family_lines, as_of)
-        self.report.start(report, f"{_CUTOFF}{as_of}")
+        self.report.start(report, f"{_CUTOFF}{as_of}", self.holders.read().count())
         # The snapshot may have several rows for a listing. An edit replaces them all by row -1.
         numbered = inventory.withColumn("row_number", F.monotonically_increasing_id())
-        self.inventory.start(as_unchanged(numbered))
+        self.inventory.start(as_unchanged(numbered), n_rows=inventory.count())
 
     def catch_up(self, feed: DataFrame, as_of: date, n_loads: int = 1) -> None:
         """Bring all flags up to date, and load what has arrived since the last finished load."""
@@ -93,14 +93,12 @@ class LiveReport:
         self.move_cutoff(as_of)
         spark = self.tables.spark
         with staged(spark, changes) as load, staged(spark, self._item_rows(load)) as rows:
-            holdings = _holdings(_current(rows))
-            states = rows.unionByName(load, allowMissingColumns=True).where("NOT deleted")
-            given_up = without_keys_in(_holdings(states), holdings, _HOLDING)
-            with staged(spark, _with_gone(holdings, given_up)) as changed:
-                self.holders.merge(changed, uuid.uuid4().hex, remove_if="gone")
+            with staged(spark, _changed_holdings(rows, load)) as changed:
+                self.holders.merge(changed, uuid.uuid4().hex, "gone", changed.count())
                 self._rebuild(changed, rows, as_of)
-            replaced = rows.where(F.col("is_new") | (F.col("gone") & (F.col("row_number") >= 0)))
-            self.inventory.merge(replaced.drop("is_new"), label, remove_if="gone")
+            replaced = rows.where(F.col("gone") & (F.col("row_number") >= 0))
+            edited = _with_gone(rows.where("is_new"), replaced.select(self.inventory.key))
+            self.inventory.merge(edited.drop("is_new"), label, "gone", edited.count())
 
     def move_cutoff(self, as_of: date) -> None:
         """Update the rows whose zero-mover flag is no longer right. Only a new date is a scan."""
@@ -118,28 +116,32 @@ class LiveReport:
 
     def _item_rows(self, load: DataFrame) -> DataFrame:
         """The edits that are ``is_new``, and their items' stored rows, ``gone`` if replaced."""
-        stored = self.inventory.read_keys(load)
-        positions = stored.groupBy(*LISTING_KEY).agg(F.max(change_position()).alias("stored"))
-        newer = (
-            latest_changes(load)
-            .join(positions, list(LISTING_KEY), "left")
-            .where(F.col("stored").isNull() | (change_position() > F.col("stored")))
-            .select(*load.columns, F.lit(-1).cast("long").alias("row_number"))
+        edits = latest_changes(load).withColumns(
+            {"row_number": F.lit(-1).cast("long"), "is_new": F.lit(True)}
+        )
+        latest = Window.partitionBy(*LISTING_KEY).orderBy(*map(F.desc, CHANGE_ORDER), "is_new")
+        is_new, edit_wins = F.col("is_new"), F.col("edit_wins")
+        return (
+            self.inventory.read_beside(edits, load)
+            .fillna(False, ["is_new"])
+            .withColumn("edit_wins", F.first(is_new).over(latest))
+            .where(edit_wins | ~is_new)
+            .withColumn("gone", edit_wins & ~is_new)
+            .drop("edit_wins")
         )
-        old = flag_keys_in(stored, newer, LISTING_KEY, "gone").withColumn("is_new", F.lit(False))
-        return old.unionByName(newer.withColumns({"gone": F.lit(False), "is_new": F.lit(True)}))
 
     def _rebuild(self, changed: DataFrame, item_rows: DataFrame, as_of: date) -> None:
         spark = self.tables.spark
         with staged(spark, self._shown_items(changed)) as shown:
             untouched = self.inventory.read_keys(without_keys_in(shown, item_rows, ITEM_KEY))
-            inventory = _current(item_rows).unionByName(untouched.where("NOT deleted"))
-            with staged(spark, inventory) as inventory:
+            with staged(spark, untouched.where("NOT deleted")) as untouched:
+                inventory = _current(item_rows).unionByName(untouched)
                 rows = with_keys_in(barcode_rows(inventory, DESCRIPTION_COLUMNS), shown, _CODE)
                 taxes, families = self.taxes.read_keys(shown), self.families.read_keys(inventory)
                 rebuilt = self._completed(rows, inventory, taxes, families, as_of)
                 unheld = without_keys_in(changed.select(_CODE).distinct(), shown, _CODE)
-                self.report.merge(_with_gone(rebuilt, unheld), uuid.uuid4().hex, remove_if="gone")
+                updates = _with_gone(rebuilt, unheld)
+                self.report.merge(updates, uuid.uuid4().hex, "gone", changed.count())
 
     def _shown_items(self, changed: DataFrame) -> DataFrame:
         holders = self.holders.read_keys(changed)
@@ -162,6 +164,18 @@ def _holdings(inventory: DataFrame) -> DataFrame:
     return last_sales(inventory.withColumn("upc_raw", or_blank("upc")), _HOLDING)
 
 
+def _changed_holdings(item_rows: DataFrame, load: DataFrame) -> DataFrame:
+    """The holdings in any state of the edited items, ``gone`` unless a current row has them."""
+    states = item_rows.unionByName(load, allowMissingColumns=True).where("NOT deleted")
+    is_current = F.col("gone").eqNullSafe(False)
+    last_sold = day_of(F.max(F.when(is_current, F.col("last_sold_at"))))
+    return (
+        states.withColumn("upc_raw", or_blank("upc"))
+        .groupBy(*_HOLDING)
+        .agg(last_sold.alias("last_sold"), F.every(~is_current).alias("gone"))
+    )
+
+
 def _current(item_rows: DataFrame) -> DataFrame:
     return item_rows.where(~F.col("gone") & ~F.col("deleted")).drop("gone", "is_new")
 

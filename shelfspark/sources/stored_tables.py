@@ -17,7 +17,7 @@ from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.groups import first_per_group
@@ -88,7 +88,7 @@ class _StoredTable:
             live.insert(0, loads[live[0].first - 1])
         return live
 
-    def _add(self, rows: DataFrame, label: str) -> _Load:
+    def _add(self, rows: DataFrame, label: str, n_rows: int | None = None) -> _Load:
         for load in self._loads():
             if load.label == label and load.first == load.number:
                 return load
@@ -97,7 +97,7 @@ class _StoredTable:
             while live and live[-1].n_rows <= 2 * sum(load.n_rows for load in tail):
                 tail.insert(0, live.pop())
             self._publish(self._compacted(tail), "compaction", tail[0].first)
-        return self._publish(rows, label, len(self._loads()))
+        return self._publish(rows, label, len(self._loads()), n_rows)
 
     def _publish(self, rows: DataFrame, label: str, first: int, n_rows: int | None = None) -> _Load:
         number = len(self._loads())
@@ -165,22 +165,22 @@ class KeyedTable(_StoredTable):
         self.bucket_rows = bucket_rows
 
     def start(self, rows: DataFrame, label: str = "start", n_rows: int | None = None) -> None:
-        """Write the starting rows, unless the table has been started.
-
-        Knowing about how many they are, ``n_rows``, saves a copy that is made to count them.
-        """
+        """Write the starting rows, unless the table has been started."""
         if not self._loads():
-            self._publish(rows.withColumn(_REMOVED, F.lit(False)), label, 0, n_rows)
+            self.merge(rows, label, n_rows=n_rows)
 
-    def merge(self, rows: DataFrame, label: str, remove_if: str | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, label: str, remove_if: str | None = None, n_rows: int | None = None
+    ) -> None:
         """Insert or replace rows by key, unless this label was merged before.
 
         ``rows`` holds each key once. Where its boolean column ``remove_if`` is true, the key is
-        removed from the table instead.
+        removed from the table instead. Knowing about how many the rows are, ``n_rows``, saves a
+        copy that is made to count them.
         """
         removed = F.col(remove_if).eqNullSafe(True) if remove_if else F.lit(False)
         values = (name for name in rows.columns if name != remove_if)
-        self._add(rows.select(*values, removed.alias(_REMOVED)), label)
+        self._add(rows.select(*values, removed.alias(_REMOVED)), label, n_rows)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -188,6 +188,29 @@ class KeyedTable(_StoredTable):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows whose ``bucket_by`` values occur in ``keys``."""
+        versions = with_keys_in(self._versions_near(keys), keys, self.bucket_by)
+        return _present(self._latest_versions(versions) if len(self._live()) > 1 else versions)
+
+    def read_beside(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """``rows`` and the current rows that share their ``bucket_by`` values, in one shuffle.
+
+        ``keys`` has at least those values, and is scanned several times. The result is partitioned
+        by them, so this suits a table in which none is hot.
+        """
+        versions = self._versions_near(keys).unionByName(rows, allowMissingColumns=True)
+        is_given = F.col(_LOAD).isNull()
+        is_latest = F.col(_LOAD) == F.max(_LOAD).over(Window.partitionBy(*self.key))
+        return (
+            versions.repartition(*self.bucket_by)
+            .withColumn("_current", is_latest & ~F.col(_REMOVED))
+            .where(is_given | F.col("_current"))
+            .withColumn("_asked", F.max(is_given).over(Window.partitionBy(*self.bucket_by)))
+            .where("_asked")
+            .drop(_LOAD, _REMOVED, "_current", "_asked")
+        )
+
+    def _versions_near(self, keys: DataFrame) -> DataFrame:
+        """All versions of the rows whose ``bucket_by`` values are in ``keys``, and some others."""
         live = self._live()
         hashes = set()
         if any(load.n_buckets > 1 for load in live):
@@ -195,10 +218,7 @@ class KeyedTable(_StoredTable):
             hashes = {value for (value,) in touched.collect()}
         folders = [folder for load in live for folder in self._folders_with(hashes, load)]
         stored = self._read_folders(folders)
-        if len(hashes) > _FEW_KEYS:
-            stored, _ = sift(stored, keys, self.bucket_by)
-        versions = with_keys_in(stored, keys, self.bucket_by)
-        return _present(self._latest_versions(versions) if len(live) > 1 else versions)
+        return sift(stored, keys, self.bucket_by)[0] if len(hashes) > _FEW_KEYS else stored
 
     def _bucket(self, n_buckets: int) -> Column:
         # Hashed as text, so that a lookup needn't have the very type that was stored.

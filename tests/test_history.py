@@ -3,17 +3,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.plans.history import months, prices
+from shelfspark.plans.history import live_report, months, prices
 from shelfspark.plans.history.item_master import ItemMaster
 from shelfspark.plans.history.live_report import LiveReport
 from shelfspark.plans.history.loads import applied_through
 from shelfspark.settings import FEED_MONTH_ENDS, SNAPSHOT_DATE
+from shelfspark.sources import storage, stored_tables
 from shelfspark.sources.schemas import INVENTORY, INVENTORY_CHANGES
 from shelfspark.sources.snapshots import read_snapshots
 from shelfspark.sources.tables import Tables
 from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.faults import stopped_at_marker
+from tests.support.plans import rows_shuffled
 from tests.support.reads import files_read_under
 from tests.support.rows import at, change, frame, listing, values, write_tables
 
@@ -75,6 +77,29 @@ def test_a_load_of_ten_edits_reads_few_stored_files_and_no_source(spark, tmp_pat
     assert values(report.read().groupBy("ab_cost").count()) == [(1.0, 990), (2.0, 10)]
 
 
+def test_a_load_in_every_bucket_shuffles_only_its_items(spark, tmp_path, configure, monkeypatch):
+    inventory = [listing(item, upc=f"{item}", cost=1.0) for item in range(4000)]
+    edits = [change(n, "2024-02-01", 90 * n, upc=f"{90 * n}", cost=2.0) for n in range(20)]
+    report = LiveReport(
+        Tables(spark, write_tables(tmp_path / "tables", inventory=inventory)),
+        str(tmp_path / "live"),
+        bucket_rows=2000,
+    )
+    report.start(SNAPSHOT_DATE)
+    n_shuffled = []
+
+    def counting(session, rows):
+        n_shuffled.append(rows_shuffled(rows))
+        return storage.staged(session, rows)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(stored_tables, "_FEW_KEYS", 5, raising=False)
+    monkeypatch.setattr(live_report, "staged", counting)
+    report.refresh(frame(spark, INVENTORY_CHANGES, edits), "twenty", SNAPSHOT_DATE)
+    assert 0 < sum(n_shuffled) < 1000
+    assert values(report.read().groupBy("ab_cost").count()) == [(1.0, 3980), (2.0, 20)]
+
+
 def test_a_barcode_passes_to_its_next_holder_or_disappears(spark, tmp_path):
     folder = write_tables(
         tmp_path / "tables",

@@ -15,6 +15,7 @@ from shelfspark.functions.text import or_blank
 from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.listings import deciding_columns
+from shelfspark.operators.sieves import might_be_in
 from shelfspark.settings import Store
 from shelfspark.sources.schemas import (
     DESCRIPTION_COLUMNS,
@@ -40,6 +41,9 @@ REPORT_ITEM_COLUMNS = (*ITEM_COLUMNS, "last_sold", "zero_mover")
 REPORT_STORE_COLUMNS = ("cost", "retail", "margin", "supplier", "supplier_code", "case_pack", "tax")
 REPORT_ORDER = ("sub_dept", "upc_raw")
 
+# So few rows fit the memory of one task, and are sooner sorted than sifted.
+_FEW_ROWS = 500_000
+
 
 def store_slice(df: DataFrame, *store_ids: int) -> DataFrame:
     """The rows of the given stores. Applied before a join, it reaches the scan."""
@@ -72,14 +76,28 @@ def latest_per_upc(inventory: DataFrame, columns: Sequence[str] = DESCRIPTION_CO
     """For each code as entered, the row that sold on the latest day, in any store.
 
     Returns ``upc_raw`` (null as ''), the item key, ``last_sold`` and the given description columns.
-    Ties go to the lowest item and store, then to the lowest values in table order.
+    Ties go to the lowest item and store, then to the lowest values in table order. The inventory is
+    read more than once, starting with this call, and must not change meanwhile.
     """
     dated = sale_date(inventory).withColumn("upc_raw", or_blank("upc"))
     ranking = [F.desc("last_sold"), *LISTING_KEY, *deciding_columns(DESCRIPTION_COLUMNS, columns)]
-    latest = first_per_group(dated, ["upc_raw"], ranking)
+    latest = first_per_group(_contenders(dated), ["upc_raw"], ranking)
     return latest.select("upc_raw", *ITEM_KEY, "last_sold", *columns)
 
 
+def _contenders(dated: DataFrame) -> DataFrame:
+    """All the rows of each code's latest day, and few others.
+
+    Ranking sorts a task's rows whole, and spills them once they outgrow its memory. Finding the
+    latest days first takes two columns and no sort.
+    """
+    n_rows, n_codes = dated.agg(F.count("*"), F.approx_count_distinct("upc_raw")).first()
+    if n_rows < _FEW_ROWS:
+        return dated
+    latest_days = dated.groupBy("upc_raw").agg(F.max("last_sold").alias("last_sold"))
+    return dated.where(might_be_in(latest_days, latest_days.columns, n_codes))
+
+
 def attach_family(items: DataFrame, family_lines: DataFrame) -> DataFrame:
     """Add ``family_line`` where both halves of the family key match."""
     return lookup(items, family_lines, FAMILY_KEY)

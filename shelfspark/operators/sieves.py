@@ -17,13 +17,15 @@ from shelfspark.sources.storage import checkpointed
 _KEYS_PER_WORD, _MAX_WORDS, _PAGE_WORDS = 4, 1 << 21, 1 << 12
 
 
-def might_be_in(other: DataFrame, keys: Sequence[str]) -> Column:
+def might_be_in(other: DataFrame, keys: Sequence[str], n_keys: int | None = None) -> Column:
     """A condition that holds for all rows whose keys occur in ``other``, and for few others.
 
     It depends on the keys alone and is never null. They must have the types that ``other`` has.
+    Giving about how many distinct keys there are, as ``n_keys``, saves a pass over ``other``.
     """
     hashed = F.xxhash64(*keys)
-    n_keys = other.agg(F.approx_count_distinct(hashed)).first()[0]
+    if n_keys is None:
+        n_keys = other.agg(F.approx_count_distinct(hashed)).first()[0]
     n_words = min(n_keys // _KEYS_PER_WORD + 1, _MAX_WORDS)
 
     def bit(shift: int) -> Column:

@@ -18,23 +18,30 @@ from shelfspark.sources.tables import Tables
 
 
 def backfill_reports(
-    tables: Tables, days: Sequence[date], path: str, stores: Sequence[Store] = REPORTED_STORES
+    tables: Tables,
+    days: Sequence[date],
+    path: str,
+    stores: Sequence[Store] = REPORTED_STORES,
+    snapshot_report: DataFrame | None = None,
 ) -> list[date]:
     """Save the report as it stood at the end of each day, as that day's month.
 
     Months that are already saved are kept, so a run that stopped carries on where it was. Returns
-    the days that were built.
+    the days that were built. A ``snapshot_report``, of the same tables and stores before any edit,
+    spares the first month the barcodes that no edit affects.
     """
     if len({(day.year, day.month) for day in days}) < len(days):
         raise ValueError("A backfill takes at most one day in each month")
     missing = [day for day in days if not month_is_saved(tables.spark, path, day)]
     for built, day in zip([None, *missing], missing):
         # A month that another run saved may be of another day or other sources, so is no base.
-        if built is None:
-            report = _report_on(tables, day, stores, F.lit(True))
-        else:
+        if built is not None:
             base = read_month(tables.spark, path, built)
-            report = _carried_over(tables, base, built, day, stores)
+            report = _carried_over(tables, base, made_by(built), day, stores)
+        elif snapshot_report is not None:
+            report = _carried_over(tables, snapshot_report, F.lit(False), day, stores)
+        else:
+            report = _report_on(tables, day, stores, F.lit(True))
         write_snapshot(report, path, day)
     return missing
 
@@ -48,16 +55,16 @@ def _report_on(tables: Tables, day: date, stores: Sequence[Store], items: Column
 
 
 def _carried_over(
-    tables: Tables, report: DataFrame, report_day: date, day: date, stores: Sequence[Store]
+    tables: Tables, report: DataFrame, applied: Column, day: date, stores: Sequence[Store]
 ) -> DataFrame:
-    """The report of ``day``, given that of an earlier or later one.
+    """The report of ``day``, given that of another day and which edits were ``applied`` to it.
 
     Apart from its flag, a row can differ only if an item that ever held its barcode was edited
     between the two days. Those barcodes are rebuilt from all the items that ever held them.
     """
     changes, holding = tables.inventory_changes, [*ITEM_KEY, or_blank("upc").alias("upc_raw")]
     holdings = tables.inventory.select(holding).unionByName(changes.select(holding))
-    edited = might_be_in(changes.where(made_by(day) != made_by(report_day)), ITEM_KEY)
+    edited = might_be_in(changes.where(made_by(day) != applied), ITEM_KEY)
     affected = might_be_in(holdings.where(edited), ["upc_raw"])
     needed = might_be_in(holdings.where(affected), ITEM_KEY)
     rebuilt = _report_on(tables, day, stores, needed).where(affected)

@@ -36,7 +36,7 @@ def report_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the snapshot's report and the next month's, and compare the saved copies."""
     tables, output = Tables(spark, data_dir), work_folder(spark, "month-diff")
     old = save_report(tables, SNAPSHOT_DATE, output)
-    months.backfill_reports(tables, FEED_MONTH_ENDS[:1], report_path(output))
+    months.backfill_reports(tables, FEED_MONTH_ENDS[:1], report_path(output), snapshot_report=old)
     return months.report_diff(old, read_month(spark, report_path(output), FEED_MONTH_ENDS[0]))
 
 

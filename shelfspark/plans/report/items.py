@@ -2,7 +2,8 @@
 
 Each barcode's row is chosen before anything is joined to it, and every table joined to it has one
 row per key. So no step multiplies rows, and the placeholder barcode shrinks to one row before the
-first shuffle. For any number of stores the inventory is scanned twice and the tax links once.
+first shuffle. For any number of stores the inventory is scanned twice and the tax links once, after
+at most two passes over just the codes and sale times.
 """
 
 from collections.abc import Sequence

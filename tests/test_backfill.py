@@ -1,5 +1,5 @@
 from shelfspark.operators.changes import state_on
-from shelfspark.plans.history import months
+from shelfspark.plans.history import months, queries
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import FEED_MONTH_ENDS, SNAPSHOT_DATE
 from shelfspark.sources.snapshots import read_month
@@ -39,3 +39,33 @@ def test_further_months_rebuild_few_items_and_equal_a_full_rebuild(spark, tmp_pa
         state = state_on(tables.inventory, tables.inventory_changes, day)
         full = unsorted_report(state, tables.tax_links, tables.family_lines, tables.tax_labels, day)
         assert values(read_month(spark, path, day)) == values(full)
+
+
+def test_the_month_diff_rebuilds_few_items_and_misses_no_edit(spark, tmp_path, monkeypatch):
+    inventory = [
+        *(listing(item, upc=f"{item}", cost=1.0) for item in range(1000)),
+        listing(1000, upc="1", name="heir", cost=1.0),
+        listing(1001, upc="aging", last_sold_at=at("2023-02-15")),
+    ]
+    edits = [
+        change(1, "2024-02-01", 1, upc="recoded"),
+        change(2, "2024-02-29 23:59", 2, deleted=True),
+        change(3, "2024-01-15", 3, upc="3", name="edited before the snapshot", cost=1.0),
+        change(4, "2024-03-01", 4, upc="4", name="edited too late"),
+    ]
+    folder, n_rows = write_tables(tmp_path, inventory=inventory, inventory_changes=edits), []
+
+    def counting(state, *arguments):
+        n_rows.append(state.count())
+        return unsorted_report(state, *arguments)
+
+    monkeypatch.setattr(months, "unsorted_report", counting)
+    diff = queries.report_month_diff(spark, folder)
+    assert values(diff, "upc_raw", "status", "changed_columns") == [
+        ("1", "changed", "name"),
+        ("2", "removed", None),
+        ("3", "changed", "name"),
+        ("aging", "changed", "zero_mover"),
+        ("recoded", "added", None),
+    ]
+    assert max(n_rows) < 100

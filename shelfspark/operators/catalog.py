@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -72,16 +72,22 @@ def canonical_upc(df: DataFrame) -> DataFrame:
     return df.withColumn("upc", canonical_code("upc"))
 
 
-def latest_per_upc(inventory: DataFrame, columns: Sequence[str] = DESCRIPTION_COLUMNS) -> DataFrame:
+def latest_per_upc(
+    inventory: DataFrame,
+    columns: Sequence[str] = DESCRIPTION_COLUMNS,
+    contending: Column | None = None,
+) -> DataFrame:
     """For each code as entered, the row that sold on the latest day, in any store.
 
     Returns ``upc_raw`` (null as ''), the item key, ``last_sold`` and the given description columns.
     Ties go to the lowest item and store, then to the lowest values in table order. The inventory is
-    read more than once, starting with this call, and must not change meanwhile.
+    read more than once, starting with this call, and must not change meanwhile. A caller that knows
+    each code's latest day gives ``on_latest_day`` as ``contending``, and then it is read once.
     """
     dated = sale_date(inventory).withColumn("upc_raw", or_blank("upc"))
     ranking = [F.desc("last_sold"), *LISTING_KEY, *deciding_columns(DESCRIPTION_COLUMNS, columns)]
-    latest = first_per_group(_contenders(dated), ["upc_raw"], ranking)
+    contenders = _contenders(dated) if contending is None else dated.where(contending)
+    latest = first_per_group(contenders, ["upc_raw"], ranking)
     return latest.select("upc_raw", *ITEM_KEY, "last_sold", *columns)
 
 
@@ -94,8 +100,16 @@ def _contenders(dated: DataFrame) -> DataFrame:
     n_rows, n_codes = dated.agg(F.count("*"), F.approx_count_distinct("upc_raw")).first()
     if n_rows < _FEW_ROWS:
         return dated
-    latest_days = dated.groupBy("upc_raw").agg(F.max("last_sold").alias("last_sold"))
-    return dated.where(might_be_in(latest_days, latest_days.columns, n_codes))
+    return dated.where(on_latest_day(dated, n_codes))
+
+
+def on_latest_day(sales: DataFrame, n_codes: int) -> Column:
+    """A condition that holds for each ``upc_raw`` on its latest ``last_sold``, and seldom else.
+
+    ``sales`` has those two columns, and about ``n_codes`` distinct codes.
+    """
+    latest_days = sales.groupBy("upc_raw").agg(F.max("last_sold").alias("last_sold"))
+    return might_be_in(latest_days, latest_days.columns, n_codes)
 
 
 def attach_family(items: DataFrame, family_lines: DataFrame) -> DataFrame:

@@ -49,10 +49,12 @@ def might_be_in(other: DataFrame, keys: Sequence[str], n_keys: int | None = None
     return F.bitwise_not(F.get(checkpointed(sieve).scalar(), word)).bitwiseAND(mask).eqNullSafe(0)
 
 
-def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], n_keys: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split rows, unshuffled, into those whose keys may occur in ``other`` and the rest."""
     alike = other.select(*(F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
-    possible = might_be_in(alike, keys)
+    possible = might_be_in(alike, keys, n_keys)
     return rows.where(possible), rows.where(~possible)
 
 

@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import day_of, zero_mover
 from shelfspark.functions.text import or_blank
 from shelfspark.operators.catalog import (
     flag_zero_movers,
+    on_latest_day,
     report_columns,
     report_layout,
     store_slice,
@@ -19,13 +20,14 @@ from shelfspark.operators.changes import CHANGE_ORDER, as_unchanged, latest_chan
 from shelfspark.operators.groups import first_per_group
 from shelfspark.operators.joins import with_keys_in, without_keys_in
 from shelfspark.operators.listings import last_sales
+from shelfspark.operators.sieves import might_be_in
 from shelfspark.operators.tax import decode_tax
 from shelfspark.plans.history.loads import pending_loads
 from shelfspark.plans.report.items import barcode_rows, complete_rows
 from shelfspark.settings import REPORTED_STORES, Store
 from shelfspark.sources.job_settings import starting_stores
 from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, FAMILY_KEY, ITEM_KEY, LISTING_KEY
-from shelfspark.sources.storage import staged
+from shelfspark.sources.storage import staged, staged_and_counted
 from shelfspark.sources.stored_tables import BUCKET_ROWS, KeyedTable
 from shelfspark.sources.tables import Tables
 
@@ -68,13 +70,18 @@ class LiveReport:
         links = store_slice(self.tables.tax_links, *(store.store_id for store in self.stores))
         self.taxes.start(decode_tax(links, self.tables.tax_labels).distinct(), n_rows=links.count())
         self.families.start(family_lines, n_rows=family_lines.count())
-        self.holders.start(_holdings(inventory))
-        rows = barcode_rows(inventory, DESCRIPTION_COLUMNS)
+        scanned = Observation()
+        holdings = _holdings(inventory.observe(scanned, F.count("*").alias("n_rows")))
+        with staged_and_counted(self.tables.spark, holdings) as (holdings, n_holdings):
+            self.holders.start(holdings, n_rows=n_holdings)
+            rows = barcode_rows(inventory, DESCRIPTION_COLUMNS, on_latest_day(holdings, n_holdings))
+        # Spark drops an empty stage from the plan, and its count with it.
+        n_rows = scanned.get["n_rows"] if n_holdings else 0
         report = self._completed(rows, inventory, self.taxes.read(), family_lines, as_of)
-        self.report.start(report, f"{_CUTOFF}{as_of}", self.holders.read().count())
+        self.report.start(report, f"{_CUTOFF}{as_of}", n_holdings)
         # The snapshot may have several rows for a listing. An edit replaces them all by row -1.
         numbered = inventory.withColumn("row_number", F.monotonically_increasing_id())
-        self.inventory.start(as_unchanged(numbered), n_rows=inventory.count())
+        self.inventory.start(as_unchanged(numbered), n_rows=n_rows)
 
     def catch_up(self, feed: DataFrame, as_of: date, n_loads: int = 1) -> None:
         """Bring all flags up to date, and load what has arrived since the last finished load."""
@@ -92,13 +99,14 @@ class LiveReport:
             return
         self.move_cutoff(as_of)
         spark = self.tables.spark
-        with staged(spark, changes) as load, staged(spark, self._item_rows(load)) as rows:
-            with staged(spark, _changed_holdings(rows, load)) as changed:
-                self.holders.merge(changed, uuid.uuid4().hex, "gone", changed.count())
-                self._rebuild(changed, rows, as_of)
-            replaced = rows.where(F.col("gone") & (F.col("row_number") >= 0))
-            edited = _with_gone(rows.where("is_new"), replaced.select(self.inventory.key))
-            self.inventory.merge(edited.drop("is_new"), label, "gone", edited.count())
+        with (
+            staged(spark, changes) as load,
+            staged_and_counted(spark, self._item_rows(load), _is_edited()) as (rows, n_edited),
+        ):
+            with staged_and_counted(spark, _changed_holdings(rows, load)) as (changed, n_changed):
+                self.holders.merge(changed, uuid.uuid4().hex, "gone", n_changed)
+                self._rebuild(changed, n_changed, rows, as_of)
+            self.inventory.merge(_edited(rows, self.inventory.key), label, "gone", n_edited)
 
     def move_cutoff(self, as_of: date) -> None:
         """Update the rows whose zero-mover flag is no longer right. Only a new date is a scan."""
@@ -130,18 +138,25 @@ class LiveReport:
             .drop("edit_wins")
         )
 
-    def _rebuild(self, changed: DataFrame, item_rows: DataFrame, as_of: date) -> None:
+    def _rebuild(
+        self, changed: DataFrame, n_changed: int, item_rows: DataFrame, as_of: date
+    ) -> None:
         spark = self.tables.spark
-        with staged(spark, self._shown_items(changed)) as shown:
-            untouched = self.inventory.read_keys(without_keys_in(shown, item_rows, ITEM_KEY))
-            with staged(spark, untouched.where("NOT deleted")) as untouched:
-                inventory = _current(item_rows).unionByName(untouched)
-                rows = with_keys_in(barcode_rows(inventory, DESCRIPTION_COLUMNS), shown, _CODE)
-                taxes, families = self.taxes.read_keys(shown), self.families.read_keys(inventory)
+        with (
+            staged(spark, self._shown_items(changed)) as shown,
+            # Spark must know how few these are, or it shuffles the stored inventory to find them.
+            staged(spark, without_keys_in(shown.select(*ITEM_KEY), changed, ITEM_KEY)) as unedited,
+            staged(spark, self.inventory.read_keys(unedited).where("NOT deleted")) as untouched,
+        ):
+            inventory = _current(item_rows).unionByName(untouched)
+            contending = might_be_in(shown, [*_CODE, "last_sold"], n_changed)
+            latest = barcode_rows(inventory, DESCRIPTION_COLUMNS, contending)
+            with staged(spark, with_keys_in(latest, shown, _CODE)) as rows:
+                taxes, families = self.taxes.read_keys(shown), self.families.read_keys(rows)
                 rebuilt = self._completed(rows, inventory, taxes, families, as_of)
                 unheld = without_keys_in(changed.select(_CODE).distinct(), shown, _CODE)
                 updates = _with_gone(rebuilt, unheld)
-                self.report.merge(updates, uuid.uuid4().hex, "gone", changed.count())
+                self.report.merge(updates, uuid.uuid4().hex, "gone", n_changed)
 
     def _shown_items(self, changed: DataFrame) -> DataFrame:
         holders = self.holders.read_keys(changed)
@@ -180,5 +195,17 @@ def _current(item_rows: DataFrame) -> DataFrame:
     return item_rows.where(~F.col("gone") & ~F.col("deleted")).drop("gone", "is_new")
 
 
+def _is_edited() -> Column:
+    """Whether an item row is to be stored: as a new edit, or as a snapshot row to remove."""
+    return F.col("is_new") | (F.col("gone") & (F.col("row_number") >= 0))
+
+
+def _edited(item_rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The item rows to store. Those that are ``gone`` keep only their key."""
+    edited = item_rows.where(_is_edited()).drop("is_new")
+    values = edited.drop(*key, "gone").columns
+    return edited.withColumns({name: F.when(~F.col("gone"), F.col(name)) for name in values})
+
+
 def _with_gone(rows: DataFrame, gone: DataFrame) -> DataFrame:
     return rows.unionByName(gone.withColumn("gone", F.lit(True)), allowMissingColumns=True)

@@ -9,7 +9,7 @@ at most two passes over just the codes and sale times.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import margin
@@ -24,13 +24,18 @@ from shelfspark.sources.schemas import DESCRIPTION_COLUMNS, LISTING_KEY, TERM_CO
 AUDITED_DESCRIPTION = ("upc", "brand", "name", "size", "sub_dept", "sub_dept_name")
 
 
-def barcode_rows(inventory: DataFrame, columns: Sequence[str] = AUDITED_DESCRIPTION) -> DataFrame:
+def barcode_rows(
+    inventory: DataFrame,
+    columns: Sequence[str] = AUDITED_DESCRIPTION,
+    contending: Column | None = None,
+) -> DataFrame:
     """The part of the report that needs no join.
 
     That is ``upc_raw``, the key of the item behind the row, ``last_sold`` and the given description
-    columns, of which ``upc`` must be one.
+    columns, of which ``upc`` must be one. ``contending`` is as in ``catalog.latest_per_upc``.
     """
-    return catalog.canonical_upc(catalog.fill_blanks(catalog.latest_per_upc(inventory, columns)))
+    latest = catalog.latest_per_upc(inventory, columns, contending)
+    return catalog.canonical_upc(catalog.fill_blanks(latest))
 
 
 def with_store_columns(
@@ -67,9 +72,10 @@ def unsorted_report(
     tax_labels: DataFrame,
     as_of: date,
     stores: Sequence[Store] = REPORTED_STORES,
+    contending: Column | None = None,
 ) -> DataFrame:
     """The rows of ``item_report`` in any order, which saves a shuffle where order is not kept."""
-    rows = barcode_rows(inventory, DESCRIPTION_COLUMNS)
+    rows = barcode_rows(inventory, DESCRIPTION_COLUMNS, contending)
     decoded_links = tax.decode_tax(tax_links, tax_labels)
     completed = complete_rows(rows, inventory, decoded_links, family_lines, as_of, stores)
     return catalog.report_layout(completed, stores)

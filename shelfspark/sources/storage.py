@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +51,16 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def staged_and_counted(
+    spark: SparkSession, df: DataFrame, condition: Column | None = None
+) -> Iterator[tuple[DataFrame, int]]:
+    """All the rows ``staged``, and how many meet the condition, if any, counted as they go by."""
+    written, n_rows = Observation(), F.count("*") if condition is None else F.count_if(condition)
+    with staged(spark, df.observe(written, n_rows.alias("n_rows"))) as copy:
+        yield copy, written.get["n_rows"]
+
+
 def in_few_files(df: DataFrame, n_rows: int) -> DataFrame:
     """Narrow rows, known to number about ``n_rows`` at most, in no more partitions than they need.
 

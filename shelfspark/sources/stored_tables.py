@@ -212,13 +212,15 @@ class KeyedTable(_StoredTable):
     def _versions_near(self, keys: DataFrame) -> DataFrame:
         """All versions of the rows whose ``bucket_by`` values are in ``keys``, and some others."""
         live = self._live()
-        hashes = set()
-        if any(load.n_buckets > 1 for load in live):
-            touched = keys.select(self._bucket(_MAX_BUCKETS)).distinct()
-            hashes = {value for (value,) in touched.collect()}
+        keys_by_bucket = {}
+        # Bucket counts are powers of two, so the finest division tells the bucket in every load.
+        if (n_buckets := max(load.n_buckets for load in live)) > 1:
+            distinct = F.approx_count_distinct(F.xxhash64(*self.bucket_by))
+            keys_by_bucket = dict(keys.groupBy(self._bucket(n_buckets)).agg(distinct).collect())
+        hashes, n_keys = set(keys_by_bucket), sum(keys_by_bucket.values())
         folders = [folder for load in live for folder in self._folders_with(hashes, load)]
         stored = self._read_folders(folders)
-        return sift(stored, keys, self.bucket_by)[0] if len(hashes) > _FEW_KEYS else stored
+        return sift(stored, keys, self.bucket_by, n_keys)[0] if n_keys > _FEW_KEYS else stored
 
     def _bucket(self, n_buckets: int) -> Column:
         # Hashed as text, so that a lookup needn't have the very type that was stored.

@@ -1,11 +1,12 @@
-"""Watching which Parquet files a job opens."""
+"""Watching which Parquet files a job opens, and how many rows it reads."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, SparkSession
 
 
 @contextmanager
@@ -20,3 +21,18 @@ def files_read_under(folder: Path) -> Iterator[set[str]]:
 
     with patch.object(DataFrameReader, "parquet", read_and_note):
         yield files
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job, and tell how many rows all its scans read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -3,10 +3,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.operators.changes import apply_changes
 from shelfspark.plans.history import live_report, months, prices
 from shelfspark.plans.history.item_master import ItemMaster
 from shelfspark.plans.history.live_report import LiveReport
 from shelfspark.plans.history.loads import applied_through
+from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import FEED_MONTH_ENDS, SNAPSHOT_DATE
 from shelfspark.sources import storage, stored_tables
 from shelfspark.sources.schemas import INVENTORY, INVENTORY_CHANGES
@@ -16,7 +18,7 @@ from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.faults import stopped_at_marker
 from tests.support.plans import rows_shuffled
-from tests.support.reads import files_read_under
+from tests.support.reads import files_read_under, rows_read
 from tests.support.rows import at, change, frame, listing, values, write_tables
 
 
@@ -86,20 +88,47 @@ def test_a_load_in_every_bucket_shuffles_only_its_items(spark, tmp_path, configu
         bucket_rows=2000,
     )
     report.start(SNAPSHOT_DATE)
-    n_shuffled = []
+    n_shuffled, staged = [], storage.staged
 
     def counting(session, rows):
         n_shuffled.append(rows_shuffled(rows))
-        return storage.staged(session, rows)
+        return staged(session, rows)
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(stored_tables, "_FEW_KEYS", 5, raising=False)
     monkeypatch.setattr(live_report, "staged", counting)
+    monkeypatch.setattr(storage, "staged", counting)
     report.refresh(frame(spark, INVENTORY_CHANGES, edits), "twenty", SNAPSHOT_DATE)
     assert 0 < sum(n_shuffled) < 1000
     assert values(report.read().groupBy("ab_cost").count()) == [(1.0, 3980), (2.0, 20)]
 
 
+def test_the_live_report_makes_few_passes_and_equals_a_rebuild_on_odd_rows(spark, tmp_path):
+    sold, day = at("2023-06-01"), FEED_MONTH_ENDS[0]
+    inventory = [
+        *(listing(item, store, upc=f"{item}") for item in range(20) for store in range(500)),
+        *[listing(20, upc=None, name="no code, twice", last_sold_at=sold)] * 2,
+        listing(21, upc="", name="blank heir, never sold"),
+        listing(22, upc="1", name="keeps its code", last_sold_at=sold),
+        listing(23, upc="2", name="heir"),
+        listing(24, upc="2", name="recoded", last_sold_at=sold),
+    ]
+    edits = [
+        *(change(item, "2024-02-01", item, upc=f"{item}", cost=2.0) for item in range(20)),
+        *[change(20, "2024-02-02", 20, deleted=True)] * 2,
+        change(21, "2024-02-03", 24, upc="new"),
+        change(22, "2024-02-03", 99, deleted=True),
+    ]
+    folder = write_tables(tmp_path / "tables", inventory=inventory, inventory_changes=edits)
+    tables = Tables(spark, folder)
+    report, feed = LiveReport(tables, str(tmp_path / "live")), tables.inventory_changes
+    assert 0 < rows_read(spark, lambda: report.start(day)) < 5 * len(inventory)
+    assert 0 < rows_read(spark, lambda: report.refresh(feed, "all", day)) < 7 * len(inventory)
+    state = apply_changes(tables.inventory, feed)
+    full = unsorted_report(state, tables.tax_links, tables.family_lines, tables.tax_labels, day)
+    assert values(report.read()) == values(full)
+
+
 def test_a_barcode_passes_to_its_next_holder_or_disappears(spark, tmp_path):
     folder = write_tables(
         tmp_path / "tables",

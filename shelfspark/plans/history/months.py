@@ -1,19 +1,22 @@
 """Reports of past months: rebuilding them, and comparing them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import names_where, or_blank
-from shelfspark.operators.catalog import flag_zero_movers, report_columns
+from shelfspark.operators.catalog import flag_zero_movers, on_latest_day, report_columns, sale_date
 from shelfspark.operators.changes import made_by, state_on
+from shelfspark.operators.listings import last_sales
 from shelfspark.operators.sieves import might_be_in
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store
 from shelfspark.sources.schemas import ITEM_KEY
 from shelfspark.sources.snapshots import MONTH_COLUMNS, month_is_saved, read_month, write_snapshot
+from shelfspark.sources.storage import staged, staged_and_counted
 from shelfspark.sources.tables import Tables
 
 
@@ -33,42 +36,87 @@ def backfill_reports(
     if len({(day.year, day.month) for day in days}) < len(days):
         raise ValueError("A backfill takes at most one day in each month")
     missing = [day for day in days if not month_is_saved(tables.spark, path, day)]
-    for built, day in zip([None, *missing], missing):
-        # A month that another run saved may be of another day or other sources, so is no base.
-        if built is not None:
-            base = read_month(tables.spark, path, built)
-            report = _carried_over(tables, base, made_by(built), day, stores)
-        elif snapshot_report is not None:
-            report = _carried_over(tables, snapshot_report, F.lit(False), day, stores)
-        else:
-            report = _report_on(tables, day, stores, F.lit(True))
-        write_snapshot(report, path, day)
+    if not missing:
+        return []
+    spark, changes, earlier = tables.spark, tables.inventory_changes, [None, *missing[:-1]]
+    counts = changes.agg(*map(F.count_if, map(_made_between, earlier, missing))).first()
+    with staged_and_counted(spark, _holdings(tables)) as (holdings, n_holdings):
+        for built, day, n_edits in zip(earlier, missing, counts):
+            # A month that another run saved may be of another day or other sources, so is no base.
+            base = snapshot_report if built is None else read_month(spark, path, built)
+            if base is None:
+                unedited = tables.inventory, holdings
+                state, sales = _edited_state(tables, day) if n_edits else unedited
+                contending = on_latest_day(sales, n_holdings)
+                report = _report_on(tables, state, tables.tax_links, day, stores, contending)
+                write_snapshot(report, path, day)
+            else:
+                affected = _affected(holdings, changes.where(_made_between(built, day)), n_edits)
+                with _carried_over(tables, holdings, base, affected, day, stores) as report:
+                    write_snapshot(report, path, day)
     return missing
 
 
-def _report_on(tables: Tables, day: date, stores: Sequence[Store], items: Column) -> DataFrame:
-    """The report at the end of a day, of the items that meet a condition on their key."""
-    state = state_on(tables.inventory.where(items), tables.inventory_changes.where(items), day)
+def _made_between(built: date | None, day: date) -> Column:
+    """Whether an edit counts on just one of two days. None is the snapshot, on which none does."""
+    return made_by(day) if built is None else made_by(day) != made_by(built)
+
+
+def _holdings(tables: Tables) -> DataFrame:
+    """Each barcode that an item ever held, with the day it ``last_sold`` so in the snapshot."""
+    holding = [*ITEM_KEY, or_blank("upc").alias("upc_raw")]
+    in_snapshot = tables.inventory.select(*holding, "last_sold_at")
+    in_edits = tables.inventory_changes.select(holding)
+    held = in_snapshot.unionByName(in_edits, allowMissingColumns=True)
+    return last_sales(held, [*ITEM_KEY, "upc_raw"])
+
+
+def _edited_state(tables: Tables, day: date) -> tuple[DataFrame, DataFrame]:
+    """The whole inventory at the end of a day, and the sale days of its barcodes."""
+    state = state_on(tables.inventory, tables.inventory_changes, day)
+    return state, sale_date(state).select(or_blank("upc").alias("upc_raw"), "last_sold")
+
+
+def _affected(holdings: DataFrame, edits: DataFrame, n_edits: int) -> Column:
+    """A condition that holds for each barcode that an edited item ever held, and for few others."""
+    edited = might_be_in(edits, ITEM_KEY, n_edits)
+    return might_be_in(holdings.where(edited), ["upc_raw"], n_edits)
+
+
+def _report_on(
+    tables: Tables,
+    state: DataFrame,
+    tax_links: DataFrame,
+    day: date,
+    stores: Sequence[Store],
+    contending: Column | None = None,
+) -> DataFrame:
+    """The report of an inventory, or a part of it, that stands as at the end of a day."""
     return unsorted_report(
-        state, tables.tax_links.where(items), tables.family_lines, tables.tax_labels, day, stores
+        state, tax_links, tables.family_lines, tables.tax_labels, day, stores, contending
     )
 
 
+@contextmanager
 def _carried_over(
-    tables: Tables, report: DataFrame, applied: Column, day: date, stores: Sequence[Store]
-) -> DataFrame:
-    """The report of ``day``, given that of another day and which edits were ``applied`` to it.
-
-    Apart from its flag, a row can differ only if an item that ever held its barcode was edited
-    between the two days. Those barcodes are rebuilt from all the items that ever held them.
+    tables: Tables,
+    holdings: DataFrame,
+    report: DataFrame,
+    affected: Column,
+    day: date,
+    stores: Sequence[Store],
+) -> Iterator[DataFrame]:
+    """Gives the report of ``day``, from that of another day, for as long as the block runs.
+
+    Apart from its flag, a row can differ only if its barcode is ``affected`` by an edit between the
+    two days. Those barcodes are rebuilt from all the items that ever held them. A report reads its
+    inventory several times, so their state is worked out once and staged.
     """
-    changes, holding = tables.inventory_changes, [*ITEM_KEY, or_blank("upc").alias("upc_raw")]
-    holdings = tables.inventory.select(holding).unionByName(changes.select(holding))
-    edited = might_be_in(changes.where(made_by(day) != applied), ITEM_KEY)
-    affected = might_be_in(holdings.where(edited), ["upc_raw"])
     needed = might_be_in(holdings.where(affected), ITEM_KEY)
-    rebuilt = _report_on(tables, day, stores, needed).where(affected)
-    return flag_zero_movers(report.where(~affected), day).unionByName(rebuilt)
+    state = state_on(tables.inventory.where(needed), tables.inventory_changes.where(needed), day)
+    with staged(tables.spark, state) as state:
+        rebuilt = _report_on(tables, state, tables.tax_links.where(needed), day, stores)
+        yield flag_zero_movers(report.where(~affected), day).unionByName(rebuilt.where(affected))
 
 
 def department_trend(reports: DataFrame, store: Store = HOME_STORE) -> DataFrame:

@@ -1,9 +1,12 @@
+import pytest
+
 from shelfspark.operators.changes import state_on
 from shelfspark.plans.history import months, queries
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import FEED_MONTH_ENDS, SNAPSHOT_DATE
 from shelfspark.sources.snapshots import read_month
 from shelfspark.sources.tables import Tables
+from tests.support.reads import rows_read
 from tests.support.rows import at, change, listing, values, write_tables
 
 
@@ -41,6 +44,33 @@ def test_further_months_rebuild_few_items_and_equal_a_full_rebuild(spark, tmp_pa
         assert values(read_month(spark, path, day)) == values(full)
 
 
+@pytest.mark.parametrize(("first", "passes"), [(SNAPSHOT_DATE, 6), (FEED_MONTH_ENDS[0], 10)])
+def test_a_backfill_makes_few_passes_and_equals_a_rebuild_on_odd_rows(
+    spark, tmp_path, first, passes
+):
+    sold = at("2023-06-01")
+    inventory = [
+        *(listing(item, store, upc=f"{item}") for item in range(200) for store in range(50)),
+        *[listing(200, upc=None, name="no code, twice", last_sold_at=sold)] * 2,
+        listing(201, upc="", name="blank heir, never sold"),
+        listing(202, upc="1", name="its sale is taken back", last_sold_at=sold),
+    ]
+    edits = [
+        *[change(1, "2024-02-02", 200, deleted=True)] * 2,
+        change(2, "2024-02-03", 202, upc="1"),
+        change(3, "2024-03-04", 2, upc="2", name="sells later", last_sold_at=at("2024-03-04")),
+        change(4, "2024-03-05", 999, deleted=True),
+    ]
+    tables = Tables(spark, write_tables(tmp_path, inventory=inventory, inventory_changes=edits))
+    days, path = [first, FEED_MONTH_ENDS[1]], str(tmp_path / "reports")
+    n_read = rows_read(spark, lambda: months.backfill_reports(tables, days, path))
+    assert 0 < n_read < passes * len(inventory)
+    for day in days:
+        state = state_on(tables.inventory, tables.inventory_changes, day)
+        full = unsorted_report(state, tables.tax_links, tables.family_lines, tables.tax_labels, day)
+        assert values(read_month(spark, path, day)) == values(full)
+
+
 def test_the_month_diff_rebuilds_few_items_and_misses_no_edit(spark, tmp_path, monkeypatch):
     inventory = [
         *(listing(item, upc=f"{item}", cost=1.0) for item in range(1000)),

@@ -18,7 +18,7 @@ from shelfspark.operators.catalog import (
 )
 from shelfspark.operators.changes import CHANGE_ORDER, as_unchanged, latest_changes
 from shelfspark.operators.groups import first_per_group
-from shelfspark.operators.joins import with_keys_in, without_keys_in
+from shelfspark.operators.joins import with_keys_in
 from shelfspark.operators.listings import last_sales
 from shelfspark.operators.sieves import might_be_in
 from shelfspark.operators.tax import decode_tax
@@ -145,22 +145,29 @@ class LiveReport:
         with (
             staged(spark, self._shown_items(changed)) as shown,
             # Spark must know how few these are, or it shuffles the stored inventory to find them.
-            staged(spark, without_keys_in(shown.select(*ITEM_KEY), changed, ITEM_KEY)) as unedited,
+            staged(spark, shown.where("NOT edited").select(_HOLDING)) as unedited,
             staged(spark, self.inventory.read_keys(unedited).where("NOT deleted")) as untouched,
         ):
-            inventory = _current(item_rows).unionByName(untouched)
-            contending = might_be_in(shown, [*_CODE, "last_sold"], n_changed)
-            latest = barcode_rows(inventory, DESCRIPTION_COLUMNS, contending)
-            with staged(spark, with_keys_in(latest, shown, _CODE)) as rows:
-                taxes, families = self.taxes.read_keys(shown), self.families.read_keys(rows)
+            held, current = shown.where("NOT gone"), _current(item_rows)
+            # An unedited item may hold further barcodes, which are not to be rebuilt.
+            heirs = with_keys_in(untouched.withColumn("upc_raw", or_blank("upc")), unedited, _CODE)
+            candidates = current.unionByName(heirs.drop("upc_raw"))
+            contending = might_be_in(held, [*_CODE, "last_sold"], n_changed)
+            with staged(spark, barcode_rows(candidates, DESCRIPTION_COLUMNS, contending)) as rows:
+                taxes, families = self.taxes.read_keys(held), self.families.read_keys(rows)
+                inventory = current.unionByName(untouched)
                 rebuilt = self._completed(rows, inventory, taxes, families, as_of)
-                unheld = without_keys_in(changed.select(_CODE).distinct(), shown, _CODE)
-                updates = _with_gone(rebuilt, unheld)
+                updates = _with_gone(rebuilt, shown.where("gone").select(_CODE))
                 self.report.merge(updates, uuid.uuid4().hex, "gone", n_changed)
 
     def _shown_items(self, changed: DataFrame) -> DataFrame:
-        holders = self.holders.read_keys(changed)
-        return first_per_group(holders, _CODE, [F.desc("last_sold"), *ITEM_KEY])
+        """Each changed barcode's item and whether it was ``edited``; ``gone`` if none holds it."""
+        stored = self.holders.read_keys(changed).withColumn("gone", F.lit(False))
+        holders = stored.withColumn("edited", F.lit(False)).unionByName(
+            changed.withColumn("edited", F.lit(True))
+        )
+        ranking = ["gone", F.desc("last_sold"), *ITEM_KEY, F.desc("edited")]
+        return first_per_group(holders, _CODE, ranking)
 
     def _completed(
         self,

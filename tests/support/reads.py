@@ -25,6 +25,15 @@ def files_read_under(folder: Path) -> Iterator[set[str]]:
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run the job, and tell how many rows all its scans read."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job))
+
+
+def stages_run(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job, and tell how many stages it took."""
+    return sum(stage.numCompleteTasks() > 0 for stage in _stages(spark, job))
+
+
+def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -35,4 +44,4 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]

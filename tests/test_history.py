@@ -18,7 +18,7 @@ from shelfspark.statements import statement
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.faults import stopped_at_marker
 from tests.support.plans import rows_shuffled
-from tests.support.reads import files_read_under, rows_read
+from tests.support.reads import files_read_under, rows_read, stages_run
 from tests.support.rows import at, change, frame, listing, values, write_tables
 
 
@@ -129,6 +129,34 @@ def test_the_live_report_makes_few_passes_and_equals_a_rebuild_on_odd_rows(spark
     assert values(report.read()) == values(full)
 
 
+def test_a_load_takes_few_stages_and_leaves_an_heirs_other_barcodes_alone(spark, tmp_path):
+    sold, day = at("2023-06-01"), FEED_MONTH_ENDS[0]
+    inventory = [
+        *[listing(1, upc=None, name="no code, twice", last_sold_at=sold)] * 2,
+        listing(2, upc="", name="heir, never sold", cost=1.0),
+        listing(2, 9, upc="B", name="outsold under its other code", cost=2.0),
+        listing(3, upc="B", name="untouched", last_sold_at=sold),
+        listing(4, upc="C", name="deleted"),
+        listing(5, upc="D", name="repriced", cost=9.0),
+    ]
+    edits = [
+        *[change(1, "2024-02-01", 1, deleted=True)] * 2,
+        change(2, "2024-02-01", 4, deleted=True),
+        change(3, "2024-02-01", 5, upc="D", name="repriced", cost=3.0),
+    ]
+    folder = write_tables(tmp_path / "tables", inventory=inventory, inventory_changes=edits)
+    tables = Tables(spark, folder)
+    report, feed = LiveReport(tables, str(tmp_path / "live")), tables.inventory_changes
+    report.start(day)
+    n_stages = stages_run(spark, lambda: report.refresh(feed, "all", day))
+    assert values(report.read(), "upc_raw", "name", "ab_cost", "vic_cost") == [
+        ("", "heir, never sold", 1.0, 2.0),
+        ("B", "untouched", None, None),
+        ("D", "repriced", 3.0, None),
+    ]
+    assert 0 < n_stages < 36
+
+
 def test_a_barcode_passes_to_its_next_holder_or_disappears(spark, tmp_path):
     folder = write_tables(
         tmp_path / "tables",

@@ -103,6 +103,11 @@ def _contenders(dated: DataFrame) -> DataFrame:
     return dated.where(on_latest_day(dated, n_codes))
 
 
+def in_contention(sales: DataFrame, n_rows: int, n_codes: int) -> Column:
+    """``contending`` for an inventory that has been counted, so that it isn't counted again."""
+    return F.lit(True) if n_rows < _FEW_ROWS else on_latest_day(sales, n_codes)
+
+
 def on_latest_day(sales: DataFrame, n_codes: int) -> Column:
     """A condition that holds for each ``upc_raw`` on its latest ``last_sold``, and seldom else.
 

@@ -4,17 +4,23 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import names_where, or_blank
-from shelfspark.operators.catalog import flag_zero_movers, on_latest_day, report_columns, sale_date
+from shelfspark.operators.catalog import (
+    flag_zero_movers,
+    in_contention,
+    on_latest_day,
+    report_columns,
+    sale_date,
+)
 from shelfspark.operators.changes import made_by, state_on
 from shelfspark.operators.listings import last_sales
-from shelfspark.operators.sieves import might_be_in
+from shelfspark.operators.sieves import might_be_in, sift
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store
-from shelfspark.sources.schemas import ITEM_KEY
+from shelfspark.sources.schemas import ITEM_KEY, LISTING_KEY
 from shelfspark.sources.snapshots import MONTH_COLUMNS, month_is_saved, read_month, write_snapshot
 from shelfspark.sources.storage import staged, staged_and_counted
 from shelfspark.sources.tables import Tables
@@ -40,7 +46,10 @@ def backfill_reports(
         return []
     spark, changes, earlier = tables.spark, tables.inventory_changes, [None, *missing[:-1]]
     counts = changes.agg(*map(F.count_if, map(_made_between, earlier, missing))).first()
-    with staged_and_counted(spark, _holdings(tables)) as (holdings, n_holdings):
+    with (
+        staged_and_counted(spark, _holdings(tables)) as (holdings, n_holdings),
+        _split_by_edits(tables, missing, sum(counts)) as inventory,
+    ):
         for built, day, n_edits in zip(earlier, missing, counts):
             # A month that another run saved may be of another day or other sources, so is no base.
             base = snapshot_report if built is None else read_month(spark, path, built)
@@ -52,7 +61,10 @@ def backfill_reports(
                 write_snapshot(report, path, day)
             else:
                 affected = _affected(holdings, changes.where(_made_between(built, day)), n_edits)
-                with _carried_over(tables, holdings, base, affected, day, stores) as report:
+                needed = might_be_in(holdings.where(affected), ITEM_KEY, n_holdings)
+                with _carried_over(
+                    tables, inventory, needed, base, affected, day, stores
+                ) as report:
                     write_snapshot(report, path, day)
     return missing
 
@@ -71,10 +83,32 @@ def _holdings(tables: Tables) -> DataFrame:
     return last_sales(held, [*ITEM_KEY, "upc_raw"])
 
 
+@contextmanager
+def _split_by_edits(
+    tables: Tables, days: Sequence[date], n_edits: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Gives the snapshot rows that an edit may have replaced on one of the days, and the rest.
+
+    Applying edits scans a table twice, so the former are staged for all the months to share. That
+    takes a scan itself, which only a third month repays.
+    """
+    if len(days) < 3:
+        yield tables.inventory, tables.inventory.limit(0)
+        return
+    edits = tables.inventory_changes.where(made_by(max(days)))
+    edited, steady = sift(tables.inventory, edits, LISTING_KEY, n_edits)
+    with staged(tables.spark, edited) as edited:
+        yield edited, steady
+
+
+def _sale_days(state: DataFrame) -> DataFrame:
+    return sale_date(state).select(or_blank("upc").alias("upc_raw"), "last_sold")
+
+
 def _edited_state(tables: Tables, day: date) -> tuple[DataFrame, DataFrame]:
     """The whole inventory at the end of a day, and the sale days of its barcodes."""
     state = state_on(tables.inventory, tables.inventory_changes, day)
-    return state, sale_date(state).select(or_blank("upc").alias("upc_raw"), "last_sold")
+    return state, _sale_days(state)
 
 
 def _affected(holdings: DataFrame, edits: DataFrame, n_edits: int) -> Column:
@@ -100,7 +134,8 @@ def _report_on(
 @contextmanager
 def _carried_over(
     tables: Tables,
-    holdings: DataFrame,
+    inventory: tuple[DataFrame, DataFrame],
+    needed: Column,
     report: DataFrame,
     affected: Column,
     day: date,
@@ -109,13 +144,16 @@ def _carried_over(
     """Gives the report of ``day``, from that of another day, for as long as the block runs.
 
     Apart from its flag, a row can differ only if its barcode is ``affected`` by an edit between the
-    two days. Those barcodes are rebuilt from all the items that ever held them. A report reads its
-    inventory several times, so their state is worked out once and staged.
+    two days. Those barcodes are rebuilt from the ``needed`` items: all that ever held them. A
+    report reads its inventory several times, so their state is staged, and counted on the way.
     """
-    needed = might_be_in(holdings.where(affected), ITEM_KEY)
-    state = state_on(tables.inventory.where(needed), tables.inventory_changes.where(needed), day)
-    with staged(tables.spark, state) as state:
-        rebuilt = _report_on(tables, state, tables.tax_links.where(needed), day, stores)
+    edited, steady = (rows.where(needed) for rows in inventory)
+    state = state_on(edited, tables.inventory_changes.where(needed), day).unionByName(steady)
+    written = Observation()
+    sizes = F.count("*").alias("n_rows"), F.approx_count_distinct(or_blank("upc")).alias("n_codes")
+    with staged(tables.spark, state.observe(written, *sizes)) as state:
+        contending = in_contention(_sale_days(state), **written.get)
+        rebuilt = _report_on(tables, state, tables.tax_links.where(needed), day, stores, contending)
         yield flag_zero_movers(report.where(~affected), day).unionByName(rebuilt.where(affected))
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from shelfspark.operators import catalog
 from shelfspark.operators.changes import state_on
 from shelfspark.plans.history import months, queries
 from shelfspark.plans.report.items import unsorted_report
@@ -71,6 +72,35 @@ def test_a_backfill_makes_few_passes_and_equals_a_rebuild_on_odd_rows(
         assert values(read_month(spark, path, day)) == values(full)
 
 
+def test_each_further_month_scans_the_inventory_once_and_keeps_odd_rows(
+    spark, tmp_path, monkeypatch
+):
+    sold = at("2023-06-01")
+    inventory = [
+        *(listing(item, store, upc=f"{item}") for item in range(100) for store in range(200)),
+        *[listing(200, upc=None, name="no code, twice", cost=1.0, last_sold_at=sold)] * 2,
+        listing(201, upc="", name="heir, never sold", cost=2.0),
+        listing(201, 9, upc="", name="heir, never sold", cost=3.0),
+    ]
+    edits = [
+        *[change(1, "2024-03-02", 200, deleted=True)] * 2,
+        change(2, "2024-04-03", 201, upc=None, name="edited last", cost=4.0),
+        change(3, "2024-02-04", 201, 9, upc="", name="edited first", cost=5.0),
+    ]
+    tables = Tables(spark, write_tables(tmp_path, inventory=inventory, inventory_changes=edits))
+    days, path = [SNAPSHOT_DATE, *FEED_MONTH_ENDS], str(tmp_path / "reports")
+    monkeypatch.setattr(catalog, "_FEW_ROWS", 0)
+    n_read = rows_read(spark, lambda: months.backfill_reports(tables, days, path))
+    blank = [read_month(spark, path, day).where("upc_raw = ''") for day in days]
+    assert [values(rows, "name", "ab_cost", "vic_cost") for rows in blank] == [
+        [("no code, twice", 1.0, None)],
+        [("no code, twice", 1.0, None)],
+        [("edited first", 2.0, 5.0)],
+        [("edited first", 4.0, 5.0)],
+    ]
+    assert 0 < n_read < 8 * len(inventory)
+
+
 def test_the_month_diff_rebuilds_few_items_and_misses_no_edit(spark, tmp_path, monkeypatch):
     inventory = [
         *(listing(item, upc=f"{item}", cost=1.0) for item in range(1000)),

monthly_report_run: build the report and audit once for several dates

Symptom: Saving three dates of the same tables built the report and the audit three times, though only the zero-mover flags and the period depend on the date.
Evidence: On 1.74 million inventory rows, the event log of the profiler has twelve inventory scans, and the same 310 MB of shuffles for each date.
Fix: run_month returns what it saved. Given that as same_sources, a further date flags and stamps those rows anew, and publishes both datasets as before. Without it the job builds from the sources, at the same cost as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1525 -> 968 s, shuffle 8.31 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.96 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6181 -> 3349 s, shuffle 56.63 -> 18.88 GB, spill 0.00 -> 0.00 GB, read 25.51 -> 18.86 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1400 -> 1006 s, shuffle 7.87 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.73 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shelfspark.operators.catalog import flag_zero_movers
 from shelfspark.plans.audit.lines import price_audit
 from shelfspark.plans.report.items import unsorted_report
 from shelfspark.settings import HOME_STORE, REPORTED_STORES, Store
@@ -13,6 +15,13 @@ from shelfspark.sources.snapshots import month_folder, read_month, stamp_period,
 from shelfspark.sources.tables import Tables
 
 
+class SavedRun(NamedTuple):
+    """The report and the audit that one run wrote. They stay readable after a rerun."""
+
+    report: DataFrame
+    audit: DataFrame
+
+
 def report_path(output: str) -> str:
     """Where an output folder keeps its monthly reports."""
     return f"{output}/item_report"
@@ -46,11 +55,15 @@ def run_month(
     output: str,
     stores: Sequence[Store] = REPORTED_STORES,
     audited_store: Store = HOME_STORE,
-) -> None:
-    """Save the month's item report and price audit under ``output``.
+    same_sources: SavedRun | None = None,
+) -> SavedRun:
+    """Save the month's item report and price audit under ``output``, and return the saved copies.
 
     A rerun replaces its own month and no other, and both datasets in one step, so after a stop
     simply run it again. The audit reads the written report, which is therefore built only once.
+
+    Only the zero-mover flags and the period depend on the date. To save several dates of unchanged
+    tables, for the same stores, give the first one's result as ``same_sources`` to the others.
     """
     if audited_store not in stores:
         raise ValueError(f"Store {audited_store.store_id} must be reported in order to be audited")
@@ -58,6 +71,16 @@ def run_month(
     spark, quotes = tables.spark, tables.vendor_quotes
     months = [month_folder(path, as_of) for path in (report_path(output), audit_path(output))]
     with new_run(spark, *months) as (report_folder, audit_folder):
-        stamp_period(report_from_tables(tables, as_of, stores), as_of).write.parquet(report_folder)
-        audit = price_audit(quotes, spark.read.parquet(report_folder), audited_store)
-        stamp_period(audit, as_of).write.parquet(audit_folder)
+        if same_sources is None:
+            report = _save(report_from_tables(tables, as_of, stores), report_folder, as_of)
+            audit = price_audit(quotes, report, audited_store)
+        else:
+            report = _save(flag_zero_movers(same_sources.report, as_of), report_folder, as_of)
+            audit = same_sources.audit
+        return SavedRun(report, _save(audit, audit_folder, as_of))
+
+
+def _save(rows: DataFrame, folder: str, as_of: date) -> DataFrame:
+    stamped = stamp_period(rows, as_of)
+    stamped.write.parquet(folder)
+    return rows.sparkSession.read.schema(stamped.schema).parquet(folder)

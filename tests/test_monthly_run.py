@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from shelfspark.operators.export import store_titles
 from shelfspark.plans.audit.lines import price_audit
 from shelfspark.plans.quality.validation import validate_sources
-from shelfspark.plans.report import monthly, publishing, steps
+from shelfspark.plans.report import monthly, publishing, queries, steps
 from shelfspark.settings import AB, PTC, REPORTED_STORES, VIC
 from shelfspark.sources import snapshots
 from shelfspark.sources.schemas import STORES
 from shelfspark.sources.tables import Tables
 from tests.support.comparison import assert_same_rows
 from tests.support.faults import stopped_at_marker
-from tests.support.rows import frame, listing, quote, values, write_tables
+from tests.support.reads import rows_read
+from tests.support.rows import at, frame, listing, quote, values, write_tables
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
 
@@ -97,6 +98,32 @@ def test_a_stopped_rerun_shows_the_old_report_and_audit_or_both_new_ones(spark,
         assert saved_costs() == [(expected,)] * 2
 
 
+def test_further_dates_read_no_source_and_keep_odd_rows(spark, tmp_path, monkeypatch):
+    inventory = [
+        *(listing(1, store, upc="7", cost=1.0) for store in range(5000)),
+        *[listing(2, upc=None, last_sold_at=at("2023-02-20"))] * 2,
+    ]
+    quotes = [quote(1, "7"), quote(2, None), quote(3, "")]
+    folder = write_tables(tmp_path / "tables", inventory=inventory, vendor_quotes=quotes)
+    output = str(tmp_path / "output")
+    monkeypatch.setattr(queries, "work_folder", lambda *_: output)
+    n_read = rows_read(spark, lambda: queries.monthly_report_run(spark, folder))
+
+    reports = snapshots.read_snapshots(spark, monthly.report_path(output))
+    assert values(reports, "report_period", "upc_raw", "zero_mover", "ab_cost") == [
+        ("2024 February", "", "Yes", None),
+        ("2024 February", "7", "Yes", 1.0),
+        ("2024 January", "", "No", None),
+        ("2024 January", "7", "Yes", 1.0),
+    ]
+    audits = snapshots.read_snapshots(spark, monthly.audit_path(output))
+    lines = [(1, "7", 1.0), (2, None, None), (3, "", None)]
+    assert values(audits, "report_month", "line_id", "upc", "curr_cost") == [
+        (month, *line) for month in (1, 2) for line in lines
+    ]
+    assert 0 < n_read < 4 * len(inventory)
+
+
 def test_a_failed_csv_rerun_leaves_the_published_files(spark, tmp_path):
     snapshots.write_snapshot(spark.range(1), str(tmp_path), JANUARY, "csv")
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull())
